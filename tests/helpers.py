@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 
@@ -32,6 +33,17 @@ def lists_of(frame: DataFrame, key: str = "user_id", entry: str = "item_id") ->
     return lists
 
 
+def top_columns(scores: np.ndarray, k: int) -> list[tuple]:
+    """`(row, rank, column, score)` for each row's `k` best scores by brute force; NaN marks what is not allowed."""
+    best = np.argsort(-np.round(scores, 9), axis=1, kind="stable")[:, :k].tolist()
+    return [
+        (row, rank, column, float(scores[row, column]))
+        for row, columns in enumerate(best)
+        for rank, column in enumerate(columns, 1)
+        if not np.isnan(scores[row, column])
+    ]
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The same rows in any order. Floats may differ by rounding; everything else must be equal."""
     actual, expected = _ordered(actual), _ordered(expected)

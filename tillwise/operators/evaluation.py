@@ -62,7 +62,7 @@ def recall_curves(lists: DataFrame, window: DataFrame, points: DataFrame) -> Dat
     """
     sizes = basket_sizes(window)
     gains = (
-        lists.join(bought_pairs(window), PAIR, "left_semi")
+        lists.join(bought_pairs(window), PAIR)
         .groupBy("generator", *PAIR)
         .agg(F.expr("min(rank) as rank"))
         .join(sizes, "user_id")
@@ -114,8 +114,8 @@ def money_precision(lists: DataFrame, prices: DataFrame, k: int) -> DataFrame:
 
 
 def ndcg_by_user(scored: DataFrame, score: str, ks: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
-    """`(*by, user_id, n_positive, ndcg_at_<k>...)` of pairs with a `target`; null for a user without positives."""
-    key = [*by, "user_id"]
+    """`(user_id, *by, n_positive, ndcg_at_<k>...)` of pairs with a `target`; null for a user without positives."""
+    key = ["user_id", *by]
     leaders = top_k(scored, key, [F.desc(score), "item_id"], max(ks)).where("target = 1")
     hit_ranks = leaders.groupBy(*key).agg(*(_gain_at(k).alias(f"gain_{k}") for k in ks))
     positives = scored.groupBy(*key).agg(F.expr("sum(target) as n_positive"))

@@ -14,12 +14,12 @@ def item_totals(purchases: DataFrame) -> DataFrame:
 
 
 def item_totals_and_reach(purchases: DataFrame) -> DataFrame:
-    """`(item_id, n_sold, revenue, n_users)`, where `n_users` counts distinct buyers."""
-    return purchases.groupBy("item_id").agg(
-        F.expr("sum(quantity) as n_sold"),
-        F.expr("sum(sales_value) as revenue"),
-        F.expr("count(distinct user_id) as n_users"),
-    )
+    """`(item_id, n_sold, revenue, n_users)`, where `n_users` counts distinct buyers.
+
+    Counting buyers shuffles every user-item pair, so the sums are taken apart instead of riding along.
+    """
+    reach = purchases.groupBy("item_id").agg(F.expr("count(distinct user_id) as n_users"))
+    return item_totals(purchases).join(reach, "item_id")
 
 
 def best_sellers(purchases: DataFrame, n: int) -> DataFrame:

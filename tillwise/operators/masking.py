@@ -180,20 +180,19 @@ def _item_flags(
 def _item_measures(purchases: DataFrame, first_fresh_week: int) -> DataFrame:
     """Buyers, units and revenue over all lines and over fresh ones. Spark drops those that no rule reads."""
     fresh = f"week_no >= {first_fresh_week}"
-    per_buyer = purchases.groupBy("item_id", "user_id").agg(
-        F.expr(f"any({fresh}) as is_fresh"),
+    sums = purchases.groupBy("item_id").agg(
         F.expr("sum(quantity) as all_units"),
         F.expr("sum(sales_value) as all_revenue"),
         F.expr(f"sum(if({fresh}, quantity, 0)) as fresh_units"),
         F.expr(f"sum(if({fresh}, sales_value, 0)) as fresh_revenue"),
     )
-    sums = ("all_units", "all_revenue", "fresh_units", "fresh_revenue")
-    per_item = per_buyer.groupBy("item_id").agg(
-        F.expr("count(*) as all_buyers"),
-        F.expr("count_if(is_fresh) as fresh_buyers"),
-        *(F.expr(f"sum({name}) as {name}") for name in sums),
+    reach = (
+        purchases.groupBy("item_id", "user_id")
+        .agg(F.expr(f"any({fresh}) as is_fresh"))
+        .groupBy("item_id")
+        .agg(F.expr("count(*) as all_buyers"), F.expr("count_if(is_fresh) as fresh_buyers"))
     )
-    return per_item.withColumn("total_users", total_users(purchases))
+    return sums.join(reach, "item_id", "left").withColumn("total_users", total_users(purchases))
 
 
 def _condition(rule: str, rules: MaskRules, scope: str) -> str:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.vector_search import BATCH_SCORES, best_matches, unit_rows
 from tillwise.runtime.arrays import list_column, matrix
+from tillwise.runtime.ordering import top_k
 from tillwise.runtime.scratch import materialize
 
 # The exact search aims at cells of this size, and uses cells only once it would have this many.
@@ -38,10 +39,10 @@ def nearest(vectors: DataFrame, key: str, k: int, only: DataFrame | None = None)
 
     pivots = _pivots(points, n_cells)
     homed = materialize(_in_closest_cells(points, pivots, 1))
-    queries = _among(homed, wanted)
-    at_home = _search(queries, homed, k, "id").where(f"rank = {k}").select("id", "cosine")
+    queries, candidates = _among(homed, wanted), _without_surplus_copies(homed, k)
+    at_home = _search(queries, candidates, k, "id").where(f"rank = {k}").select("id", "cosine")
     bounded = queries.join(at_home, "id", "left").selectExpr("id", "factors", "coalesce(cosine, -1) as cosine")
-    return _search(materialize(_in_reachable_cells(bounded, pivots)), homed, k, key)
+    return _search(materialize(_in_reachable_cells(bounded, pivots)), candidates, k, key)
 
 
 def approx_nearest(vectors: DataFrame, key: str, k: int, recall: float = 0.96) -> DataFrame:
@@ -56,7 +57,7 @@ def approx_nearest(vectors: DataFrame, key: str, k: int, recall: float = 0.96) -
         return _search(points, points, k, key)
     pivots = _pivots(points, n_cells)
     visits = materialize(_in_closest_cells(points, pivots, _cells_needed(points, pivots, k, recall)))
-    return _search(visits, visits.where("visit = 0"), k, key)
+    return _search(visits, _without_surplus_copies(visits.where("visit = 0"), k), k, key)
 
 
 def has_direction(vectors: DataFrame) -> DataFrame:
@@ -72,6 +73,11 @@ def _among(points: DataFrame, wanted: DataFrame | None) -> DataFrame:
     return points if wanted is None else points.join(wanted, "id", "left_semi")
 
 
+def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
+    """Of equal vectors, only the `k` + 1 with the smallest ids can ever win a tie for a place."""
+    return materialize(top_k(points, ["cell", "factors"], ["id"], k + 1).drop("rank"))
+
+
 def _search(queries: DataFrame, points: DataFrame, k: int, key: str) -> DataFrame:
     found = best_matches(queries.selectExpr("*", "array(id) as skip"), points, k, cosine=True)
     return found.toDF(key, "rank", "neighbor_id", "cosine")

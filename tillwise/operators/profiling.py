@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType, StringType
 
@@ -14,14 +14,19 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
 def column_profile(table: DataFrame) -> DataFrame:
-    """Per column, from one scan: its type and the numbers of rows, values, blanks and distinct values."""
-
-    def describe(name: str, kind: DataType) -> str:
-        blanks = f"count_if(trim(`{name}`) = '')" if isinstance(kind, StringType) else "0L"
-        return f"""struct('{name}' as column_name, '{kind.simpleString()}' as data_type, count(*) as n_rows,
-            count(`{name}`) as n_filled, {blanks} as n_blank, count(distinct `{name}`) as n_distinct)"""
+    """Per column: its type and the exact numbers of rows, values, blanks and distinct values."""
+
+    def describe(name: str, kind: DataType) -> DataFrame:
+        is_blank = "trim(value) = ''" if isinstance(kind, StringType) else "false"
+        return _value_counts(table, name).selectExpr(
+            f"'{kind.simpleString()}' as data_type",
+            "zeroifnull(sum(n_rows)) as n_rows",
+            "zeroifnull(sum(if(value is null, 0, n_rows))) as n_filled",
+            f"zeroifnull(sum(if({is_blank}, n_rows, 0))) as n_blank",
+            "count(value) as n_distinct",
+        )
 
-    return _row_per_column(table, [describe(field.name, field.dataType) for field in table.schema])
+    return stack_tables({field.name: describe(field.name, field.dataType) for field in table.schema}, "column_name")
 
 
 def numeric_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -30,27 +35,36 @@ def numeric_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     Quartiles come from a distributed running count over each column's distinct values, so no task has to
     hold a column, as the built-in exact percentile would.
     """
-    key = ["table_name", "column_name"]
-    numeric = {
-        name: table.selectExpr(*(f"double(`{column}`) as `{column}`" for column in columns))
-        for name, table in tables.items()
-        if (columns := _columns_of(table, NumericType))
+    columns = [(name, column) for name, table in tables.items() for column in _columns_of(table, NumericType)]
+    counts = {
+        number: _value_counts(tables[name], column).selectExpr("double(value) as value", "n_rows")
+        for number, (name, column) in enumerate(columns)
     }
-    moments = materialize(stack_tables({name: _moments(table) for name, table in numeric.items()}, key[0]))
-    counts = stack_tables({name: _value_counts(table) for name, table in numeric.items()}, key[0])
-    placed = total_before(counts, key, ["value"], F.col("n_rows"), "first").join(F.broadcast(moments), key)
+    counts = materialize(stack_tables(counts, "number").where("value is not null"))
+    means = counts.groupBy("number").agg(F.expr("sum(n_rows) as n"), F.expr("sum(value * n_rows) / sum(n_rows) as mean"))
+    placed = total_before(counts, ["number"], ["value"], F.col("n_rows"), "first")
 
-    def quantile(name: str, share: float) -> str:
-        position = f"({share} * (n - 1))"
+    def quantile(name: str, share: float) -> Column:
+        position = f"({share}D * (n - 1))"
         low, high = (
             f"max(if({edge}{position} between first and first + n_rows - 1, value, null))"
             for edge in ("floor", "ceil")
         )
-        return f"{low} + ({high} - {low}) * max({position} % 1) as {name}"
-
-    quartiles = placed.groupBy(*key).agg(*(F.expr(quantile(*quartile)) for quartile in QUARTILES.items()))
-    summary = moments.join(quartiles, key, "left")
-    return summary.select(*key, "n", "mean", "stddev", "min_value", *QUARTILES, "max_value")
+        return F.expr(f"{low} + ({high} - {low}) * ({position} % 1) as {name}")
+
+    summary = (
+        placed.join(F.broadcast(means), "number")
+        .groupBy("number", "n", "mean")
+        .agg(
+            F.expr("sqrt(try_divide(sum(n_rows * (value - mean) * (value - mean)), n - 1)) as stddev"),
+            F.expr("min(value) as min_value"),
+            *(quantile(name, share) for name, share in QUARTILES.items()),
+            F.expr("max(value) as max_value"),
+        )
+    )
+    names = [(number, *column) for number, column in enumerate(columns)]
+    names = local_table(counts.sparkSession, names, "number int, table_name string, column_name string")
+    return names.join(summary, "number", "left").drop("number").fillna({"n": 0})
 
 
 def estimated_quartiles(table: DataFrame, columns: Sequence[str], rank_error: float = 0.0005) -> DataFrame:
@@ -63,7 +77,8 @@ def estimated_quartiles(table: DataFrame, columns: Sequence[str], rank_error: fl
         for name in columns
     ]
     quartiles = [f"quartiles[{at}] as {name}" for at, name in enumerate(QUARTILES)]
-    return _row_per_column(table, sketches).selectExpr("column_name", "n", "min_value", *quartiles, "max_value")
+    described = table.selectExpr(f"array({', '.join(sketches)}) as sketches").selectExpr("inline(sketches)")
+    return described.selectExpr("column_name", "n", "min_value", *quartiles, "max_value")
 
 
 def value_frequencies(table: DataFrame, max_distinct: int = 309) -> DataFrame:
@@ -77,7 +92,13 @@ def value_frequencies(table: DataFrame, max_distinct: int = 309) -> DataFrame:
     plausible = [name for name, estimate in zip(columns, estimates) if estimate <= 3 * max_distinct]
     if not plausible:
         return local_table(table.sparkSession, [], "column_name string, value string, n_rows bigint")
-    counts = _value_counts(table.selectExpr(*(f"string(`{name}`) as `{name}`" for name in plausible)))
+    counts = (
+        table.selectExpr(*(f"string(`{name}`) as `{name}`" for name in plausible))
+        .unpivot([], plausible, "column_name", "value")
+        .where("value is not null")
+        .groupBy("column_name", "value")
+        .agg(F.expr("count(*) as n_rows"))
+    )
     sized = counts.selectExpr("*", "count(*) over (partition by column_name) as n_distinct")
     return sized.where(f"n_distinct <= {max_distinct}").drop("n_distinct")
 
@@ -103,21 +124,9 @@ def _columns_of(table: DataFrame, kinds: type | tuple[type, ...]) -> list[str]:
     return [field.name for field in table.schema if isinstance(field.dataType, kinds)]
 
 
-def _row_per_column(table: DataFrame, structs: Sequence[str]) -> DataFrame:
-    """Compute one struct of aggregates per column in a single pass, and turn the structs into rows."""
-    return table.selectExpr(f"array({', '.join(structs)}) as described").selectExpr("inline(described)")
+def _value_counts(table: DataFrame, column: str) -> DataFrame:
+    """`(value, n_rows)` of one column, null included.
 
-
-def _moments(table: DataFrame) -> DataFrame:
-    structs = [
-        f"""struct('{name}' as column_name, count(`{name}`) as n, avg(`{name}`) as mean,
-            stddev_samp(`{name}`) as stddev, min(`{name}`) as min_value, max(`{name}`) as max_value)"""
-        for name in table.columns
-    ]
-    return _row_per_column(table, structs)
-
-
-def _value_counts(table: DataFrame) -> DataFrame:
-    """`(column_name, value, n_rows)` for the non-null values of columns that share one type."""
-    values = table.unpivot([], table.columns, "column_name", "value").where("value is not null")
-    return values.groupBy("column_name", "value").agg(F.expr("count(*) as n_rows"))
+    In columnar files, a scan per column reads no more than one scan of all, and groups twice as fast.
+    """
+    return table.groupBy(F.expr(f"`{column}` as value")).agg(F.expr("count(*) as n_rows"))

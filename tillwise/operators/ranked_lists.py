@@ -20,8 +20,9 @@ def to_arrays(lists: DataFrame, name: str = "items") -> DataFrame:
 def from_arrays(lists: DataFrame, name: str = "items") -> DataFrame:
     """One row per entry of the array column `name`; the other columns are repeated."""
     others = [column for column in lists.columns if column != name]
-    exploded = lists.selectExpr(*others, f"posexplode({name}) as (position, item_id)")
-    return exploded.selectExpr(*others, "position + 1 as rank", "item_id")
+    # For a plain explode Spark adds a not-empty filter and pushes it down, with all that computes the array.
+    exploded = lists.selectExpr(*others, f"posexplode_outer({name}) as (position, item_id)")
+    return exploded.where("position is not null").selectExpr(*others, "position + 1 as rank", "item_id")
 
 
 def parse_saved(saved: DataFrame) -> DataFrame:

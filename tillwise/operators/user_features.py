@@ -45,5 +45,6 @@ def with_rates(totals: DataFrame, as_of_week: Column | int) -> DataFrame:
 def behaviour_features(purchases: DataFrame, as_of_week: int | None = None) -> DataFrame:
     """All features per buyer, as of the last week by default. `basket_avg` is the revenue per receipt."""
     week = purchases.selectExpr("max(week_no)").scalar() if as_of_week is None else as_of_week
-    totals = user_totals(purchases, F.expr("count(distinct basket_id) as n_baskets"))
+    baskets = purchases.groupBy("user_id").agg(F.expr("count(distinct basket_id) as n_baskets"))
+    totals = user_totals(purchases).join(baskets, "user_id", "left")
     return with_rates(totals, week).withColumn("basket_avg", F.expr("double(revenue) / n_baskets"))

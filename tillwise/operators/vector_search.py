@@ -6,13 +6,14 @@ side has to fit on one machine.
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.runtime.arrays import matrix, ragged, run_starts
+from tillwise.runtime.arrays import matrix, ragged, run_positions
 from tillwise.runtime.frames import local_table
 from tillwise.runtime.ordering import top_k
 from tillwise.runtime.tasks import by_task, task_count
@@ -21,12 +22,22 @@ STRIPE_VECTORS = 32_768
 BAND_VECTORS = 65_536
 TILE_RESULTS = 4_000_000
 # Scores computed at once inside a task, and the fewest that are worth a task of their own.
-BATCH_SCORES = 1 << 20
-TASK_SCORES = 1 << 22
+BATCH_SCORES = 1 << 21
+TASK_SCORES = 1 << 23
 # Scores that agree to this many decimals tie, so that rounding noise never decides an order.
 TIE_DECIMALS = 9
 
 _RESULT = "query_id bigint, rank int, candidate_id bigint, score double"
+_GRID = "cell int, first_tile int, bands int, stripes int"
+
+
+class _Grid(NamedTuple):
+    """How one cell is cut up. Its tiles are numbered from `first_tile`, band by band."""
+
+    cell: int
+    first_tile: int
+    bands: int
+    stripes: int
 
 
 def best_matches(queries: DataFrame, candidates: DataFrame, k: int, cosine: bool = False) -> DataFrame:
@@ -44,14 +55,20 @@ def best_matches(queries: DataFrame, candidates: DataFrame, k: int, cosine: bool
     if not in_cells:
         queries, candidates = (side.selectExpr("*", "0 as cell") for side in (queries, candidates))
     grids, n_tasks = _lay_out(queries, candidates, k)
-    grid_table = F.broadcast(local_table(spark, grids, "cell int, first_tile int, bands int, stripes int"))
+    if not grids:
+        return local_table(spark, [], _RESULT)
+
+    def with_grid(side: DataFrame) -> DataFrame:
+        if in_cells:
+            return side.join(F.broadcast(local_table(spark, grids, _GRID)), "cell")
+        return side.withColumns({name: F.lit(value) for name, value in grids[0]._asdict().items()})
 
     def tiled(side: DataFrame, band: str, stripe: str) -> DataFrame:
         if n_tasks > spark.sparkContext.defaultParallelism:
             # Each row is about to be copied many times; a side that is one small file must not do that alone.
             side = side.repartition(spark.sparkContext.defaultParallelism, "id")
         payload = [name for name in ("id", "factors", "skip") if name in side.columns]
-        placed = side.join(grid_table, "cell").selectExpr("*", f"{band} as band", f"{stripe} as stripe")
+        placed = with_grid(side).selectExpr("*", f"{band} as band", f"{stripe} as stripe")
         return placed.selectExpr(
             "first_tile + band * stripes + stripe as tile", *(f"{name} as {name}" for name in payload)
         )
@@ -63,7 +80,7 @@ def best_matches(queries: DataFrame, candidates: DataFrame, k: int, cosine: bool
         .cogroup(by_task(stripes, "tile", n_tasks))
         .applyInArrow(lambda band, stripe: _search_tile(band, stripe, k, cosine), _RESULT)
     )
-    if in_cells or any(n_stripes > 1 for *_, n_stripes in grids):
+    if in_cells or grids[0].stripes > 1:
         return top_k(found, ["query_id"], [F.round("score", TIE_DECIMALS).desc(), "candidate_id"], k)
     return found
 
@@ -73,8 +90,8 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _lay_out(queries: DataFrame, candidates: DataFrame, k: int) -> tuple[list[tuple[int, int, int, int]], int]:
-    """Each cell's grid `(cell, first_tile, bands, stripes)`, and the number of tasks that share the tiles."""
+def _lay_out(queries: DataFrame, candidates: DataFrame, k: int) -> tuple[list[_Grid], int]:
+    """The grid of each cell that has work, and the number of tasks that share the tiles."""
     sides = queries.selectExpr("cell", "true as asks").unionByName(candidates.selectExpr("cell", "false as asks"))
     cells = sides.groupBy("cell").agg(F.expr("count_if(asks)"), F.expr("count_if(not asks)")).collect()
     n_scores = sum(n_queries * n_candidates for _, n_queries, n_candidates in cells)
@@ -89,7 +106,7 @@ def _lay_out(queries: DataFrame, candidates: DataFrame, k: int) -> tuple[list[tu
                 math.ceil(n_queries * min(k, n_candidates) / TILE_RESULTS),
                 math.ceil(n_tasks * n_queries * n_candidates / (n_scores * n_stripes)),
             )
-            grids.append((cell, n_tiles, n_bands, n_stripes))
+            grids.append(_Grid(cell, n_tiles, n_bands, n_stripes))
             n_tiles += n_bands * n_stripes
     return grids, max(n_tasks, n_tiles // max(len(grids), 1))
 
@@ -99,20 +116,34 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, cosine: bool)
     results = [pa.schema(zip(names, [pa.int64(), pa.int32(), pa.int64(), pa.float64()])).empty_table()]
     if not queries.num_rows or not candidates.num_rows:
         return results[0]
-    candidates = candidates.sort_by("id")
+    most_skipped = ragged(queries["skip"])[1].max() if "skip" in queries.column_names else 0
+    candidates = _first_copies(candidates.sort_by("id"), k + most_skipped)
     candidate_ids = candidates["id"].to_numpy()
-    targets = matrix(candidates["factors"])
-    targets = (unit_rows(targets) if cosine else targets).T
-    for batch in queries.combine_chunks().to_batches(max(BATCH_SCORES // len(candidate_ids), 1)):
-        vectors = matrix(batch["factors"])
-        scores = (unit_rows(vectors) if cosine else vectors) @ targets
-        if "skip" in batch.schema.names:
-            scores[_skipped(batch["skip"], candidate_ids)] = -np.inf
-        row, rank, column = _row_leaders(scores, k)
-        results.append(pa.table([batch["id"].to_numpy()[row], rank, candidate_ids[column], scores[row, column]], names))
+    targets = unit_rows(matrix(candidates["factors"])) if cosine else matrix(candidates["factors"])
+    screen = _Screen(targets, k)
+    for batch in queries.combine_chunks().to_batches(max(BATCH_SCORES // len(targets), 1)):
+        vectors = unit_rows(matrix(batch["factors"])) if cosine else matrix(batch["factors"])
+        skipped = _skipped(batch["skip"], candidate_ids) if "skip" in batch.schema.names else ([], [])
+        row, column = screen.contenders(vectors, skipped)
+        if len(row) * targets.shape[1] < len(vectors) * len(targets):
+            score = np.einsum("ij,ij->i", vectors[row], targets[column])
+        else:
+            score = (vectors @ targets.T)[row, column]
+        order = np.lexsort((column, -np.round(score, TIE_DECIMALS), row))
+        rank = run_positions(row) + 1
+        best, rank = order[rank <= k], rank[rank <= k].astype(np.int32)
+        results.append(pa.table([batch["id"].take(row[best]), rank, candidate_ids[column[best]], score[best]], names))
     return pa.concat_tables(results).combine_chunks()
 
 
+def _first_copies(candidates: pa.Table, n: int) -> pa.Table:
+    """Keep the first `n` of equal vectors; the others would lose every tie."""
+    vectors = matrix(candidates["factors"])
+    as_bytes = vectors.view(f"S{vectors[0].nbytes}").ravel()
+    order = np.argsort(as_bytes, kind="stable")
+    return candidates.take(np.sort(order[run_positions(as_bytes[order]) < n]))
+
+
 def _skipped(skip: pa.Array, candidate_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The row and column of every listed id that is among the sorted `candidate_ids`."""
     ids, per_row = ragged(skip)
@@ -121,19 +152,34 @@ def _skipped(skip: pa.Array, candidate_ids: np.ndarray) -> tuple[np.ndarray, np.
     return np.repeat(np.arange(len(per_row)), per_row)[present], column[present]
 
 
-def _row_leaders(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, rank and column of the `k` best finite scores in each row; of tied scores the leftmost wins.
+class _Screen:
+    """Narrows the candidates down in single precision, at half the cost, without losing any of the best `k`.
 
-    The k-th largest of a few column groups' maxima is a cheap lower bound on a row's k-th best score, so only
-    the handful of scores that reach it need sorting.
+    Candidates are dealt into lanes. The k-th largest of the lanes' maxima is a cheap lower bound on a query's
+    k-th best score, and only what comes within the worst rounding error of that bound can be among the best.
     """
-    n_rows, n_columns = scores.shape
-    k, n_lanes = min(k, n_columns), min(max(8 * k, 128), n_columns)
-    peaks = scores[:, : n_columns - n_columns % n_lanes].reshape(n_rows, -1, n_lanes).max(axis=1)
-    floor = np.partition(peaks, -k, axis=1)[:, -k] - 2 * 10.0**-TIE_DECIMALS
-    floor = np.maximum(floor, np.finfo(np.float64).min)
-    row, column = np.divmod(np.flatnonzero(scores >= floor[:, None]), n_columns)
-    column = column[np.lexsort((-np.round(scores[row, column], TIE_DECIMALS), row))]
-    starts = run_starts(row)
-    rank = (np.arange(1, len(row) + 1) - np.repeat(starts, np.diff(starts, append=len(row)))).astype(np.int32)
-    return row[rank <= k], rank[rank <= k], column[rank <= k]
+
+    def __init__(self, targets: np.ndarray, k: int):
+        self._n_targets, width = targets.shape
+        self._k, self._n_lanes = min(k, len(targets)), min(max(8 * k, 256), len(targets))
+        self._error = 2 * (width + 2) * np.finfo(np.float32).eps
+        self._longest = np.linalg.norm(targets, axis=1).max() or 1.0
+        padded = np.pad(targets / self._longest, ((0, -len(targets) % self._n_lanes), (0, 0)))
+        self._targets = padded.astype(np.float32).T
+
+    def contenders(self, vectors: np.ndarray, skipped: tuple) -> tuple[np.ndarray, np.ndarray]:
+        """The rising rows, and the columns, of the scores that could be among a row's best."""
+        lengths = np.linalg.norm(vectors, axis=1)
+        is_zero = lengths == 0
+        lengths[is_zero] = 1
+        scores = (vectors / lengths[:, None]).astype(np.float32) @ self._targets
+        # For a zero vector everything ties, so the first columns win.
+        scores[is_zero] = np.linspace(1, -1, scores.shape[1])
+        scores[skipped] = scores[:, self._n_targets :] = -np.inf
+        lanes = scores.reshape(len(vectors), -1, self._n_lanes)
+        peaks = lanes.max(axis=1)
+        tie_width = 2 * 10.0**-TIE_DECIMALS / (lengths * self._longest)
+        floor = np.maximum(np.partition(peaks, -self._k, axis=1)[:, -self._k] - self._error - tie_width, -2)
+        row, lane = np.nonzero(peaks >= floor[:, None])
+        open_lane, depth = np.nonzero(lanes[row, :, lane] >= floor[row, None])
+        return row[open_lane], depth * self._n_lanes + lane[open_lane]

@@ -13,6 +13,7 @@ from tillwise.operators.splits import buyers, split_by_week
 from tillwise.operators.training_set import with_labels
 from tillwise.runtime.frames import local_table
 from tillwise.runtime.ordering import top_k
+from tillwise.runtime.scratch import materialize
 from tillwise.sources.tables import SAVED_MODELS, Tables
 
 
@@ -131,12 +132,13 @@ def fallback_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the logged first stage and both re-rankers at 5, under each way to treat users without a list."""
     tables = Tables(spark, data_dir)
     split = split_by_week(tables.purchases)
-    users = buyers(split.holdout)
+    users = materialize(buyers(split.holdout))
     # What each model sorts a user's pairs by, smallest first; null keeps a pair off the list.
     orders = {"first_stage": "slot", "classifier": "if(probability > 0.5, slot, null)", "ranker": "-rank_score"}
     keyed = ", ".join(f"'{model}', double({order})" for model, order in orders.items())
-    entries = best_scores(tables.score_log).selectExpr(*PAIR, f"stack({len(orders)}, {keyed}) as (model, position)")
-    lists = top_k(entries.where("position is not null"), ["model", "user_id"], ["position", "item_id"], 5)
+    logged = best_scores(tables.score_log).join(users, "user_id", "left_semi")
+    entries = logged.selectExpr(*PAIR, f"stack({len(orders)}, {keyed}) as (model, position)")
+    lists = top_k(entries.where("position is not null"), ["user_id", "model"], ["position", "item_id"], 5)
 
     fill = ranked_lists.first_available(
         {

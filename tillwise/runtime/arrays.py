@@ -33,3 +33,9 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     begins = np.ones(len(values), dtype=bool)
     np.not_equal(values[1:], values[:-1], out=begins[1:])
     return np.flatnonzero(begins)
+
+
+def run_positions(values: np.ndarray) -> np.ndarray:
+    """Each element's position in its run of equal values, from 0."""
+    starts = run_starts(values)
+    return np.arange(len(values)) - np.repeat(starts, np.diff(starts, append=len(values)))

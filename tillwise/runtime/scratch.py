@@ -3,11 +3,14 @@
 import re
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unnamed."""
@@ -29,9 +32,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once into the shared folder and cut their lineage. Doing it twice costs nothing."""
+    if rows not in _materialized:
+        shared_folder(rows.sparkSession)
+        rows = rows.checkpoint()
+        _materialized.add(rows)
+    return rows
 
 
 def materialize_iterations(rows: DataFrame) -> DataFrame:

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 def task_count(spark: SparkSession, work: int, least: int, most: int) -> int:
     """Tasks needed so that none gets over `most` work; idle cores are used while each still gets `least`."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(work / least))
-    return max(math.ceil(work / most), worthwhile, 1)
+    cores, needed = spark.sparkContext.defaultParallelism, math.ceil(work / most)
+    full_waves = math.ceil(needed / cores) * cores
+    # Spark reshuffles the inputs of a cogroup that has a single partition, so two tasks cost less than one.
+    return max(min(full_waves, math.ceil(work / least)), needed, 2)
 
 
 def by_task(rows: DataFrame, column: str, n_tasks: int) -> GroupedData:
