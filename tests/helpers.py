@@ -8,6 +8,8 @@ import duckdb
 import numpy as np
 from pyspark.sql import DataFrame
 
+from tillwise.plans.shared_sql import WINDOWS
+
 
 def sql_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB in which every table of `folder` is a view."""
@@ -18,6 +20,11 @@ def sql_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(folder: str, sql: str) -> list[tuple]:
+    """The rows of a query that may also read `train`, `holdout`, `history` and `label_window`."""
+    return sql_over(folder).sql(f"WITH {WINDOWS} {sql}").fetchall()
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
     table = (frame.select(*columns) if columns else frame).toArrow()

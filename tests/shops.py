@@ -25,7 +25,8 @@ SCHEMAS = {
 }
 WIDE_ID = 2**40
 NAN = float("nan")
-AWKWARD_TEXTS = [None, "", " ", "NULL", "NA", "a,b", 'say "hi"', "back\\slash\\", "\t", "two\r\nlines\n", "é", "e\u0301"]
+AWKWARD_TEXTS = [None, "", " ", "NULL", "NA"]
+AWKWARD_TEXTS += ["a,b", 'say "hi"', "back\\slash\\", "\t", "two\r\nlines\n", "é", "e\u0301"]
 HEADER = "user_id,basket_id,item_id,quantity,sales_value,week_no"
 
 
@@ -91,7 +92,8 @@ def odd_shop() -> dict[str, list[tuple]]:
         ("null.csv", None),
     ]
 
-    texts = [None, "", "[]", "nan", "[1,2]", "[1, 1, 2]", "[ 3\n 999999  1]", "[5 5 5 5 5 5 5]", str(list(range(12, 0, -1)))]
+    texts = [None, "", "[]", "nan", "[1,2]", "[1, 1, 2]", "[ 3\n 999999  1]", "[5 5 5 5 5 5 5]"]
+    texts.append(str(list(range(12, 0, -1))))
     saved_predictions = [(user, *(pick(texts) for _ in range(4))) for user in [*users, *range(700, 740)]]
 
     candidate_pairs = [

@@ -17,7 +17,8 @@ def solve_densely(weights: np.ndarray, partners: np.ndarray) -> np.ndarray:
     """Each row's minimiser straight from the definition; NaN marks a pair that is not listed."""
     confidence, liked = np.nan_to_num(np.abs(weights), nan=1), weights > 0
     ridge = PENALTY * np.eye(partners.shape[1])
-    return np.array([np.linalg.solve(partners.T * c @ partners + ridge, c * p @ partners) for c, p in zip(confidence, liked)])
+    systems = ((partners.T * c @ partners + ridge, c * p @ partners) for c, p in zip(confidence, liked))
+    return np.array([np.linalg.solve(*system) for system in systems])
 
 
 def dense_loss(weights: np.ndarray, users: np.ndarray, items: np.ndarray) -> float:
@@ -35,7 +36,8 @@ def train_densely(weights: np.ndarray, items: np.ndarray, iterations: int) -> tu
 
 
 def as_matrix(vectors) -> np.ndarray:
-    return np.array([factors for _, factors in rows_of(vectors)])
+    key = next(name for name in vectors.columns if name.endswith("id"))
+    return np.array([factors for _, factors in rows_of(vectors, key, "factors")])
 
 
 @pytest.fixture(scope="module")
@@ -75,9 +77,11 @@ def test_models_trained_together_each_follow_their_own_weights(interactions, wei
     specs = [FactorSpec(3, PENALTY), FactorSpec(5, PENALTY, "halved")]
     problem = als.AlsProblem(interactions.selectExpr("*", "weight / 2 as halved"), specs)
     start = problem.random_items()
-    trained = as_matrix(problem.iterate(start, 6).select("id", "factors"))
-    np.testing.assert_allclose(trained[:, :3], train_densely(weights, as_matrix(start)[:, :3], 6)[1], atol=1e-3)
-    np.testing.assert_allclose(trained[:, 3:], train_densely(weights / 2, as_matrix(start)[:, 3:], 6)[1], atol=1e-3)
+    trained = problem.iterate(start, 6)
+    for model, own_weights in enumerate([weights, weights / 2]):
+        before, after = (as_matrix(rows.where(f"model = {model}")) for rows in (start, trained))
+        assert after.shape == (40, specs[model].factors)
+        np.testing.assert_allclose(after, train_densely(own_weights, before, 6)[1], atol=1e-3)
 
 
 def stored_problem(tables: Tables) -> tuple[list[int], np.ndarray, np.ndarray]:

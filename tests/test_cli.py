@@ -11,7 +11,8 @@ def test_every_job_is_listed_with_a_description(capsys):
 
 
 def test_a_job_stores_its_tables_and_its_result(spark, odd_dir, tmp_path):
-    cli.main(["run", "ingest_purchase_files", "--data", odd_dir, "--output", f"{tmp_path}/store", "--result", f"{tmp_path}/lines"])
+    folders = ["--data", odd_dir, "--output", f"{tmp_path}/store", "--result", f"{tmp_path}/lines"]
+    cli.main(["run", "ingest_purchase_files", *folders])
     assert spark.read.parquet(f"{tmp_path}/lines").count() == 4
     assert (tmp_path / "store").is_dir()
 

@@ -13,7 +13,8 @@ ITEMS, BOUGHT = [2, 5, 7, 4, 11, 9, 8, 10, 12, 3], [1, 3, 5, 7, 9, 11]
 
 
 def evaluate(spark, expression, items=ITEMS, bought=BOUGHT):
-    return local_table(spark, [(items, bought)], "items array<bigint>, bought array<bigint>").select(expression).first()[0]
+    table = local_table(spark, [(items, bought)], "items array<bigint>, bought array<bigint>")
+    return table.select(expression).first()[0]
 
 
 @pytest.mark.parametrize(

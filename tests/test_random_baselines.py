@@ -1,12 +1,13 @@
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pytest
 
-from tests.helpers import lists_of, rows_of, sql_over
+from tests.helpers import lists_of, query, rows_of, sql_over
 from tillwise.operators.baselines import UniformPool, weighted_draws
 from tillwise.plans import baselines, item_neighbours, item_neighbours_sql, matrices, scoring_sql
-from tillwise.plans.shared_sql import WINDOWS, by_own_lines, by_units
+from tillwise.plans.shared_sql import by_own_lines, by_units
 from tillwise.runtime.frames import labels, local_table
 
 
@@ -18,21 +19,23 @@ def assert_plausible(counts: Counter, chances: dict) -> None:
         assert abs(counts[outcome] - n * chance) <= 5 * (n * chance * (1 - chance)) ** 0.5
 
 
-def query(folder: str, sql: str) -> list[tuple]:
-    return sql_over(folder).sql(f"WITH {WINDOWS} {sql}").fetchall()
-
-
 def values(folder: str, sql: str) -> set:
     return {value for (value,) in query(folder, sql)}
 
 
 def test_every_order_of_a_sample_is_equally_likely(spark):
-    samples = lists_of(UniformPool(labels(spark, [3, 5, 8, 2**40], "item_id bigint")).sample(spark.range(6000).toDF("user_id"), 3))
+    pool = UniformPool(labels(spark, [3, 5, 8, 2**40], "item_id bigint"))
+    samples = lists_of(pool.sample(spark.range(6000).toDF("user_id"), 3))
     orders = Counter(map(tuple, samples.values()))
     assert len(orders) == 24 and all(len(set(order)) == 3 for order in orders)
     assert_plausible(orders, dict.fromkeys(orders, 1 / 24))
 
 
+def test_every_pair_from_a_large_pool_is_equally_likely(spark):
+    samples = lists_of(UniformPool(spark.range(16).toDF("item_id")).sample(spark.range(48_000).toDF("user_id"), 2))
+    assert_plausible(Counter(map(tuple, samples.values())), dict.fromkeys(permutations(range(16), 2), 1 / 240))
+
+
 @pytest.mark.parametrize("items", [[], [4, 9]])
 def test_a_small_pool_is_sampled_whole(spark, items):
     samples = lists_of(UniformPool(labels(spark, items, "item_id bigint")).sample(spark.range(1).toDF("user_id"), 5))
@@ -41,7 +44,8 @@ def test_a_small_pool_is_sampled_whole(spark, items):
 
 def test_weighted_draws_follow_the_weights_whatever_the_row_order(spark):
     weights = {1: 0.5, 2: 60.0, 3: 1.5, 4: 8.0, 5: 30.0, 6: 0.0, 7: -3.0}
-    pool, users = local_table(spark, weights.items(), "item_id bigint, weight double"), spark.range(5000).toDF("user_id")
+    pool = local_table(spark, weights.items(), "item_id bigint, weight double")
+    users = spark.range(5000).toDF("user_id")
     drawn = rows_of(weighted_draws(users, pool, 4))
     assert len(drawn) == 20_000
     assert_plausible(Counter(item for *_, item in drawn), {item: max(w, 0) / 100 for item, w in weights.items()})
@@ -60,9 +64,8 @@ def test_rec_random_serves_holdout_users_from_the_best_sellers(spark, medium_dir
 
 def test_rec_weighted_random_draws_from_both_pools(spark, medium_dir):
     drawn = rows_of(baselines.rec_weighted_random(spark, medium_dir), "pool", "item_id")
-    weights = query(
-        medium_dir, "SELECT item_id, ln(sum(sales_value)) FROM train GROUP BY 1 HAVING sum(sales_value) > 1 ORDER BY 2 DESC, 1"
-    )
+    revenues = "SELECT item_id, sum(sales_value) AS revenue FROM train GROUP BY item_id"
+    weights = query(medium_dir, f"SELECT item_id, ln(revenue) FROM ({revenues}) WHERE revenue > 1 ORDER BY 2 DESC, 1")
     for name, pool in {"all": weights, "top": weights[:5000]}.items():
         tenth = {item: 10 * at // len(pool) for at, (item, _) in enumerate(pool)}
         mass = np.bincount(list(tenth.values()), [weight for _, weight in pool])
@@ -82,7 +85,8 @@ def test_cold_start_random_draws_only_for_users_without_history(spark, odd_dir):
 
 def test_padding_keeps_the_given_entries_in_front(spark, odd_dir):
     padded = baselines.pad_candidates(spark, odd_dir)
-    given = dict(query(odd_dir, "SELECT user_id, list(item_id ORDER BY slot) FROM (SELECT DISTINCT * FROM candidate_pairs) GROUP BY 1"))
+    entries = "SELECT DISTINCT * FROM candidate_pairs"
+    given = dict(query(odd_dir, f"SELECT user_id, list(item_id ORDER BY slot) FROM ({entries}) GROUP BY user_id"))
     assert lists_of(padded.where("not is_padding")) == given
     assert {user: len(items) for user, items in lists_of(padded).items()} == {
         user: max(len(items), 50) for user, items in given.items()

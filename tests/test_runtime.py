@@ -20,7 +20,7 @@ def many_partitions(spark):
 @pytest.fixture
 def skewed(spark):
     """900 rows, a third of them with key 0."""
-    return spark.range(0, 900, 1, 5).selectExpr("if(id % 3 = 0, 0, id % 50) as key", "id")
+    return spark.range(0, 900, 1, 15).selectExpr("if(id % 3 = 0, 0, id % 50) as key", "id")
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])

@@ -61,6 +61,12 @@ def test_every_data_line_is_loaded_or_quarantined_once(spark, odd_dir, tmp_path)
     assert store.quarantine().where("file_name = 'values.csv'").count() == 9
 
 
+def test_files_are_loaded_from_a_landing_folder(spark, tmp_path):
+    (tmp_path / "shop.csv").write_bytes(f"{shops.HEADER}\r\n1,2,3,4,5.25,96\r\n".encode())
+    parsed = parse_deliveries(deliveries.read_deliveries(spark, str(tmp_path)))
+    assert rows_of(parsed) == [("shop.csv", 1, 2, 3, 4, 5.25, 96, 2, None, None)]
+
+
 def test_long_files_parse_the_same_in_pieces(spark, odd_dir, monkeypatch):
     files = Tables(spark, odd_dir).purchase_files
     whole = rows_of(parse_deliveries(files))

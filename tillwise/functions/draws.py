@@ -24,15 +24,15 @@ def uniform(seed: int, *keys: Column | str) -> Column:
 def distinct_below(n: int, count: int, seed: int, *keys: Column | str) -> Column:
     """An array of `count` different integers below `n`, or all `n` if fewer; every order is equally likely.
 
-    Each step draws a position among the values still free and moves it past those already taken.
+    Independent draws are taken and repeats skipped. So many are drawn that they run out less than once in 10^12
+    times, and the smallest values then fill up. Where `n` is not much larger than `count`, all are shuffled.
     """
-    nothing = F.expr("cast(array() as array<bigint>)")
-    if min(n, count) < 1:
-        return nothing
 
-    def take_one(taken: Column, step: Column) -> Column:
-        among_free = below(n - step, seed, *keys, step)
-        value = F.aggregate(F.sort_array(taken), among_free, lambda at, used: at + (used <= at).cast("int"))
-        return F.array_append(taken, value)
+    def up_to(end: int) -> Column:
+        return F.expr(f"slice(sequence(0L, {end}), 1, {end})")
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(min(n, count) - 1)), nothing, take_one)
+    if n < 8 * count:
+        keyed = F.transform(up_to(n), lambda value: F.struct(uniform(seed, *keys, value), value.alias("value")))
+        return F.slice(F.sort_array(keyed)["value"], 1, count)
+    drawn = F.transform(up_to(2 * count + 20), lambda attempt: below(n, seed, *keys, attempt))
+    return F.slice(F.array_distinct(F.concat(drawn, up_to(count))), 1, count)

@@ -7,7 +7,7 @@ vectors followed by NumPy solves in the tasks. No vectors are collected or broad
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, GroupedData, SparkSession
@@ -16,10 +16,10 @@ from pyspark.sql.types import StructType
 
 from tillwise.functions import draws
 from tillwise.models import als_blocks
-from tillwise.models.als_blocks import FactorSpec, Side
+from tillwise.models.als_blocks import GRAM, VECTORS, FactorSpec, Side, add_up
 from tillwise.models.factor_model import FactorModel
 from tillwise.runtime.scratch import materialize, materialize_iterations
-from tillwise.runtime.tasks import by_task, task_count, together
+from tillwise.runtime.tasks import by_task, for_each, task_count
 
 DEFAULT_ITERATIONS = 15
 
@@ -36,35 +36,40 @@ _OTHER = {"user_id": "item_id", "item_id": "user_id"}
 class AlsProblem:
     """Interactions laid out in blocks, ready to be solved for one or several models at once.
 
-    `interactions` holds each `(user_id, item_id)` once, with the weight columns that `specs` name. Vectors are
-    tables `(id, factors)` in which the models' vectors lie end to end.
+    `interactions` holds each `(user_id, item_id)` once, with the weight columns that `specs` name. Every
+    model has blocks of its own, and all share the shuffles. Vectors are tables `(model, id, factors)`, where
+    `model` is a position in `specs`.
     """
 
     def __init__(self, interactions: DataFrame, specs: Sequence[FactorSpec], double_precision: bool = False):
         spark = interactions.sparkSession
         self._specs = tuple(specs)
-        self._width = sum(spec.factors for spec in specs)
+        self._widest = max(spec.factors for spec in specs)
         self._number = "double" if double_precision else "float"
         self._message = StructType.fromDDL(als_blocks.MESSAGE)
-        self._weights = sorted({spec.weight for spec in specs})
-        self._pairs = materialize(interactions.selectExpr(*_OTHER, *(f"double({w}) as {w}" for w in self._weights)))
-        self._n_blocks = task_count(spark, self._pairs.count() * self._width, SMALLEST_BLOCK_NUMBERS, BLOCK_NUMBERS)
+        self._pairs = materialize(interactions)
 
-        heavy = dict(zip(_OTHER, together(spark, *(lambda key=key: self._heavy(key) for key in _OTHER))))
+        n_pairs = self._pairs.count()
+        all_numbers = n_pairs * sum(spec.factors for spec in specs)
+        n_tasks = task_count(spark, all_numbers, SMALLEST_BLOCK_NUMBERS, BLOCK_NUMBERS)
+        self._n_blocks = max(n_tasks // len(specs), math.ceil(n_pairs * self._widest / BLOCK_NUMBERS), 1)
+
+        heavy = {key: self._heavy(key, n_pairs) for key in _OTHER}
         dtype = np.float64 if double_precision else np.float32
         self._sides = {
             key: Side(self._specs, self._n_blocks, self._n_blocks <= FAN_IN, dtype, heavy[key], heavy[other])
             for key, other in _OTHER.items()
         }
-        self._blocks = dict(zip(_OTHER, together(spark, *(lambda key=key: self._pack(key) for key in _OTHER))))
+        self._blocks = for_each(spark, {key: key for key in _OTHER}, self._pack)
 
     def random_items(self, seed: int = draws.DEFAULT_SEED) -> DataFrame:
         """Small random item vectors to start from. A model's start does not depend on the others."""
-        widest = max(spec.factors for spec in self._specs)
-        draw = F.transform(F.expr(f"sequence(1, {widest})"), lambda at: (draws.uniform(seed, "id", at) - 0.5) / 30)
-        joint = ", ".join(f"slice(draw, 1, {spec.factors})" for spec in self._specs)
-        items = self._pairs.selectExpr("item_id as id").distinct().withColumn("draw", draw)
-        return items.selectExpr("id", f"cast(concat({joint}) as array<{self._number}>) as factors")
+        places = F.expr(f"sequence(1, {self._widest})")
+        draw = F.transform(places, lambda at: (draws.uniform(seed, "id", at) - 0.5) / 30)
+        items = self._pairs.selectExpr("item_id as id").distinct().repartition(self._n_tasks, "id")
+        items = items.withColumn("draw", draw.cast(f"array<{self._number}>"))
+        starts = ", ".join(f"slice(draw, 1, {spec.factors})" for spec in self._specs)
+        return items.selectExpr("id", f"posexplode(array({starts})) as (model, factors)")
 
     def solve_users(self, items: DataFrame) -> DataFrame:
         """The best user vectors for fixed item vectors."""
@@ -80,71 +85,72 @@ class AlsProblem:
         return items
 
     def models(self, users: DataFrame, items: DataFrame) -> list[FactorModel]:
-        """One model per spec, cut from joint vectors."""
-        models, start = [], 1
-        for spec in self._specs:
-            own = f"slice(factors, {start}, {spec.factors}) as factors"
-            models.append(FactorModel(users.selectExpr("id as user_id", own), items.selectExpr("id as item_id", own)))
-            start += spec.factors
-        return models
+        """One model per spec, from the vectors of all."""
+
+        def of_model(vectors: DataFrame, model: int, key: str) -> DataFrame:
+            return vectors.where(f"model = {model}").selectExpr(f"id as {key}", "factors")
+
+        numbers = range(len(self._specs))
+        return [FactorModel(of_model(users, n, "user_id"), of_model(items, n, "item_id")) for n in numbers]
+
+    @property
+    def _n_tasks(self) -> int:
+        return self._n_blocks * len(self._specs)
 
     def _block_of(self, key: str) -> str:
-        return f"int(pmod(xxhash64({key}), {self._n_blocks}))"
+        return f"int(model * {self._n_blocks} + pmod(xxhash64({key}), {self._n_blocks}))"
+
+    def _by_block(self, rows: DataFrame) -> GroupedData:
+        return by_task(rows, "block", self._n_tasks)
 
-    def _heavy(self, key: str) -> np.ndarray:
+    def _heavy(self, key: str, n_pairs: int) -> np.ndarray:
         """The ids whose pairs would fill over half a block. There are fewer than two per block."""
-        heavy = self._pairs.groupBy(key).count().where(f"2 * count * {self._width} > {BLOCK_NUMBERS}")
-        return np.sort(heavy.toArrow()[key].to_numpy())
+        most = BLOCK_NUMBERS // (2 * self._widest)
+        heavy = self._pairs.groupBy(key).count().where(f"count > {most}").collect() if n_pairs > most else []
+        return np.array(sorted(row[key] for row in heavy), dtype=np.int64)
 
     def _pack(self, key: str) -> GroupedData:
-        side, other, pairs = self._sides[key], _OTHER[key], self._pairs
-        if len(side.heavy_members):
-            heavy, partner_heavy = F.col(key).isin(side.heavy_members.tolist()), F.col(other).isin(side.heavy_partners.tolist())
-            pairs = pairs.where(~heavy | partner_heavy)
-        addressed = pairs.selectExpr(
+        side, other = self._sides[key], _OTHER[key]
+        is_heavy = F.col(key).isin(side.heavy_members.tolist())
+        pairs = self._pairs.where(~is_heavy | F.col(other).isin(side.heavy_partners.tolist()))
+        weights = ", ".join(f"double({spec.weight})" for spec in self._specs)
+        addressed = pairs.selectExpr(key, other, f"posexplode(array({weights})) as (model, weight)").selectExpr(
             f"{self._block_of(key)} as block",
             f"{key} as id",
             f"{other} as partner",
             f"{self._block_of(other)} as partner_block",
-            *self._weights,
+            "weight",
         )
-        return self._by_block(materialize(self._by_block(addressed).applyInArrow(lambda rows: side.pack(rows), als_blocks.BLOCK)))
+        packed = self._by_block(addressed).applyInArrow(lambda rows: side.pack(rows), als_blocks.BLOCK)
+        return self._by_block(materialize(packed))
 
-    def _by_block(self, rows: DataFrame) -> GroupedData:
-        return by_task(rows, "block", self._n_blocks)
+    def _run(self, key: str, task: Callable, inputs: GroupedData, schema: StructType | str) -> DataFrame:
+        grouped = self._blocks[key].cogroup(inputs)
+        return grouped.applyInArrow(lambda group, block, rows: task(group[0].as_py(), block, rows), schema)
 
     def _announce(self, items: DataFrame) -> DataFrame:
-        side = self._sides["item_id"]
         homed = self._by_block(items.selectExpr(f"{self._block_of('id')} as block", "id", "factors"))
-        return self._blocks["item_id"].cogroup(homed).applyInArrow(
-            lambda key, block, vectors: side.announce(key, block, vectors), self._message
-        )
+        return self._run("item_id", self._sides["item_id"].announce, homed, self._message)
 
     def _step(self, key: str, messages: DataFrame) -> DataFrame:
-        side = self._sides[key]
-        return self._blocks[key].cogroup(self._deliver(messages)).applyInArrow(
-            lambda key, block, received: side.step(key, block, received), self._message
-        )
+        return self._run(key, self._sides[key].step, self._deliver(messages), self._message)
 
     def _finish(self, key: str, messages: DataFrame) -> DataFrame:
-        side = self._sides[key]
-        return self._blocks[key].cogroup(self._deliver(messages)).applyInArrow(
-            lambda block, received: side.finish(block, received),
-            f"id bigint, factors array<{self._number}>, loss double, partner_penalty double",
-        )
+        schema = f"model int, id bigint, factors array<{self._number}>, loss double, partner_penalty double"
+        return self._run(key, self._sides[key].finish, self._deliver(messages), schema)
 
     def _deliver(self, messages: DataFrame) -> GroupedData:
-        """Group messages by address. With many blocks, Gram matrices and equations are first summed in a tree."""
+        """Group messages by address. With many blocks, Gram matrices and equations are summed in a tree."""
         if self._n_blocks <= FAN_IN:
             return self._by_block(messages)
         messages = materialize_iterations(messages)
-        sums, senders = messages.where(f"kind != {als_blocks.VECTORS}"), self._n_blocks
+        sums, senders = messages.where(f"kind != {VECTORS}"), self._n_blocks
         while senders > 1:
             senders = math.ceil(senders / FAN_IN)
-            merged = sums.withColumn("sender", F.expr(f"int(sender div {FAN_IN})"))
-            sums = merged.groupBy("block", "kind", "sender", "ids").applyInArrow(als_blocks.add_up, self._message)
-        address = F.expr(f"explode(if(block is null, sequence(0, {self._n_blocks - 1}), array(block)))")
-        return self._by_block(messages.where(f"kind = {als_blocks.VECTORS}").unionByName(sums.withColumn("block", address)))
+            sums = sums.withColumn("sender", F.expr(f"int(sender div {FAN_IN})"))
+            sums = sums.groupBy("block", "kind", "sender", "ids").applyInArrow(add_up, self._message)
+        address = F.expr(f"explode(sequence(block, block + if(kind = {GRAM}, {self._n_blocks - 1}, 0)))")
+        return self._by_block(messages.where(f"kind = {VECTORS}").unionByName(sums.withColumn("block", address)))
 
 
 def fit(
@@ -212,12 +218,16 @@ def refit(
         losses.append(items.selectExpr("zeroifnull(sum(loss) + max(partner_penalty))").first()[0])
     # An item that nobody bought is pulled nowhere, so its best vector is zero.
     every_item = item_vectors.selectExpr("item_id as id", "array_repeat(0D, size(factors)) as zero")
-    items = every_item.join(items, "id", "left").selectExpr("id", "coalesce(factors, zero) as factors")
+    items = every_item.join(items, "id", "left")
+    items = items.selectExpr("0 as model", "id", "coalesce(factors, zero) as factors")
     return problem.models(materialize(problem.solve_users(previous)), items)[0], losses
 
 
-def _continuing(interactions: DataFrame, item_vectors: DataFrame, regularization: float) -> tuple[AlsProblem, DataFrame]:
+def _continuing(
+    interactions: DataFrame, item_vectors: DataFrame, regularization: float
+) -> tuple[AlsProblem, DataFrame]:
+    """The problem over the stored items' pairs, and those items as its starting vectors."""
     factors = item_vectors.selectExpr("coalesce(max(size(factors)), 1)").first()[0]
     known = interactions.join(item_vectors, "item_id", "left_semi")
     problem = AlsProblem(known, [FactorSpec(factors, regularization)], double_precision=True)
-    return problem, item_vectors.selectExpr("item_id as id", "factors")
+    return problem, item_vectors.selectExpr("0 as model", "item_id as id", "factors")

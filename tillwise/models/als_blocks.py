@@ -1,8 +1,8 @@
 """What one task of the ALS job does: solve a block of users or items, and address the results onward.
 
-A block holds the pairs of its members. It receives three kinds of message from the blocks of the other side:
-the vectors of its members' partners, those blocks' Gram matrices, and partial equations for its heavy members.
-A heavy member has too many pairs for one task, so its pairs stay with its partners, who send their sums.
+A block holds the pairs of its members. From the blocks of the other side it receives the vectors of its
+members' partners, those blocks' Gram matrices, and partial equations for its heavy members. A heavy member
+has too many pairs for one task, so its pairs stay with its partners, whose blocks send their sums.
 """
 
 from collections import defaultdict
@@ -13,17 +13,17 @@ import numpy as np
 import pyarrow as pa
 
 from tillwise.models import least_squares
-from tillwise.runtime.arrays import list_column, matrix, unpack
+from tillwise.runtime.arrays import list_column, matrix, run_starts, unpack
 
 VECTORS, GRAM, EQUATIONS = range(3)
 
 BLOCK = (
     "block int, members array<bigint>, partners array<bigint>, partner_block array<int>, member array<int>, "
-    "partner array<int>, weights array<double>, route_block array<int>, route_member array<int>"
+    "partner array<int>, weight array<double>, route_block array<int>, route_member array<int>"
 )
 MESSAGE = "block int, kind int, sender int, ids binary, numbers binary"
 _MESSAGE = pa.schema(
-    {"block": pa.int32(), "kind": pa.int32(), "sender": pa.int32(), "ids": pa.binary(), "numbers": pa.binary()}
+    dict(block=pa.int32(), kind=pa.int32(), sender=pa.int32(), ids=pa.binary(), numbers=pa.binary())
 )
 
 
@@ -40,8 +40,8 @@ class FactorSpec:
 class Side:
     """The task functions of the user blocks or of the item blocks.
 
-    Several models are trained at once by laying their vectors end to end. With `direct`, a block sends its Gram
-    matrix to every other block; otherwise it leaves the address empty for the job to sum them first.
+    Each of the `specs` has `n_blocks` consecutive block numbers. With `direct`, a block sends its Gram
+    matrix to all blocks of its model; otherwise only to the first, for the job to sum and pass on.
     """
 
     specs: Sequence[FactorSpec]
@@ -51,129 +51,105 @@ class Side:
     heavy_members: np.ndarray
     heavy_partners: np.ndarray
 
-    @property
-    def weight_columns(self) -> list[str]:
-        return sorted({spec.weight for spec in self.specs})
-
     def pack(self, pairs: pa.Table) -> pa.Table:
-        """Index a block's rows `(block, id, partner, partner_block, weights...)` once, as a single row."""
+        """Index a block's rows `(block, id, partner, partner_block, weight)` once, as a single row."""
         pairs = pairs.sort_by([("id", "ascending"), ("partner", "ascending")])
-        members, member = np.unique(pairs["id"].to_numpy(), return_inverse=True)
-        partners, first, partner = np.unique(pairs["partner"].to_numpy(), return_index=True, return_inverse=True)
+        members, member = np.unique(pairs["id"], return_inverse=True)
+        partners, first, partner = np.unique(pairs["partner"], return_index=True, return_inverse=True)
         partner_block = pairs["partner_block"].to_numpy()
-        by_vector = ~np.isin(partners, self.heavy_partners)[partner] & ~np.isin(members, self.heavy_members)[member]
-        routes = np.unique(partner_block[by_vector].astype(np.int64) * len(members) + member[by_vector])
+        heavy = np.isin(partners, self.heavy_partners)[partner] | np.isin(members, self.heavy_members)[member]
+        routes = np.unique(partner_block[~heavy].astype(np.int64) * len(members) + member[~heavy])
         arrays = {
             "members": members,
             "partners": partners,
             "partner_block": partner_block[first],
             "member": member.astype(np.int32),
             "partner": partner.astype(np.int32),
-            "weights": np.concatenate([pairs[name].to_numpy() for name in self.weight_columns]),
+            "weight": pairs["weight"].to_numpy(),
             "route_block": (routes // len(members)).astype(np.int32),
             "route_member": (routes % len(members)).astype(np.int32),
         }
         lists = {name: list_column(values[None]) for name, values in arrays.items()}
         return pa.table({"block": pairs["block"][:1], **lists})
 
-    def announce(self, key: tuple, block: pa.Table, vectors: pa.Table) -> pa.Table:
+    def announce(self, number: int, block: pa.Table, vectors: pa.Table) -> pa.Table:
         """Messages from given vectors `(id, factors)`. Those without pairs still count in the Gram matrix."""
         vectors = vectors.sort_by("id")
-        factors = matrix(vectors["factors"], self.dtype).reshape(vectors.num_rows, self._width)
-        return self._send(key[0].as_py(), unpack(block), vectors["id"].to_numpy(), factors)
+        factors = matrix(vectors["factors"], self.dtype).reshape(vectors.num_rows, self._spec(number).factors)
+        return self._send(number, unpack(block), vectors["id"].to_numpy(), factors)
 
-    def step(self, key: tuple, block: pa.Table, messages: pa.Table) -> pa.Table:
+    def step(self, number: int, block: pa.Table, messages: pa.Table) -> pa.Table:
         """Solve the block and pass the new vectors straight on."""
         pairs = unpack(block)
-        ids, vectors, _, _ = self._solve(pairs, messages)
-        return self._send(key[0].as_py(), pairs, ids, vectors)
-
-    def finish(self, block: pa.Table, messages: pa.Table) -> pa.Table:
-        """Solve the block into rows `(id, factors, loss, partner_penalty)`."""
-        ids, vectors, loss, penalty = self._solve(unpack(block), messages)
-        return pa.table(
-            {"id": ids, "factors": list_column(vectors), "loss": loss, "partner_penalty": np.full(len(ids), penalty)}
-        )
-
-    @property
-    def _width(self) -> int:
-        return sum(spec.factors for spec in self.specs)
-
-    def _models(self, pairs: dict) -> Iterator[tuple[FactorSpec, slice, np.ndarray]]:
-        """Each model with its columns in the joint vectors and its weights."""
-        weights = dict(zip(self.weight_columns, np.split(pairs["weights"], len(self.weight_columns))))
-        start = 0
-        for spec in self.specs:
-            yield spec, slice(start, start + spec.factors), weights[spec.weight]
-            start += spec.factors
-
-    def _solve(self, pairs: dict, messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
-        partners, grams, equations = self._receive(pairs, messages)
-        ids = np.union1d(pairs["members"], np.array(list(equations), dtype=np.int64))
+        ids, vectors, _, _ = self._solve(self._spec(number), pairs, messages)
+        return self._send(number, pairs, ids, vectors)
+
+    def finish(self, number: int, block: pa.Table, messages: pa.Table) -> pa.Table:
+        """Solve the block into rows with each member's loss, and the penalty on all partners' vectors."""
+        ids, vectors, loss, penalty = self._solve(self._spec(number), unpack(block), messages)
+        model = np.full(len(ids), number // self.n_blocks, np.int32)
+        columns = [model, ids, list_column(vectors), loss, np.full(len(ids), penalty)]
+        return pa.table(columns, ["model", "id", "factors", "loss", "partner_penalty"])
+
+    def _spec(self, number: int) -> FactorSpec:
+        return self.specs[number // self.n_blocks]
+
+    def _solve(self, spec: FactorSpec, pairs: dict, messages: pa.Table) -> tuple:
+        partners, gram, equations = self._receive(spec.factors, pairs["partners"], messages)
+        penalty = spec.regularization * np.trace(gram)
+        gram += spec.regularization * np.eye(spec.factors)
+        ids = np.sort(np.concatenate([pairs["members"], np.fromiter(equations, np.int64)]))
+        ids = ids[run_starts(ids)]
         row = np.searchsorted(ids, pairs["members"])[pairs["member"]]
-        vectors, loss, penalty = np.empty((len(ids), self._width), self.dtype), np.zeros(len(ids)), 0.0
-        for spec, columns, weights in self._models(pairs):
-            gram, grams = np.split(grams, [spec.factors**2])
-            gram = gram.reshape(spec.factors, spec.factors)
-            penalty += spec.regularization * np.trace(gram)
-            gram = gram + spec.regularization * np.eye(spec.factors)
-            solved, losses = least_squares.solve_rows(
-                gram, partners[:, columns], row, pairs["partner"], weights, len(ids)
-            )
-            for member in equations:
-                sums, equations[member] = np.split(equations[member], [gram.size + spec.factors + 1])
-                at = np.searchsorted(ids, member)
-                solved[at], losses[at] = least_squares.solve_equations(gram, sums)
-            vectors[:, columns] = solved
-            loss += losses
+        vectors, loss = least_squares.solve_rows(gram, partners, row, pairs["partner"], pairs["weight"], len(ids))
+        for member, sums in equations.items():
+            at = np.searchsorted(ids, member)
+            vectors[at], loss[at] = least_squares.solve_equations(gram, sums)
         return ids, vectors, loss, penalty
 
-    def _receive(self, pairs: dict, messages: pa.Table) -> tuple[np.ndarray, np.ndarray, dict]:
-        """The partners' vectors in the block's order, the summed Gram matrices and equations by heavy member."""
-        partners = np.zeros((len(pairs["partners"]), self._width), self.dtype)
-        grams, equations = np.zeros(sum(spec.factors**2 for spec in self.specs)), defaultdict(float)
+    def _receive(self, width: int, partner_ids: np.ndarray, messages: pa.Table) -> tuple:
+        """The partners' vectors in the block's order, their Gram matrix, and the equations by heavy member."""
+        partners = np.zeros((len(partner_ids), width), self.dtype)
+        gram, equations = np.zeros((width, width)), defaultdict(float)
         # A fixed order of summing makes a retried task return the same bits.
         for at in np.argsort(messages["sender"].to_numpy()):
             kind, numbers = messages["kind"][at].as_py(), messages["numbers"][at].as_buffer()
             ids = np.frombuffer(messages["ids"][at].as_buffer(), np.int64)
             if kind == VECTORS:
-                _, sent, needed = np.intersect1d(ids, pairs["partners"], assume_unique=True, return_indices=True)
-                partners[needed] = np.frombuffer(numbers, self.dtype).reshape(len(ids), -1)[sent]
+                _, sent, needed = np.intersect1d(ids, partner_ids, assume_unique=True, return_indices=True)
+                partners[needed] = np.frombuffer(numbers, self.dtype).reshape(-1, width)[sent]
             elif kind == GRAM:
-                grams += np.frombuffer(numbers)
+                gram += np.frombuffer(numbers).reshape(width, width)
             else:
                 equations[ids[0]] += np.frombuffer(numbers)
-        return partners, grams, equations
+        return partners, gram, equations
 
-    def _send(self, sender: int, pairs: dict, ids: np.ndarray, vectors: np.ndarray) -> pa.Table:
-        if not np.isin(pairs["members"], ids).all():
+    def _send(self, number: int, pairs: dict, ids: np.ndarray, vectors: np.ndarray) -> pa.Table:
+        _, members, _ = np.intersect1d(ids, pairs["members"], assume_unique=True, return_indices=True)
+        if len(members) < len(pairs["members"]):
             raise ValueError("Every item of the interactions needs a vector.")
-        members = np.searchsorted(ids, pairs["members"])
+        sender = number % self.n_blocks
+        blocks = np.arange(self.n_blocks) + number - sender
         heavy = np.flatnonzero(np.isin(ids, self.heavy_members))
-        bounds = np.searchsorted(pairs["route_block"], np.arange(1, self.n_blocks))
+        routes = np.split(members[pairs["route_member"]], np.searchsorted(pairs["route_block"], blocks[1:]))
         messages = []
-        for block, routed in enumerate(np.split(members[pairs["route_member"]], bounds)):
+        for block, routed in zip(blocks, routes):
             if len(rows := np.concatenate([routed, heavy])):
                 messages.append((block, VECTORS, sender, ids[rows].tobytes(), vectors[rows].tobytes()))
-
-        parts = [vectors[:, columns].astype(np.float64) for _, columns, _ in self._models(pairs)]
-        grams = b"".join((part.T @ part).tobytes() for part in parts)
-        messages += [(block, GRAM, sender, b"", grams) for block in (range(self.n_blocks) if self.direct else [None])]
-
+        gram = least_squares.gram_matrix(vectors).tobytes()
+        messages += [(block, GRAM, sender, b"", gram) for block in (blocks if self.direct else blocks[:1])]
         for at, sums in self._partial_equations(pairs, vectors, members):
             messages.append((pairs["partner_block"][at], EQUATIONS, sender, pairs["partners"][at].tobytes(), sums))
         return pa.table(list(map(list, zip(*messages))), schema=_MESSAGE)
 
-    def _partial_equations(self, pairs: dict, vectors: np.ndarray, members: np.ndarray) -> Iterator[tuple[int, bytes]]:
-        """This block's share of the equations of each heavy partner."""
+    def _partial_equations(self, pairs: dict, vectors: np.ndarray, members: np.ndarray) -> Iterator[tuple]:
+        """The position of each heavy partner, and this block's share of its equations."""
         chosen = np.flatnonzero(np.isin(pairs["partners"], self.heavy_partners)[pairs["partner"]])
         chosen = chosen[np.argsort(pairs["partner"][chosen], kind="stable")]
         heavy, starts = np.unique(pairs["partner"][chosen], return_index=True)
-        models = list(self._models(pairs))
         for at, own in zip(heavy, np.split(chosen, starts[1:])):
             local = vectors[members[pairs["member"][own]]]
-            sums = [least_squares.normal_equations(local[:, columns], weights[own]) for _, columns, weights in models]
-            yield at, np.concatenate(sums).tobytes()
+            yield at, least_squares.normal_equations(local, pairs["weight"][own]).tobytes()
 
 
 def add_up(messages: pa.Table) -> pa.Table:

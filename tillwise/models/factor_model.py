@@ -42,15 +42,11 @@ class FactorModel:
         """`(user_id, rank, item_id, score)`: each user's `k` best items, leaving out the pairs in `seen`."""
         queries = self.user_vectors
         if users is not None:
-            queries = queries.join(users, "user_id", "left_semi")
-        if seen is not None:
-            known = seen.select("user_id", "item_id").distinct().join(self._items(), "item_id", "left_semi")
-            skips = known.groupBy("user_id").agg(F.expr("collect_list(item_id) as skip"))
-            queries = queries.join(skips, "user_id", "left").withColumn("skip", F.expr("coalesce(skip, array())"))
-        if queries is not self.user_vectors:
-            queries = materialize(queries)
-        items = self._items().withColumnRenamed("item_id", "id")
-        return best_matches(queries.withColumnRenamed("user_id", "id"), items, k).toDF(*LIST_COLUMNS, "score")
+            queries = materialize(queries.join(users, "user_id", "left_semi"))
+        skip = None if seen is None else seen.selectExpr("user_id as id", "item_id as skipped_id").distinct()
+        queries = queries.selectExpr("user_id as id", "factors")
+        items = self._items().selectExpr("item_id as id", "factors")
+        return best_matches(queries, items, k, skip=skip).toDF(*LIST_COLUMNS, "score")
 
     def similar_items(self, k: int) -> DataFrame:
         """`(item_id, rank, neighbor_id, cosine)`: each item's `k` nearest other items."""

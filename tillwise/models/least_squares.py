@@ -11,7 +11,13 @@ import numpy as np
 
 from tillwise.runtime.arrays import run_starts
 
-_BATCH_NUMBERS = 1 << 19
+_BATCH_NUMBERS = 1 << 18
+
+
+def gram_matrix(vectors: np.ndarray) -> np.ndarray:
+    """The sum of y y' over the vectors, in double precision."""
+    parts = (part.astype(np.float64) for part in np.array_split(vectors, vectors.size // _BATCH_NUMBERS + 1))
+    return sum(part.T @ part for part in parts)
 
 
 def normal_equations(partners: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -1,19 +1,21 @@
 """Scoring lists against what users went on to buy.
 
 `window` is always a table of purchases, and its distinct users are the ones evaluated. Lists and purchases are
-matched by joins on the pair, so a user with a huge basket is never gathered into one row.
+matched by joins on the pair; a user's items become one array only where that array is the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions import metrics
-from tillwise.functions.lists import collect_ordered, cut
+from tillwise.functions.lists import collect_ordered, cut, empty_if_missing
 from tillwise.operators.interactions import PAIR, bought_pairs
+from tillwise.operators.item_stats import total_users
+from tillwise.runtime.frames import labels, local_table, stack_tables
 from tillwise.runtime.joins import lookup
-from tillwise.runtime.ordering import top_k
+from tillwise.runtime.ordering import highest, top_k
 
 
 def actual_items(window: DataFrame) -> DataFrame:
@@ -25,6 +27,12 @@ def actual_items(window: DataFrame) -> DataFrame:
     return first_seen.groupBy("user_id").agg(collect_ordered("week_no", "basket_id").alias("actual"))
 
 
+def with_actuals(lists: DataFrame, window: DataFrame, keep_unserved: bool = True) -> DataFrame:
+    """`(user_id, actual, items)` from `(user_id, items)`. An evaluated user without a list gets an empty one."""
+    paired = actual_items(window).join(lists, "user_id", "left" if keep_unserved else "inner")
+    return paired.withColumn("items", empty_if_missing("items"))
+
+
 def basket_sizes(window: DataFrame) -> DataFrame:
     """`(user_id, n_bought)`: the number of distinct items of every evaluated user."""
     return bought_pairs(window).groupBy("user_id").agg(F.expr("count(*) as n_bought"))
@@ -54,15 +62,24 @@ def precision_report(scores: DataFrame, labels: DataFrame) -> DataFrame:
     return labels.join(totals, labels.columns, "left").fillna({"n_users": 0})
 
 
-def recall_curves(lists: DataFrame, window: DataFrame, points: DataFrame) -> DataFrame:
-    """Mean recall over all evaluated users at every `(generator, k)` of the small table `points`.
+def mean_scores(lists: Mapping[str, DataFrame], window: DataFrame) -> DataFrame:
+    """`(model, n_users, precision, recall)`: the means over all evaluated users, with 0 for those without a list."""
+    scores = user_scores(stack_tables(lists, "model"), window, by=["model"])
+    sums = scores.groupBy("model").agg(F.expr("sum(precision) as precision"), F.expr("sum(recall) as recall"))
+    report = labels(window.sparkSession, lists, "model string").join(sums, "model", "left")
+    means = [f"try_divide(zeroifnull({name}), n_users) as {name}" for name in ("precision", "recall")]
+    return report.withColumn("n_users", total_users(window)).selectExpr("model", "n_users", *means)
+
+
+def recall_curves(lists: Mapping[str, DataFrame], window: DataFrame, points: Sequence[tuple[str, int]]) -> DataFrame:
+    """Mean recall over all evaluated users at every `(generator, k)` of `points`; `lists` are by generator.
 
-    `lists` holds `(generator, user_id, rank, item_id)`; an entry counts from `k` = `rank` on, so one long list
-    per user serves the whole curve.
+    An entry counts from `k` = `rank` on, so one long list per user serves the whole curve.
     """
     sizes = basket_sizes(window)
     gains = (
-        lists.join(bought_pairs(window), PAIR)
+        stack_tables(lists, "generator")
+        .join(bought_pairs(window), PAIR)
         .groupBy("generator", *PAIR)
         .agg(F.expr("min(rank) as rank"))
         .join(sizes, "user_id")
@@ -71,7 +88,8 @@ def recall_curves(lists: DataFrame, window: DataFrame, points: DataFrame) -> Dat
     )
     # Decimal sums are exact, so rounding cannot make a flat curve dip.
     found = F.expr("double(sum(cast(if(rank <= k, gain, 0) as decimal(38, 18)))) as found")
-    curves = points.join(gains, "generator", "left").groupBy("generator", "k").agg(found)
+    wanted = local_table(window.sparkSession, points, "generator string, k int")
+    curves = wanted.join(gains, "generator", "left").groupBy("generator", "k").agg(found)
     return curves.withColumn("n_users", sizes.selectExpr("count(*)").scalar()).selectExpr(
         "generator", "k", "n_users", "try_divide(found, n_users) as recall"
     )
@@ -97,7 +115,7 @@ def compare_policies(scores: DataFrame, users: DataFrame, models: Sequence[str],
 
 def with_place(report: DataFrame, measure: str, ties: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Add `place` to a small report: 1 for the highest `measure`, nulls last."""
-    order = [F.round(measure, 9).desc_nulls_last(), *ties]
+    order = [highest(measure), *ties]
     return report.withColumn("place", F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
 
 

@@ -79,8 +79,7 @@ def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
 
 
 def _search(queries: DataFrame, points: DataFrame, k: int, key: str) -> DataFrame:
-    found = best_matches(queries.selectExpr("*", "array(id) as skip"), points, k, cosine=True)
-    return found.toDF(key, "rank", "neighbor_id", "cosine")
+    return best_matches(queries, points, k, neighbours=True).toDF(key, "rank", "neighbor_id", "cosine")
 
 
 def _some(points: DataFrame, n: int, purpose: str) -> DataFrame:

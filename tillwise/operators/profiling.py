@@ -41,7 +41,9 @@ def numeric_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
         for number, (name, column) in enumerate(columns)
     }
     counts = materialize(stack_tables(counts, "number").where("value is not null"))
-    means = counts.groupBy("number").agg(F.expr("sum(n_rows) as n"), F.expr("sum(value * n_rows) / sum(n_rows) as mean"))
+    means = counts.groupBy("number").agg(
+        F.expr("sum(n_rows) as n"), F.expr("sum(value * n_rows) / sum(n_rows) as mean")
+    )
     placed = total_before(counts, ["number"], ["value"], F.col("n_rows"), "first")
 
     def quantile(name: str, share: float) -> Column:

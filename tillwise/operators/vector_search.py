@@ -10,22 +10,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.runtime.arrays import matrix, ragged, run_positions
+from tillwise.runtime.arrays import matrix, run_positions
 from tillwise.runtime.frames import local_table
-from tillwise.runtime.ordering import top_k
+from tillwise.runtime.ordering import TIE_DECIMALS, highest, top_k
 from tillwise.runtime.tasks import by_task, task_count
 
 STRIPE_VECTORS = 32_768
 BAND_VECTORS = 65_536
 TILE_RESULTS = 4_000_000
-# Scores computed at once inside a task, and the fewest that are worth a task of their own.
+# Scores computed at once inside a task, and the fewest and the most that make one task.
 BATCH_SCORES = 1 << 21
-TASK_SCORES = 1 << 23
-# Scores that agree to this many decimals tie, so that rounding noise never decides an order.
-TIE_DECIMALS = 9
+SMALLEST_TASK_SCORES = 1 << 23
+TASK_SCORES = 1 << 30
 
 _RESULT = "query_id bigint, rank int, candidate_id bigint, score double"
 _GRID = "cell int, first_tile int, bands int, stripes int"
@@ -40,49 +40,48 @@ class _Grid(NamedTuple):
     stripes: int
 
 
-def best_matches(queries: DataFrame, candidates: DataFrame, k: int, cosine: bool = False) -> DataFrame:
+def best_matches(
+    queries: DataFrame, candidates: DataFrame, k: int, neighbours: bool = False, skip: DataFrame | None = None
+) -> DataFrame:
     """`(query_id, rank, candidate_id, score)`: each query's `k` candidates with the largest dot product.
 
     Both sides have the columns `id` and `factors`, and are read twice. Scores are doubles and ties go to the
-    smaller id. With `cosine`, vectors are scaled to length 1 and must not be zero. Optional columns:
+    smaller id. With `neighbours`, the score is the cosine, no vector may be zero and no id gets itself.
 
-    - `skip` on the queries lists candidate ids that the query must not get.
-    - `cell` on both sides restricts a query to the candidates of its cell. It may come once for each of
-      several cells. The number of distinct cells must be small.
+    A search can be narrowed in one of two ways. `skip` holds pairs `(id, skipped_id)` that must not be returned.
+    Or both sides have a column `cell` with few distinct values, and a query meets only the candidates of its
+    cell; it may come once for each of several cells.
     """
-    spark = queries.sparkSession
-    in_cells = "cell" in queries.columns
+    spark, in_cells = queries.sparkSession, "cell" in queries.columns
     if not in_cells:
         queries, candidates = (side.selectExpr("*", "0 as cell") for side in (queries, candidates))
     grids, n_tasks = _lay_out(queries, candidates, k)
     if not grids:
         return local_table(spark, [], _RESULT)
 
-    def with_grid(side: DataFrame) -> DataFrame:
+    def tiled(side: DataFrame, band: str, stripe: str, payload: str) -> DataFrame:
         if in_cells:
-            return side.join(F.broadcast(local_table(spark, grids, _GRID)), "cell")
-        return side.withColumns({name: F.lit(value) for name, value in grids[0]._asdict().items()})
-
-    def tiled(side: DataFrame, band: str, stripe: str) -> DataFrame:
-        if n_tasks > spark.sparkContext.defaultParallelism:
-            # Each row is about to be copied many times; a side that is one small file must not do that alone.
-            side = side.repartition(spark.sparkContext.defaultParallelism, "id")
-        payload = [name for name in ("id", "factors", "skip") if name in side.columns]
-        placed = with_grid(side).selectExpr("*", f"{band} as band", f"{stripe} as stripe")
-        return placed.selectExpr(
-            "first_tile + band * stripes + stripe as tile", *(f"{name} as {name}" for name in payload)
-        )
-
-    bands = tiled(queries, "pmod(hash(id), bands)", "explode(sequence(0, stripes - 1))")
-    stripes = tiled(candidates, "explode(sequence(0, bands - 1))", "pmod(hash(id), stripes)")
+            side = side.join(F.broadcast(local_table(spark, grids, _GRID)), "cell")
+        else:
+            side = side.withColumns({name: F.lit(value) for name, value in grids[0]._asdict().items()})
+        placed = side.selectExpr("*", f"{band} as band", f"{stripe} as stripe")
+        return placed.selectExpr("first_tile + band * stripes + stripe", "id", payload).toDF("tile", "id", payload)
+
+    if n_tasks > spark.sparkContext.defaultParallelism:
+        # Each candidate is about to be copied to many bands; a catalog in one small file must not do that alone.
+        candidates = candidates.repartition(n_tasks, "id")
+    bands = tiled(queries, "pmod(hash(id), bands)", "explode(sequence(0, stripes - 1))", "factors")
+    stripes = tiled(candidates, "explode(sequence(0, bands - 1))", "pmod(hash(id), stripes)", "factors")
+    if skip is not None:
+        skipped = tiled(skip, "pmod(hash(id), bands)", "pmod(hash(skipped_id), stripes)", "skipped_id")
+        bands = bands.unionByName(skipped, allowMissingColumns=True)
     found = (
         by_task(bands, "tile", n_tasks)
         .cogroup(by_task(stripes, "tile", n_tasks))
-        .applyInArrow(lambda band, stripe: _search_tile(band, stripe, k, cosine), _RESULT)
+        .applyInArrow(lambda band, stripe: _search_tile(band, stripe, k, neighbours), _RESULT)
     )
-    if in_cells or grids[0].stripes > 1:
-        return top_k(found, ["query_id"], [F.round("score", TIE_DECIMALS).desc(), "candidate_id"], k)
-    return found
+    is_final = not in_cells and grids[0].stripes == 1
+    return found if is_final else top_k(found, ["query_id"], [highest("score"), "candidate_id"], k)
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -95,7 +94,7 @@ def _lay_out(queries: DataFrame, candidates: DataFrame, k: int) -> tuple[list[_G
     sides = queries.selectExpr("cell", "true as asks").unionByName(candidates.selectExpr("cell", "false as asks"))
     cells = sides.groupBy("cell").agg(F.expr("count_if(asks)"), F.expr("count_if(not asks)")).collect()
     n_scores = sum(n_queries * n_candidates for _, n_queries, n_candidates in cells)
-    n_tasks = task_count(queries.sparkSession, n_scores, TASK_SCORES, BAND_VECTORS * STRIPE_VECTORS // 4)
+    n_tasks = task_count(queries.sparkSession, n_scores, SMALLEST_TASK_SCORES, TASK_SCORES)
 
     grids, n_tiles = [], 0
     for cell, n_queries, n_candidates in sorted(cells):
@@ -111,31 +110,42 @@ def _lay_out(queries: DataFrame, candidates: DataFrame, k: int) -> tuple[list[_G
     return grids, max(n_tasks, n_tiles // max(len(grids), 1))
 
 
-def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, cosine: bool) -> pa.Table:
+def _search_tile(band: pa.Table, stripe: pa.Table, k: int, neighbours: bool) -> pa.Table:
     names = ["query_id", "rank", "candidate_id", "score"]
     results = [pa.schema(zip(names, [pa.int64(), pa.int32(), pa.int64(), pa.float64()])).empty_table()]
-    if not queries.num_rows or not candidates.num_rows:
+    queries = band.filter(band["factors"].is_valid())
+    if not queries.num_rows or not stripe.num_rows:
         return results[0]
-    most_skipped = ragged(queries["skip"])[1].max() if "skip" in queries.column_names else 0
-    candidates = _first_copies(candidates.sort_by("id"), k + most_skipped)
-    candidate_ids = candidates["id"].to_numpy()
-    targets = unit_rows(matrix(candidates["factors"])) if cosine else matrix(candidates["factors"])
-    screen = _Screen(targets, k)
-    for batch in queries.combine_chunks().to_batches(max(BATCH_SCORES // len(targets), 1)):
-        vectors = unit_rows(matrix(batch["factors"])) if cosine else matrix(batch["factors"])
-        skipped = _skipped(batch["skip"], candidate_ids) if "skip" in batch.schema.names else ([], [])
-        row, column = screen.contenders(vectors, skipped)
-        if len(row) * targets.shape[1] < len(vectors) * len(targets):
-            score = np.einsum("ij,ij->i", vectors[row], targets[column])
-        else:
-            score = (vectors @ targets.T)[row, column]
-        order = np.lexsort((column, -np.round(score, TIE_DECIMALS), row))
-        rank = run_positions(row) + 1
+
+    skip = _skipped_pairs(band, queries, neighbours)
+    candidates = _first_copies(stripe.sort_by("id"), k + np.bincount(skip["row"], minlength=1).max())
+    skip = skip.append_column("column", pc.index_in(skip["skipped_id"], candidates["id"])).drop_null()
+    skip_row, skip_column = skip["row"].to_numpy(), skip["column"].to_numpy()
+    query_ids, candidate_ids = queries["id"].to_numpy(), candidates["id"].to_numpy()
+    vectors, targets = matrix(queries["factors"]), matrix(candidates["factors"])
+    if neighbours:
+        vectors, targets = unit_rows(vectors), unit_rows(targets)
+
+    screen, step = _Screen(targets, k), max(BATCH_SCORES // len(targets), 1)
+    for start in range(0, len(vectors), step):
+        batch, skipped = vectors[start : start + step], slice(*np.searchsorted(skip_row, [start, start + step]))
+        row, column = screen.contenders(batch, (skip_row[skipped] - start, skip_column[skipped]))
+        score = _exact_scores(batch, targets, row, column)
+        order, rank = np.lexsort((column, -np.round(score, TIE_DECIMALS), row)), run_positions(row) + 1
         best, rank = order[rank <= k], rank[rank <= k].astype(np.int32)
-        results.append(pa.table([batch["id"].take(row[best]), rank, candidate_ids[column[best]], score[best]], names))
+        results.append(pa.table([query_ids[start + row[best]], rank, candidate_ids[column[best]], score[best]], names))
     return pa.concat_tables(results).combine_chunks()
 
 
+def _skipped_pairs(band: pa.Table, queries: pa.Table, neighbours: bool) -> pa.Table:
+    """`(row, skipped_id)` sorted by `row`, the position of the query that must not get that id."""
+    if "skipped_id" in band.column_names:
+        pairs = pa.table({"row": pc.index_in(band["id"], queries["id"]), "skipped_id": band["skipped_id"]})
+        return pairs.drop_null().sort_by("row")
+    themselves = pa.table({"row": np.arange(queries.num_rows), "skipped_id": queries["id"]})
+    return themselves if neighbours else themselves.slice(0, 0)
+
+
 def _first_copies(candidates: pa.Table, n: int) -> pa.Table:
     """Keep the first `n` of equal vectors; the others would lose every tie."""
     vectors = matrix(candidates["factors"])
@@ -144,12 +154,11 @@ def _first_copies(candidates: pa.Table, n: int) -> pa.Table:
     return candidates.take(np.sort(order[run_positions(as_bytes[order]) < n]))
 
 
-def _skipped(skip: pa.Array, candidate_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The row and column of every listed id that is among the sorted `candidate_ids`."""
-    ids, per_row = ragged(skip)
-    column = np.minimum(np.searchsorted(candidate_ids, ids), len(candidate_ids) - 1)
-    present = candidate_ids[column] == ids
-    return np.repeat(np.arange(len(per_row)), per_row)[present], column[present]
+def _exact_scores(vectors: np.ndarray, targets: np.ndarray, row: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """The double-precision scores of the given pairs; for many pairs, one matrix product is cheaper."""
+    if len(row) * targets.shape[1] < len(vectors) * len(targets):
+        return np.einsum("ij,ij->i", vectors[row], targets[column])
+    return (vectors @ targets.T)[row, column]
 
 
 class _Screen:

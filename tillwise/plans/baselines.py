@@ -1,5 +1,7 @@
 """Jobs that recommend without a trained model: the floors that every model must beat."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,15 +13,14 @@ from tillwise.operators.item_stats import best_sellers
 from tillwise.operators.masking import catalog, without_placeholder
 from tillwise.operators.ranked_lists import LIST_COLUMNS
 from tillwise.operators.splits import buyers, split_by_week
-from tillwise.runtime.frames import local_table, stack_tables
+from tillwise.plans.sizes import CURVE_LENGTHS, LIST_LENGTH, OWN_CANDIDATES
+from tillwise.runtime.frames import stack_tables
 from tillwise.runtime.ordering import top_n
 from tillwise.runtime.scratch import materialize
 from tillwise.runtime.tasks import for_each
 from tillwise.sources.tables import Tables
 
-LIST_LENGTH = 5
 POOL_SIZE = 5000
-CURVE_LENGTHS = (20, 50, 100, 200, 500, 750, 1000)
 
 
 def rec_popular(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +29,17 @@ def rec_popular(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.popular(buyers(split.holdout), without_placeholder(split.train), LIST_LENGTH)
 
 
+def untrained_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the mean holdout precision and recall at 5 of best sellers and of repeat purchases: the bar for models."""
+    split = split_by_week(Tables(spark, data_dir).purchases)
+    users, train = buyers(split.holdout), without_placeholder(split.train)
+    lists = {
+        "popular": baselines.popular(users, train, LIST_LENGTH).select(*LIST_COLUMNS),
+        "own": baselines.repeat_purchases(count_weights(train), LIST_LENGTH, users).select(*LIST_COLUMNS),
+    }
+    return evaluation.mean_scores(lists, split.holdout).toDF("model", "n_users", "precision_at_5", "recall_at_5")
+
+
 def user_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each user's five most often bought items: the plain repeat-purchase recommendation."""
     counts = count_weights(without_placeholder(Tables(spark, data_dir).purchases))
@@ -58,7 +70,7 @@ def cold_start_random(spark: SparkSession, data_dir: str, k: int = 7) -> DataFra
     return stack_tables(lists, "source").select(*LIST_COLUMNS, "source")
 
 
-def pad_candidates(spark: SparkSession, data_dir: str, length: int = 50) -> DataFrame:
+def pad_candidates(spark: SparkSession, data_dir: str, length: int = OWN_CANDIDATES) -> DataFrame:
     """Bring every candidate list to 50 entries with random items of the history's catalog."""
     tables = Tables(spark, data_dir)
     return UniformPool(catalog(split_by_week(tables.purchases).history)).pad(tables.candidate_pairs, length)
@@ -82,8 +94,7 @@ def own_plus_popular_recall(spark: SparkSession, data_dir: str) -> DataFrame:
         "popular": popular_hits.selectExpr(*PAIR, "popularity as rank"),
         "own_plus_popular": own.union(popular_hits.join(own_part, "user_id", "left").selectExpr(*PAIR, pushed_back)),
     }
-    points = local_table(spark, [(name, k) for name in lists for k in CURVE_LENGTHS], "generator string, k int")
-    return evaluation.recall_curves(stack_tables(lists, "generator"), split.label, points)
+    return evaluation.recall_curves(lists, split.label, list(product(lists, CURVE_LENGTHS)))
 
 
 def uniform_lists(users: DataFrame, train: DataFrame) -> DataFrame:

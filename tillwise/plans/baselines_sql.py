@@ -8,6 +8,20 @@ best AS (SELECT list(ranked) FROM ({by_units("train WHERE item_id != 999999")})
 SELECT user_id, entry.rank, entry.item_id, entry.n_sold
 FROM (SELECT user_id, unnest((FROM best)) AS entry FROM (SELECT DISTINCT user_id FROM holdout))"""
 
+UNTRAINED_HOLDOUT_SCORES = f"""
+WITH {WINDOWS},
+entries AS (
+    SELECT 'popular' AS model, user_id, item_id FROM ({REC_POPULAR})
+    UNION ALL SELECT 'own', user_id, item_id FROM ({by_own_lines("train WHERE item_id != 999999")}) WHERE rank <= 5),
+scores AS (
+    SELECT model, coalesce(len(list_intersect(items, actual)), 0) AS hits, len(items) AS n_listed, actual
+    FROM (SELECT unnest(['popular', 'own']) AS model, user_id, list(DISTINCT item_id) AS actual
+          FROM holdout GROUP BY user_id)
+    LEFT JOIN (SELECT model, user_id, list(item_id) AS items FROM entries GROUP BY ALL) USING (model, user_id))
+SELECT model, count(actual) AS n_users, avg(hits / coalesce(n_listed, 1)) AS precision_at_5,
+       avg(hits / len(actual)) AS recall_at_5
+FROM (SELECT unnest(['popular', 'own']) AS model) LEFT JOIN scores USING (model) GROUP BY model"""
+
 USER_TOP_ITEMS = f"{by_own_lines('purchases WHERE item_id != 999999')} QUALIFY rank <= 5"
 
 OWN_PLUS_POPULAR_RECALL = f"""

@@ -19,18 +19,29 @@ _CODES = ", ".join(
 
 LABEL_CANDIDATES = f"WITH {_LABELLED} SELECT * FROM labelled"
 
-ENRICH_CANDIDATES = f"""
-WITH {_LABELLED},
+_BEHAVIOUR = """
 behaviour AS (
-    SELECT user_id, sum(sales_value)::DOUBLE / count(*) AS bill, max(week_no) AS last_week,
-           count(*) / nullif((SELECT w - 10 FROM latest) - min(week_no), 0) AS rate
-    FROM history GROUP BY user_id)
+    SELECT user_id, sum(sales_value)::DOUBLE / count(*) AS bill_avg, max(week_no) AS week_last_bill,
+           count(*) / nullif((SELECT w - 10 FROM latest) - min(week_no), 0) AS items_per_week
+    FROM history GROUP BY user_id)"""
+
+ENRICH_CANDIDATES = f"""
+WITH {_LABELLED}, {_BEHAVIOUR}
 SELECT user_id, item_id, target, product_id IS NOT NULL AS has_product,
        household_key IS NOT NULL AS has_household, coalesce(manufacturer, 0) AS manufacturer, {_TEXTS},
-       coalesce(bill, 0) AS bill_avg, coalesce(last_week, 0) AS week_last_bill,
-       coalesce(rate, 0) AS items_per_week
+       coalesce(bill_avg, 0) AS bill_avg, coalesce(week_last_bill, 0) AS week_last_bill,
+       coalesce(items_per_week, 0) AS items_per_week
 FROM labelled LEFT JOIN behaviour USING (user_id) {_WITH_ATTRIBUTES}"""
 
+_FEATURES = [*ITEM_ATTRIBUTES, *USER_ATTRIBUTES, "bill_avg", "week_last_bill", "items_per_week"]
+
+MISSING_ROWS = f"""
+WITH {_LABELLED}, {_BEHAVIOUR},
+gaps AS (
+    SELECT user_id, item_id, [{", ".join(f"{name} IS NULL" for name in _FEATURES)}] AS is_missing
+    FROM labelled LEFT JOIN behaviour USING (user_id) {_WITH_ATTRIBUTES})
+SELECT user_id, item_id, list_where({_FEATURES}, is_missing) AS missing FROM gaps WHERE list_bool_or(is_missing)"""
+
 CATEGORY_CODES = f"""
 SELECT user_id, item_id, [{_CODES}]::INT[] AS codes
 FROM (SELECT DISTINCT user_id, item_id FROM candidate_pairs) {_WITH_ATTRIBUTES}"""

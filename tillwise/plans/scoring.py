@@ -9,7 +9,7 @@ from tillwise.operators import baselines, evaluation, ranked_lists
 from tillwise.operators.interactions import PAIR, count_weights
 from tillwise.operators.item_stats import item_prices
 from tillwise.operators.ranked_lists import LIST_COLUMNS, best_scores, saved_by_model
-from tillwise.operators.splits import buyers, split_by_week
+from tillwise.operators.splits import buyers, mark_warm, split_by_week
 from tillwise.operators.training_set import with_labels
 from tillwise.runtime.frames import local_table
 from tillwise.runtime.ordering import top_k
@@ -128,6 +128,15 @@ def score_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.ndcg_by_user(_labelled_scores(Tables(spark, data_dir), "rank_score"), "rank_score", (5, 10))
 
 
+def join_truth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each final-window user's purchases beside the classifier's list, to see whom it missed or left unserved."""
+    tables = Tables(spark, data_dir)
+    split = split_by_week(tables.purchases)
+    likely = ranked_lists.likely(best_scores(tables.score_log)).withColumnRenamed("slot", "rank")
+    paired = mark_warm(evaluation.with_actuals(ranked_lists.to_arrays(likely), split.holdout), split.history)
+    return paired.withColumn("precision_at_5", metrics.precision("items", "actual", 5))
+
+
 def fallback_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the logged first stage and both re-rankers at 5, under each way to treat users without a list."""
     tables = Tables(spark, data_dir)

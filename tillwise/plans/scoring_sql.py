@@ -1,5 +1,7 @@
 """The results of the scoring jobs, in DuckDB SQL."""
 
+from tillwise.plans.filtering_sql import USER_ACTUALS
+from tillwise.plans.reranking_sql import THRESHOLD_RECS
 from tillwise.plans.shared_sql import LOGGED_PAIRS, WINDOWS, by_own_lines, by_units
 from tillwise.sources.tables import SAVED_MODELS
 
@@ -133,6 +135,12 @@ SELECT user_id, n_positive, at_5 / {_ideal("n_positive", 5)} AS ndcg_at_5,
        at_10 / {_ideal("n_positive", 10)} AS ndcg_at_10
 FROM gains"""
 
+JOIN_TRUTH = f"""
+WITH {WINDOWS}
+SELECT user_id, actual, coalesce(liked.items, []) AS items, user_id IN (SELECT user_id FROM history) AS is_warm,
+       len(list_intersect(liked.items[:5], actual)) / len(liked.items[:5]) AS precision_at_5
+FROM ({USER_ACTUALS}) LEFT JOIN ({THRESHOLD_RECS}) AS liked USING (user_id)"""
+
 FALLBACK_COMPARISON = f"""
 WITH {WINDOWS}, {LOGGED_PAIRS},
 models AS (

@@ -10,12 +10,10 @@ from tillwise.operators.item_stats import best_sellers
 from tillwise.operators.masking import without_placeholder
 from tillwise.operators.ranked_lists import LIST_COLUMNS, to_arrays
 from tillwise.operators.splits import buyers, split_by_week
+from tillwise.plans.sizes import FACTOR_CANDIDATES, LIST_LENGTH
 from tillwise.runtime.frames import stack_tables
 from tillwise.sources.tables import Tables
 
-LIST_LENGTH = 5
-CANDIDATES = 40
-
 
 def rec_from_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every user of the model their five best-scored items."""
@@ -55,14 +53,14 @@ def rec_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return _model(Tables(spark, data_dir)).recommend_by_similar_users(LIST_LENGTH)
 
 
-def cold_start_popular(spark: SparkSession, data_dir: str) -> DataFrame:
+def cold_start_popular(spark: SparkSession, data_dir: str, k: int = FACTOR_CANDIDATES) -> DataFrame:
     """Give every recent buyer 40 candidates: the model's if it knows them, and best sellers if not."""
     tables = Tables(spark, data_dir)
     users = buyers(split_by_week(tables.purchases).holdout)
     unknown = users.join(tables.user_vectors, "user_id", "left_anti")
     lists = {
-        "als": _model(tables).recommend(CANDIDATES, users).drop("score"),
-        "popular": baselines.popular(unknown, without_placeholder(tables.purchases), CANDIDATES).drop("n_sold"),
+        "als": _model(tables).recommend(k, users).drop("score"),
+        "popular": baselines.popular(unknown, without_placeholder(tables.purchases), k).drop("n_sold"),
     }
     return stack_tables(lists, "source").select(*LIST_COLUMNS, "source")
 

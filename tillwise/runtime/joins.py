@@ -45,8 +45,8 @@ def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str)
     frequent = facts.groupBy(*keys).count().where(f"count > {SALT_ROWS}").orderBy(F.desc("count"), *keys)
     hot = materialize(frequent.limit(HOT_KEYS).selectExpr(*keys, f"ceil(count / {SALT_ROWS}) as _salts"))
     salts = F.coalesce("_salts", F.lit(1))
-    # The salt depends on the row alone, so a retried task sends every row to the same place again.
-    row_salt = F.pmod(F.xxhash64(*facts.columns), salts)
+    # Salting by input partition also spreads identical rows, and a retried task salts its rows the same again.
+    row_salt = F.pmod(F.spark_partition_id(), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     spread = facts.join(F.broadcast(hot), keys, "left").withColumn("_salt", row_salt).drop("_salts")
     copied = table.join(F.broadcast(hot), keys, "left").withColumn("_salt", every_salt).drop("_salts")

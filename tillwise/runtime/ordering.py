@@ -11,6 +11,13 @@ Order = Sequence[Column | str]
 
 # The largest group that a single task may sort.
 WINDOW_ROWS = 1_000_000
+# Scores that agree to this many decimals tie, so that rounding noise never decides an order.
+TIE_DECIMALS = 9
+
+
+def highest(score: str) -> Column:
+    """The order of falling `score`, up to ties; nulls come last."""
+    return F.round(score, TIE_DECIMALS).desc()
 
 
 def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:

@@ -14,6 +14,11 @@ _MONEY = r"\A-?[0-9]+(\.[0-9]{1,2})?\z"
 _STORED = f"file_name string, {LINES}, line_no bigint, line string, reason string"
 
 
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a landing folder as `(file_name, csv_text)`."""
+    return spark.read.text(folder, wholetext=True).selectExpr("_metadata.file_name", "value as csv_text")
+
+
 def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     """Turn `(file_name, csv_text)` into one row per non-empty data line; a file sent twice counts once.
 

@@ -38,11 +38,12 @@ class HitMonitor:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         bought = batch.select("week_no", "user_id", "item_id").distinct()
+        place_bit = "shiftleft(1L, int(array_position(items, item_id)) - 1)"
         marked = bought.join(self._served, "user_id", "left").selectExpr(
             "week_no",
             "user_id",
             "array_size(items) as n_listed",
-            "if(array_contains(items, item_id), shiftleft(1L, int(array_position(items, item_id)) - 1), 0) as hit_places",
+            f"if(array_contains(items, item_id), {place_bit}, 0) as hit_places",
         )
         changed = self._buyers.upsert(batch_id, marked)
         touched = F.col("week_no").isin(changed.agg(F.collect_set("week_no")).first()[0])
