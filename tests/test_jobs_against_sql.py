@@ -1,35 +1,112 @@
 """Every job that SQL can state returns what DuckDB computes, by a plan that would scale."""
 
-import importlib
-import importlib.util
-
 import pytest
 
 from tests.helpers import assert_matches_sql
-from tillwise.cli import jobs
-from tillwise.plans import exploration, filtering
+from tillwise.plans import (
+    baselines,
+    baselines_sql,
+    exploration,
+    exploration_sql,
+    filtering,
+    filtering_sql,
+    item_neighbours,
+    item_neighbours_sql,
+    loading,
+    loading_sql,
+    matrices,
+    matrices_sql,
+    reranking,
+    reranking_sql,
+    scoring,
+    scoring_sql,
+    stored_model,
+    stored_model_sql,
+)
+from tillwise.runtime.tasks import for_each
 
+CASES = [
+    (loading.ingest_purchase_files, loading_sql.INGEST_PURCHASE_FILES),
+    (loading.delivery_rejects, loading_sql.DELIVERY_REJECTS),
+    (loading.prepare_retail_tables, loading_sql.PREPARE_RETAIL_TABLES),
+    (loading.refresh_user_features, loading_sql.REFRESH_USER_FEATURES),
+    (exploration.profile_retail_tables, exploration_sql.PROFILE_RETAIL_TABLES),
+    (exploration.numeric_summary, exploration_sql.NUMERIC_SUMMARY),
+    (exploration.categorical_profile, exploration_sql.CATEGORICAL_PROFILE),
+    (exploration.attribute_coverage, exploration_sql.ATTRIBUTE_COVERAGE),
+    (exploration.item_sales_stats, exploration_sql.ITEM_SALES_STATS),
+    (exploration.top_items, exploration_sql.TOP_ITEMS),
+    (exploration.basket_totals, exploration_sql.BASKET_TOTALS),
+    (exploration.user_weekly_lines, exploration_sql.USER_WEEKLY_LINES),
+    (exploration.user_feature_table, exploration_sql.USER_FEATURE_TABLE),
+    (filtering.holdout_split, filtering_sql.HOLDOUT_SPLIT),
+    (filtering.two_level_split, filtering_sql.TWO_LEVEL_SPLIT),
+    (filtering.warm_cold_users, filtering_sql.WARM_COLD_USERS),
+    (filtering.user_actuals, filtering_sql.USER_ACTUALS),
+    (filtering.prefilter_items, filtering_sql.PREFILTER_ITEMS),
+    (filtering.prefilter_light, filtering_sql.PREFILTER_LIGHT),
+    (filtering.item_catalog, filtering_sql.ITEM_CATALOG),
+    (filtering.item_rule_flags, filtering_sql.ITEM_RULE_FLAGS),
+    (filtering.filter_impact, filtering_sql.FILTER_IMPACT),
+    (filtering.department_audit, filtering_sql.DEPARTMENT_AUDIT),
+    (matrices.interaction_matrix, matrices_sql.INTERACTION_MATRIX),
+    (matrices.weight_tfidf, matrices_sql.WEIGHT_TFIDF),
+    (matrices.weight_bm25, matrices_sql.WEIGHT_BM25),
+    (matrices.id_index, matrices_sql.ID_INDEX),
+    (matrices.one_hot_features, matrices_sql.ONE_HOT_FEATURES),
+    (baselines.rec_popular, baselines_sql.REC_POPULAR),
+    (baselines.untrained_holdout_scores, baselines_sql.UNTRAINED_HOLDOUT_SCORES),
+    (baselines.user_top_items, baselines_sql.USER_TOP_ITEMS),
+    (baselines.own_plus_popular_recall, baselines_sql.OWN_PLUS_POPULAR_RECALL),
+    (item_neighbours.item_knn_fit, item_neighbours_sql.ITEM_KNN_FIT),
+    (item_neighbours.rec_item_knn, item_neighbours_sql.REC_ITEM_KNN),
+    (item_neighbours.rec_own, item_neighbours_sql.REC_OWN),
+    (item_neighbours.item_cosine, item_neighbours_sql.ITEM_COSINE),
+    (item_neighbours.knn_k_sweep, item_neighbours_sql.KNN_K_SWEEP),
+    (item_neighbours.sentinel_ablation, item_neighbours_sql.SENTINEL_ABLATION),
+    (stored_model.rec_from_vectors, stored_model_sql.REC_FROM_VECTORS),
+    (stored_model.rec_unseen_items, stored_model_sql.REC_UNSEEN_ITEMS),
+    (stored_model.similar_items, stored_model_sql.SIMILAR_ITEMS),
+    (stored_model.similar_users, stored_model_sql.SIMILAR_USERS),
+    (stored_model.rec_similar_items, stored_model_sql.REC_SIMILAR_ITEMS),
+    (stored_model.rec_similar_users, stored_model_sql.REC_SIMILAR_USERS),
+    (stored_model.cold_start_popular, stored_model_sql.COLD_START_POPULAR),
+    (stored_model.fallback_cascade, stored_model_sql.FALLBACK_CASCADE),
+    (reranking.label_candidates, reranking_sql.LABEL_CANDIDATES),
+    (reranking.enrich_candidates, reranking_sql.ENRICH_CANDIDATES),
+    (reranking.missing_rows, reranking_sql.MISSING_ROWS),
+    (reranking.category_codes, reranking_sql.CATEGORY_CODES),
+    (reranking.ranking_groups, reranking_sql.RANKING_GROUPS),
+    (reranking.threshold_recs, reranking_sql.THRESHOLD_RECS),
+    (reranking.rank_by_score, reranking_sql.RANK_BY_SCORE),
+    (scoring.parse_item_lists, scoring_sql.PARSE_ITEM_LISTS),
+    (scoring.list_hit_metrics, scoring_sql.LIST_HIT_METRICS),
+    (scoring.average_precision_at_k, scoring_sql.AVERAGE_PRECISION_AT_K),
+    (scoring.reciprocal_rank, scoring_sql.RECIPROCAL_RANK),
+    (scoring.ndcg_at_k, scoring_sql.NDCG_AT_K),
+    (scoring.money_precision_at_k, scoring_sql.MONEY_PRECISION_AT_K),
+    (scoring.model_leaderboard, scoring_sql.MODEL_LEADERBOARD),
+    (scoring.concat_ensemble, scoring_sql.CONCAT_ENSEMBLE),
+    (scoring.err_at_k, scoring_sql.ERR_AT_K),
+    (scoring.score_log_loss, scoring_sql.SCORE_LOG_LOSS),
+    (scoring.score_ndcg, scoring_sql.SCORE_NDCG),
+    (scoring.join_truth, scoring_sql.JOIN_TRUTH),
+    (scoring.fallback_comparison, scoring_sql.FALLBACK_COMPARISON),
+]
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def jobs_with_sql() -> list:
-    cases = []
-    for name, job in jobs().items():
-        sibling = f"{job.__module__}_sql"
-        if importlib.util.find_spec(sibling) and hasattr(importlib.import_module(sibling), name.upper()):
-            cases.append(pytest.param(job, getattr(importlib.import_module(sibling), name.upper()), id=name))
-    return cases
-
-
-@pytest.mark.parametrize(("job", "sql"), jobs_with_sql())
-@pytest.mark.parametrize("tables", ["odd_dir", "medium_dir", "empty_dir"])
-def test_job_matches_its_sql(spark, request, capsys, tables, job, sql):
-    folder = request.getfixturevalue(tables)
-    result = job(spark, folder)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
-    assert_matches_sql(result, sql, folder)
+@pytest.mark.parametrize(("job", "sql"), CASES, ids=[job.__name__ for job, _ in CASES])
+def test_job_matches_its_sql(spark, capsys, odd_dir, medium_dir, empty_dir, job, sql):
+    def check(folder: str) -> None:
+        result = job(spark, folder)
+        result.explain()
+        assert_matches_sql(result, sql, folder)
+
+    for_each(spark, {"odd": odd_dir, "medium": medium_dir, "empty": empty_dir}, check)
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") == 3
+    assert not [step for step in UNSCALABLE_STEPS if step in plans]
 
 
 def test_week_bounds_reach_the_scan(spark, small_dir, capsys):

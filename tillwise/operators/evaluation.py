@@ -52,14 +52,12 @@ def user_scores(lists: DataFrame, window: DataFrame, by: Sequence[str] = ()) ->
     )
 
 
-def precision_report(scores: DataFrame, labels: DataFrame) -> DataFrame:
-    """`n_users`, `precision_sum` and `precision_mean` of `user_scores` for every row of `labels`."""
-    totals = scores.groupBy(*labels.columns).agg(
-        F.expr("count(*) as n_users"),
-        F.expr("sum(precision) as precision_sum"),
-        F.expr("avg(precision) as precision_mean"),
-    )
-    return labels.join(totals, labels.columns, "left").fillna({"n_users": 0})
+def precision_report(scores: DataFrame, rows: DataFrame) -> DataFrame:
+    """`n_users`, `precision_sum` and `precision_mean` of `user_scores` for each of the report's `rows`."""
+    key = rows.columns
+    totals = scores.groupBy(*key).agg(F.expr("count(*) as n_users"), _exact_sum("precision").alias("precision_sum"))
+    report = rows.join(totals, key, "left").selectExpr("*", "precision_sum / n_users as precision_mean")
+    return report.fillna({"n_users": 0})
 
 
 def mean_scores(lists: Mapping[str, DataFrame], window: DataFrame) -> DataFrame:
@@ -86,8 +84,7 @@ def recall_curves(lists: Mapping[str, DataFrame], window: DataFrame, points: Seq
         .groupBy("generator", "rank")
         .agg(F.expr("sum(1 / n_bought) as gain"))
     )
-    # Decimal sums are exact, so rounding cannot make a flat curve dip.
-    found = F.expr("double(sum(cast(if(rank <= k, gain, 0) as decimal(38, 18)))) as found")
+    found = _exact_sum("if(rank <= k, gain, 0)").alias("found")
     wanted = local_table(window.sparkSession, points, "generator string, k int")
     curves = wanted.join(gains, "generator", "left").groupBy("generator", "k").agg(found)
     return curves.withColumn("n_users", sizes.selectExpr("count(*)").scalar()).selectExpr(
@@ -134,15 +131,17 @@ def money_precision(lists: DataFrame, prices: DataFrame, k: int) -> DataFrame:
 def ndcg_by_user(scored: DataFrame, score: str, ks: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
     """`(user_id, *by, n_positive, ndcg_at_<k>...)` of pairs with a `target`; null for a user without positives."""
     key = ["user_id", *by]
-    leaders = top_k(scored, key, [F.desc(score), "item_id"], max(ks)).where("target = 1")
-    hit_ranks = leaders.groupBy(*key).agg(*(_gain_at(k).alias(f"gain_{k}") for k in ks))
-    positives = scored.groupBy(*key).agg(F.expr("sum(target) as n_positive"))
-    return positives.join(hit_ranks, key, "left").select(
-        *key,
-        "n_positive",
-        *((F.zeroifnull(f"gain_{k}") / metrics.ideal_gain(F.col("n_positive"), k)).alias(f"ndcg_at_{k}") for k in ks),
-    )
+    leaders = top_k(scored, key, [F.desc(score), "item_id"], max(ks))
+    gains = leaders.groupBy(*key).agg(*(_gain_at(k).alias(f"gain_{k}") for k in ks))
+    positives = scored.where("target = 1").groupBy(*key).agg(F.expr("count(*) as n_positive"))
+    ratios = [(F.col(f"gain_{k}") / metrics.ideal_gain(F.col("n_positive"), k)).alias(f"ndcg_at_{k}") for k in ks]
+    return gains.join(positives, key, "left").fillna({"n_positive": 0}).select(*key, "n_positive", *ratios)
+
+
+def _exact_sum(value: str) -> Column:
+    """A sum that does not depend on row order, so that equal results tie and a flat curve never dips."""
+    return F.expr(f"double(sum(cast({value} as decimal(38, 18))))")
 
 
 def _gain_at(k: int) -> Column:
-    return F.sum(F.when(F.expr(f"rank <= {k}"), metrics.discount(F.col("rank"))))
+    return F.sum(F.expr(f"if(rank <= {k}, target, 0)") * metrics.discount(F.col("rank")))

@@ -12,9 +12,7 @@ from tillwise.streaming.totals import TotalsTable
 
 _BUYERS = "week_no int, user_id bigint, n_listed int, hit_places bigint"
 _MERGES = {"n_listed": "max", "hit_places": "bit_or"}
-_REPORT = (
-    "week_no int, n_buyers bigint, n_served bigint, n_hits bigint, precision double, hit_rate double"
-)
+_REPORT = "week_no int, n_buyers bigint, n_served bigint, n_hits bigint, precision double, hit_rate double"
 _MASK_BITS = 63
 
 
