@@ -1,6 +1,12 @@
 import pytest
 
+from tests.helpers import rows_of
 from tillwise import cli
+from tillwise.operators.interactions import pair_totals
+from tillwise.sources.csv_files import write_csv
+from tillwise.sources.tables import LINE_COLUMNS, Tables
+from tillwise.streaming.hit_monitor import HitMonitor
+from tillwise.streaming.interactions import InteractionStream
 
 
 def test_every_job_is_listed_with_a_description(capsys):
@@ -17,6 +23,48 @@ def test_a_job_stores_its_tables_and_its_result(spark, odd_dir, tmp_path):
     assert (tmp_path / "store").is_dir()
 
 
+def test_imported_exports_equal_the_tables_they_came_from(spark, odd_dir, tmp_path):
+    original = Tables(spark, odd_dir)
+    exports = {
+        "purchases": original.purchases.selectExpr(
+            "week_no as WEEK_NO", "7 as store_id", "user_id as Household_Key", *LINE_COLUMNS[1:-1]
+        ),
+        "products": original.products.withColumnRenamed("item_id", "PRODUCT_ID"),
+        "households": original.households.withColumnRenamed("user_id", "household_key"),
+    }
+    for name, table in exports.items():
+        write_csv(table, f"{tmp_path}/{name}")
+    cli.main(["import", *(f"--{name}={tmp_path}/{name}" for name in exports), f"--data={tmp_path}/shop"])
+
+    imported = Tables(spark, f"{tmp_path}/shop")
+    assert rows_of(imported.purchases, *LINE_COLUMNS) == rows_of(original.purchases, *LINE_COLUMNS)
+    assert set(rows_of(imported.purchases, "sold_at", "shelf_discount")) == {(None, None)}
+    assert rows_of(imported.products) == rows_of(original.products)
+    assert rows_of(imported.households) == rows_of(original.households)
+
+    with pytest.raises(ValueError, match="lacks user_id"):
+        cli.main(["import", *(f"--{name}={tmp_path}/products" for name in exports), f"--data={tmp_path}/other"])
+
+
+def test_a_stream_run_twice_counts_every_line_once(spark, odd_dir, tmp_path):
+    purchases = Tables(spark, odd_dir).purchases
+    purchases.write.parquet(f"{tmp_path}/in")
+    for _ in range(2):
+        cli.main(["stream", "interactions", "--source", f"{tmp_path}/in", "--output", f"{tmp_path}/out"])
+    assert rows_of(InteractionStream(spark, f"{tmp_path}/out").result()) == rows_of(pair_totals(purchases))
+
+
+def test_the_hit_stream_needs_the_served_lists(spark, odd_dir, tmp_path):
+    tables = Tables(spark, odd_dir)
+    tables.purchases.write.parquet(f"{tmp_path}/in")
+    command = ["stream", "hits", "--source", f"{tmp_path}/in", "--output", f"{tmp_path}/out"]
+    with pytest.raises(SystemExit):
+        cli.main(command)
+    cli.main([*command, "--data", odd_dir])
+    report = HitMonitor(spark, f"{tmp_path}/out", tables.candidate_pairs).result()
+    assert rows_of(report, "week_no") == rows_of(tables.purchases.select("week_no").distinct())
+
+
 def test_an_output_folder_is_refused_where_nothing_is_stored(odd_dir, tmp_path):
     with pytest.raises(SystemExit):
         cli.main(["run", "basket_totals", "--data", odd_dir, "--output", str(tmp_path)])

@@ -1,4 +1,4 @@
-"""The command line: list the jobs, or run one."""
+"""The command line: import CSV exports, list the jobs, run one, or keep a table current from a stream of purchases."""
 
 import argparse
 import importlib
@@ -10,7 +10,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tillwise import plans
+from tillwise.plans.loading import import_exports
 from tillwise.session import build_session
+from tillwise.sources.tables import Tables
+from tillwise.streaming.best_sellers import WeeklyBestSellers
+from tillwise.streaming.hit_monitor import HitMonitor
+from tillwise.streaming.interactions import InteractionStream
+from tillwise.streaming.source import purchase_stream
+
+STREAMS = {"interactions": InteractionStream, "best_sellers": WeeklyBestSellers, "hits": HitMonitor}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -26,29 +34,64 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    available = jobs()
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("tillwise").setLevel(logging.INFO)
+    if options.command == "run":
+        _run(options, parser)
+    elif options.command == "stream":
+        _stream(options, parser)
+    elif options.command == "import":
+        import_exports(build_session(), options.purchases, options.products, options.households, options.data)
+    else:
+        for name, job in jobs().items():
+            print(f"{name:26}{inspect.getdoc(job).splitlines()[0]}")
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwise", description="Retail recommendation jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show every job and what it does")
+
+    importing = commands.add_parser("import", help="turn three CSV exports into a folder of input tables")
+    for table in ("purchases", "products", "households"):
+        importing.add_argument(f"--{table}", required=True, help=f"headered CSV file or folder of the {table}")
+    importing.add_argument("--data", required=True, help="folder for the new tables")
+
     run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=available, metavar="job")
+    run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("--data", required=True, help="folder of the input tables")
+    run.add_argument("--model", help="folder of a stored re-ranker, for a job that applies one")
     run.add_argument("--output", help="folder for the tables that the job itself stores, such as a model")
     run.add_argument("--result", help="new Parquet folder for the job's result; without it, the first rows are shown")
-    options = parser.parse_args(arguments)
 
-    if options.command == "list":
-        for name, job in available.items():
-            print(f"{name:26}{inspect.getdoc(job).splitlines()[0]}")
-        return
+    stream = commands.add_parser("stream", help="bring a table up to date with the purchases that have arrived")
+    stream.add_argument("table", choices=STREAMS)
+    stream.add_argument("--source", required=True, help="folder in which Parquet files of purchases arrive")
+    stream.add_argument("--output", required=True, help="folder of the table and its progress; a rerun resumes there")
+    stream.add_argument("--data", help="folder of candidate_pairs, the served lists whose hits are counted")
+    stream.add_argument("--every", help='keep running and look for new files this often, such as "5 minutes"')
+    stream.add_argument("--files-per-batch", type=int, help="the most files that one batch takes")
+    return parser
 
-    job, stored = available[options.job], {"output_dir": options.output} if options.output else {}
-    if not stored.keys() <= inspect.signature(job).parameters.keys():
-        parser.error(f"{options.job} stores nothing itself; use --result")
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("tillwise").setLevel(logging.INFO)
-    result = job(build_session(), options.data, **stored)
+
+def _run(options: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
+    job = jobs()[options.job]
+    folders = {f"{name}_dir": folder for name in ("model", "output") if (folder := getattr(options, name))}
+    for unknown in folders.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{options.job} takes no --{unknown.removesuffix('_dir')} folder")
+    result = job(build_session(), options.data, **folders)
     if options.result:
         result.write.parquet(options.result)
     else:
         result.show(30, truncate=60)
+
+
+def _stream(options: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
+    if (options.table == "hits") != bool(options.data):
+        parser.error("--data is needed for hits, and only there")
+    spark = build_session()
+    served = [Tables(spark, options.data).candidate_pairs] if options.data else []
+    job = STREAMS[options.table](spark, options.output, *served)
+    job.start(purchase_stream(spark, options.source, options.files_per_batch), options.every).awaitTermination()

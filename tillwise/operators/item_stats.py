@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.runtime.ordering import top_n
+from tillwise.runtime.scratch import materialize
 
 
 def item_totals(purchases: DataFrame) -> DataFrame:
@@ -37,9 +38,10 @@ def sales_stats(purchases: DataFrame) -> DataFrame:
 
     An item without positive revenue takes the logarithm of the smallest positive revenue instead.
     """
-    smallest_revenue = item_totals(purchases).where("revenue > 0").selectExpr("min(revenue)").scalar()
+    items = materialize(item_totals_and_reach(purchases))
+    smallest_revenue = items.where("revenue > 0").selectExpr("min(revenue)").scalar()
     revenue = F.col("revenue")
-    return item_totals_and_reach(purchases).withColumns(
+    return items.withColumns(
         {
             "user_share": F.col("n_users") / total_users(purchases),
             "mean_price": F.expr("try_divide(double(revenue), n_sold)"),

@@ -11,10 +11,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.item_stats import best_sellers, total_users
+from tillwise.operators.item_stats import total_users
 from tillwise.operators.splits import last_week
 from tillwise.runtime.frames import labels
 from tillwise.runtime.joins import lookup
+from tillwise.runtime.ordering import top_n
+from tillwise.runtime.scratch import materialize
 
 PLACEHOLDER = 999999
 
@@ -159,9 +161,7 @@ def _item_flags(
     purchases: DataFrame, products: DataFrame | None, rules: MaskRules, first_fresh_week: int
 ) -> DataFrame:
     """`item_id` and, for each item rule in `rules.order`, a boolean column of that name."""
-    items = _item_measures(purchases, first_fresh_week)
-    ranked = best_sellers(purchases, max(rules.catalog_size, rules.n_best_sellers))
-    items = items.join(F.broadcast(ranked.select("item_id", "rank")), "item_id", "left")
+    items = _item_measures(purchases, first_fresh_week, max(rules.catalog_size, rules.n_best_sellers))
     if "department" in rules.order:
         if products is None:
             raise ValueError("The department rule needs the products table.")
@@ -177,8 +177,11 @@ def _item_flags(
     return items.selectExpr("item_id", *flags)
 
 
-def _item_measures(purchases: DataFrame, first_fresh_week: int) -> DataFrame:
-    """Buyers, units and revenue over all lines and over fresh ones. Spark drops those that no rule reads."""
+def _item_measures(purchases: DataFrame, first_fresh_week: int, n_ranked: int) -> DataFrame:
+    """Buyers, units and revenue over all lines and over fresh ones, and the `rank` of the first `n_ranked` by units.
+
+    Counting buyers is the costly part, and Spark leaves it out unless a rule reads the counts.
+    """
     fresh = f"week_no >= {first_fresh_week}"
     sums = purchases.groupBy("item_id").agg(
         F.expr("sum(quantity) as all_units"),
@@ -186,13 +189,16 @@ def _item_measures(purchases: DataFrame, first_fresh_week: int) -> DataFrame:
         F.expr(f"sum(if({fresh}, quantity, 0)) as fresh_units"),
         F.expr(f"sum(if({fresh}, sales_value, 0)) as fresh_revenue"),
     )
+    sums = materialize(sums)
+    ranked = top_n(sums, [F.desc("all_units"), "item_id"], n_ranked).select("item_id", "rank")
     reach = (
         purchases.groupBy("item_id", "user_id")
         .agg(F.expr(f"any({fresh}) as is_fresh"))
         .groupBy("item_id")
         .agg(F.expr("count(*) as all_buyers"), F.expr("count_if(is_fresh) as fresh_buyers"))
     )
-    return sums.join(reach, "item_id", "left").withColumn("total_users", total_users(purchases))
+    measures = sums.join(F.broadcast(ranked), "item_id", "left").join(reach, "item_id", "left")
+    return measures.withColumn("total_users", total_users(purchases))
 
 
 def _condition(rule: str, rules: MaskRules, scope: str) -> str:

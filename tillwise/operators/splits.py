@@ -48,6 +48,10 @@ class WeekSplit:
         """The same weeks over other rows, such as the masked purchases."""
         return replace(self, purchases=purchases)
 
+    def moved_to(self, label_start: int) -> "WeekSplit":
+        """Windows of the same lengths at another time; the history is then all that lies before `label_start`."""
+        return WeekSplit(self.purchases, label_start, label_start + self.holdout_start - self.label_start)
+
     def window_name(self, history: str = "history", label: str = "label", holdout: str = "final") -> Column:
         """The name of the window that a row lies in."""
         week = F.col("week_no")

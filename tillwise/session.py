@@ -9,6 +9,10 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a join's hot partitions even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A training loop runs the same plans over and over; the default of 100 would recompile them on every pass.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column costs several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
