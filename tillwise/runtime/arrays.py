@@ -39,3 +39,14 @@ def run_positions(values: np.ndarray) -> np.ndarray:
     """Each element's position in its run of equal values, from 0."""
     starts = run_starts(values)
     return np.arange(len(values)) - np.repeat(starts, np.diff(starts, append=len(values)))
+
+
+def ramps(lengths: np.ndarray) -> np.ndarray:
+    """0, 1, ..., length - 1 for each length in turn."""
+    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
+def portions(weights: np.ndarray, limit: int) -> list[slice]:
+    """Consecutive slices that weigh at most `limit` apart from their last element."""
+    starts = run_starts((np.cumsum(weights, dtype=np.int64) - weights) // limit).tolist()
+    return [slice(start, stop) for start, stop in zip(starts, [*starts[1:], len(weights)])]

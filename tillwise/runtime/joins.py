@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from tillwise.runtime.scratch import materialize
 
@@ -13,25 +13,54 @@ BROADCAST_BYTES = 64 << 20
 SALT_ROWS = 1_000_000
 # Only the most frequent keys are salted; any other key holds under 1 / HOT_KEYS of the rows.
 HOT_KEYS = 10_000
+# What a broadcast hash table spends on each row besides its values.
+_ROW_OVERHEAD = 64
 
 
-def lookup(facts: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left", rereadable: bool = False
+) -> DataFrame:
     """Attach to each fact its row of `table`, which holds every key at most once. `how` is left or inner.
 
     The table is computed once and measured. If it is small it is broadcast, and the facts are not shuffled
-    at all. Otherwise the rows of the hottest keys are spread over several tasks.
+    at all. Otherwise the rows of the hottest keys are spread over several tasks. That takes two passes over the
+    facts, so they are computed once and kept, unless they are `rereadable`: little more than a scan.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
     table = materialize(table)
+    if fits_broadcast(table):
+        return facts.join(F.broadcast(table), _names(keys), how)
+    return salted_join(facts if rereadable else materialize(facts), table, keys, how)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table, measured in full, is small enough to be sent to every executor."""
     row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in table.schema)
-    if table.selectExpr(f"zeroifnull(sum({row_bytes}))").first()[0] <= BROADCAST_BYTES:
-        return facts.join(F.broadcast(table), keys, how)
-    return _salted_join(facts, table, keys, how)
+    return table.selectExpr(f"zeroifnull(sum({row_bytes} + {_ROW_OVERHEAD}))").first()[0] <= BROADCAST_BYTES
+
+
+def salted_join(facts: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
+    """The shuffled form of `lookup`, for a table known to be large. It reads `facts` twice."""
+    keys = _names(keys)
+    frequent = facts.groupBy(*keys).count().where(f"count > {SALT_ROWS}").orderBy(F.desc("count"), *keys)
+    hot = materialize(frequent.limit(HOT_KEYS).selectExpr(*keys, f"ceil(count / {SALT_ROWS}) as _salts"))
+    salts = F.coalesce("_salts", F.lit(1))
+    # The values spread a key that arrives in one partition, and the partition spreads identical rows. Unlike a
+    # random salt, both are the same again when a task is retried.
+    values = [f"`{field.name}`" for field in facts.schema if isinstance(field.dataType, AtomicType)]
+    row_salt = F.pmod(F.xxhash64(*values, F.spark_partition_id()), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    spread = facts.join(F.broadcast(hot), keys, "left").withColumn("_salt", row_salt).drop("_salts")
+    copied = table.join(F.broadcast(hot), keys, "left").withColumn("_salt", every_salt).drop("_salts")
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _names(keys: str | Sequence[str]) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)
 
 
 def _bytes_of(value: str, kind: DataType) -> str:
     """SQL for the bytes that a value takes in a broadcast row."""
-    if isinstance(kind, StringType):
+    if isinstance(kind, (StringType, BinaryType)):
         return f"8L + zeroifnull(octet_length({value}))"
     if isinstance(kind, ArrayType):
         element = _bytes_of("element", kind.elementType)
@@ -39,15 +68,3 @@ def _bytes_of(value: str, kind: DataType) -> str:
     if isinstance(kind, StructType):
         return " + ".join(["16L", *(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind)])
     return "8L"
-
-
-def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    frequent = facts.groupBy(*keys).count().where(f"count > {SALT_ROWS}").orderBy(F.desc("count"), *keys)
-    hot = materialize(frequent.limit(HOT_KEYS).selectExpr(*keys, f"ceil(count / {SALT_ROWS}) as _salts"))
-    salts = F.coalesce("_salts", F.lit(1))
-    # Salting by input partition also spreads identical rows, and a retried task salts its rows the same again.
-    row_salt = F.pmod(F.spark_partition_id(), salts)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    spread = facts.join(F.broadcast(hot), keys, "left").withColumn("_salt", row_salt).drop("_salts")
-    copied = table.join(F.broadcast(hot), keys, "left").withColumn("_salt", every_salt).drop("_salts")
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -1,6 +1,8 @@
 """Intermediate results, kept where they survive the loss of an executor."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 import weakref
@@ -8,6 +10,7 @@ import weakref
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
@@ -21,6 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="tillwise-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if current is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -45,3 +49,61 @@ def materialize_iterations(rows: DataFrame) -> DataFrame:
     stored = materialize(rows)
     rows.rdd.cleanShuffleDependencies()
     return stored
+
+
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """`rows`, written as a new Parquet table in the shared folder and read again."""
+    return _write_table(rows, new_folder(rows.sparkSession, label))
+
+
+class Workspace:
+    """A new folder for the large intermediate tables of one job, removed when the `with` block ends.
+
+    Unlike a checkpoint, a table is read by column, tells the optimizer its true size and frees its disk at a known
+    time. Whatever is to outlive the block must be stored or materialized inside it.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._folder = new_folder(spark, label)
+        self._paths: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._remove(self._folder)
+
+    def new_path(self) -> str:
+        """An unused path in the workspace."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """`rows`, written as a table and read again."""
+        path = self.new_path()
+        table = _write_table(rows, path)
+        self._paths[table] = path
+        return table
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove tables that `store` returned before the block ends."""
+        for table in tables:
+            self._remove(self._paths.pop(table))
+
+    def _remove(self, own_folder: str) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _write_table(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    # Nothing reads the shuffle files of a finished write, but by default they wait for a garbage collection.
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _materialized.add(table)
+    return table
