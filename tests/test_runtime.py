@@ -1,5 +1,7 @@
 from itertools import accumulate
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,7 +34,10 @@ def test_lookup_beyond_the_broadcast_size_gives_the_same_rows(spark, monkeypatch
     assert rows_of(joins.lookup(skewed, table, "key", how), "key", "id", "payload.text") == expected
 
 
-def test_salting_spreads_a_hot_key_over_tasks(spark, monkeypatch, skewed, many_partitions):
+@pytest.mark.parametrize("arrival", ["spread", "in_one_partition", "as_identical_rows"])
+def test_salting_spreads_a_hot_key_over_tasks(spark, monkeypatch, skewed, many_partitions, arrival):
+    forms = {"spread": skewed, "in_one_partition": skewed.repartition("key"), "as_identical_rows": skewed.drop("id")}
+    skewed = forms[arrival]
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "SALT_ROWS", 20)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -64,6 +69,16 @@ def test_materializing_twice_stores_once(spark):
     assert scratch.materialize(stored) is stored
 
 
+def test_a_workspace_removes_its_own_tables_and_nothing_else(spark):
+    outside = scratch.store(spark.range(3), "kept")
+    with scratch.Workspace(spark, "trial") as work:
+        first, second = work.store(spark.range(1)), work.store(spark.range(2))
+        early, late = (Path(urlparse(table.inputFiles()[0]).path) for table in (first, second))
+        work.discard(first)
+        assert not early.exists() and late.exists()
+    assert not late.parents[1].exists() and outside.count() == 3
+
+
 def stub_session(master: str, settings: dict) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     return SimpleNamespace(sparkContext=context, conf=settings)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
@@ -13,6 +13,8 @@ BROADCAST_BYTES = 64 << 20
 SALT_ROWS = 1_000_000
 # Only the most frequent keys are salted; any other key holds under 1 / HOT_KEYS of the rows.
 HOT_KEYS = 10_000
+# Hot keys are found in a sample that holds so many of the rows of one salt.
+SAMPLED_SALT_ROWS = 200
 # What a broadcast hash table spends on each row besides its values.
 _ROW_OVERHEAD = 64
 
@@ -41,19 +43,40 @@ def fits_broadcast(table: DataFrame) -> bool:
 def salted_join(facts: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """The shuffled form of `lookup`, for a table known to be large. It reads `facts` twice."""
     keys = _names(keys)
-    frequent = facts.groupBy(*keys).count().where(f"count > {SALT_ROWS}").orderBy(F.desc("count"), *keys)
-    hot = materialize(frequent.limit(HOT_KEYS).selectExpr(*keys, f"ceil(count / {SALT_ROWS}) as _salts"))
+    hot = _hot_keys(facts, keys)
     salts = F.coalesce("_salts", F.lit(1))
     # The values spread a key that arrives in one partition, and the partition spreads identical rows. Unlike a
     # random salt, both are the same again when a task is retried.
     values = [f"`{field.name}`" for field in facts.schema if isinstance(field.dataType, AtomicType)]
-    row_salt = F.pmod(F.xxhash64(*values, F.spark_partition_id()), salts)
+    row_salt = (F.pmod(F.xxhash64(*values), salts) + F.spark_partition_id()) % salts
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     spread = facts.join(F.broadcast(hot), keys, "left").withColumn("_salt", row_salt).drop("_salts")
     copied = table.join(F.broadcast(hot), keys, "left").withColumn("_salt", every_salt).drop("_salts")
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def with_group_values(rows: DataFrame, keys: str | Sequence[str], **aggregates: Column) -> DataFrame:
+    """Add to every row aggregates over all rows of its key, which must not be null. It reads `rows` several times.
+
+    Where most keys are rare, this takes one shuffle instead of the three of aggregating and joining back. Hot keys do
+    not take part in it: they are aggregated apart, and their few results are broadcast.
+    """
+    keys = _names(keys)
+    hot = F.broadcast(_hot_keys(rows, keys).select(*keys))
+    by_window = {name: value.over(Window.partitionBy(*keys)) for name, value in aggregates.items()}
+    totals = rows.join(hot, keys).groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return rows.join(hot, keys, "left_anti").withColumns(by_window).unionByName(rows.join(F.broadcast(totals), keys))
+
+
+def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys with over about `SALT_ROWS` rows, and their `_salts`. Only the balance of tasks rests on the sample."""
+    share = min(1.0, SAMPLED_SALT_ROWS / SALT_ROWS)
+    counted = facts.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+    frequent = counted.where(f"count > {share * SALT_ROWS}").orderBy(F.desc("count"), *keys)
+    salts = F.ceil(F.col("count") / (share * SALT_ROWS))
+    return materialize(frequent.limit(HOT_KEYS).select(*keys, salts.alias("_salts")))
+
+
 def _names(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 

@@ -98,12 +98,13 @@ class Workspace:
 def _write_table(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     # Nothing reads the shuffle files of a finished write, but by default they wait for a garbage collection.
-    before = spark.conf.get(_FREE_SHUFFLES)
+    was_off = spark.conf.get(_FREE_SHUFFLES) == "false"
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
         rows.write.parquet(path, compression="zstd")
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        if was_off:
+            spark.conf.set(_FREE_SHUFFLES, "false")
     table = spark.read.schema(rows.schema).parquet(path)
     _materialized.add(table)
     return table

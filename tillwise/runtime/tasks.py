@@ -23,9 +23,9 @@ def by_task(rows: DataFrame, column: str, n_tasks: int) -> GroupedData:
     return rows.repartitionById(n_tasks, column).groupBy(column)
 
 
-def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+def together(spark: SparkSession, *steps: Callable[[], Any], at_once: int | None = None) -> list:
     """Submit the Spark jobs of independent steps side by side and return the steps' results in order."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(at_once or len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
