@@ -76,6 +76,8 @@ CASES = [
     (reranking.enrich_candidates, reranking_sql.ENRICH_CANDIDATES),
     (reranking.missing_rows, reranking_sql.MISSING_ROWS),
     (reranking.category_codes, reranking_sql.CATEGORY_CODES),
+    (reranking.category_purchase_rates, reranking_sql.CATEGORY_PURCHASE_RATES),
+    (reranking.item_pair_features, reranking_sql.ITEM_PAIR_FEATURES),
     (reranking.ranking_groups, reranking_sql.RANKING_GROUPS),
     (reranking.threshold_recs, reranking_sql.THRESHOLD_RECS),
     (reranking.rank_by_score, reranking_sql.RANK_BY_SCORE),

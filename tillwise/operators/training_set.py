@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.interactions import PAIR, pair_totals
+from tillwise.operators.interactions import PAIR
 from tillwise.operators.ranked_lists import first_slots
 from tillwise.operators.splits import WeekSplit, buyers
 from tillwise.operators.user_features import BEHAVIOUR_FEATURES, behaviour_features
@@ -11,7 +11,15 @@ from tillwise.runtime.joins import lookup
 from tillwise.runtime.ordering import total_before
 from tillwise.runtime.scratch import materialize
 
-HISTORY_FEATURES = ("pair_lines", "pair_last_week", "item_buyers", "item_lines_per_buyer", "item_recent_share")
+HISTORY_FEATURES = (
+    "pair_lines",
+    "pair_last_week",
+    "commodity_share",
+    "item_buyers",
+    "item_lines_per_buyer",
+    "item_recent_share",
+    "item_price",
+)
 
 
 def label_pairs(candidates: DataFrame, window: DataFrame) -> DataFrame:
@@ -38,23 +46,45 @@ def with_attributes(pairs: DataFrame, split: WeekSplit, products: DataFrame, hou
 
     `has_product` and `has_household` tell a missing row from missing values.
     """
-    behaviour = behaviour_features(split.history, split.label_start - 1).select("user_id", *BEHAVIOUR_FEATURES)
-    users = households.selectExpr("*", "true as has_household").join(behaviour, "user_id", "full")
+    users = households.selectExpr("*", "true as has_household").join(behaviour(split), "user_id", "full")
     described = lookup(pairs, products.selectExpr("*", "true as has_product"), "item_id")
     return lookup(described, users, "user_id").fillna(False, ["has_product", "has_household"])
 
 
-def with_history(pairs: DataFrame, split: WeekSplit) -> DataFrame:
-    """Add `HISTORY_FEATURES`: how often and how lately the user, and everyone, bought the item before."""
-    history = materialize(pair_totals(split.history).drop("quantity"))
+def behaviour(split: WeekSplit) -> DataFrame:
+    """Each user's `BEHAVIOUR_FEATURES` at the end of `split.history`."""
+    return behaviour_features(split.history, split.label_start - 1).select("user_id", *BEHAVIOUR_FEATURES)
+
+
+def with_history(pairs: DataFrame, split: WeekSplit, products: DataFrame) -> DataFrame:
+    """Add `HISTORY_FEATURES`: how often, how lately and at what price the user, and everyone, bought the item before.
+
+    `commodity_share` is the part of the user's lines that went to the item's commodity; it is null for a user without
+    history and for an item without a commodity. The other features are null without a line to take them from.
+    """
+    history = materialize(
+        split.history.groupBy(*PAIR).agg(
+            F.expr("count(*) as n_lines"),
+            F.expr("max(week_no) as last_week"),
+            F.expr("sum(quantity) as quantity"),
+            F.expr("sum(sales_value) as revenue"),
+        )
+    )
     recent_start = 2 * split.label_start - split.holdout_start
     items = history.groupBy("item_id").agg(
         F.expr("count(*) as item_buyers"),
         F.expr("avg(n_lines) as item_lines_per_buyer"),
         F.expr(f"avg(int(last_week >= {recent_start})) as item_recent_share"),
+        F.expr("try_divide(double(sum(revenue)), sum(quantity)) as item_price"),
     )
+    commodities, taste = materialize(products.select("item_id", "commodity_desc")), ["user_id", "commodity_desc"]
+    tastes = lookup(history, commodities, "item_id").groupBy(*taste).agg(F.expr("sum(n_lines) as commodity_lines"))
+    users = history.groupBy("user_id").agg(F.expr("sum(n_lines) as user_lines"))
     own = history.selectExpr(*PAIR, "n_lines as pair_lines", "last_week as pair_last_week")
-    return lookup(pairs.join(own, PAIR, "left"), items, "item_id")
+    described = lookup(lookup(pairs, items.join(commodities, "item_id", "full"), "item_id"), users, "user_id")
+    share = F.expr("if(commodity_desc is null, null, zeroifnull(commodity_lines) / user_lines)")
+    described = described.join(tastes, taste, "left").join(own, PAIR, "left").withColumn("commodity_share", share)
+    return described.select(*pairs.columns, *HISTORY_FEATURES)
 
 
 def fill_missing(rows: DataFrame) -> DataFrame:

@@ -46,6 +46,41 @@ CATEGORY_CODES = f"""
 SELECT user_id, item_id, [{_CODES}]::INT[] AS codes
 FROM (SELECT DISTINCT user_id, item_id FROM candidate_pairs) {_WITH_ATTRIBUTES}"""
 
+_CELLS = " UNION ALL ".join(
+    f"SELECT user_id, item_id, target, fold, '{name}' AS attribute, coalesce({name}::VARCHAR, '0') AS value FROM folded"
+    for name in (*ITEM_ATTRIBUTES, *USER_ATTRIBUTES)
+)
+
+CATEGORY_PURCHASE_RATES = f"""
+WITH {_LABELLED},
+folded AS (SELECT *, (user_id % 5 + 5) % 5 AS fold FROM labelled {_WITH_ATTRIBUTES}),
+peers AS (
+    SELECT *, count(*) OVER alike - count(*) OVER alike_in_fold AS n_peers,
+           sum(target) OVER alike - sum(target) OVER alike_in_fold AS n_positive,
+           (sum(target) OVER everyone - sum(target) OVER in_fold)
+               / nullif(count(*) OVER everyone - count(*) OVER in_fold, 0) AS overall
+    FROM ({_CELLS})
+    WINDOW everyone AS (PARTITION BY attribute), in_fold AS (PARTITION BY attribute, fold),
+           alike AS (PARTITION BY attribute, value), alike_in_fold AS (PARTITION BY attribute, value, fold))
+SELECT user_id, item_id, attribute, n_peers, (n_positive + 20 * coalesce(overall, 0)) / (n_peers + 20) AS rate
+FROM peers"""
+
+ITEM_PAIR_FEATURES = f"""
+WITH {WINDOWS},
+lines AS (SELECT * FROM history LEFT JOIN products ON product_id = item_id),
+items AS (
+    SELECT item_id, count(DISTINCT user_id) AS buyers, sum(sales_value)::DOUBLE / nullif(sum(quantity), 0) AS item_price
+    FROM lines GROUP BY ALL),
+own AS (SELECT user_id, item_id, count(*) AS n, max(week_no) AS last_week FROM lines GROUP BY ALL),
+tastes AS (SELECT user_id, commodity_desc, count(*) AS n_alike FROM lines GROUP BY ALL),
+users AS (SELECT user_id, count(*) AS n_all FROM lines GROUP BY ALL)
+SELECT user_id, item_id, coalesce(buyers, 0) AS item_buyers, item_price, coalesce(n, 0) AS pair_lines,
+       (SELECT w - 9 FROM latest) - last_week AS weeks_since,
+       if(commodity_desc IS NULL, NULL, coalesce(n_alike, 0) / n_all) AS commodity_share
+FROM (SELECT DISTINCT user_id, item_id FROM candidate_pairs) LEFT JOIN products ON product_id = item_id
+LEFT JOIN items USING (item_id) LEFT JOIN own USING (user_id, item_id)
+LEFT JOIN tastes USING (user_id, commodity_desc) LEFT JOIN users USING (user_id)"""
+
 RANKING_GROUPS = f"""
 WITH {_LABELLED}
 SELECT user_id, min(number) AS first_row, max(number) AS last_row, count(*) AS group_size,
