@@ -1,12 +1,14 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.helpers import assert_same_rows, rows_of
-from tillwise.models import als
+from tillwise.models import als, als_blocks
 from tillwise.models.als import FactorSpec
 from tillwise.models.factor_model import FactorModel
 from tillwise.operators.interactions import count_weights
 from tillwise.plans import factorization
+from tillwise.runtime import joins
 from tillwise.runtime.frames import local_table
 from tillwise.sources.tables import Tables
 
@@ -91,7 +93,19 @@ def stored_problem(tables: Tables) -> tuple[list[int], np.ndarray, np.ndarray]:
     return list(counts.index), counts.to_numpy(float), as_matrix(tables.item_vectors)
 
 
-def test_fold_in_solves_every_buyer_exactly(spark, odd_dir):
+def test_a_block_sends_no_more_than_its_pairs_hold_when_every_partner_is_heavy():
+    width, n_pairs = 100, 2000
+    side = als_blocks.Side([FactorSpec(width)], n_blocks=50, direct=False, dtype=np.float32)
+    pair = np.arange(n_pairs)
+    rows = {"block": np.zeros(n_pairs, np.int32), "id": pair // 20, "partner": pair % 700, "weight": np.ones(n_pairs)}
+    block = side.pack(pa.table(rows | {"partner_block": (pair % 50).astype(np.int32), "partner_heavy": pair >= 0}))
+    vectors = pa.table({"id": np.arange(100), "factors": np.ones((100, width)).tolist()})
+    assert side.announce(0, block, vectors).nbytes < 1.1 * 8 * width * n_pairs
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_fold_in_solves_every_buyer_exactly(spark, odd_dir, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     users, counts, items = stored_problem(Tables(spark, odd_dir))
     found = rows_of(factorization.als_fold_in(spark, odd_dir))
     assert [row[:2] for row in found] == [(user, dim) for user in users for dim in range(50)]

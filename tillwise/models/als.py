@@ -3,21 +3,25 @@
 MLlib's ALS optimises a different loss: it scales the penalty by each row's activity and cannot give a pair a
 confidence below 1, which BM25 weights need. It also takes only 32-bit ids and cannot continue from given
 vectors. Here users and items are hashed into blocks of bounded size, and each half-step is one shuffle of
-vectors followed by NumPy solves in the tasks. No vectors are collected or broadcast.
+vectors followed by NumPy solves in the tasks. Training collects and broadcasts no vectors.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.functions import draws
-from tillwise.models import als_blocks
-from tillwise.models.als_blocks import GRAM, VECTORS, FactorSpec, Side, add_up
+from tillwise.models import als_blocks, least_squares
+from tillwise.models.als_blocks import GRAM, VECTORS, FactorSpec, Side
 from tillwise.models.factor_model import FactorModel
+from tillwise.runtime.arrays import list_column, matrix
+from tillwise.runtime.joins import fits_broadcast, lookup
 from tillwise.runtime.scratch import materialize, materialize_iterations
 from tillwise.runtime.tasks import by_task, for_each, task_count
 
@@ -29,6 +33,8 @@ SMALLEST_BLOCK_NUMBERS = 4_000_000
 # The most partial sums that one task adds up; with more blocks they are summed in a tree.
 FAN_IN = 128
 ITERATIONS_PER_CHECKPOINT = 5
+FOLD_IN_PAIRS = 2_000_000
+SMALLEST_FOLD_IN_PAIRS = 30_000
 
 _OTHER = {"user_id": "item_id", "item_id": "user_id"}
 
@@ -54,13 +60,10 @@ class AlsProblem:
         n_tasks = task_count(spark, all_numbers, SMALLEST_BLOCK_NUMBERS, BLOCK_NUMBERS)
         self._n_blocks = max(n_tasks // len(specs), math.ceil(n_pairs * self._widest / BLOCK_NUMBERS), 1)
 
-        heavy = {key: self._heavy(key, n_pairs) for key in _OTHER}
         dtype = np.float64 if double_precision else np.float32
-        self._sides = {
-            key: Side(self._specs, self._n_blocks, self._n_blocks <= FAN_IN, dtype, heavy[key], heavy[other])
-            for key, other in _OTHER.items()
-        }
-        self._blocks = for_each(spark, {key: key for key in _OTHER}, self._pack)
+        self._side = Side(self._specs, self._n_blocks, self._n_blocks <= FAN_IN, dtype)
+        pack = partial(self._pack, self._with_heavy_flags(n_pairs))
+        self._blocks = for_each(spark, {key: key for key in _OTHER}, pack)
 
     def random_items(self, seed: int = draws.DEFAULT_SEED) -> DataFrame:
         """Small random item vectors to start from. A model's start does not depend on the others."""
@@ -103,25 +106,32 @@ class AlsProblem:
     def _by_block(self, rows: DataFrame) -> GroupedData:
         return by_task(rows, "block", self._n_tasks)
 
-    def _heavy(self, key: str, n_pairs: int) -> np.ndarray:
-        """The ids whose pairs would fill over half a block. There are fewer than two per block."""
-        most = BLOCK_NUMBERS // (2 * self._widest)
-        heavy = self._pairs.groupBy(key).count().where(f"count > {most}").collect() if n_pairs > most else []
-        return np.array(sorted(row[key] for row in heavy), dtype=np.int64)
-
-    def _pack(self, key: str) -> GroupedData:
-        side, other = self._sides[key], _OTHER[key]
-        is_heavy = F.col(key).isin(side.heavy_members.tolist())
-        pairs = self._pairs.where(~is_heavy | F.col(other).isin(side.heavy_partners.tolist()))
+    def _with_heavy_flags(self, n_pairs: int) -> DataFrame:
+        """The pairs with `heavy_user_id` and `heavy_item_id`: whether that id's pairs would fill over half a block."""
+        most, flagged = BLOCK_NUMBERS // (2 * self._widest), self._pairs
+        if n_pairs <= most:
+            return flagged.withColumns({f"heavy_{key}": F.lit(False) for key in _OTHER})
+        for key in _OTHER:
+            heavy = self._pairs.groupBy(key).count().where(f"count > {most}").selectExpr(key, f"true as heavy_{key}")
+            flagged = lookup(flagged, heavy, key).fillna({f"heavy_{key}": False})
+        return materialize(flagged)
+
+    def _pack(self, flagged: DataFrame, key: str) -> GroupedData:
+        side, other = self._side, _OTHER[key]
         weights = ", ".join(f"double({spec.weight})" for spec in self._specs)
-        addressed = pairs.selectExpr(key, other, f"posexplode(array({weights})) as (model, weight)").selectExpr(
+        addressed = flagged.selectExpr("*", f"posexplode(array({weights})) as (model, confidence)").selectExpr(
             f"{self._block_of(key)} as block",
             f"{key} as id",
             f"{other} as partner",
             f"{self._block_of(other)} as partner_block",
-            "weight",
+            f"heavy_{other} as partner_heavy",
+            "confidence as weight",
+            f"heavy_{key} and not heavy_{other} as is_lent",
         )
-        packed = self._by_block(addressed).applyInArrow(lambda rows: side.pack(rows), als_blocks.BLOCK)
+        # Of a heavy member's pairs with light partners, its own block needs only to know where they are.
+        routes = addressed.where("is_lent").select("block", "id", "partner_block", "partner_heavy").distinct()
+        rows = addressed.where("not is_lent").drop("is_lent").unionByName(routes, allowMissingColumns=True)
+        packed = self._by_block(rows).applyInArrow(lambda block: side.pack(block), als_blocks.BLOCK)
         return self._by_block(materialize(packed))
 
     def _run(self, key: str, task: Callable, inputs: GroupedData, schema: StructType | str) -> DataFrame:
@@ -130,25 +140,26 @@ class AlsProblem:
 
     def _announce(self, items: DataFrame) -> DataFrame:
         homed = self._by_block(items.selectExpr(f"{self._block_of('id')} as block", "id", "factors"))
-        return self._run("item_id", self._sides["item_id"].announce, homed, self._message)
+        return self._run("item_id", self._side.announce, homed, self._message)
 
     def _step(self, key: str, messages: DataFrame) -> DataFrame:
-        return self._run(key, self._sides[key].step, self._deliver(messages), self._message)
+        return self._run(key, self._side.step, self._deliver(messages), self._message)
 
     def _finish(self, key: str, messages: DataFrame) -> DataFrame:
         schema = f"model int, id bigint, factors array<{self._number}>, loss double, partner_penalty double"
-        return self._run(key, self._sides[key].finish, self._deliver(messages), schema)
+        return self._run(key, self._side.finish, self._deliver(messages), schema)
 
     def _deliver(self, messages: DataFrame) -> GroupedData:
         """Group messages by address. With many blocks, Gram matrices and equations are summed in a tree."""
         if self._n_blocks <= FAN_IN:
             return self._by_block(messages)
-        messages = materialize_iterations(messages)
+        side, messages = self._side, materialize_iterations(messages)
         sums, senders = messages.where(f"kind != {VECTORS}"), self._n_blocks
         while senders > 1:
             senders = math.ceil(senders / FAN_IN)
             sums = sums.withColumn("sender", F.expr(f"int(sender div {FAN_IN})"))
-            sums = sums.groupBy("block", "kind", "sender", "ids").applyInArrow(add_up, self._message)
+            alike = sums.groupBy("block", "kind", "sender", "ids")
+            sums = alike.applyInArrow(lambda parts: side.add_up(parts), self._message)
         address = F.expr(f"explode(sequence(block, block + if(kind = {GRAM}, {self._n_blocks - 1}, 0)))")
         return self._by_block(messages.where(f"kind = {VECTORS}").unionByName(sums.withColumn("block", address)))
 
@@ -187,21 +198,32 @@ def fit_in_stages(
         yield problem.models(materialize_iterations(problem.solve_users(items)), items)
 
 
-def batches(spark: SparkSession, specs: Sequence[FactorSpec], n_pairs: int) -> list[list[FactorSpec]]:
-    """Group models to train together. Sharing shuffles pays only while one model leaves the cluster idle."""
-    room = spark.sparkContext.defaultParallelism * BLOCK_NUMBERS / max(n_pairs, 1)
-    groups: list[list[FactorSpec]] = []
-    for spec in specs:
-        if not groups or sum(member.factors for member in groups[-1]) + spec.factors > room:
-            groups.append([])
-        groups[-1].append(spec)
-    return groups
-
-
 def fold_in(interactions: DataFrame, item_vectors: DataFrame, regularization: float = 0.0001) -> DataFrame:
-    """`(user_id, factors)` in double precision for fixed item vectors; other items' pairs are ignored."""
-    problem, items = _continuing(interactions, item_vectors, regularization)
-    return problem.solve_users(items).selectExpr("id as user_id", "factors")
+    """`(user_id, factors)` in double precision for fixed item vectors; other items' pairs are ignored.
+
+    Item vectors that are measured to be small are broadcast, which leaves one shuffle by user. No user then has more
+    pairs than there are such vectors. Larger ones are routed block by block, as in training.
+    """
+    if not fits_broadcast(item_vectors):
+        problem, items = _continuing(interactions, item_vectors, regularization)
+        return problem.solve_users(items).selectExpr("id as user_id", "factors")
+
+    spark, stored = interactions.sparkSession, item_vectors.toArrow().sort_by("item_id")
+    shipped = spark.sparkContext.broadcast((stored["item_id"].to_numpy(), matrix(stored["factors"])))
+
+    def solve(pairs: pa.Table) -> pa.Table:
+        item_ids, items = shipped.value
+        pairs = pairs.sort_by([("user_id", "ascending"), ("item_id", "ascending")])
+        users, row = np.unique(pairs["user_id"], return_inverse=True)
+        gram = least_squares.gram_matrix(items) + regularization * np.eye(items.shape[1])
+        partner = np.searchsorted(item_ids, pairs["item_id"])
+        vectors, _ = least_squares.solve_rows(gram, items, row, partner, pairs["weight"].to_numpy(), len(users))
+        return pa.table({"user_id": users, "factors": list_column(vectors)})
+
+    known = materialize(interactions.join(F.broadcast(item_vectors.select("item_id")), "item_id", "left_semi"))
+    n_tasks = task_count(spark, known.count(), SMALLEST_FOLD_IN_PAIRS, FOLD_IN_PAIRS)
+    dealt = known.selectExpr("user_id", "item_id", "weight", f"int(pmod(xxhash64(user_id), {n_tasks})) as task")
+    return by_task(dealt, "task", n_tasks).applyInArrow(solve, "user_id bigint, factors array<double>")
 
 
 def refit(

@@ -2,7 +2,8 @@
 
 A block holds the pairs of its members. From the blocks of the other side it receives the vectors of its
 members' partners, those blocks' Gram matrices, and partial equations for its heavy members. A heavy member
-has too many pairs for one task, so its pairs stay with its partners, whose blocks send their sums.
+has too many pairs for one task, so its pairs stay with its partners, whose blocks send their shares. A
+share is never much larger than the vectors of its pairs, so the size of a block also bounds what it sends.
 """
 
 from collections import defaultdict
@@ -18,8 +19,9 @@ from tillwise.runtime.arrays import list_column, matrix, run_starts, unpack
 VECTORS, GRAM, EQUATIONS = range(3)
 
 BLOCK = (
-    "block int, members array<bigint>, partners array<bigint>, partner_block array<int>, member array<int>, "
-    "partner array<int>, weight array<double>, route_block array<int>, route_member array<int>"
+    "block int, members array<bigint>, "
+    "partners array<bigint>, partner_block array<int>, partner_heavy array<boolean>, "
+    "member array<int>, partner array<int>, weight array<double>, route_block array<int>, route_member array<int>"
 )
 MESSAGE = "block int, kind int, sender int, ids binary, numbers binary"
 _MESSAGE = pa.schema(
@@ -38,7 +40,7 @@ class FactorSpec:
 
 @dataclass(frozen=True)
 class Side:
-    """The task functions of the user blocks or of the item blocks.
+    """The task functions of the blocks of either side.
 
     Each of the `specs` has `n_blocks` consecutive block numbers. With `direct`, a block sends its Gram
     matrix to all blocks of its model; otherwise only to the first, for the job to sum and pass on.
@@ -48,29 +50,31 @@ class Side:
     n_blocks: int
     direct: bool
     dtype: type
-    heavy_members: np.ndarray
-    heavy_partners: np.ndarray
 
-    def pack(self, pairs: pa.Table) -> pa.Table:
-        """Index a block's rows `(block, id, partner, partner_block, weight)` once, as a single row."""
-        pairs = pairs.sort_by([("id", "ascending"), ("partner", "ascending")])
-        members, member = np.unique(pairs["id"], return_inverse=True)
+    def pack(self, rows: pa.Table) -> pa.Table:
+        """Index a block's rows `(block, id, partner, partner_block, partner_heavy, weight)` once, as a single row.
+
+        A row without a partner is no pair; it only says that a block needs the member's vector.
+        """
+        rows = rows.sort_by([("id", "ascending"), ("partner", "ascending")])
+        members, member = np.unique(rows["id"], return_inverse=True)
+        light, is_pair = ~rows["partner_heavy"].to_numpy(), rows["partner"].is_valid().to_numpy()
+        routes = np.unique(rows["partner_block"].to_numpy()[light].astype(np.int64) * len(members) + member[light])
+        pairs = rows.filter(is_pair)
         partners, first, partner = np.unique(pairs["partner"], return_index=True, return_inverse=True)
-        partner_block = pairs["partner_block"].to_numpy()
-        heavy = np.isin(partners, self.heavy_partners)[partner] | np.isin(members, self.heavy_members)[member]
-        routes = np.unique(partner_block[~heavy].astype(np.int64) * len(members) + member[~heavy])
         arrays = {
             "members": members,
             "partners": partners,
-            "partner_block": partner_block[first],
-            "member": member.astype(np.int32),
+            "partner_block": pairs["partner_block"].to_numpy()[first],
+            "partner_heavy": ~light[is_pair][first],
+            "member": member[is_pair].astype(np.int32),
             "partner": partner.astype(np.int32),
             "weight": pairs["weight"].to_numpy(),
             "route_block": (routes // len(members)).astype(np.int32),
             "route_member": (routes % len(members)).astype(np.int32),
         }
         lists = {name: list_column(values[None]) for name, values in arrays.items()}
-        return pa.table({"block": pairs["block"][:1], **lists})
+        return pa.table({"block": rows["block"][:1], **lists})
 
     def announce(self, number: int, block: pa.Table, vectors: pa.Table) -> pa.Table:
         """Messages from given vectors `(id, factors)`. Those without pairs still count in the Gram matrix."""
@@ -91,6 +95,16 @@ class Side:
         columns = [model, ids, list_column(vectors), loss, np.full(len(ids), penalty)]
         return pa.table(columns, ["model", "id", "factors", "loss", "partner_penalty"])
 
+    def add_up(self, messages: pa.Table) -> pa.Table:
+        """Replace Gram or equation messages that have one address by one."""
+        parts = [np.frombuffer(numbers) for numbers in sorted(messages["numbers"].to_pylist())]
+        if messages["kind"][0].as_py() == GRAM:
+            total = sum(parts)
+        else:
+            width = self._spec(messages["block"][0].as_py()).factors
+            total = least_squares.merge_shares([part.reshape(-1, width + 1) for part in parts])
+        return messages.slice(0, 1).drop_columns("numbers").append_column("numbers", [[total.tobytes()]])
+
     def _spec(self, number: int) -> FactorSpec:
         return self.specs[number // self.n_blocks]
 
@@ -102,15 +116,15 @@ class Side:
         ids = ids[run_starts(ids)]
         row = np.searchsorted(ids, pairs["members"])[pairs["member"]]
         vectors, loss = least_squares.solve_rows(gram, partners, row, pairs["partner"], pairs["weight"], len(ids))
-        for member, sums in equations.items():
+        for member, shares in equations.items():
             at = np.searchsorted(ids, member)
-            vectors[at], loss[at] = least_squares.solve_equations(gram, sums)
+            vectors[at], loss[at] = least_squares.solve_shares(gram, shares)
         return ids, vectors, loss, penalty
 
     def _receive(self, width: int, partner_ids: np.ndarray, messages: pa.Table) -> tuple:
         """The partners' vectors in the block's order, their Gram matrix, and the equations by heavy member."""
         partners = np.zeros((len(partner_ids), width), self.dtype)
-        gram, equations = np.zeros((width, width)), defaultdict(float)
+        gram, equations = np.zeros((width, width)), defaultdict(list)
         # A fixed order of summing makes a retried task return the same bits.
         for at in np.argsort(messages["sender"].to_numpy()):
             kind, numbers = messages["kind"][at].as_py(), messages["numbers"][at].as_buffer()
@@ -121,7 +135,7 @@ class Side:
             elif kind == GRAM:
                 gram += np.frombuffer(numbers).reshape(width, width)
             else:
-                equations[ids[0]] += np.frombuffer(numbers)
+                equations[ids[0]].append(np.frombuffer(numbers).reshape(-1, width + 1))
         return partners, gram, equations
 
     def _send(self, number: int, pairs: dict, ids: np.ndarray, vectors: np.ndarray) -> pa.Table:
@@ -130,11 +144,10 @@ class Side:
             raise ValueError("Every item of the interactions needs a vector.")
         sender = number % self.n_blocks
         blocks = np.arange(self.n_blocks) + number - sender
-        heavy = np.flatnonzero(np.isin(ids, self.heavy_members))
         routes = np.split(members[pairs["route_member"]], np.searchsorted(pairs["route_block"], blocks[1:]))
         messages = []
-        for block, routed in zip(blocks, routes):
-            if len(rows := np.concatenate([routed, heavy])):
+        for block, rows in zip(blocks, routes):
+            if len(rows):
                 messages.append((block, VECTORS, sender, ids[rows].tobytes(), vectors[rows].tobytes()))
         gram = least_squares.gram_matrix(vectors).tobytes()
         messages += [(block, GRAM, sender, b"", gram) for block in (blocks if self.direct else blocks[:1])]
@@ -144,15 +157,9 @@ class Side:
 
     def _partial_equations(self, pairs: dict, vectors: np.ndarray, members: np.ndarray) -> Iterator[tuple]:
         """The position of each heavy partner, and this block's share of its equations."""
-        chosen = np.flatnonzero(np.isin(pairs["partners"], self.heavy_partners)[pairs["partner"]])
+        chosen = np.flatnonzero(pairs["partner_heavy"][pairs["partner"]])
         chosen = chosen[np.argsort(pairs["partner"][chosen], kind="stable")]
         heavy, starts = np.unique(pairs["partner"][chosen], return_index=True)
         for at, own in zip(heavy, np.split(chosen, starts[1:])):
             local = vectors[members[pairs["member"][own]]]
-            yield at, least_squares.normal_equations(local, pairs["weight"][own]).tobytes()
-
-
-def add_up(messages: pa.Table) -> pa.Table:
-    """Replace Gram or equation messages that have one address by their sum."""
-    total = sum(np.frombuffer(numbers) for numbers in sorted(messages["numbers"].to_pylist()))
-    return messages.slice(0, 1).drop_columns("numbers").append_column("numbers", [[total.tobytes()]])
+            yield at, least_squares.pair_share(local, pairs["weight"][own]).tobytes()

@@ -5,7 +5,7 @@ listed pair has the confidence c = |weight|, and p = 1 if its weight is positive
 So x solves (G + sum of (c - 1) y y') x = sum of c p y, where G is the partners' Gram matrix plus the penalty.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -20,16 +20,24 @@ def gram_matrix(vectors: np.ndarray) -> np.ndarray:
     return sum(part.T @ part for part in parts)
 
 
-def normal_equations(partners: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """One row's sums over some of its pairs, as one array. Those of disjoint sets of pairs add up."""
-    partners, wanted = partners.astype(np.float64), np.maximum(weights, 0)
-    extra = (partners.T * (np.abs(weights) - 1)) @ partners
-    return np.concatenate([extra.ravel(), wanted @ partners, [wanted.sum()]])
+def merge_shares(shares: Sequence[np.ndarray]) -> np.ndarray:
+    """One share for those of disjoint sets of a row's pairs, in whichever form is smaller.
+
+    A share lists its pairs as lines `(y, weight)`, or is the square matrix of their sums. Only that form is square.
+    """
+    return np.concatenate(shares) if sum(map(len, shares)) < shares[0].shape[1] else _sums(shares)
+
+
+def pair_share(partners: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The share of some of a row's pairs."""
+    lines = np.column_stack([partners, weights]).astype(np.float64)
+    return lines if len(lines) < lines.shape[1] else _sums_of_lines(lines)
 
 
-def solve_equations(gram: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, float]:
-    """A row's vector and its loss, from its `normal_equations` over all its pairs."""
-    extra, pull, wanted = sums[: gram.size].reshape(gram.shape), sums[gram.size : -1], sums[-1]
+def solve_shares(gram: np.ndarray, shares: Sequence[np.ndarray]) -> tuple[np.ndarray, float]:
+    """A row's vector and its loss, from shares that cover all its pairs."""
+    sums = _sums(shares)
+    extra, pull, wanted = sums[:-1, :-1], sums[-1, :-1], sums[-1, -1]
     vector = np.linalg.solve(gram + extra, pull)
     return vector, wanted - pull @ vector
 
@@ -63,6 +71,18 @@ def solve_rows(
     return solution @ whiten, loss
 
 
+def _sums(shares: Sequence[np.ndarray]) -> np.ndarray:
+    return sum(share if len(share) == share.shape[1] else _sums_of_lines(share) for share in shares)
+
+
+def _sums_of_lines(lines: np.ndarray) -> np.ndarray:
+    """The sum of (c - 1) y y', above a last line with the sums of c p y and of c p."""
+    partners, wanted = lines[:, :-1], np.maximum(lines[:, -1], 0)
+    sums = np.pad((partners.T * (np.abs(lines[:, -1]) - 1)) @ partners, (0, 1))
+    sums[-1] = [*(wanted @ partners), wanted.sum()]
+    return sums
+
+
 def _combine(shares: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return (shares[:, None, :] @ vectors)[:, 0]
 
