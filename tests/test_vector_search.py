@@ -5,6 +5,7 @@ from tests.helpers import assert_same_rows, lists_of, rows_of, top_columns
 from tillwise.operators import neighbours, vector_search
 from tillwise.plans import stored_model
 from tillwise.runtime.frames import local_table
+from tillwise.runtime.scratch import materialize
 
 
 def table(spark, vectors: np.ndarray):
@@ -45,8 +46,10 @@ def test_extreme_magnitudes_lose_nothing(spark, scale):
 @pytest.mark.parametrize(("cell_vectors", "spread"), [(4096, 0.2), (20, 0.2), (3, 5.0)])
 def test_exact_neighbours_do_not_depend_on_cells(spark, monkeypatch, cell_vectors, spread):
     monkeypatch.setattr(neighbours, "CELL_VECTORS", cell_vectors)
-    vectors = awkward_vectors(900, spread)
+    vectors, kept = awkward_vectors(900, spread), []
+    monkeypatch.setattr(neighbours, "materialize", lambda rows: kept.append(materialize(rows)) or kept[-1])
     assert_same_rows(rows_of(neighbours.nearest(table(spark, vectors), "id", 5)), top_columns(cosines(vectors), 5))
+    assert all(rows.count() <= len(vectors) for rows in kept)
 
 
 @pytest.mark.parametrize("spread", [0.2, 50.0])

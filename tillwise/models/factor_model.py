@@ -80,9 +80,13 @@ class FactorModel:
 
         Where neighbours agree, the list is filled with the further items of the second nearest.
         """
+        return self.recommend_by_neighbours(materialize(self.similar_users(k, users)), k)
+
+    def recommend_by_neighbours(self, nearest: DataFrame, k: int) -> DataFrame:
+        """`recommend_by_similar_users` from a materialized result of `similar_users` for `k` or more."""
         favourites = to_arrays(self.recommend(k)).withColumnRenamed("user_id", "neighbor_id")
-        nearest = materialize(self.similar_users(k, users).drop("cosine"))
-        offers = lookup(nearest, favourites, "neighbor_id", "inner").selectExpr(
+        nearest = nearest.where(f"rank <= {k}").drop("cosine")
+        offers = lookup(nearest, favourites, "neighbor_id", "inner", rereadable=True).selectExpr(
             "user_id", "rank", "neighbor_id", "posexplode(if(rank = 2, items, slice(items, 1, 1))) as (at, item_id)"
         )
         in_order = offers.selectExpr("user_id", f"if(at = 0, rank, {k} + at) as rank", "item_id", "neighbor_id")

@@ -55,7 +55,7 @@ def user_scores(lists: DataFrame, window: DataFrame, by: Sequence[str] = ()) ->
 def precision_report(scores: DataFrame, rows: DataFrame) -> DataFrame:
     """`n_users`, `precision_sum` and `precision_mean` of `user_scores` for each of the report's `rows`."""
     key = rows.columns
-    totals = scores.groupBy(*key).agg(F.expr("count(*) as n_users"), _exact_sum("precision").alias("precision_sum"))
+    totals = scores.groupBy(*key).agg(F.expr("count(*) as n_users"), exact_sum("precision").alias("precision_sum"))
     report = rows.join(totals, key, "left").selectExpr("*", "precision_sum / n_users as precision_mean")
     return report.fillna({"n_users": 0})
 
@@ -84,7 +84,7 @@ def recall_curves(lists: Mapping[str, DataFrame], window: DataFrame, points: Seq
         .groupBy("generator", "rank")
         .agg(F.expr("sum(1 / n_bought) as gain"))
     )
-    found = _exact_sum("if(rank <= k, gain, 0)").alias("found")
+    found = exact_sum("if(rank <= k, gain, 0)").alias("found")
     wanted = local_table(window.sparkSession, points, "generator string, k int")
     curves = wanted.join(gains, "generator", "left").groupBy("generator", "k").agg(found)
     return curves.withColumn("n_users", sizes.selectExpr("count(*)").scalar()).selectExpr(
@@ -138,7 +138,7 @@ def ndcg_by_user(scored: DataFrame, score: str, ks: Sequence[int], by: Sequence[
     return gains.join(positives, key, "left").fillna({"n_positive": 0}).select(*key, "n_positive", *ratios)
 
 
-def _exact_sum(value: str) -> Column:
+def exact_sum(value: str) -> Column:
     """A sum that does not depend on row order, so that equal results tie and a flat curve never dips."""
     return F.expr(f"double(sum(cast({value} as decimal(38, 18))))")
 

@@ -17,9 +17,10 @@ from tillwise.runtime.arrays import list_column, matrix
 from tillwise.runtime.ordering import top_k
 from tillwise.runtime.scratch import materialize
 
-# The exact search aims at cells of this size, and uses cells only once it would have this many.
-CELL_VECTORS = 4_096
-MIN_CELLS = 32
+# The exact search aims at cells of this size, and uses cells only once it would have this many. A query
+# is sent to every cell within its reach, so smaller cells would cost more in shuffling than they save in arithmetic.
+CELL_VECTORS = 32_768
+MIN_CELLS = 16
 # Pivots travel with the tasks, so their number is bounded.
 MAX_CELLS = 16_384
 # Vectors whose exact neighbours tell the approximate search how many cells to visit.
@@ -38,11 +39,11 @@ def nearest(vectors: DataFrame, key: str, k: int, only: DataFrame | None = None)
         return _search(_among(points, wanted), points, k, key)
 
     pivots = _pivots(points, n_cells)
-    homed = materialize(_in_closest_cells(points, pivots, 1))
+    homed = _in_closest_cells(points, pivots, 1)
     queries, candidates = _among(homed, wanted), _without_surplus_copies(homed, k)
     at_home = _search(queries, candidates, k, "id").where(f"rank = {k}").select("id", "cosine")
     bounded = queries.join(at_home, "id", "left").selectExpr("id", "factors", "coalesce(cosine, -1) as cosine")
-    return _search(materialize(_in_reachable_cells(bounded, pivots)), candidates, k, key)
+    return _search(_in_reachable_cells(bounded, pivots), candidates, k, key)
 
 
 def approx_nearest(vectors: DataFrame, key: str, k: int, recall: float = 0.96) -> DataFrame:
@@ -56,7 +57,7 @@ def approx_nearest(vectors: DataFrame, key: str, k: int, recall: float = 0.96) -
     if n_cells < 2:
         return _search(points, points, k, key)
     pivots = _pivots(points, n_cells)
-    visits = materialize(_in_closest_cells(points, pivots, _cells_needed(points, pivots, k, recall)))
+    visits = _in_closest_cells(points, pivots, _cells_needed(points, pivots, k, recall))
     return _search(visits, _without_surplus_copies(visits.where("visit = 0"), k), k, key)
 
 
@@ -113,7 +114,10 @@ def _unit_batches(batches: Iterator[pa.RecordBatch], n_cells: int) -> Iterator[t
 
 
 def _in_cells(points: DataFrame, pivots: np.ndarray, choose: Callable[..., pa.Array]) -> DataFrame:
-    """`(id, factors, visit, cell)` for each cell that `choose` lists, given a batch and its pivot cosines."""
+    """`(id, factors, visit, cell)` for each cell that `choose` lists, given a batch and its pivot cosines.
+
+    What is kept is one row per point, with the numbers of its cells.
+    """
 
     def with_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, units in _unit_batches(batches, len(pivots)):
@@ -121,7 +125,8 @@ def _in_cells(points: DataFrame, pivots: np.ndarray, choose: Callable[..., pa.Ar
 
     factors = points.schema["factors"].dataType.simpleString()
     listed = points.mapInArrow(with_cells, f"id bigint, factors {factors}, cells array<bigint>")
-    return listed.selectExpr("id", "factors", "posexplode(cast(cells as array<int>)) as (visit, cell)")
+    listed = materialize(listed.withColumn("cells", F.col("cells").cast("array<int>")))
+    return listed.selectExpr("id", "factors", "posexplode(cells) as (visit, cell)")
 
 
 def _in_closest_cells(points: DataFrame, pivots: np.ndarray, n: int) -> DataFrame:
