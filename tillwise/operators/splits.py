@@ -5,6 +5,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+LABEL_WEEKS = 6
+
 
 def last_week(purchases: DataFrame) -> int:
     """The largest `week_no`; 0 for an empty table."""
@@ -59,7 +61,7 @@ class WeekSplit:
 
 
 def split_by_week(
-    purchases: DataFrame, label_weeks: int = 6, holdout_weeks: int = 3, as_of_week: int | None = None
+    purchases: DataFrame, label_weeks: int = LABEL_WEEKS, holdout_weeks: int = 3, as_of_week: int | None = None
 ) -> WeekSplit:
     """Hold out the week `as_of_week`, by default the last one, and the `holdout_weeks` before it."""
     holdout_start = (last_week(purchases) if as_of_week is None else as_of_week) - holdout_weeks
