@@ -3,6 +3,8 @@ import pytest
 from tests.helpers import rows_of
 from tillwise import cli
 from tillwise.operators.interactions import pair_totals
+from tillwise.operators.splits import buyers
+from tillwise.plans.loading import refresh_user_features
 from tillwise.sources.csv_files import write_csv
 from tillwise.sources.tables import LINE_COLUMNS, Tables
 from tillwise.streaming.hit_monitor import HitMonitor
@@ -25,11 +27,12 @@ def test_a_job_stores_its_tables_and_its_result(spark, odd_dir, tmp_path):
 
 def test_imported_exports_equal_the_tables_they_came_from(spark, odd_dir, tmp_path):
     original = Tables(spark, odd_dir)
+    catalog = original.products.selectExpr("*", "string(item_id % 3) as shelf")
     exports = {
         "purchases": original.purchases.selectExpr(
             "week_no as WEEK_NO", "7 as store_id", "user_id as Household_Key", *LINE_COLUMNS[1:-1]
         ),
-        "products": original.products.withColumnRenamed("item_id", "PRODUCT_ID"),
+        "products": catalog.withColumnRenamed("item_id", "PRODUCT_ID"),
         "households": original.households.withColumnRenamed("user_id", "household_key"),
     }
     for name, table in exports.items():
@@ -39,8 +42,9 @@ def test_imported_exports_equal_the_tables_they_came_from(spark, odd_dir, tmp_pa
     imported = Tables(spark, f"{tmp_path}/shop")
     assert rows_of(imported.purchases, *LINE_COLUMNS) == rows_of(original.purchases, *LINE_COLUMNS)
     assert set(rows_of(imported.purchases, "sold_at", "shelf_discount")) == {(None, None)}
-    assert rows_of(imported.products) == rows_of(original.products)
+    assert rows_of(imported.products) == rows_of(catalog)
     assert rows_of(imported.households) == rows_of(original.households)
+    assert rows_of(refresh_user_features(spark, imported.folder), "user_id") == rows_of(buyers(original.purchases))
 
     with pytest.raises(ValueError, match="lacks user_id"):
         cli.main(["import", *(f"--{name}={tmp_path}/products" for name in exports), f"--data={tmp_path}/other"])

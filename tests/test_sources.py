@@ -9,7 +9,7 @@ from tillwise.operators import masking
 from tillwise.plans import loading
 from tillwise.runtime.frames import local_table
 from tillwise.sources import csv_files, deliveries, tables
-from tillwise.sources.commits import CommitFolder
+from tillwise.sources.commits import CommitFolder, superseded
 from tillwise.sources.deliveries import PurchaseStore, parse_deliveries
 from tillwise.sources.tables import Tables
 
@@ -32,8 +32,20 @@ def test_dimension_files_get_the_standard_names(spark, tmp_path):
     assert rows_of(loaded) == [(7, "18-29", None, "", " ", "NULL", "1,2")]
 
 
-def test_a_file_with_other_columns_is_refused(spark, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_columns_are_matched_by_name_and_further_ones_kept(spark, tmp_path, line_end):
+    lines = ["\ufeffCard,NAME,Household_Key", 'S1,"two\r\nlines\n",7', '"",,8', ""]
+    (tmp_path / "users.csv").write_bytes(line_end.join(lines).encode())
+    loaded = csv_files.read_csv(spark, str(tmp_path), "household_key bigint, name string")
+    assert loaded.columns == ["user_id", "name", "card"]
+    assert rows_of(loaded) == [(7, "two\r\nlines\n", "S1"), (8, None, "")]
+
+
+def test_a_missing_column_and_a_file_unlike_the_others_are_refused(spark, tmp_path):
+    (tmp_path / "first.csv").write_text("a,b\n1,2\n3,4\n")
     (tmp_path / "swapped.csv").write_text("b,a\n1,2\n")
+    with pytest.raises(ValueError, match="lacks c"):
+        csv_files.read_csv(spark, str(tmp_path), "a int, c int")
     with pytest.raises(Exception, match="swapped.csv"):
         csv_files.read_csv(spark, str(tmp_path), "a int, b int").collect()
 
@@ -84,7 +96,7 @@ def test_a_failed_write_leaves_no_commit(spark, tmp_path):
     assert rows_of(folder.read()) == [(0,), (1,), (2,)]
 
 
-def test_only_own_commits_are_discarded(spark, tmp_path):
+def test_only_own_commits_are_discarded_and_those_of_earlier_runs_listed(spark, tmp_path):
     CommitFolder(spark, str(tmp_path), "id bigint").commit(0, spark.range(1))
     folder = CommitFolder(spark, str(tmp_path), "id bigint")
     for number in (1, 2, 2):
@@ -92,3 +104,4 @@ def test_only_own_commits_are_discarded(spark, tmp_path):
     folder.discard_before(2)
     assert folder.numbers() == [0, 2]
     assert folder.latest().count() == 2
+    assert [path.rpartition("/")[2][:10] for path in superseded(spark, str(tmp_path))] == ["0000000000"]

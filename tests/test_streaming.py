@@ -1,17 +1,21 @@
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, rows_of
-from tests.shops import line
+from tests.shops import HEADER, line
+from tests.test_als import solve_densely
 from tillwise.operators.interactions import pair_totals
 from tillwise.plans import loading
 from tillwise.runtime.frames import local_table
-from tillwise.sources.tables import CANDIDATE_PAIRS, PURCHASES, Tables
+from tillwise.sources.commits import superseded
+from tillwise.sources.tables import CANDIDATE_PAIRS, ITEM_VECTORS, PURCHASE_FILES, PURCHASES, Tables
 from tillwise.streaming.best_sellers import WeeklyBestSellers
 from tillwise.streaming.feature_store import UserFeatureStore
 from tillwise.streaming.hit_monitor import HitMonitor
 from tillwise.streaming.interactions import InteractionStream
+from tillwise.streaming.published_lists import PublishedLists
 from tillwise.streaming.source import purchase_stream
 
 
@@ -85,3 +89,41 @@ def test_rerunning_the_refresh_changes_nothing(spark, odd_dir, tmp_path):
     first = rows_of(loading.refresh_user_features(spark, odd_dir, str(tmp_path)))
     assert rows_of(loading.refresh_user_features(spark, odd_dir, str(tmp_path))) == first
     assert len(list(tmp_path.iterdir())) == 2
+
+
+def test_restarts_leave_two_versions_that_are_not_listed_as_superseded(spark, tmp_path):
+    for week in range(1, 5):
+        UserFeatureStore(spark, str(tmp_path)).merge(local_table(spark, [line(1, 1, 10, 1, "2.00", week)], PURCHASES))
+    assert len(list(tmp_path.iterdir())) - len(superseded(spark, str(tmp_path))) == 2
+
+
+def test_published_lists_equal_one_run_over_all_lines_despite_a_stop(spark, tmp_path):
+    items, factors = [*range(1, 8), 999999], np.random.default_rng(1).normal(size=(8, 3)).astype(np.float32)
+    vectors = local_table(spark, zip(items, factors.tolist()), ITEM_VECTORS)
+    bought = [(1, 1, 1), (1, 1, 1), (2, 999999, 9), (3, 50, 3), (4, 51, 1)]
+    purchases = local_table(spark, [line(user, user, item, units, "1", 1) for user, item, units in bought], PURCHASES)
+    # The last line is corrupted on purpose.
+    texts = {"a.csv": f"{HEADER}\n1,5,2,1,1,96\n4,6,3,1,1,96", "b.csv": f"{HEADER}\n5,7,60,8,1,96\n1,8,2,4,1,96\nbad"}
+    files = local_table(spark, texts.items(), PURCHASE_FILES)
+
+    def job():
+        return PublishedLists(spark, str(tmp_path), purchases, vectors, k=2)
+
+    def best(counts: dict) -> list[int]:
+        weights = np.array([[counts.get(item, np.nan) for item in items]])
+        scores = factors[:-1] @ solve_densely(weights, factors.astype(float))[0]
+        return [items[at] for at in np.argsort(-scores)[:2]]
+
+    job().update(files.where("file_name = 'a.csv'"))
+    assert rows_of(job().result().where("source = 'popular'")) == [(3, "popular", [50, 1], 0)]
+    job().deliveries.load(files)
+    for _ in range(2):
+        job().update(files)
+        assert rows_of(job().result()) == [
+            (1, "als", best({1: 2, 2: 2}), 2),
+            (2, "als", best({999999: 1}), 0),
+            (3, "popular", [60, 2], 0),
+            (4, "als", best({3: 1}), 1),
+            (5, "popular", [60, 2], 1),
+        ]
+    assert rows_of(job().deliveries.quarantine(), "file_name", "reason") == [("b.csv", "field_count")]

@@ -6,12 +6,14 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from tillwise import plans
 from tillwise.plans.loading import import_exports
 from tillwise.session import build_session
+from tillwise.sources.commits import superseded
 from tillwise.sources.tables import Tables
 from tillwise.streaming.best_sellers import WeeklyBestSellers
 from tillwise.streaming.hit_monitor import HitMonitor
@@ -22,14 +24,19 @@ STREAMS = {"interactions": InteractionStream, "best_sellers": WeeklyBestSellers,
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of `tillwise.plans` that need nothing but a session and a data folder."""
+    """The jobs of all modules of `tillwise.plans`."""
+    modules = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    return {name: job for module in modules for name, job in jobs_in(importlib.import_module(module.name)).items()}
+
+
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """A module's public functions that need nothing but a session and a data folder."""
     found = {}
-    for module_info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(module_info.name), inspect.isfunction):
-            parameters = inspect.signature(function).parameters.values()
-            required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-            if required == ["spark", "data_dir"] and not name.startswith("_"):
-                found[name] = function
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        parameters = inspect.signature(function).parameters.values()
+        required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+        if required == ["spark", "data_dir"] and not name.startswith("_"):
+            found[name] = function
     return found
 
 
@@ -44,6 +51,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         _stream(options, parser)
     elif options.command == "import":
         import_exports(build_session(), options.purchases, options.products, options.households, options.data)
+    elif options.command == "superseded":
+        for folder in superseded(build_session(), options.output):
+            print(folder)
     else:
         for name, job in jobs().items():
             print(f"{name:26}{inspect.getdoc(job).splitlines()[0]}")
@@ -61,7 +71,9 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=jobs(), metavar="job")
-    run.add_argument("--data", required=True, help="folder of the input tables")
+    start = run.add_mutually_exclusive_group(required=True)
+    start.add_argument("--data", help="folder of the input tables")
+    start.add_argument("--prepared", help="output of prepare_retail_tables, for a job that can start from it")
     run.add_argument("--model", help="folder of a stored re-ranker, for a job that applies one")
     run.add_argument("--output", help="folder for the tables that the job itself stores, such as a model")
     run.add_argument("--result", help="new Parquet folder for the job's result; without it, the first rows are shown")
@@ -73,12 +85,15 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--data", help="folder of candidate_pairs, the served lists whose hits are counted")
     stream.add_argument("--every", help='keep running and look for new files this often, such as "5 minutes"')
     stream.add_argument("--files-per-batch", type=int, help="the most files that one batch takes")
+
+    unused = commands.add_parser("superseded", help="list the folders of earlier runs that may be removed")
+    unused.add_argument("--output", required=True, help="folder of a table that is kept current")
     return parser
 
 
 def _run(options: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
     job = jobs()[options.job]
-    folders = {f"{name}_dir": folder for name in ("model", "output") if (folder := getattr(options, name))}
+    folders = {f"{name}_dir": folder for name in ("model", "output", "prepared") if (folder := getattr(options, name))}
     for unknown in folders.keys() - inspect.signature(job).parameters.keys():
         parser.error(f"{options.job} takes no --{unknown.removesuffix('_dir')} folder")
     result = job(build_session(), options.data, **folders)

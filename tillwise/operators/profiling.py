@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType, StringType
 
+from tillwise.operators.encoding import attribute_values
 from tillwise.runtime.frames import local_table, stack_tables
 from tillwise.runtime.ordering import total_before
 from tillwise.runtime.scratch import materialize
@@ -126,6 +127,26 @@ def _columns_of(table: DataFrame, kinds: type | tuple[type, ...]) -> list[str]:
     return [field.name for field in table.schema if isinstance(field.dataType, kinds)]
 
 
+def sales_by_attribute(purchases: DataFrame, products: DataFrame, households: DataFrame) -> DataFrame:
+    """For each non-null value of every item and user attribute: the ids that have it, their lines and revenue."""
+
+    def of(attributes: DataFrame, key: str) -> DataFrame:
+        sales = purchases.groupBy(F.col(key).alias("id")).agg(F.expr("count(*) n"), F.expr("sum(sales_value) paid"))
+        return (
+            attribute_values(attributes, key)
+            .where("value is not null")
+            .join(sales, "id", "left")
+            .groupBy("attribute", "value")
+            .agg(
+                F.expr("count(*) as n_ids"),
+                F.expr("zeroifnull(sum(n)) as n_lines"),
+                F.expr("cast(zeroifnull(sum(paid)) as decimal(28, 2)) as revenue"),
+            )
+        )
+
+    return stack_tables({"item": of(products, "item_id"), "user": of(households, "user_id")}, "entity")
+
+
 def _value_counts(table: DataFrame, column: str) -> DataFrame:
     """`(value, n_rows)` of one column, null included.
 

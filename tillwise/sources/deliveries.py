@@ -1,5 +1,7 @@
 """Loading delivered CSV files of till lines exactly once, with bad lines set aside."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,9 +59,13 @@ class PurchaseStore:
         """The name of every file taken so far, empty and rejected ones included."""
         return self._loads.read(partition="part=files").select("file_name")
 
-    def lines(self) -> DataFrame:
-        """The valid lines, each with the name of its file."""
-        return self._loads.read(partition="part=lines").select("file_name", *LINE_COLUMNS)
+    def n_loads(self) -> int:
+        """How many loads there were; they are numbered from 0."""
+        return len(self._loads.numbers())
+
+    def lines(self, loads: Iterable[int] | None = None) -> DataFrame:
+        """The valid lines of the given loads, or of all, each with the name of its file."""
+        return self._loads.read(loads, partition="part=lines").select("file_name", *LINE_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """The rejected lines: where each stood, its text and why it was refused."""

@@ -1,8 +1,10 @@
 """The input tables: their schemas, their standard column names, and a folder that holds them as Parquet."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # What the source systems call the two keys, and what every job calls them.
 KEY_ALIASES = {"household_key": "user_id", "product_id": "item_id"}
@@ -68,15 +70,15 @@ class Tables:
         """One row per till line. There is no line key; repeated rows, voids and refunds are ordinary rows."""
         return self._read("purchases", PURCHASES)
 
-    @property
+    @cached_property
     def products(self) -> DataFrame:
-        """One row per catalog item, keyed `item_id`."""
-        return self._read("products", PRODUCTS)
+        """One row per catalog item, keyed `item_id`, with any further attributes that the shop keeps."""
+        return self._read_attributes("products", PRODUCTS)
 
-    @property
+    @cached_property
     def households(self) -> DataFrame:
-        """Demographics of some of the users, keyed `user_id`."""
-        return self._read("households", HOUSEHOLDS)
+        """Demographics of some of the users, keyed `user_id`, with any further attributes that the shop keeps."""
+        return self._read_attributes("households", HOUSEHOLDS)
 
     @property
     def purchase_files(self) -> DataFrame:
@@ -108,5 +110,10 @@ class Tables:
         """The item side of a stored factor model."""
         return self._read("item_vectors", ITEM_VECTORS)
 
-    def _read(self, name: str, schema: str) -> DataFrame:
+    def _read(self, name: str, schema: StructType | str) -> DataFrame:
         return normalize_columns(self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet"))
+
+    def _read_attributes(self, name: str, schema: str) -> DataFrame:
+        declared, stored = StructType.fromDDL(schema), self.spark.read.parquet(f"{self.folder}/{name}.parquet").schema
+        further = [field for field in stored if field.name.lower() not in declared.names]
+        return self._read(name, StructType([*declared, *further]))

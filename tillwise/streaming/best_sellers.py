@@ -7,28 +7,33 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwise.runtime.ordering import top_k
 from tillwise.sources.commits import CommitFolder
 from tillwise.streaming import source
+from tillwise.streaming.totals import TotalsTable
 
-_SCHEMA = "week_no int, rank int, item_id bigint, n_sold bigint"
+_UNITS = "week_no int, item_id bigint, n_sold bigint"
+_LISTS = "week_no int, rank int, item_id bigint, n_sold bigint"
 
 
 class WeeklyBestSellers:
     """Publishes every week's top `k` by units into `folder` after each batch.
 
-    Spark's state store holds the units of every week and item, since a refund can lift any item onto a list and
-    a late row can correct any week. That state grows with the catalog and the calendar, not with the purchases.
+    The units of every week and item are stored, since a refund can lift any item onto a list and a late row can
+    correct any week. A batch ranks only the weeks that it touches; the other weeks keep their lists.
     """
 
     def __init__(self, spark: SparkSession, folder: str, k: int = 40):
         self._folder = folder
         self._k = k
-        self._published = CommitFolder(spark, f"{folder}/lists", _SCHEMA)
+        self._units = TotalsTable(spark, f"{folder}/units", _UNITS, {"n_sold": "sum"})
+        self._published = CommitFolder(spark, f"{folder}/lists", _LISTS)
 
     def start(self, purchases: DataFrame, every: str | None = None) -> StreamingQuery:
-        units = purchases.groupBy("week_no", "item_id").agg(F.expr("sum(quantity) as n_sold"))
-        return source.start(units, self.process, self._folder, every, output_mode="complete")
+        return source.start(purchases, self.process, self._folder, every)
 
-    def process(self, units: DataFrame, batch_id: int) -> None:
-        self._published.commit(batch_id, top_k(units, ["week_no"], [F.desc("n_sold"), "item_id"], self._k))
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        changed = self._units.upsert(batch_id, batch.selectExpr("week_no", "item_id", "quantity as n_sold"))
+        touched = F.col("week_no").isin(changed.agg(F.collect_set("week_no")).first()[0])
+        lists = top_k(self._units.read().where(touched), ["week_no"], [F.desc("n_sold"), "item_id"], self._k)
+        self._published.commit(batch_id, self._published.latest(before=batch_id).where(~touched).unionByName(lists))
         self._published.discard_before(batch_id - 1)
 
     def result(self) -> DataFrame:

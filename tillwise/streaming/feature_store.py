@@ -40,7 +40,8 @@ class UserFeatureStore:
             F.expr("max(week_last_bill) as week_last_bill"),
             F.expr("max(loaded_until) as loaded_until"),
         )
-        self._versions.append(merged)
+        # The version before stays, for readers who are still on it.
+        self._versions.discard_before(self._versions.append(merged) - 1)
 
     def features(self) -> DataFrame:
         """Every user's features as of the last stored week. `change_type` tells what the last merge did."""

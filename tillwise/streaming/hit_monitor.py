@@ -45,7 +45,7 @@ class HitMonitor:
         )
         changed = self._buyers.upsert(batch_id, marked)
         touched = F.col("week_no").isin(changed.agg(F.collect_set("week_no")).first()[0])
-        earlier = self._published.read([number for number in self._published.numbers() if number < batch_id][-1:])
+        earlier = self._published.latest(before=batch_id)
         report = earlier.where(~touched).unionByName(_weekly_metrics(self._buyers.read().where(touched)))
         self._published.commit(batch_id, report.repartition(1))
         self._published.discard_before(batch_id - 1)

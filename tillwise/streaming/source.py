@@ -17,16 +17,12 @@ def purchase_stream(spark: SparkSession, folder: str, files_per_batch: int | Non
 
 
 def start(
-    stream: DataFrame,
-    on_batch: Callable[[DataFrame, int], None],
-    folder: str,
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, on_batch: Callable[[DataFrame, int], None], folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Run `on_batch` over `stream`, resuming from the progress kept in `folder`.
 
     The query ends once it has caught up, unless `every` gives an interval such as "5 minutes".
     """
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/progress")
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/progress")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.foreachBatch(on_batch).start()
