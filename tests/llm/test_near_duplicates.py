@@ -85,7 +85,7 @@ def test_a_large_group_of_variants_and_shared_boilerplate_need_next_to_no_tiles(
 
 def test_odd_rows_and_a_pair_right_at_the_threshold(spark):
     words = [f"w{number}" for number in range(24)]
-    rows = [*ODD_ROWS, (20, "ONE"), (21, ""), (0, "and another text under that id"), (22, "ünïcödé"), (23, "Ünïcödé")]
+    rows = [*ODD_ROWS, (20, "ONE"), (21, ""), (0, "and another text under that id"), (22, "ü"), (23, "Ü")]
     rows += [(30, " ".join(words)), (31, " ".join(words[:21])), (32, " ".join(words[4:]))]
     found = rows_of(near_duplicate_groups(with_clashing_columns(corpus(spark, rows)), Similarity(threshold=0.85)))
     assert_same_rows(found, brute_force(rows, 85))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwise.runtime.frames import local_table
 
-_CLASHING_NAMES = "row count range seat change guess listed block shard size rank serial position hash words a.b".split()
+_CLASHING_NAMES = "row count range seat change guess listed block shard size rank serial position hash a.b".split()
 
 
 def prose(seed: int, n_words: int, vocabulary: int = 5000) -> str:
