@@ -85,10 +85,10 @@ def test_findings_by_shape_stay_whatever_the_lexer_adds(text):
     assert [found[:3] for found in find_secrets(text, 0.5) if found.kind in SHAPES] == by_shape(text)
 
 
-@pytest.mark.parametrize("unit", ["key=", 'a="', "a = a + a\n", "pwd += 'x1'\n", "key ", "<a>", "a:b+", "--a ", "$"])
+@pytest.mark.parametrize("unit", ["key=", 'a="', "a = a + a\n", "pwd += 'x1'\n", "key ", "<a>", "a:b+", "--a ", "$", "-"])
 def test_long_repetitive_texts_take_no_quadratic_time(unit):
     began = time.process_time()
-    find_secrets("a = 'seed1'\nkey=" + unit * 30_000, 0.5)
+    find_secrets("a = 'seed1'\nkey=" + unit * 30_000 + "a1b", 0.5)
     assert time.process_time() - began < 10
 
 
