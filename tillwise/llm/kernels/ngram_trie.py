@@ -40,7 +40,7 @@ class Quantizer:
         return np.append(10 ** (-self.decades * np.linspace(0, 1, IMPOSSIBLE) ** 2), 0.0)
 
 
-def survey(gaps: np.ndarray, counts: np.ndarray) -> tuple[list[dict], list[dict]]:
+def summarize(gaps: np.ndarray, counts: np.ndarray) -> tuple[list[dict], list[dict]]:
     """What smoothing needs to know across shards.
 
     The first and last context of a level may go on in other shards. These edges are listed with their count and

@@ -206,7 +206,7 @@ def _runs_by_shard(encoded: DataFrame, folder: str, order: int, with_counts: boo
 
 
 def _merge(runs: DataFrame, folder: str, order: int) -> DataFrame:
-    """One row per shard with its n-grams, their counts over all blocks and its `ngram_trie.survey`."""
+    """One row per shard with its n-grams, their counts over all blocks and its edges and rare n-grams."""
     edges_type, rare_type = arrow_type(_EDGES), arrow_type(_RARE)
 
     def merge(parts: pa.Table) -> pa.Table:
@@ -217,7 +217,7 @@ def _merge(runs: DataFrame, folder: str, order: int) -> DataFrame:
         counts = np.bincount(places[: len(seen)], seen, grams.shape[1]).astype(np.int64)
         whole = np.array([0, len(counts)])
         gaps = ngrams.to_gaps(grams, whole)
-        edges, rare = ngram_trie.survey(gaps, counts)
+        edges, rare = ngram_trie.summarize(gaps, counts)
         columns = {"shard": parts["shard"][:1], **_pack_gaps(gaps, whole), "counts": varints.pack(counts)}
         return pa.table(columns | {"edges": pa.array([edges], edges_type), "rare": pa.array([rare], rare_type)})
 
