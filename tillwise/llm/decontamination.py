@@ -7,6 +7,7 @@ documents are not shuffled.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.corpus import arrow_type, text_or_empty
+from tillwise.llm.corpus import arrow_type, text_or_empty, unused_name
 from tillwise.llm.kernels.text import (
     LETTERS_AND_DIGITS,
     offsets_of,
@@ -27,7 +28,7 @@ from tillwise.runtime.arrays import list_column, ragged, ramps
 from tillwise.runtime.joins import lookup
 from tillwise.runtime.scratch import materialize
 
-# An index takes about 80 bytes per word. Larger test sets are split into several, which are searched in turn.
+# An index takes about 100 bytes per word. Larger test sets are split into several, which are searched in turn.
 INDEX_WORDS = 1_000_000
 BM25_K1, BM25_B = 1.2, 0.75
 
@@ -78,15 +79,17 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
     part without words. Of several places in a text, the one that matches most counts. Null texts, questions and answers
     are empty. Repeated items count once; without items nothing leaks. Every row stays, with its other columns.
     """
-    return docs.withColumn("leaks", _leaks(items, matching))
+    name = unused_name(docs, "found")
+    return _with_leaks(docs, name, items, matching).withColumn("leaks", F.col(name)).drop(name)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, with just their own columns."""
-    return docs.where(F.size(_leaks(items, matching)) == 0)
+    name = unused_name(docs, "found")
+    return _with_leaks(docs, name, items, matching).where(F.size(name) == 0).drop(name)
 
 
-def _leaks(items: DataFrame, matching: Matching) -> Column:
+def _with_leaks(docs: DataFrame, name: str, items: DataFrame, matching: Matching) -> DataFrame:
     words_of = F.arrow_udf(lambda texts: list_column(*_words(texts)), "array<bigint>")
     parts = [words_of(text_or_empty(part)).alias(part) for part in ("question", "answer")]
     split = items.select(F.col("item_id").cast("bigint"), *parts).distinct()
@@ -95,13 +98,21 @@ def _leaks(items: DataFrame, matching: Matching) -> Column:
     keyed = joined.withColumn("item", F.xxhash64("words", "n_asking", "item_id"))
     indexed = materialize(keyed).where(F.size("words") >= matching.min_item_words)
 
-    n_words = indexed.agg(F.sum(F.size("words"))).first()[0]
+    n_words, nothing = indexed.agg(F.sum(F.size("words"))).first()[0], F.array().cast(_LEAKS)
     if not n_words:
-        return F.array().cast(_LEAKS)
+        return docs.withColumn(name, nothing)
     postings, n_indexes = _postings(indexed, matching), -(-n_words // INDEX_WORDS)
-    shares = [F.pmod("item", F.lit(n_indexes)) == number for number in range(n_indexes)]
-    searches = [_search(indexed.where(share), postings.where(share), matching) for share in shares]
-    return F.sort_array(F.concat(*searches))
+    shares = (F.pmod("item", F.lit(n_indexes)) == number for number in range(n_indexes))
+    searches = (_search(indexed.where(share), postings.where(share), matching) for share in shares)
+    if n_indexes == 1:
+        return docs.withColumn(name, F.sort_array(next(searches)))
+
+    # Only one index is in memory at a time. Each pass over the documents keeps just its hits.
+    key, digest = unused_name(docs, "digest"), F.sha2(text_or_empty(), 256)
+    passes = [materialize(docs.select(digest.alias(key), F.explode(search).alias("leak"))) for search in searches]
+    hits = reduce(DataFrame.union, passes).groupBy(key).agg(F.sort_array(F.collect_set("leak")).alias(name))
+    found = lookup(docs.withColumn(key, digest), hits, key, rereadable=True)
+    return found.withColumn(name, F.coalesce(name, nothing)).drop(key)
 
 
 def _postings(items: DataFrame, matching: Matching) -> DataFrame:
