@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.corpus import ids_and_texts
+from tillwise.llm.corpus import ids_and_texts, unused_name
 from tillwise.llm.kernels.best_two_fit import fill_bins
 from tillwise.llm.kernels.byte_bpe import Encoder
 from tillwise.llm.kernels.segments import SEGMENT_PORTION_BYTES, once_per_worker
@@ -16,7 +16,7 @@ from tillwise.llm.kernels.text import binary_column, offsets_of, small_batches
 from tillwise.runtime.arrays import ramps
 from tillwise.runtime.frames import local_table
 from tillwise.runtime.ordering import total_before
-from tillwise.runtime.scratch import materialize
+from tillwise.runtime.scratch import store
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _SEATS = "length bigint, first_rank bigint, end_rank bigint, first_sequence bigint, copies bigint, first_offset bigint"
@@ -57,29 +57,30 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Pieces of one length are interchangeable, so the packing is planned on their histogram, which has at most
     `capacity` rows at any corpus size. Each piece then finds its seat by its rank among those of its length. The
-    result is that of one pass of best-two-fit over the whole corpus, under any partitioning.
+    result is that of one pass of best-two-fit over the whole corpus, under any partitioning. The other columns, such
+    as the token ids, take no part in the ranking and are shuffled once.
 
     Equal lengths are seated in the order of a hash of their ids, which keeps neighbouring documents apart. Repeated
     rows and null ids get seats like any other. A length that is null or outside 1 to `capacity` raises a ValueError.
     """
     # The serial number lets even a huge number of identical rows be ranked by several tasks.
-    numbered = materialize(
-        pieces.select("length", F.struct("*").alias("row"), F.monotonically_increasing_id().alias("serial"))
-    )
-    valid = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(numbered.groupBy(valid).count().collect())
+    serial, pieces = unused_name(pieces, "serial"), pieces.drop("sequence_id", "offset")
+    numbered = store(pieces.withColumn(serial, F.monotonically_increasing_id()), "pieces")
+    labels = numbered.select("doc_id", "piece", "length", serial)
+    histogram = dict(labels.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}.")
 
-    order = [F.xxhash64("row.doc_id", "row.piece"), "row.doc_id", "row.piece", "serial"]
-    ranked = total_before(numbered, ["length"], order, F.lit(1), "rank")
+    order = [F.xxhash64("doc_id", "piece"), "doc_id", "piece", serial]
+    ranked = total_before(labels, ["length"], order, F.lit(1), "rank")
     seats = local_table(pieces.sparkSession, _seats(histogram, capacity), _SEATS)
     seated = ranked.join(F.broadcast(seats), "length").where("rank >= first_rank and rank < end_rank")
-    return seated.select(
-        *(F.col("row")[name].alias(name) for name in pieces.drop("sequence_id", "offset").columns),
-        F.expr("first_sequence + (rank - first_rank) div copies").alias("sequence_id"),
-        F.expr("first_offset + (rank - first_rank) % copies * length").alias("offset"),
+    places = seated.selectExpr(
+        serial,
+        "first_sequence + (rank - first_rank) div copies as sequence_id",
+        "first_offset + (rank - first_rank) % copies * length as offset",
     )
+    return numbered.join(places, serial).drop(serial)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

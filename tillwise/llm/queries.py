@@ -92,7 +92,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of every document in training sequences of 2048 tokens."""
-    return packing_plan(read_documents(spark, data_dir), tokenizer_dir)
+    pieces = checksummed_pieces(read_documents(spark, data_dir), tokenizer_dir)
+    return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def found_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,10 +113,10 @@ def found_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces of `docs`, with a checksum in place of their token ids, which then need not be shuffled."""
+def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of `docs` for training sequences, with `ids_crc32` beside their token ids."""
     pieces = packing.cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS, END_ID)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def pseudonym_key(spark: SparkSession) -> str:
