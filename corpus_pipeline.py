@@ -10,7 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import decontamination, language_id, near_duplicates, pseudonyms, queries
+from tillwise.llm import decontamination, language_id, near_duplicates, packing, pseudonyms, queries
 from tillwise.llm.corpus import over_all_cores, read_benchmark, read_documents
 from tillwise.runtime.scratch import Workspace, store
 from tillwise.session import build_session
@@ -41,8 +41,8 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return queries.packing_plan(docs)
+    """Give every piece of every document, with its token ids, its place in a training sequence."""
+    return packing.pack(queries.checksummed_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
