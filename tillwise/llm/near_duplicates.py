@@ -21,7 +21,7 @@ from tillwise.llm.corpus import ids_and_texts, unused_name
 from tillwise.llm.kernels.minhash import Similarity, digests
 from tillwise.llm.kernels.text import small_batches
 from tillwise.runtime.arrays import list_column, matrix, ragged
-from tillwise.runtime.joins import fits_broadcast, lookup, salted_join
+from tillwise.runtime.joins import fits_broadcast, lookup, salted_join, with_group_values
 from tillwise.runtime.scratch import Workspace, materialize, store
 
 # Each side of a tile holds about this many shingles, where a set counts for at least SET_WEIGHT.
@@ -40,7 +40,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     texts = ids_and_texts(docs)
     with Workspace(docs.sparkSession, "near-duplicates") as work:
-        sketches = work.store(_sketch(texts, similarity, "buckets"))
+        sketches = work.store(_sketch(texts, similarity, with_sets=False))
         named = sketches.where("doc_id is not null and n_shingles > 0")
         distinct = work.store(
             named.groupBy("set_id", "check").agg(
@@ -48,15 +48,15 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
             )
         )
         copied = distinct.where("n_copies > 1").select("set_id", "check", "first_id")
-        copies = lookup(named.select("set_id", "check", "doc_id"), copied, ["set_id", "check"], "inner", True)
+        copies = lookup(named.drop("buckets"), copied, ["set_id", "check"], "inner", rereadable=True)
 
-        members = work.store(_shared_buckets(distinct))
-        suspects = distinct.join(members.select("set_id").distinct(), "set_id").select("first_id").distinct()
-        sets = _sketch(_restrict(texts, suspects, "semi"), similarity, "shingles")
+        rivals = work.store(_rivals(distinct, work))
+        suspects = _restrict(distinct, rivals.selectExpr("explode(array(set_id, centre)) as set_id"), "semi")
+        sets = _sketch(_restrict(texts, suspects.selectExpr("first_id as doc_id"), "semi"), similarity, with_sets=True)
         sets = work.store(sets.dropDuplicates(["set_id", "check"]))
 
-        stars = work.store(_links_to_centres(members, sets, similarity, work))
-        contenders = _contenders(members, stars, sets, similarity, work)
+        stars = work.store(_links_to_centres(rivals, sets, similarity, work))
+        contenders = _contenders(rivals, stars, sets, similarity, work)
         links = stars.select("doc_id", "centre_id").union(_links_in_tiles(contenders, sets, similarity))
         groups = connected_components(links.union(copies.select("doc_id", "first_id"))).toDF("doc_id", "component")
         grouped = lookup(sketches.select("doc_id", "n_shingles"), groups, "doc_id", rereadable=True)
@@ -73,61 +73,61 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return _restrict(docs, special.select("doc_id"), "anti").unionByName(repeated)
 
 
-def _restrict(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """The documents with (semi) or without (anti) one of the ids. Their texts are shuffled only if the ids are many."""
-    name = unused_name(docs, "listed")
-    ids = materialize(ids.toDF(name))
-    return docs.join(F.broadcast(ids) if fits_broadcast(ids) else ids, F.col("doc_id").eqNullSafe(F.col(name)), how)
+def _restrict(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """The rows with (semi) or without (anti) a value in the one column of `ids`; shuffled only if those are many."""
+    (key,), name = ids.columns, unused_name(rows, "listed")
+    ids = materialize(ids.distinct().toDF(name))
+    return rows.join(F.broadcast(ids) if fits_broadcast(ids) else ids, F.col(key).eqNullSafe(F.col(name)), how)
 
 
-def _sketch(texts: DataFrame, similarity: Similarity, detail: str) -> DataFrame:
-    """Each text's set size, set digest and signature (a byte of each minimum), with its `buckets` or `shingles`."""
+def _sketch(texts: DataFrame, similarity: Similarity, with_sets: bool) -> DataFrame:
+    """Each text's set size and digest, with its buckets or else its set and signature (a byte of each minimum)."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _PORTION_BYTES):
             shingles, sizes = similarity.shingle_sets(batch["text"])
             minima, (set_ids, checks) = similarity.minima(shingles, sizes), digests(shingles, sizes)
-            details = (similarity.buckets(minima),) if detail == "buckets" else (shingles.view(np.int64), sizes)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_shingles": sizes,
-                    "set_id": set_ids,
-                    "check": checks,
-                    "signature": list_column(minima.astype(np.int8)),
-                    detail: list_column(*details),
-                }
-            )
+            columns = {"doc_id": batch["doc_id"], "n_shingles": sizes, "set_id": set_ids, "check": checks}
+            if with_sets:
+                columns["signature"] = list_column(minima.astype(np.int8))
+                columns["shingles"] = list_column(shingles.view(np.int64), sizes)
+            else:
+                columns["buckets"] = list_column(similarity.buckets(minima))
+            yield pa.record_batch(columns)
 
-    figures = "doc_id bigint, n_shingles bigint, set_id bigint, check bigint"
-    return texts.mapInArrow(sketch, f"{figures}, signature array<tinyint>, {detail} array<bigint>")
+    details = "signature array<tinyint>, shingles array<bigint>" if with_sets else "buckets array<bigint>"
+    return texts.mapInArrow(sketch, f"doc_id bigint, n_shingles bigint, set_id bigint, check bigint, {details}")
 
 
-def _shared_buckets(distinct: DataFrame) -> DataFrame:
-    """`(bucket, set_id, centrality)` for buckets of several sets. The fuller its buckets, the more central a set."""
+def _rivals(distinct: DataFrame, work: Workspace) -> DataFrame:
+    """`(bucket, set_id, centre, centrality)` for a bucket's sets but its centre, the one in the fullest buckets."""
     members = distinct.selectExpr("set_id", "explode(buckets) as bucket")
-    shared = lookup(members, members.groupBy("bucket").count().where("count > 1"), "bucket", "inner", True)
-    return shared.select("bucket", "set_id", F.sum("count").over(Window.partitionBy("set_id")).alias("centrality"))
+    shared = with_group_values(members, "bucket", n_sets=F.count("*")).where("n_sets > 1")
+    centrality = F.sum("n_sets").over(Window.partitionBy("set_id"))
+    members = work.store(shared.select("bucket", "set_id", centrality.alias("centrality")))
+    centred = with_group_values(members, "bucket", best=F.max(F.struct("centrality", "set_id")))
+    rivals = centred.where("set_id != best.set_id")
+    return rivals.selectExpr("bucket", "set_id", "best.set_id as centre", "best.centrality")
 
 
-def _links_to_centres(members: DataFrame, sets: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
+def _links_to_centres(rivals: DataFrame, sets: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
     """The confirmed links from sets to the centres of their buckets. Signatures are compared before sets travel."""
 
-    def with_both(pairs: DataFrame, column: str) -> DataFrame:
-        centres = sets.selectExpr("set_id as centre", "doc_id as centre_id", f"{column} as theirs")
-        return salted_join(pairs, centres, "centre", "inner").join(sets.select("set_id", "doc_id", column), "set_id")
+    def with_both(pairs: DataFrame, column: str, own: DataFrame, central: DataFrame) -> DataFrame:
+        centres = central.selectExpr("set_id as centre", "doc_id as centre_id", f"{column} as theirs")
+        return salted_join(pairs, centres, "centre", "inner").join(own.select("set_id", "doc_id", column), "set_id")
 
-    centres = members.groupBy("bucket").agg(F.max(F.struct("centrality", "set_id")).alias("best"))
-    pairs = lookup(members.drop("centrality"), centres, "bucket", rereadable=True).where("set_id != best.set_id")
-    pairs = work.store(pairs.selectExpr("set_id", "best.set_id as centre", "best.centrality").distinct())
+    pairs = work.store(rivals.drop("bucket").distinct())
     agreeing = F.expr("size(filter(zip_with(signature, theirs, (a, b) -> a = b), same -> same))")
-    likely = work.store(with_both(pairs, "signature").where(agreeing >= similarity.least_agreement)[pairs.columns])
+    likely = with_both(pairs, "signature", sets, sets).where(agreeing >= similarity.least_agreement)
+    likely = work.store(likely.select(*pairs.columns))
+    needed = [_restrict(sets, likely.selectExpr(f"{end} as set_id"), "semi") for end in ("set_id", "centre")]
     sizes = [F.size(part).cast("bigint") for part in (F.array_intersect("shingles", "theirs"), "shingles", "theirs")]
-    return with_both(likely, "shingles").where(similarity.reaches(*sizes)).drop("shingles", "theirs")
+    return with_both(likely, "shingles", *needed).where(similarity.reaches(*sizes)).drop("shingles", "theirs")
 
 
 def _contenders(
-    members: DataFrame, stars: DataFrame, sets: DataFrame, similarity: Similarity, work: Workspace
+    rivals: DataFrame, stars: DataFrame, sets: DataFrame, similarity: Similarity, work: Workspace
 ) -> DataFrame:
     """`(bucket, set_id, group, n_shingles)` for the sets that might still be linked to another group of a bucket.
 
@@ -135,27 +135,27 @@ def _contenders(
     """
     best = stars.groupBy("set_id").agg(F.max(F.struct("centrality", F.col("centre").alias("set_id"))).alias("best"))
     group = F.coalesce("best.set_id", "set_id").alias("group")
-    grouped = work.store(lookup(members, best, "set_id", rereadable=True).select("bucket", "set_id", group))
+    grouped = work.store(lookup(rivals, best, "set_id", rereadable=True).select("bucket", "set_id", group))
     unsettled = work.store(_where_groups_meet(grouped, "bucket"))
 
     # No set of another group can have more in common with a set than the shingles that occur in two groups.
-    own = sets.join(unsettled.select("set_id", "group").distinct(), "set_id")
+    own = lookup(sets, unsettled.select("set_id", "group").distinct(), "set_id", "inner", rereadable=True)
     own = work.store(own.select("set_id", "group", "n_shingles", "shingles"))
     shingles = own.selectExpr("set_id", "group", "n_shingles", "explode(shingles) as shingle")
     reach = _where_groups_meet(shingles, "shingle").groupBy("set_id", "n_shingles").agg(F.count("*").alias("reach"))
     hopeful = reach.where(similarity.reaches(F.col("reach"), F.col("n_shingles"), F.col("reach")))
-    hopeful = work.store(lookup(unsettled, hopeful, "set_id", "inner", True))
+    hopeful = work.store(lookup(unsettled, hopeful, "set_id", "inner", rereadable=True))
 
-    smallest = hopeful.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
     possible = similarity.reaches(F.col("reach"), F.col("n_shingles"), F.col("smallest"))
-    contenders = lookup(hopeful, smallest, "bucket", rereadable=True).where(possible)
-    return work.store(contenders.select("bucket", "set_id", "group", "n_shingles"))
+    contenders = with_group_values(hopeful, "bucket", smallest=F.min("n_shingles")).where(possible)
+    contenders = work.store(contenders.select("bucket", "set_id", "group", "n_shingles"))
+    return work.store(_where_groups_meet(contenders, "bucket"))
 
 
 def _where_groups_meet(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` occurs in more than one group."""
-    mixed = rows.groupBy(key).agg((F.min("group") != F.max("group")).alias("mixed")).where("mixed").select(key)
-    return lookup(rows, mixed, key, "inner", rereadable=True)
+    spans = with_group_values(rows, key, first_group=F.min("group"), last_group=F.max("group"))
+    return spans.where("first_group != last_group").select(*rows.columns)
 
 
 def _links_in_tiles(contenders: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -180,14 +180,15 @@ def _links_in_tiles(contenders: DataFrame, sets: DataFrame, similarity: Similari
         n_slices(F.sum("n") - F.max("n")).alias("n_stray"),
         n_slices(F.max("n")).alias("n_settled"),
     )
-    sliced = lookup(contenders, layouts.where("n_stray > 0"), "bucket", "inner", True).selectExpr(
+    sliced = lookup(contenders, layouts, "bucket", rereadable=True).selectExpr(
         "bucket",
         "set_id",
         "group",
         "if(group = largest, n_stray + pmod(set_id, n_settled), pmod(set_id, n_stray)) as slice",
         "if(group = largest, n_stray, n_stray + n_settled) as n_partners",
     )
-    carried = sliced.join(sets.select("set_id", "doc_id", "signature", "shingles"), "set_id")
+    needed = _restrict(sets, contenders.select("set_id"), "semi")
+    carried = sliced.join(needed.select("set_id", "doc_id", "signature", "shingles"), "set_id")
     copies = carried.selectExpr("*", "explode(sequence(0, n_partners - 1)) as partner")
     tiles = copies.withColumns({"low": F.least("slice", "partner"), "high": F.greatest("slice", "partner")})
     return tiles.groupBy("bucket", "low", "high").applyInArrow(link, "doc_id bigint, other_id bigint")
