@@ -1,8 +1,9 @@
 """Finding every indexed entry that scores above a threshold for a query, by block-max WAND (Ding and Suel, 2011).
 
 The posting lists are cut into blocks at the same entry numbers, and each block knows its highest weight. A shallow
-pass adds up these maxima for many queries at once and skips the blocks that cannot reach the threshold. Only in the
-others do cursors move from pivot to pivot and read weights. Both steps are exact.
+pass adds up these maxima for many queries at once and skips the blocks that cannot reach the threshold. Of the others,
+it skips those whose maxima turn out to belong to different entries. Only in the rest do cursors move from pivot to
+pivot and score. No step loses an entry.
 """
 
 from bisect import bisect_left
@@ -15,7 +16,7 @@ from tillwise.runtime.arrays import portions, ramps, run_starts
 
 BLOCK_ENTRIES = 16
 # How many block maxima the shallow pass adds up at once.
-SHALLOW_BATCH = 1 << 21
+SHALLOW_BATCH = 1 << 18
 # Bounds are summed in another order than scores; this keeps rounding from skipping an entry at the threshold.
 _SLACK = 1e-9
 
@@ -32,7 +33,8 @@ def build_index(terms: np.ndarray, entries: np.ndarray, weights: np.ndarray, com
     n_blocks = int(entries.max(initial=0)) // BLOCK_ENTRIES + 1
     keys = term_codes * n_blocks + entries // BLOCK_ENTRIES
     starts = run_starts(keys)
-    rare_maxima = np.maximum.reduceat(np.where(common, 0.0, weights), starts)
+    rare_weights = np.where(common, 0.0, weights)
+    rare_maxima = np.maximum.reduceat(rare_weights, starts)
     rare = np.flatnonzero(rare_maxima)
     granted = np.bincount(entries[common], weights[common], n_blocks * BLOCK_ENTRIES)
     return {
@@ -45,7 +47,9 @@ def build_index(terms: np.ndarray, entries: np.ndarray, weights: np.ndarray, com
         "rare_offsets": np.searchsorted(term_codes[starts[rare]], np.arange(len(vocabulary) + 1)),
         "rare_blocks": keys[starts[rare]] % n_blocks,
         "rare_maxima": rare_maxima[rare],
-        "granted": granted.reshape(n_blocks, BLOCK_ENTRIES).max(axis=1),
+        "rare_places": rare,
+        "rare_weights": rare_weights,
+        "granted": granted.reshape(n_blocks, BLOCK_ENTRIES),
     }
 
 
@@ -56,6 +60,7 @@ class BlockMaxIndex:
         self._arrays = arrays
         self._vocabulary = pd.Index(arrays["vocabulary"])
         self._n_blocks = len(arrays["granted"])
+        self._granted_maxima = arrays["granted"].max(axis=1)
         # The extra zero serves the code -1 of unknown terms.
         self._n_rare_blocks = np.append(np.diff(arrays["rare_offsets"]), 0)
 
@@ -86,9 +91,20 @@ class BlockMaxIndex:
             at = np.repeat(arrays["rare_offsets"][terms[part]], lengths) + ramps(lengths)
             places, cells = pd.factorize(np.repeat(queries[part], lengths) * self._n_blocks + arrays["rare_blocks"][at])
             query, block = np.divmod(cells, self._n_blocks)
-            live = np.bincount(places, arrays["rare_maxima"][at]) + arrays["granted"][block] >= threshold
+            live = np.bincount(places, arrays["rare_maxima"][at]) + self._granted_maxima[block] >= threshold
+            read = np.flatnonzero(live[places])
+            live[live] = self._best_bounds(block[live], (np.cumsum(live) - 1)[places[read]], at[read]) >= threshold
             yield from zip(query[live].tolist(), block[live].tolist())
 
+    def _best_bounds(self, blocks: np.ndarray, owners: np.ndarray, rare: np.ndarray) -> np.ndarray:
+        """The highest bound of a single entry in each of the `blocks`, from the `rare` posting blocks that it owns."""
+        arrays, places = self._arrays, self._arrays["rare_places"][rare]
+        lengths = arrays["block_starts"][places + 1] - arrays["block_starts"][places]
+        at = np.repeat(arrays["block_starts"][places], lengths) + ramps(lengths)
+        slots = np.repeat(owners, lengths) * BLOCK_ENTRIES + arrays["entries"][at] % BLOCK_ENTRIES
+        sums = np.bincount(slots, arrays["rare_weights"][at], len(blocks) * BLOCK_ENTRIES)
+        return (sums.reshape(-1, BLOCK_ENTRIES) + arrays["granted"][blocks]).max(axis=1)
+
     def _walk(self, codes: np.ndarray, block: int, threshold: float) -> Iterator[tuple[int, float]]:
         arrays = self._arrays
         entries, weights = memoryview(arrays["entries"]), memoryview(arrays["weights"])
