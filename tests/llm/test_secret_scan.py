@@ -17,6 +17,7 @@ from tillwise.llm.secret_scan import scan_secrets
 
 VALUE = "q7!Rm#2vLx9"
 FRAGMENTS = [*"\"':= \n$({<é", "TOKEN", "api_key", "ſecret", "AKIA", "A1" * 8, "a1" * 7]
+REPEATED = ["key=", 'a="', "a = a + a\n", "pwd += 'x1'\n", "key ", "<a>", "a:b+", "--a ", "$", "-"]
 
 
 def by_shape(text):
@@ -85,7 +86,7 @@ def test_findings_by_shape_stay_whatever_the_lexer_adds(text):
     assert [found[:3] for found in find_secrets(text, 0.5) if found.kind in SHAPES] == by_shape(text)
 
 
-@pytest.mark.parametrize("unit", ["key=", 'a="', "a = a + a\n", "pwd += 'x1'\n", "key ", "<a>", "a:b+", "--a ", "$", "-"])
+@pytest.mark.parametrize("unit", REPEATED)
 def test_long_repetitive_texts_take_no_quadratic_time(unit):
     began = time.process_time()
     find_secrets("a = 'seed1'\nkey=" + unit * 30_000 + "a1b", 0.5)
