@@ -33,7 +33,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of the texts in it."""
         data, offsets = bytes_of(texts)
-        pairs = self._separable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        pairs = self._separable[data[:-1].astype(np.uint16) << 8 | data[1:]]
         pairs[offsets[(offsets > 0) & (offsets < len(data))] - 1] = 0
         cuts = pairs & _BETWEEN > 0
         cuts[:-1] |= pairs[1:] & _BEFORE > 0

@@ -49,7 +49,7 @@ class PrefixCounter:
         # The model reads a space before every text but the empty one. That space's entry becomes the empty prefix's.
         spaced = pc.binary_replace_slice(pc.replace_substring(texts, _SPACE_MARK, " "), 0, 0, " ")
         data, offsets = bytes_of(spaced)
-        cuts = self._separable.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        cuts = self._separable.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         steps, offsets = self._segments.apply(data, offsets, cuts)
         counts, starts = np.cumsum(steps, dtype=np.int32), offsets[:-1]
         counts -= np.repeat(counts[starts] - steps[starts], np.diff(offsets))

@@ -6,13 +6,13 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from tillwise.llm.kernels.text import binary_column, bytes_of
 
-# The memory of each Python worker's cache, and what an entry takes besides its content.
-CACHE_BYTES = 96 << 20
-_ENTRY_BYTES = 130
+# The memory of each Python worker's cache: about a million words.
+CACHE_BYTES = 32 << 20
 # The more text a portion holds, the more of its words repeat.
 SEGMENT_PORTION_BYTES = 2 << 20
 
@@ -41,31 +41,37 @@ class SegmentCache:
     def __init__(self, compute: Callable[[list[str]], Iterable[bytes]], dtype: type):
         self._compute = compute
         self._dtype = np.dtype(dtype)
-        self._known: dict[bytes, bytes] = {}
-        self._n_bytes = 0
+        self._known = self._numbers = pa.array([], pa.binary())
 
     def apply(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the texts that lie between `offsets` in `data`, and their offsets in turn.
 
         `cuts[i]` says that a new segment may begin between the bytes i and i + 1.
         """
+        # Arrow's allocator would otherwise hold on to the outgrown copies of the cache.
+        pa.default_memory_pool().release_unused()
         begins = np.zeros(len(data) + 1, dtype=bool)
         begins[1:-1] = cuts
         begins[offsets] = True
         bounds = np.flatnonzero(begins)
         coded = binary_column(data, bounds).dictionary_encode()
-        distinct = self._numbers_of(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        numbers, ends = bytes_of(pa.array(distinct, pa.large_binary()).take(coded.indices))
+        numbers, ends = bytes_of(self._numbers_of(coded.dictionary).cast(pa.large_binary()).take(coded.indices))
         return numbers.view(self._dtype), ends[np.searchsorted(bounds, offsets)] // self._dtype.itemsize
 
-    def _numbers_of(self, segments: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, segments))
-        missing = [at for at, numbers in enumerate(found) if numbers is None]
-        for at, numbers in zip(missing, self._compute([segments[at].decode() for at in missing])):
-            found[at] = self._known[segments[at]] = numbers
-            self._n_bytes += len(segments[at]) + len(numbers) + _ENTRY_BYTES
-        if self._n_bytes > CACHE_BYTES:
-            # Frequent words turn up early, so the latest entries are the ones to give up.
-            while self._n_bytes > CACHE_BYTES * 3 // 4:
-                self._n_bytes -= sum(map(len, self._known.popitem())) + _ENTRY_BYTES
+    def _numbers_of(self, segments: pa.Array) -> pa.Array:
+        # The cache has no hash table of its own, which would triple its size; it probes that of the few segments.
+        places = pc.index_in(self._known, segments)
+        entries = np.full(len(segments), -1)
+        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        missing = np.flatnonzero(entries < 0)
+        entries[missing] = len(self._known) + np.arange(len(missing))
+        new = segments.take(missing)
+        computed = pa.array(self._compute(new.cast(pa.string()).to_pylist()), pa.binary())
+        self._known = pa.concat_arrays([self._known, new])
+        self._numbers = pa.concat_arrays([self._numbers, computed])
+        found = self._numbers.take(entries)
+        # Frequent words turn up early, so the latest entries are the ones to give up.
+        while self._known.nbytes + self._numbers.nbytes > CACHE_BYTES:
+            kept = slice(len(self._known) * 3 // 4)
+            self._known, self._numbers = self._known[kept], self._numbers[kept]
         return found
