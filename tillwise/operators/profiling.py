@@ -12,6 +12,7 @@ from tillwise.runtime.ordering import total_before
 from tillwise.runtime.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+HISTOGRAM_BUCKETS = 4096
 
 
 def column_profile(table: DataFrame) -> DataFrame:
@@ -33,8 +34,8 @@ def column_profile(table: DataFrame) -> DataFrame:
 def numeric_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact interpolated quartiles of every numeric column.
 
-    Quartiles come from a distributed running count over each column's distinct values, so no task has to
-    hold a column, as the built-in exact percentile would.
+    A histogram tells which few buckets hold a quartile, and only their distinct values are sorted, by many tasks.
+    No task has to hold a column, as the built-in exact percentile would.
     """
     columns = [(name, column) for name, table in tables.items() for column in _columns_of(table, NumericType)]
     counts = {
@@ -42,32 +43,48 @@ def numeric_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
         for number, (name, column) in enumerate(columns)
     }
     counts = materialize(stack_tables(counts, "number").where("value is not null"))
-    means = counts.groupBy("number").agg(
-        F.expr("sum(n_rows) as n"), F.expr("sum(value * n_rows) / sum(n_rows) as mean")
-    )
-    placed = total_before(counts, ["number"], ["value"], F.col("n_rows"), "first")
+    summary = _describe_counts(counts)
+    names = [(number, *column) for number, column in enumerate(columns)]
+    names = local_table(counts.sparkSession, names, "number int, table_name string, column_name string")
+    return names.join(summary, "number", "left").drop("number").fillna({"n": 0})
 
-    def quantile(name: str, share: float) -> Column:
-        position = f"({share}D * (n - 1))"
-        low, high = (
-            f"max(if({edge}{position} between first and first + n_rows - 1, value, null))"
-            for edge in ("floor", "ceil")
-        )
-        return F.expr(f"{low} + ({high} - {low}) * ({position} % 1) as {name}")
 
-    summary = (
-        placed.join(F.broadcast(means), "number")
-        .groupBy("number", "n", "mean")
-        .agg(
-            F.expr("sqrt(try_divide(sum(n_rows * (value - mean) * (value - mean)), n - 1)) as stddev"),
+def _describe_counts(counts: DataFrame) -> DataFrame:
+    """The figures of each `number` in `(number, value, n_rows)`. At most six rows per number are broadcast."""
+
+    def holds(edge: str, share: float, first: str, size: str) -> str:
+        return f"{edge}({share}D * (n - 1)) between {first} and {first} + {size} - 1"
+
+    def quantile(name: str, share: float) -> Column:
+        low, high = (f"max(if({holds(edge, share, 'below + within', 'n_rows')}, value, null))" for edge in edges)
+        return F.expr(f"{low} + ({high} - {low}) * ({share}D * (n - 1) % 1) as {name}")
+
+    edges = ("floor", "ceil")
+    extents = materialize(
+        counts.groupBy("number").agg(
+            F.expr("sum(n_rows) as n"),
+            F.expr("sum(value * n_rows) / sum(n_rows) as mean"),
             F.expr("min(value) as min_value"),
-            *(quantile(name, share) for name, share in QUARTILES.items()),
             F.expr("max(value) as max_value"),
         )
     )
-    names = [(number, *column) for number, column in enumerate(columns)]
-    names = local_table(counts.sparkSession, names, "number int, table_name string, column_name string")
-    return names.join(summary, "number", "left").drop("number").fillna({"n": 0})
+    bucket = F.expr(f"zeroifnull(width_bucket(value, min_value, max_value, {HISTOGRAM_BUCKETS}))")
+    bucketed = counts.join(F.broadcast(extents), "number").withColumn("bucket", bucket)
+    wanted = (
+        bucketed.groupBy("number", "n", "bucket")
+        .agg(F.expr("sum(n_rows) as size"), F.expr("sum(n_rows * (value - mean) * (value - mean)) as squares"))
+        .withColumn("below", F.expr("sum(size) over (partition by number order by bucket) - size"))
+        .withColumn("stddev", F.expr("sqrt(try_divide(sum(squares) over (partition by number), n - 1))"))
+        .where(" or ".join(holds(edge, share, "below", "size") for edge in edges for share in QUARTILES.values()))
+        .select("number", "bucket", "below", "stddev")
+    )
+    values = bucketed.join(F.broadcast(wanted), ["number", "bucket"])
+    return (
+        total_before(values, ["number", "bucket"], ["value"], F.col("n_rows"), "within")
+        .groupBy(*extents.columns, "stddev")
+        .agg(*(quantile(name, share) for name, share in QUARTILES.items()))
+        .select("number", "n", "mean", "stddev", "min_value", *QUARTILES, "max_value")
+    )
 
 
 def estimated_quartiles(table: DataFrame, columns: Sequence[str], rank_error: float = 0.0005) -> DataFrame:
