@@ -54,6 +54,13 @@ def test_the_sample_is_bounded_and_the_model_independent_of_partitioning(labelle
     assert np.array_equal(again.embeddings, model.embeddings) and again.temperature == model.temperature
 
 
+@pytest.mark.parametrize("filler", [speak("bb", 0), "404", None], ids=["copies", "no_letters", "null"])
+def test_a_flood_of_useless_rows_does_not_crowd_a_language_out_of_the_sample(spark, filler):
+    rows = [(lang, speak(lang, seed)) for lang in ("aa", "bb") for seed in range(60)] + [("bb", filler)] * 20_000
+    sample = language_id._sample(local_table(spark, rows, "lang string, text string"), Training(max_examples=100))
+    assert rows_of(sample.groupBy("lang").count()) == [("aa", 50), ("bb", 50)]
+
+
 def test_the_temperature_undoes_overconfidence():
     draw = np.random.default_rng(0)
     logits = 2 * draw.normal(size=(5000, 4))

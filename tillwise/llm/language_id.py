@@ -141,17 +141,18 @@ def _sample(docs: DataFrame, training: Training) -> DataFrame:
     """`(lang, text, hash, rank)` for each language's distinct texts with the smallest hashes."""
     spark = docs.sparkSession
     labelled = docs.where("lang is not null").select("lang", text_or_empty().alias("text"))
-    sizes = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    lettered = labelled.where(F.col("text").rlike(r"\p{L}"))
+    hashed = lettered.withColumn("hash", F.shiftrightunsigned(F.xxhash64("text", F.lit(training.seed)), 1))
+    sizes = hashed.groupBy("lang").agg(F.approx_count_distinct("hash")).take(MAX_LANGUAGES + 1)
     if len(sizes) > min(MAX_LANGUAGES, training.max_examples):
         raise ValueError("`lang` has too many values to be a language label.")
     quota = training.max_examples // max(len(sizes), 1)
-    # Thinning by hash first keeps the shuffle as small as the sample. The margin makes up for copies.
+    # Thinning by hash first keeps the shuffle as small as the sample. The margin covers the error of the sizes.
     rates = local_table(spark, [(lang, 1.5 * quota / size) for lang, size in sizes], "lang string, rate double")
-    hashed = labelled.withColumn("hash", F.shiftrightunsigned(F.xxhash64("text", F.lit(training.seed)), 1))
     thinned = hashed.join(F.broadcast(rates), "lang").where(F.col("hash") / float(1 << 63) <= F.col("rate"))
-    lettered = thinned.where(F.col("text").rlike(r"\p{L}")).drop("rate").dropDuplicates(["lang", "hash"])
+    distinct = thinned.drop("rate").dropDuplicates(["lang", "hash"])
     cores = spark.sparkContext.defaultParallelism
-    return materialize(top_k(lettered, ["lang"], ["hash"], quota).repartition(cores, "hash"))
+    return materialize(top_k(distinct, ["lang"], ["hash"], quota).repartition(cores, "hash"))
 
 
 def _codes(labels: pa.ChunkedArray, languages: tuple[str, ...]) -> np.ndarray:
