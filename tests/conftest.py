@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 from tests import shops
 from tillwise.session import build_session
 
+# The tests run thousands of tiny jobs, on which the optimising compiler spends more time than it saves.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -13,6 +16,7 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # Generated code that does not compile should fail a test instead of running slowly.
