@@ -1,7 +1,8 @@
 """Every number, date and address here is made up for the tests."""
 
 import re
-from datetime import datetime
+from datetime import date, datetime, timedelta
+from ipaddress import IPv6Address
 
 import pytest
 from hypothesis import given, settings
@@ -22,7 +23,14 @@ VALID = {
     "3782 822463 10005": "card",
     "DE89 3704 0044 0532 0130 00": "iban",
     "GB82WEST12345698765432": "iban",
+    "MT84 MALT 0110 0001 2345 MTLC AST0 01S": "iban",
     "123-45-6789": "ssn",
+    "415 555 0132": "phone",
+    "(415) 555 0132": "phone",
+    "+33.1.99.00.12.34": "phone",
+    "2001:db8::8A2E:0370:7334": "ipv6",
+    "03-05-1999": "date",
+    "03-MAR-1999": "date",
     "+1 (415) 555-0132": "phone",
     "415.555.0132": "phone",
     "+44 20 7946 0958": "phone",
@@ -70,6 +78,9 @@ def test_a_pseudonym_is_another_valid_value_of_the_same_shape(value, kind):
         "2021-02-30 1800-01-01",
         "a4111111111111111 0.4111111111111111",
         "version 3, CC BY 4.0, @home",
+        "12 415 555 0132 and 415 555 0132 7, +3.14159265",
+        "2021:03:14 rows[2000::3] 2001::db8::1 2000:0::0",
+        "31st April 2020, 13-13-2020, Mayor 3 2020",
     ],
 )
 def test_invalid_values_and_other_numbers_stay(text):
@@ -85,6 +96,43 @@ def test_a_value_stays_linked_across_notations():
     assert hidden("ANN@EXAMPLE.ORG").lower() == hidden("ann@example.org")
 
 
+def test_every_day_has_one_pseudonym_of_its_own_whichever_field_comes_first():
+    days = [date(2020, 1, 1) + timedelta(ahead) for ahead in range(366)]
+    images = [date.fromisoformat(hidden(day.isoformat())) for day in days]
+    assert len(set(images)) == len(days)
+    for day, image in zip(days, images):
+        notations = ["%m/%d/%Y", "%m-%d-%Y", "%d.%m.%Y", *(["%d/%m/%Y", "%d-%m-%Y"] if day.day > 12 else [])]
+        assert all(hidden(day.strftime(notation)) == image.strftime(notation) for notation in notations)
+
+
+@pytest.mark.parametrize(
+    ("written", "notation"),
+    [
+        ("22nd March 1999", "%d %B %Y"),
+        ("March 22nd, 1999", "%B %d, %Y"),
+        ("22 MARCH 1999", "%d %B %Y"),
+        ("Mar. 22 1999", "%b. %d %Y"),
+        ("22-Mar-1999", "%d-%b-%Y"),
+    ],
+)
+def test_dates_in_words_keep_their_notation(written, notation):
+    read = datetime.strptime(re.sub(r"(?<=\d)(st|nd|rd|th)", "", hidden(written)), notation)
+    assert read.date().isoformat() == hidden("1999-03-22")
+    assert replace_identifiers(hidden(written), BACK)[0] == written
+
+
+@pytest.mark.parametrize("following", [" 2024", " THEN", " 15 EUR"])
+def test_an_account_ends_at_its_countrys_length(following):
+    account = "BE68 5390 0754 7034"
+    assert hidden(account + following) == hidden(account) + following != account + following
+
+
+def test_the_notations_of_an_ipv6_address_stay_equal():
+    address = IPv6Address("2001:db8::8a2e:370:7334")
+    images = {IPv6Address(hidden(written)) for written in (address.compressed, address.exploded.upper())}
+    assert len(images) == 1 and address not in images
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from([*VALID, *"0159 .-/+()@٣ǅ", "May ", "2020"]) | st.text(max_size=3)).map("".join))
 def test_spans_lie_in_order_within_any_text(text):

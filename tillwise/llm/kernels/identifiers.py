@@ -4,6 +4,7 @@ A pattern tests only the shape, which a pseudonym keeps. The function beside it
 value is not valid.
 """
 
+import ipaddress
 import re
 import string
 from collections.abc import Iterable, Sequence
@@ -25,13 +26,36 @@ _SCRIPTS = (
 )
 # The international dialling codes of one and two digits; all others have three.
 _COUNTRY_CODE = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|...")
+# The countries by the length of their IBANs, which tells where one that is written in groups ends.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 _OCTETS_BY_LENGTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The first octets of unspecified and loopback addresses and of netmasks, which identify nobody.
 _IMPERSONAL_OCTETS = (0, 127, 255)
 _SSN_FIELDS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _MONTHS = "January February March April May June July August September October November December".split()
-_MONTH = "|".join(f"{name[:3]}(?:{name[3:]})?" for name in _MONTHS)
+_MONTH = "|".join(f"{name[:3]}(?:{name[3:]})?" for name in [*_MONTHS, *map(str.upper, _MONTHS)])
+_DAY = r"\d\d?(?:st|nd|rd|th)?"
+_ORDINAL_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
 
 
 def _email(address: str, permute: Permutation) -> str | None:
@@ -91,7 +115,8 @@ def _phone(number: str, permute: Permutation) -> str | None:
     if country in ("", "1") and len(national) == 10:
         for at in (0, 3):
             alphabets[at] = _DIGITS[2:] if national[at] >= "2" else _DIGITS[:2]
-    if country.startswith("0") or (not number.startswith("+") and _DIGITS[:2] in alphabets):
+    off_plan = not number.startswith("+") and _DIGITS[:2] in alphabets
+    if off_plan or country.startswith("0") or not 8 <= len(digits) <= 15:
         return None
     return _refill(number, [*country, *permute.symbols(national, alphabets, f"phone {country or 1}")])
 
@@ -106,38 +131,59 @@ def _ipv4(address: str, permute: Permutation) -> str | None:
     return ".".join(map(str, permute.symbols(octets, alphabets, "ipv4")))
 
 
+def _ipv6(address: str, permute: Permutation) -> str | None:
+    """The first group and all leading zeros stay, so the short and the long notation of an address remain equal."""
+    try:
+        ipaddress.IPv6Address(address)
+    except ValueError:
+        return None
+    characters, alphabets = list(address), {}
+    for group in re.finditer(r":0*(\w*)", address):
+        for at in range(*group.span(1)):
+            digits = _DIGITS[1:] if at == group.start(1) else _DIGITS
+            alphabets[at] = next(signs for signs in (digits, "abcdef", "ABCDEF") if address[at] in signs)
+    if not alphabets:
+        return None
+    for at, sign in zip(alphabets, permute.symbols([address[at] for at in alphabets], [*alphabets.values()], "ipv6")):
+        characters[at] = sign
+    return "".join(characters)
+
+
 def _date(written: str, permute: Permutation) -> str | None:
     """A day from 1900 to 2099 maps to another, the same in every notation.
 
-    With slashes the month comes first unless it cannot; such a date maps to one whose day is over 12 as well.
+    With slashes or dashes the month comes first unless it cannot. A day over 12 therefore always maps to a day over 12,
+    and no other does, so that the pseudonym is read in the same order.
     """
     parts = re.split(r"(\W+)", written)
     fields = parts[::2]
-    if len(fields[0]) == 4 and fields[0].isdigit():
-        order, forced = ("year", "month", "day"), False
+    numeric, short_names = all(field.isdigit() for field in fields), [name[:3] for name in _MONTHS]
+    values = [int(_digits_of(field) or short_names.index(field[:3].title()) + 1) for field in fields]
+    if numeric and len(fields[0]) == 4:
+        order = ("year", "month", "day")
+    elif fields[0].isalpha() or (numeric and parts[1] != "." and values[0] <= 12):
+        order = ("month", "day", "year")
     else:
-        forced = parts[1] == "/" and int(fields[0]) > 12
-        month_first = fields[0].isalpha() or (parts[1] == "/" and not forced)
-        order = ("month", "day", "year") if month_first else ("day", "month", "year")
-    short_names = [name[:3] for name in _MONTHS]
-    values = [int(field) if field.isdigit() else short_names.index(field[:3]) + 1 for field in fields]
+        order = ("day", "month", "year")
     try:
-        place = _DAYS.index(date(**dict(zip(order, values))).toordinal())
+        original = date(**dict(zip(order, values)))
+        place = _DAYS.index(original.toordinal())
     except ValueError:
         return None
     while True:
         place = permute.number(place, len(_DAYS), "date")
         image = date.fromordinal(_DAYS[place])
-        if not forced or image.day > 12:
+        if (image.day > 12) == (original.day > 12):
             break
 
-    numeric = all(field.isdigit() for field in fields)
-    padded = any(field.startswith("0") for field in fields) or (numeric and min(map(len, fields)) > 1)
+    padded = any(field.startswith("0") for field in fields) or (" " not in written and min(map(len, fields)) > 1)
 
     def spell(field: str, value: int) -> str:
-        if field.isdigit():
-            return f"{value:02d}" if padded else str(value)
-        return (_MONTHS if field in _MONTHS else short_names)[value - 1]
+        if field.isalpha():
+            name = (_MONTHS if field.title() in _MONTHS and parts[1] == " " else short_names)[value - 1]
+            return name.upper() if field.isupper() else name
+        ending = "" if field.isdigit() else _ORDINAL_ENDINGS.get(value, "th")
+        return (f"{value:02d}" if padded else str(value)) + ending
 
     parts[::2] = [spell(field, getattr(image, unit)) for field, unit in zip(fields, order)]
     return "".join(parts)
@@ -148,14 +194,26 @@ def _number(*shapes: str) -> str:
     return rf"(?a:(?<!\w)(?<!\d\.)(?:{'|'.join(shapes)})(?!\.\d)(?:(?!\w)|(?=T\d)))"
 
 
+_KNOWN_IBAN = "|".join(
+    rf"(?:{'|'.join(countries.split())})\d\d(?: ?[A-Z\d]){{{size - 4}}}" for size, countries in _IBAN_COUNTRIES.items()
+)
 FORMATS = {
     "email": (r"(?<![\w.+%-])[\w.+%-]{1,128}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24}", _email),
-    "iban": (_number(r"[A-Z]{2}\d\d[A-Z\d]{11,30}", r"[A-Z]{2}\d\d(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?"), _iban),
+    "iban": (
+        _number(_KNOWN_IBAN, r"[A-Z]{2}\d\d[A-Z\d]{11,30}", r"[A-Z]{2}\d\d(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?"),
+        _iban,
+    ),
     "card": (_number(r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}"), _card),
     "ssn": (_number(r"\d{3}-\d\d-\d{4}"), _ssn),
     "ipv4": (_number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
+    "ipv6": (_number(r"[23][\da-fA-F]{3}(?:::?[\da-fA-F]{1,4}){2,7}"), _ipv6),
     "phone": (
-        _number(r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}", r"\+\d(?:[ -]?\(?\d\)?){6,13}\d"),
+        _number(
+            r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}",
+            r"(?<!\d )\d{3} \d{3} \d{4}(?! \d)",
+            r"\+\d(?:[ -]?\(?\d\)?){6,13}\d",
+            r"\+\d{1,3}(?:\.\d{1,4}){3,6}",
+        ),
         _phone,
     ),
     "date": (
@@ -164,13 +222,18 @@ FORMATS = {
             r"\d{4}/\d\d/\d\d",
             r"\d\d?/\d\d?/\d{4}",
             r"\d\d?\.\d\d?\.\d{4}",
-            rf"\d\d? (?:{_MONTH}) \d{{4}}",
-            rf"(?:{_MONTH}) \d\d?, \d{{4}}",
+            r"\d\d?-\d\d?-\d{4}",
+            rf"\d\d?-(?:{_MONTH})-\d{{4}}",
+            rf"{_DAY} (?:{_MONTH})[.,]? \d{{4}}",
+            rf"(?:{_MONTH})\.? {_DAY},? \d{{4}}",
         ),
         _date,
     ),
 }
-_ANY_FORMAT = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in FORMATS.items()))
+# How every format begins. Testing that first spares most places of a text all the patterns.
+_BEGINNING = r"(?a:(?<!\w))(?=[A-Z\d+(]|[\w.+%-]{1,128}@)"
+_NAMED_FORMATS = "|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in FORMATS.items())
+_ANY_FORMAT = re.compile(f"{_BEGINNING}(?:{_NAMED_FORMATS})")
 
 
 def replace_identifiers(text: str, permute: Permutation) -> tuple[str, list[tuple[str, int, int]]]:

@@ -1,6 +1,6 @@
 """Replacing personal identifiers by keyed pseudonyms of the same format.
 
-Card numbers, IBANs, US social security numbers, phone numbers, IPv4 addresses, dates and e-mail addresses are
+Card numbers, IBANs, US social security numbers, phone numbers, IP addresses, dates and e-mail addresses are
 validated and then permuted among the valid values of their format. Equal values get equal pseudonyms in every
 document, and different values different ones, without a lookup table or a shuffle. Names and street addresses have no
 format and are not found.
@@ -29,7 +29,7 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
 
 def restore(docs: DataFrame, key: str) -> DataFrame:
-    """Undo `pseudonymize`. A date returns with its value, but may gain a leading zero or its month's full name."""
+    """Undo `pseudonymize`. A date returns with its value; a leading zero or its month's abbreviation may differ."""
     return _permuted(docs, key, backwards=True)
 
 
