@@ -18,6 +18,7 @@ from tillwise.llm.secret_scan import scan_secrets
 VALUE = "q7!Rm#2vLx9"
 FRAGMENTS = [*"\"':= \n$({<é", "TOKEN", "api_key", "ſecret", "AKIA", "A1" * 8, "a1" * 7]
 REPEATED = ["key=", 'a="', "a = a + a\n", "pwd += 'x1'\n", "key ", "<a>", "a:b+", "--a ", "$", "-"]
+REPEATED += [" a: |\n", "a, ", "\na, b = b, a", "://a:b", "name: a\n", "str(", " ", "\n", "A."]
 
 
 def by_shape(text):
@@ -52,6 +53,17 @@ def lexed(text):
         ('os.getenv("DB_PASS", "{}")', "DB_PASS"),
         ('link = "Server=db;Pwd={};Timeout=5"', "Pwd"),
         ("Don't tell: pwd = '{}' isn't safe", "pwd"),
+        ('link = "postgres://ann:{}@db/shop"', "URL password"),
+        ('\nuser, pwd = "Ann!Lee77", "{}"', "pwd"),
+        ('\n  host, pwd = "{}")', "pwd"),
+        ("- name: DB_PASS\n  value: {}\n", "DB_PASS"),
+        ('{{"name":"client_key","value":"{}"}}', "client_key"),
+        ("private_key: |-\n    {}\n  user: ann", "private_key"),
+        ('String pwd =\n    "{}";', "pwd"),
+        ('pwd = os.environ.get("LOGIN", "{}")', "pwd"),
+        ('passphrase = getenv("SALT", "{}")', "passphrase"),
+        ('signingKey := []byte("{}")', "signingKey"),
+        ('let pwd = String::from("{}");', "pwd"),
     ],
 )
 def test_literals_are_found_in_many_syntaxes(statement, name):
@@ -65,6 +77,20 @@ def test_constants_are_followed_through_aliases_concatenation_and_interpolation(
     assert lexed(f'x = "old!Value7"\nx = "{VALUE}"\nauth = f"{{x}}"\nx = "later"') == [("constant", VALUE, "auth")]
 
 
+@pytest.mark.parametrize("use", ["self.SEED", "Settings.SEED", "SEED.encode()", "bytes(SEED)", "this.SEED.getBytes()"])
+def test_constants_are_followed_through_members_and_conversions(use):
+    assert lexed(f'SEED = "{VALUE}"\npwd = {use}') == [("constant", VALUE, "pwd")]
+
+
+def test_a_block_of_several_lines_is_one_literal():
+    assert lexed(f"ssh_key: |\n  {VALUE}\n  {VALUE}\nport: 22") == [("literal", f"{VALUE}\n  {VALUE}", "ssh_key")]
+
+
+def test_a_text_whose_only_secret_is_in_a_url_is_scanned(spark):
+    scanned = scan_secrets(corpus(spark, [(1, f"see ftp://ann:{VALUE}@host")]))
+    assert rows_of(scanned.selectExpr("inline(secrets)"), "start", "end") == [(14, 14 + len(VALUE))]
+
+
 @pytest.mark.parametrize(
     "text",
     [
@@ -73,6 +99,9 @@ def test_constants_are_followed_through_aliases_concatenation_and_interpolation(
         'pwd = "changeme"; pwd = "<your password>"; pwd = "********"; pwd = ""',
         'pwd = os.environ["PWD"]; pwd = read_password(); pwd = user_input; PWD=${OLDPWD}; PWD=$HOME',
         f'if pwd == "{VALUE}": sort(key="name")',
+        f'seed = "{VALUE}"\npwd = seed.count()\nauth = seed()\ntoken = os.environ.get("LOGIN_2")',
+        "https://host:8080/ann@home ftp://user:pass@host ftp://user:${LOGIN}@host",
+        'auth:\n  "User-Agent2": "x"',
         "The key: patience. Her secret: nobody knows. Mountain pass: 2100 metres.",
     ],
 )

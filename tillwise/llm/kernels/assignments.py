@@ -7,17 +7,20 @@ inside strings, such as those of a connection string, are found too.
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 _NAME = r"[A-Za-z_][\w.-]{0,127}"
 _TYPE = r"[ \t]*:[ \t]*(?:Final|(?:\w{1,16}\[|&)?(?:\w{0,16}[Ss]tr(?:ing)?|bytes)[\]?]?)|[ ]string|\[\d*\]"
+_IS = r"""["']?[ ]?[=:]"""
 _TARGET = re.compile(
     rf"""
       (?:\#define|\bENV|\bsetenv)[ \t]+({_NAME})[ \t]+(?![=:])        # directives
     | (?<![\w-])--({_NAME})[ =]                                       # command-line options
     | <({_NAME})>                                                     # markup elements
-    | \b(?:name|key)=["']({_NAME})["'][ \t]+value=                    # markup properties
+    | \b(?:name|key){_IS}[ ]?["']?({_NAME})["',\s]{{1,64}}value{_IS}  # records in markup, JSON, YAML
+    | ://[^\s/:@]{{0,128}}:(?P<login>[^\s/@]{{1,256}})@               # URLs
+    | (?m:^)[ \t]*({_NAME}(?:,[ ]?{_NAME}){{1,15}})[ ]:?=[ ]          # several names at once
     | \bset_?({_NAME})\(                                              # setters
     | \(["']({_NAME})["'],                                            # put("name", ...), getenv("name", ...)
     | (?<![\w.-])({_NAME})(?:["']\]?|{_TYPE})?[ \t]*(?::=|=>|<-|\+?=(?!=))   # code, shell, INI
@@ -25,9 +28,22 @@ _TARGET = re.compile(
     """,
     re.VERBOSE | re.ASCII,
 )
+# What may stand before an operand without changing its value.
+_LEAD_IN = re.compile(
+    r"""
+    (?:(?<==)[ \t]*\r?\n(?=[ \t]+["']))?[ \t]*(?:                                    # a line break before a string
+        \(\s* | \\\n\s*
+      | (?:new[ ]|\[\]|[\w.]{1,64}(?:\.|::))?
+        (?:str|bytes?|String|Secret(?:Str)?|Some|from|valueOf|b64decode)\(\s*        # conversions
+      | (?:[\w.]{1,64}\.)?(?:get|getenv|getProperty|fetch)\(["'][\w.-]+["'],\s*      # look-ups with a default
+    )?""",
+    re.VERBOSE,
+)
 _OPERAND = re.compile(
     r"""
-    [ \t]*(?:\(\s*|\\\n\s*)?(?:[bfruBFRU@]{1,2}(?=["']))?(?:
+    [|>][+-]?[ ]*(?=\r?\n(?P<indent>[ ]+)\S)\s+                                      # YAML blocks, up to the next one
+        (?P<lines>[^\r\n]+(?:\r?\n(?P=indent)(?![^\n]*[|>][+-]?[ ]*\r?\n)[^\r\n]*)*)
+    | (?:[bfruBFRU@]{1,2}(?=["']))?(?:
         "{3}(?P<block>(?s:.*?))"{3} | '{3}(?P<other_block>(?s:.*?))'{3} | `(?P<template>[^`\n]*)`
       | "(?P<double>[^"\\\n]*(?:\\.[^"\\\n]*)*)" | '(?P<single>[^'\\\n]*(?:\\.[^'\\\n]*)*)'
       | (?P<bare>(?:(?:Bearer|Basic)[ ])?(?:\$\{[\w.]+\}|[^\s"'`,;&<>(){}\[\]=:$]+|\$)+=*)(?P<call>[(\[])?
@@ -35,6 +51,9 @@ _OPERAND = re.compile(
     re.VERBOSE,
 )
 _JOINER = re.compile(r"""[ \t]*(?:\+|\|\||\?\?|\.(?=[ "'$])|\bor\b)\s*|(?<=["'])[ \t]*(?=["'])""")
+# A variable may be named as a member of an object or class, and with a method that only converts it.
+_OWNER = re.compile(r"^(?:self|this|cls|[A-Z]\w*)\.")
+_CONVERSION = re.compile(r"\.(?:encode|decode|strip|trim|getBytes|toCharArray|toString|to_string)$")
 _INTERPOLATION = re.compile(r"[$#]?\{\{? ?([\w.]+) ?\}\}?|\$([A-Za-z_]\w*)|%\((\w+)\)s")
 
 
@@ -57,20 +76,49 @@ def assignments(text: str) -> Iterator[Assignment]:
     """The assignments in reading order. A name refers to the last assignment to it before that place."""
     bound: dict[str, Assignment] = {}
     for target in _TARGET.finditer(text):
-        assignment = Assignment(target[target.lastindex])
-        if target[0].endswith("+=") and assignment.name in bound:
-            assignment.sources.append(bound[assignment.name])
-        at = target.end()
-        while (operand := _OPERAND.match(text, at)) and not operand["call"]:
-            if operand["bare"] in bound:
-                assignment.sources.append(bound[operand["bare"]])
-            else:
-                _add_string(assignment, text, Literal(*operand.span(operand.lastgroup), not operand["bare"]), bound)
-            if not (joiner := _JOINER.match(text, operand.end())):
-                break
-            at = joiner.end()
-        bound[assignment.name] = assignment
-        yield assignment
+        for assignment in _read_statement(text, target, bound):
+            bound[assignment.name] = assignment
+            yield assignment
+
+
+def _read_statement(text: str, target: re.Match, bound: dict[str, Assignment]) -> list[Assignment]:
+    """One assignment for each name of a target. If the values are too few for that, the last name takes the first."""
+    if target["login"]:
+        login = Assignment("URL password")
+        _add_string(login, text, Literal(*target.span("login"), True), bound)
+        return [login]
+    found, at = [Assignment(name.strip()) for name in target[target.lastindex].split(",")], target.end()
+    if target[0].endswith("+=") and found[0].name in bound:
+        found[0].sources.append(bound[found[0].name])
+    for assignment in found[:-1]:
+        at = _read_value(assignment, text, at, bound)
+        if not text.startswith(",", at):
+            return [replace(found[0], name=found[-1].name)]
+        at += 1
+    _read_value(found[-1], text, at, bound)
+    return found
+
+
+def _read_value(assignment: Assignment, text: str, at: int, bound: dict[str, Assignment]) -> int:
+    """Add the operands of the expression that begins at `at`, and return where it ends."""
+    while operand := _OPERAND.match(text, _LEAD_IN.match(text, at).end()):
+        if source := _referenced(operand, bound):
+            assignment.sources.append(source)
+        elif not operand["call"]:
+            _add_string(assignment, text, Literal(*operand.span(operand.lastgroup), not operand["bare"]), bound)
+        if operand["call"] or not (joiner := _JOINER.match(text, operand.end())):
+            return operand.end()
+        at = joiner.end()
+    return at
+
+
+def _referenced(operand: re.Match, bound: dict[str, Assignment]) -> Assignment | None:
+    """The assignment whose value an operand stands for."""
+    name = operand["bare"]
+    if operand["call"]:
+        conversion = _CONVERSION.search(name)
+        name = conversion and name[: conversion.start()]
+    return (bound.get(name) or bound.get(_OWNER.sub("", name))) if name else None
 
 
 def _add_string(assignment: Assignment, text: str, string: Literal, bound: dict[str, Assignment]) -> None:
