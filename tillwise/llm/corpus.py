@@ -24,9 +24,13 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def over_all_cores(scan: DataFrame) -> DataFrame:
-    """A scan with at least one partition per core. Only a table of a few small files is shuffled for that."""
+    """A scan that keeps most cores busy. Only a table of a few files with few row groups is shuffled for that."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan._jdf.queryExecution().toRdd().getNumPartitions() < cores else scan
+    if len(scan.inputFiles()) >= cores:
+        return scan
+    # A file is split by bytes, but a row group goes whole to one split and leaves the others empty.
+    n_filled = scan.select(F.spark_partition_id()).distinct().count()
+    return scan if 2 * n_filled > cores else scan.repartition(cores)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
