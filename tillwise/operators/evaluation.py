@@ -110,6 +110,26 @@ def compare_policies(scores: DataFrame, users: DataFrame, models: Sequence[str],
     return per_user.selectExpr(f"array({', '.join(cells)}) as cells").selectExpr("inline(cells)")
 
 
+def paired_gains(scores: DataFrame, models: Sequence[str], measure: str) -> DataFrame:
+    """What each of the `models` gains in `measure` over each earlier one, its `baseline`, user by user.
+
+    `scores` is `(model, user_id, measure)`, with the same users for every model. Pairing by user takes out how easy
+    each user is to serve, so `std_error`, that of `mean_gain`, is smaller than the two means' own errors would suggest.
+    """
+    by_model = [F.max(F.when(F.col("model") == name, F.col(measure))) for name in models]
+    per_user = scores.groupBy("user_id").agg(F.array(*by_model).alias("own"))
+    cells = [
+        f"""struct('{model}' as model, '{baseline}' as baseline, count(*) as n_users,
+            avg(own[{at}]) as {measure}, avg(own[{earlier}]) as baseline_{measure},
+            count_if(own[{at}] > own[{earlier}]) as n_better, count_if(own[{at}] < own[{earlier}]) as n_worse,
+            avg(own[{at}] - own[{earlier}]) as mean_gain,
+            try_divide(stddev_samp(own[{at}] - own[{earlier}]), sqrt(count(*))) as std_error)"""
+        for at, model in enumerate(models)
+        for earlier, baseline in enumerate(models[:at])
+    ]
+    return per_user.selectExpr(f"array({', '.join(cells)}) as cells").selectExpr("inline(cells)")
+
+
 def with_place(report: DataFrame, measure: str, ties: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Add `place` to a small report: 1 for the highest `measure`, nulls last."""
     order = [highest(measure), *ties]
