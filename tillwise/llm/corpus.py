@@ -1,6 +1,7 @@
 """The corpus tables, and how the operators read a text."""
 
 import os
+import string
 from pathlib import Path
 
 import pyarrow as pa
@@ -43,6 +44,11 @@ def text_or_empty(text: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def lower_ascii(text: Column | str) -> Column:
+    """A text with A-Z in lower case, and all other letters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """The two columns that the operators read."""
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"))

@@ -15,7 +15,7 @@ from tillwise.llm.kernels.text import bytes_of
 
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BE_BLANK = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
-_BETWEEN, _BEFORE = 1, 2
+BETWEEN, BEFORE = 1, 2
 
 
 class Encoder:
@@ -35,8 +35,8 @@ class Encoder:
         data, offsets = bytes_of(texts)
         pairs = self._separable[data[:-1].astype(np.uint16) << 8 | data[1:]]
         pairs[offsets[(offsets > 0) & (offsets < len(data))] - 1] = 0
-        cuts = pairs & _BETWEEN > 0
-        cuts[:-1] |= pairs[1:] & _BEFORE > 0
+        cuts = pairs & BETWEEN > 0
+        cuts[:-1] |= pairs[1:] & BEFORE > 0
         return self._segments.apply(data, offsets, cuts)
 
     def _encode_each(self, segments: list[str]) -> Iterator[bytes]:
@@ -59,9 +59,9 @@ def _separable_pairs(config: dict) -> np.ndarray:
         return pairs.ravel()
     reserved = [token["content"].encode() for token in added]
     visible = sorted(set(range(256)) - set(_MAY_BE_BLANK) - {content[0] for content in reserved})
-    pairs[ord(" "), visible] = _BEFORE
-    pairs[np.ix_(list(b"\t\n"), visible)] = _BEFORE | _BETWEEN
-    pairs[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = _BETWEEN
+    pairs[ord(" "), visible] = BEFORE
+    pairs[np.ix_(list(b"\t\n"), visible)] = BEFORE | BETWEEN
+    pairs[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = BETWEEN
     for content in reserved:
         pairs[list(content[:-1]), list(content[1:])] = 0
         pairs[[byte for byte in content if byte in _MAY_BE_BLANK]] = 0

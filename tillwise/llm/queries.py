@@ -5,17 +5,21 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import decontamination, language_id, language_model, packing, sharding, token_counts
+from tillwise.llm import decontamination, language_id, language_model, packing, sharding, spelling, token_counts
+from tillwise.llm.collocations import mine_phrases, strongest_phrases
 from tillwise.llm.corpus import read_benchmark, read_documents, tokenizer_file
 from tillwise.llm.kernels.secret_rules import SHAPES
 from tillwise.llm.near_duplicates import Similarity, near_duplicate_groups
 from tillwise.llm.pseudonyms import pseudonymize
 from tillwise.llm.secret_scan import scan_secrets
-from tillwise.runtime.scratch import Workspace
+from tillwise.llm.token_files import id_bytes, write_token_files
+from tillwise.runtime.scratch import Workspace, new_folder
 
 COUNTING_TOKENIZER, TOKEN_LIMIT = "piece_bpe_32k.model", 4096
 PACKING_TOKENIZER, SEQUENCE_TOKENS, END_ID = "byte_bpe_50k.json", 2048, 0
+EXPORT_TOKENIZER, EXPORT_END_ID = "word_bpe_49k.json", 2
 N_SHARDS = 8
+PHRASES_PER_LANGUAGE = 2000
 # Spark hides the values of settings with "secret" in their name from its logs.
 PSEUDONYM_KEY_SETTING = "spark.tillwise.pseudonyms.secret"
 _TRIAL_KEY = "a public key for trial runs"
@@ -113,6 +117,25 @@ def found_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each frequent word's commoner spelling one edit away, and the root that names its group of variants."""
+    return spelling.spelling_variants(spelling.word_occurrences(read_documents(spark, data_dir)))
+
+
+def exported_tokens(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents' token ids as Parquet lists, and read back each one's place, length and checksum."""
+    folder, tokenizer = output_dir or new_folder(spark, "tokens"), tokenizer_file(EXPORT_TOKENIZER, tokenizer_dir)
+    files = write_token_files(read_documents(spark, data_dir), folder, tokenizer, EXPORT_END_ID)
+    return files.rows().select("doc_id", "start", "n_tokens", F.crc32(id_bytes()).alias("ids_crc32"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 phrases of two or three words that hold together most strongly."""
+    return strongest_phrases(mine_phrases(read_documents(spark, data_dir)), PHRASES_PER_LANGUAGE)
+
+
 def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of `docs` for training sequences, with `ids_crc32` beside their token ids."""
     pieces = packing.cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS, END_ID)

@@ -1,0 +1,57 @@
+"""Tables that are stored in sorted buckets, so that Spark merge-joins them again and again without a shuffle."""
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillwise.runtime.scratch import Workspace
+
+_SETTINGS = {
+    # Buckets by one column then also serve a join on that column and others.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    "spark.sql.sources.bucketing.enabled": "true",
+    "spark.sql.sources.bucketing.maxBuckets": str(2**31 - 1),
+    # Lets a scan tell the join that its buckets are sorted already.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+
+class SortedRelations(Workspace):
+    """A workspace with a `session` of its own, whose settings for merge joins touch no other job."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.session = spark.newSession()
+        inherited = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
+        for name, value in (inherited | _SETTINGS).items():
+            self.session.conf.set(name, value)
+        self._tables: list[str] = []
+        super().__init__(spark, label)
+
+    def __exit__(self, *error: object) -> None:
+        try:
+            for name in self._tables:
+                self.session.sql(f"drop table if exists {name}")
+        finally:
+            super().__exit__(*error)
+
+    def take_over(self, rows: DataFrame) -> DataFrame:
+        """`rows` of any session, stored, as a table of this workspace's session."""
+        path = self._paths.pop(self.store(rows))
+        table = self.session.read.schema(rows.schema).parquet(path)
+        self._paths[table] = path
+        return table
+
+    def store_sorted(self, rows: DataFrame, n_buckets: int, key: str, *order: str) -> DataFrame:
+        """`rows` in buckets by `key`, each sorted by `key` and `order`.
+
+        They should come from `repartition(n_buckets, key)`, which gives every bucket a single file.
+        """
+        name, path = f"tillwise_{uuid.uuid4().hex}", self.new_path()
+        self._tables.append(name)
+        writer = rows.write.bucketBy(n_buckets, key).sortBy(key, *order)
+        writer.saveAsTable(name, format="parquet", path=path, compression="zstd", **{"parquet.writer.version": "v2"})
+        table = self.session.table(name)
+        self._paths[table] = path
+        return table
