@@ -2,6 +2,7 @@ import re
 from collections import Counter
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 
 from tests.helpers import assert_same_rows, rows_of
@@ -9,7 +10,7 @@ from tests.llm.texts import ODD_ROWS, prose, with_clashing_columns
 from tillwise.llm import collocations, queries
 from tillwise.llm.collocations import Mining, mine_phrases, strongest_phrases
 from tillwise.llm.corpus import read_documents
-from tillwise.llm.sorted_relations import SortedRelations
+from tillwise.llm.kernels.occurrences import Occurrences, group_counts, tallies
 from tillwise.runtime.frames import local_table
 
 
@@ -46,9 +47,9 @@ def table(spark, docs: list[tuple]):
     return with_clashing_columns(local_table(spark, docs, "lang string, text string").selectExpr("*", "1 as piece"))
 
 
-@pytest.mark.parametrize(("mining", "hot_groups"), [(Mining(4, 2, 70), 25), (Mining(2, 1), 0)])
-def test_phrases_of_odd_rows_match_plain_counting(spark, monkeypatch, mining, hot_groups):
-    monkeypatch.setattr(collocations, "HOT_GROUPS", hot_groups)
+@pytest.mark.parametrize(("mining", "block_bytes"), [(Mining(4, 2, 70), 500), (Mining(2, 1), 1 << 20)])
+def test_phrases_of_odd_rows_match_plain_counting(spark, monkeypatch, mining, block_bytes):
+    monkeypatch.setattr(collocations, "BLOCK_TEXT_BYTES", block_bytes)
     docs = [(None if doc_id is None else "aa", text) for doc_id, text in ODD_ROWS]
     docs += [(("aa", "und", None, "")[n % 4], prose(n, 80, 12).replace("ra ", "ra; ")) for n in range(40)]
     docs += [("bb", f"ha HA ha\tha  ha. New York,new\x0byork É É é {'y' * 300} z! New York City")] * 3
@@ -57,30 +58,26 @@ def test_phrases_of_odd_rows_match_plain_counting(spark, monkeypatch, mining, ho
     assert_same_rows(rows_of(strongest_phrases(found, 30)), plain_strongest(expected, 30))
 
 
-def test_an_empty_table_leaves_no_rows_no_tables_and_no_settings(spark):
-    assert strongest_phrases(mine_phrases(table(spark, [])), 5).isEmpty()
-    assert not spark.catalog.listTables() and spark.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+@pytest.mark.parametrize("docs", [[], [("aa", None), ("aa", "each word only once")]], ids=["empty", "nothing_frequent"])
+def test_a_table_without_candidates_gives_no_rows(spark, docs):
+    assert strongest_phrases(mine_phrases(table(spark, docs)), 5).isEmpty()
 
 
 def test_scores_are_exact_beyond_64_bits_and_the_first_of_equal_cuts_counts(spark):
     a = 10**15 + 1
-    rows = [("aa", "x y", a, [a + 1, a], [a, a], None), ("aa", "x y z", a, [3 * a, 2 * a, a], [3 * a + 1, 2 * a, a], a)]
-    schema = "lang string, phrase string, a bigint, heads array<bigint>, tails array<bigint>, extended bigint"
-    scored = collocations._scored(local_table(spark, rows, schema), Mining())
+    counts = {"p": a + 1, "q": a, "p q": a, "x": 3 * a, "x y": 2 * a, "x y z": a, "y z": 2 * a, "z": 3 * a + 1}
+    frequent = local_table(spark, counts.items(), "phrase string, a bigint").selectExpr("*", "'aa' as lang")
+    scored = collocations._scored(frequent, Mining()).where(f"a = {a}")
     assert rows_of(scored, "l", "r", "score") == [(a + 1, a, 999_999), (3 * a, 2 * a, 166_666)]
 
 
-def test_a_relation_has_one_file_per_bucket_and_is_extended_without_a_shuffle(spark, monkeypatch):
-    monkeypatch.setattr(collocations, "HOT_GROUPS", 3)
-    with SortedRelations(spark, "trial") as work:
-        words = work.session.range(700).selectExpr("id div 7 as piece", "int(id % 7) as position", "string(id % 9) phrase")
-        groups = work.session.range(9).selectExpr("string(id) as phrase", "id", "10 * id + 10 as a")
-        kept = collocations._of_frequent_groups(words.repartition(4, "piece"), groups, ["phrase"], 4)
-        occurrences = work.store_sorted(kept, 4, "piece", "position")
-        longer = collocations._extended(occurrences)
-        plan = longer._jdf.queryExecution().executedPlan().toString()
-        assert len(occurrences.inputFiles()) == 4 and longer.count() == 600
-        assert "SortMergeJoin" in plan and "Exchange" not in plan
+def test_only_occurrences_of_frequent_groups_are_extended():
+    words = Occurrences.of_words(pa.array(["aa"] * 2), pa.array(["a b rare b. a a", "b"]), ".", " ")
+    block = words.packed().append_column("block", pa.array([0]))
+    verdicts = group_counts(pa.Table.from_batches(tallies(block, 3)), 2)
+    longer = Occurrences.of_frequent(block, verdicts.filter(verdicts["block"].is_valid())).extended()
+    assert words.places.tolist() == [0, 1, 2, 3, 5, 6, 8] and longer.places.tolist() == [0, 5]
+    assert [group[3:] for group in longer.groups.take(longer.slots).to_pylist()] == [b" a b", b" a a"]
 
 
 def test_the_job_matches_plain_counting(spark, medium_dir):

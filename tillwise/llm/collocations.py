@@ -1,58 +1,57 @@
 """Mining phrases whose words belong together, relationally in the manner of SETM (Houtsma and Swami, 1995).
 
-The occurrences of the frequent phrases of one length are a stored relation `(piece, position, id)`, in sorted buckets.
-Merge-joining it to itself at adjacent positions gives the occurrences of the candidates that are one word longer. Those
-are grouped and counted, and a semi-join with the frequent groups leaves the next relation. Phrases are known by the ids
-of their groups, never by a hash, so all counts are exact.
+The occurrences of the candidates of one length are a stored relation, sorted by piece and position. They are grouped
+and counted, and a semi-join keeps those of the frequent groups. Merge-joining what is left to itself at adjacent
+positions gives the relation of the next length. Phrases are compared as text, never by a hash, so counts are exact.
 
-The merge joins shuffle nothing, and counts are pre-aggregated. In a semi-join, the occurrences of the most frequent
-groups stay where they are and meet a broadcast of bounded size; only the others travel, and none of those is hot.
+A relation is stored in blocks of whole documents, each one row of arrays, so a merge join never leaves its block. For
+the count, a block sends each of its distinct groups once to the group's shard, however hot the group is, and the shard
+sends back the frequent ones for the semi-join. Nothing is collected, and the broadcasts are bounded.
 """
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.corpus import lower_ascii, text_or_empty
-from tillwise.llm.sorted_relations import SortedRelations
+from tillwise.llm.corpus import text_or_empty
+from tillwise.llm.kernels.occurrences import BLOCK, TALLY, VERDICT, Occurrences, group_counts, tallies
+from tillwise.llm.kernels.text import small_batches
 from tillwise.runtime.joins import lookup, salted_join
 from tillwise.runtime.ordering import total_before
-from tillwise.runtime.scratch import new_folder
-from tillwise.runtime.tasks import task_count
+from tillwise.runtime.scratch import Workspace, store
+from tillwise.runtime.tasks import by_task, task_count
 
 NO_LANGUAGE = "und"
-# The most words in a bucket of an occurrence relation, and the fewest that are worth one.
-BUCKET_WORDS = 2_000_000
-SMALLEST_BUCKET_WORDS = 100_000
-# A semi-join broadcasts at most this many groups, and none whose phrase is longer than the second number.
-HOT_GROUPS = 50_000
-HOT_PHRASE_BYTES = 256
-
-_PLACE = ["piece", "position"]
-# A longer phrase is the overlap of two phrases that are one word shorter.
-_HALVES = ["front", "back"]
+BLOCK_TEXT_BYTES = 4 << 20
+# The most groups of blocks that a shard receives, and the fewest that are worth a shard.
+SHARD_GROUPS = 1_000_000
+SMALLEST_SHARD_GROUPS = 50_000
+BLOCKS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
 class Mining:
-    """Texts are cut into pieces at `breaks`, and a phrase is 2 to `max_words` matches of `word` in a row in one piece.
+    """Texts are cut into pieces at the ASCII `breaks`, and those into words at the `blanks`.
 
-    It is a candidate if it occurs `min_count` times. It is absorbed if a candidate that holds it occurs at least
-    `absorbing_percent` times as often, in hundredths.
+    A phrase is 2 to `max_words` words in a row in one piece, and a candidate if it occurs `min_count` times. It is
+    absorbed if a longer candidate that holds it has at least `absorbing_percent` of its occurrences.
     """
 
     max_words: int = 3
     min_count: int = 10
     absorbing_percent: int = 50
-    breaks: str = r"[.,;:!?\x0A-\x0D]"
-    word: str = r"[^\x20\x09]+"
+    breaks: str = ".,;:!?\n\v\f\r"
+    blanks: str = " \t"
 
     def __post_init__(self) -> None:
         if self.max_words < 2 or self.min_count < 1:
             raise ValueError("Phrases have at least two words and occur at least once.")
+        if " " not in self.blanks or not (self.breaks + self.blanks).isascii():
+            raise ValueError("Breaks and blanks must be ASCII, and the space is a blank.")
 
 
 def mine_phrases(docs: DataFrame, mining: Mining = Mining()) -> DataFrame:
@@ -64,29 +63,19 @@ def mine_phrases(docs: DataFrame, mining: Mining = Mining()) -> DataFrame:
     A null `lang` is "und", and a null text is empty. Texts are read whole, repeated rows count again, ids and other
     columns are ignored, and an empty table gives no rows.
     """
-    spark, result = docs.sparkSession, new_folder(docs.sparkSession, "phrases")
-    with SortedRelations(spark, "occurrences") as work:
-        pieces = work.take_over(_pieces(docs, mining))
-        vocabulary = work.store(_words(pieces, mining).groupBy("lang", "phrase").agg(F.count("*").alias("a")))
-        totals = work.store(vocabulary.groupBy("lang").agg(F.sum("a").alias("n")))
-        n_words = totals.selectExpr("zeroifnull(sum(n))").first()[0]
-        n_buckets = task_count(spark, n_words, SMALLEST_BUCKET_WORDS, BUCKET_WORDS)
-
-        words = vocabulary.where(F.col("a") >= mining.min_count)
-        columns = ["phrase as last_word", "array(a) as heads", "array(a) as tails", "monotonically_increasing_id() as id"]
-        levels = [work.store(words.selectExpr("*", *columns))]
-        candidates, key, source = _words(pieces.repartition(n_buckets, "piece"), mining), ["lang", "phrase"], pieces
-        while len(levels) < mining.max_words:
-            kept = _of_frequent_groups(candidates, levels[-1], key, n_buckets)
-            occurrences = work.store_sorted(kept, n_buckets, *_PLACE)
-            work.discard(source)
-            candidates, key, source = _extended(occurrences), _HALVES, occurrences
-            groups = candidates.groupBy(*key).agg(F.count("*").alias("a"))
-            levels.append(work.store(_described(work.store(groups.where(F.col("a") >= mining.min_count)), levels[-1])))
-
-        judged = map(_with_extension_count, levels[1:], [*levels[2:], levels[-1].limit(0)])
-        lookup(_scored(reduce(DataFrame.union, judged), mining), totals, "lang").write.parquet(result)
-    return spark.read.parquet(result).select("lang", "phrase", "n_words", "a", "l", "r", "n", "score", "absorbed")
+    with Workspace(docs.sparkSession, "occurrences") as work:
+        relation, levels = _words(docs, mining), []
+        for _ in range(mining.max_words):
+            stored = work.store(relation.withColumn("block", F.monotonically_increasing_id()))
+            if levels:
+                work.discard(levels[-1].relation)
+            levels.append(_Level.counted(stored, mining.min_count, work))
+            relation = levels[-1].extended()
+
+        totals = levels[0].counts.where("phrase is null").groupBy("lang").agg(F.sum("a").alias("n"))
+        frequent = reduce(DataFrame.union, [level.counts for level in levels]).where("phrase is not null")
+        scored = lookup(_scored(frequent, mining), totals, "lang")
+        return store(scored.select("lang", "phrase", "n_words", "a", "l", "r", "n", "score", "absorbed"), "phrases")
 
 
 def strongest_phrases(phrases: DataFrame, n_best: int) -> DataFrame:
@@ -96,79 +85,79 @@ def strongest_phrases(phrases: DataFrame, n_best: int) -> DataFrame:
     """
     order = [F.desc("score"), F.desc("a"), "phrase"]
     placed = total_before(phrases.where("not absorbed"), ["lang"], order, F.lit(1), "before")
-    return placed.where(F.col("before") < n_best).selectExpr("lang", "before + 1 as rank", *"phrase a l r n score".split())
-
-
-def _pieces(docs: DataFrame, mining: Mining) -> DataFrame:
-    """`(lang, text, piece)`. The pieces' numbers hold only once they are stored."""
-    texts = F.explode_outer(F.split(lower_ascii(text_or_empty()), mining.breaks))
-    cut = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), texts.alias("text"))
-    return cut.where("text != ''").withColumn("piece", F.monotonically_increasing_id())
-
-
-def _words(pieces: DataFrame, mining: Mining) -> DataFrame:
-    """The occurrences `(lang, piece, position, phrase)` of all phrases of one word."""
-    # For a plain explode Spark adds a not-empty filter, which would search every piece twice.
-    words = F.posexplode_outer(F.regexp_extract_all("text", F.lit(mining.word), 0)).alias("position", "phrase")
-    return pieces.select("lang", "piece", words).where("phrase is not null")
-
+    best = placed.where(F.col("before") < n_best)
+    return best.selectExpr("lang", "before + 1 as rank", "phrase", "a", "l", "r", "n", "score")
 
-def _of_frequent_groups(candidates: DataFrame, groups: DataFrame, key: list[str], n_buckets: int) -> DataFrame:
-    """The semi-join: `(piece, position, id)` for the candidates whose `key` is that of one of the `groups`.
 
-    The candidates come partitioned by piece, and so does the result.
-    """
-    is_short = F.octet_length("phrase") <= HOT_PHRASE_BYTES
-    # A corpus of n words has under sqrt(2 n) different counts, and far fewer magnitudes.
-    magnitude = F.floor(8 * F.log2("a"))
-    n_groups, first_cold = 0, -1
-    for step, n_more in sorted(groups.where(is_short).groupBy(magnitude).count().collect(), reverse=True):
-        n_groups += n_more
-        if n_groups > HOT_GROUPS:
-            first_cold = step
-            break
-    is_hot = is_short & (magnitude > first_cold)
-    hot, cold = F.broadcast(groups.where(is_hot).select(*key, "id")), groups.where(~is_hot).select(*key, "id")
-    staying = candidates.join(hot, key).select(*_PLACE, "id")
-    travelling = candidates.join(hot, key, "left_anti").join(cold.hint("shuffle_hash"), key).select(*_PLACE, "id")
-    return staying.union(travelling.repartition(n_buckets, "piece"))
-
-
-def _extended(occurrences: DataFrame) -> DataFrame:
-    """The merge join: `(piece, position, front, back)` wherever frequent phrases begin at two adjacent positions."""
-    fronts = occurrences.selectExpr(*_PLACE, "id as front")
-    backs = occurrences.selectExpr("piece", "position - 1 as position", "id as back")
-    return fronts.join(backs.hint("merge"), _PLACE)
-
-
-def _described(groups: DataFrame, shorter: DataFrame) -> DataFrame:
-    """Give frequent `(front, back, a)` ids and words, and the counts of their first and last 1, 2, ... words."""
-    fronts = shorter.selectExpr("id as front", "lang", "phrase", "heads")
-    backs = shorter.selectExpr("id as back", "last_word", "tails")
-    sides = salted_join(groups, fronts, "front"), salted_join(groups.drop("a"), backs, "back")
-    return DataFrame.join(*sides, _HALVES).selectExpr(
-        *_HALVES,
-        "lang",
-        "concat(phrase, ' ', last_word) as phrase",
-        "a",
-        "last_word",
-        "array_append(heads, a) as heads",
-        "array_append(tails, a) as tails",
-        "monotonically_increasing_id() as id",
+@dataclass(frozen=True)
+class _Level:
+    """The stored occurrence `relation` of the candidates of one length, and the shards' `verdicts` on its groups."""
+
+    relation: DataFrame
+    n_blocks: int
+    verdicts: DataFrame
+
+    @classmethod
+    def counted(cls, relation: DataFrame, min_count: int, work: Workspace) -> "_Level":
+        n_blocks, n_groups = relation.selectExpr("count(*)", "zeroifnull(sum(n_groups))").first()
+        n_shards = task_count(relation.sparkSession, n_groups, SMALLEST_SHARD_GROUPS, SHARD_GROUPS)
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from tallies(batch, n_shards)
+
+        shards = by_task(relation.select("block", "groups", "counts").mapInArrow(deal, TALLY), "shard", n_shards)
+        verdicts = shards.applyInArrow(lambda shard: group_counts(shard, min_count), VERDICT)
+        return cls(relation, n_blocks, work.store(verdicts))
+
+    @property
+    def counts(self) -> DataFrame:
+        """`(lang, phrase, a)` of the frequent groups, and partial totals of each language under a null phrase."""
+        return self.verdicts.where("a is not null").select("lang", "phrase", "a")
+
+    def extended(self) -> DataFrame:
+        """The relation of the next length."""
+
+        def extend(block: pa.Table, verdicts: pa.Table) -> pa.Table:
+            return pa.Table.from_batches([Occurrences.of_frequent(block, verdicts).extended().packed()])
+
+        n_tasks = task_count(self.relation.sparkSession, self.n_blocks, 1, BLOCKS_PER_TASK)
+        replies = self.verdicts.where("block is not null").select("block", "slots", "groups")
+        sides = self.relation.select("block", "gaps", "slots"), replies
+        blocks, replies = (side.repartition(n_tasks, "block").groupBy("block") for side in sides)
+        return blocks.cogroup(replies).applyInArrow(extend, BLOCK)
+
+
+def _words(docs: DataFrame, mining: Mining) -> DataFrame:
+    """The relation of all phrases of one word."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, BLOCK_TEXT_BYTES):
+            yield Occurrences.of_words(batch["lang"], batch["text"], mining.breaks, mining.blanks).packed()
+
+    lang = F.coalesce(F.make_valid_utf8("lang"), F.lit(NO_LANGUAGE))
+    return docs.select(lang.alias("lang"), text_or_empty().alias("text")).mapInArrow(split, BLOCK)
+
+
+def _scored(frequent: DataFrame, mining: Mining) -> DataFrame:
+    """Score the phrases among the frequent `(lang, phrase, a)`, which hold all their parts too."""
+    sized = frequent.withColumn("n_words", F.expr("size(split(phrase, ' '))")).where("n_words > 1")
+    cuts = sized.selectExpr("*", "explode(sequence(1, n_words - 1)) as k")
+    halves = "array(substring_index(phrase, ' ', k), substring_index(phrase, ' ', k - n_words))"
+    parts = cuts.selectExpr("*", f"posexplode({halves}) as (side, part)")
+    known = frequent.selectExpr("lang", "phrase as part", "a as f").hint("merge")
+
+    a, left, right = (f"cast({count} as decimal(19, 0))" for count in ("a", "sides[2 * k - 2].f", "sides[2 * k - 1].f"))
+    cut = f"struct(1000000 * {a} * {a} div ({left} * {right}) as score, k, bigint({left}) as l, bigint({right}) as r)"
+    weakest = (
+        salted_join(parts, known, ["lang", "part"], "inner")
+        .groupBy("lang", "phrase", "n_words", "a")
+        .agg(F.expr("sort_array(collect_list(struct(k, side, f))) as sides"))
+        .withColumn("cut", F.expr(f"array_min(transform(sequence(1, n_words - 1), k -> {cut}))"))
     )
-
-
-def _with_extension_count(groups: DataFrame, longer: DataFrame) -> DataFrame:
-    """Add `extended`, the largest count of a candidate that holds the phrase. One of the next length has it."""
-    holders = longer.select(F.explode(F.array(*_HALVES)).alias("id"), "a")
-    return groups.join(holders.groupBy("id").agg(F.max("a").alias("extended")), "id", "left")
-
-
-def _scored(groups: DataFrame, mining: Mining) -> DataFrame:
-    a, left, right = (f"cast({count} as decimal(19, 0))" for count in ("a", "heads[k - 1]", "tails[n_words - k - 1]"))
-    cut = f"""struct(
-        1000000 * {a} * {a} div ({left} * {right}) as score, k, bigint({left}) as l, bigint({right}) as r)"""
-    sized = groups.withColumn("n_words", F.size("heads"))
-    weakest = sized.withColumn("cut", F.expr(f"array_min(transform(sequence(1, n_words - 1), k -> {cut}))"))
-    absorbed = f"coalesce(100 * extended >= {mining.absorbing_percent} * a, false) as absorbed"
-    return weakest.selectExpr("lang", "phrase", "n_words", "a", "cut.l", "cut.r", "cut.score", absorbed)
+    # No phrase is more frequent than its parts, so of all that hold a phrase, those of one more word decide.
+    held = parts.where("n_words > 2 and k = if(side = 0, n_words - 1, 1)")
+    holders = held.groupBy("lang", F.col("part").alias("phrase")).agg(F.max("a").alias("most")).hint("merge")
+    absorbed = f"coalesce(100 * most >= {mining.absorbing_percent} * a, false) as absorbed"
+    judged = weakest.join(holders, ["lang", "phrase"], "left")
+    return judged.selectExpr("lang", "phrase", "n_words", "a", "cut.l", "cut.r", "cut.score", absorbed)
