@@ -62,6 +62,7 @@ CASES = [
     (item_neighbours.rec_item_knn, item_neighbours_sql.REC_ITEM_KNN),
     (item_neighbours.rec_own, item_neighbours_sql.REC_OWN),
     (item_neighbours.item_cosine, item_neighbours_sql.ITEM_COSINE),
+    (item_neighbours.rec_user_knn, item_neighbours_sql.REC_USER_KNN),
     (item_neighbours.knn_k_sweep, item_neighbours_sql.KNN_K_SWEEP),
     (item_neighbours.sentinel_ablation, item_neighbours_sql.SENTINEL_ABLATION),
     (stored_model.rec_from_vectors, stored_model_sql.REC_FROM_VECTORS),

@@ -1,4 +1,4 @@
-"""The results of the item-to-item jobs, in DuckDB SQL. These are the brute-force definitions, for small data."""
+"""The results of the neighbourhood jobs, in DuckDB SQL. These are the brute-force definitions, for small data."""
 
 from tillwise.plans.shared_sql import WINDOWS, by_units
 
@@ -57,6 +57,30 @@ SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY round(cosine, 9
        neighbor_id, cosine
 FROM cosines QUALIFY rank <= 5"""
 
+REC_USER_KNN = f"""
+WITH {WINDOWS},
+ratings AS (SELECT user_id, item_id, sum(quantity) AS rating FROM train GROUP BY ALL),
+users AS (
+    SELECT user_id, sqrt(sum(rating ** 2)) AS norm, sum(rating) / (SELECT count(DISTINCT item_id) FROM train) AS mean
+    FROM ratings GROUP BY user_id),
+dots AS (
+    SELECT a.user_id, b.user_id AS neighbor_id, sum(a.rating * b.rating) AS dot
+    FROM ratings AS a JOIN ratings AS b ON a.item_id = b.item_id AND a.user_id != b.user_id GROUP BY ALL),
+nearest AS (
+    SELECT dots.user_id, neighbor_id, dot / (a.norm * b.norm) AS cosine, a.mean, b.mean AS neighbor_mean
+    FROM dots JOIN users AS a ON a.user_id = dots.user_id JOIN users AS b ON b.user_id = neighbor_id WHERE dot > 0
+    QUALIFY row_number() OVER (PARTITION BY dots.user_id ORDER BY round(cosine, 9) DESC, neighbor_id) <= 5),
+candidates AS (SELECT DISTINCT nearest.user_id, item_id FROM nearest JOIN ratings ON ratings.user_id = neighbor_id),
+predictions AS (
+    SELECT user_id, item_id, mean + sum(cosine * (coalesce(rating, 0) - neighbor_mean)) / sum(cosine) AS predicted
+    FROM candidates JOIN nearest USING (user_id)
+    LEFT JOIN (SELECT user_id AS neighbor_id, item_id, rating FROM ratings) USING (neighbor_id, item_id)
+    GROUP BY user_id, item_id, mean)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(predicted, 9) DESC, item_id)::INT AS rank,
+       item_id, predicted, bought IS NOT NULL AS is_hit
+FROM predictions LEFT JOIN (SELECT DISTINCT user_id, item_id, true AS bought FROM holdout) USING (user_id, item_id)
+QUALIFY rank <= 5"""
+
 KNN_K_SWEEP = f"WITH {WINDOWS} " + " UNION ALL ".join(
     f"SELECT {k} AS k, count(*) AS n_users, avg(precision) AS precision_at_5 FROM ({_precisions(_BINARY, k)})"
     for k in range(1, 7)
