@@ -73,10 +73,33 @@ def test_every_data_line_is_loaded_or_quarantined_once(spark, odd_dir, tmp_path)
     assert store.quarantine().where("file_name = 'values.csv'").count() == 9
 
 
-def test_files_are_loaded_from_a_landing_folder(spark, tmp_path):
-    (tmp_path / "shop.csv").write_bytes(f"{shops.HEADER}\r\n1,2,3,4,5.25,96\r\n".encode())
-    parsed = parse_deliveries(deliveries.read_deliveries(spark, str(tmp_path)))
-    assert rows_of(parsed) == [("shop.csv", 1, 2, 3, 4, 5.25, 96, 2, None, None)]
+@pytest.mark.parametrize("split_bytes", [37, 1 << 20])
+def test_a_landing_folder_loads_like_the_table_of_its_files_wherever_they_are_split(spark, tmp_path, split_bytes):
+    files = dict(shops.odd_shop()["purchase_files"])
+    landing, session = tmp_path / "landing", spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    landing.mkdir()
+    for delivered in (["good.csv"], files, []):
+        for name in delivered:
+            (landing / name).write_bytes((files[name] or "").encode())
+        ledger = loading.load_purchase_log(session, str(landing), f"{tmp_path}/split")
+
+    whole = PurchaseStore(spark, f"{tmp_path}/whole")
+    whole.load(local_table(spark, files.items(), tables.PURCHASE_FILES))
+    assert rows_of(ledger) == rows_of(whole.ledger()) and ledger.count() == 18
+    assert PurchaseStore(spark, f"{tmp_path}/split").n_loads() == 2
+
+
+def test_one_large_file_is_loaded_by_several_tasks_under_its_line_numbers(spark, tmp_path):
+    # Every seventh line is deliberately corrupted.
+    lines = [f"{n},2,3,{'' if n % 7 == 0 else 4},5.25,96" for n in range(2, 30_000)]
+    (tmp_path / "log.csv").write_bytes("\r\n".join([f"\ufeff{shops.HEADER}", *lines, ""]).encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 100_000)
+    ledger = loading.load_purchase_log(session, f"{tmp_path}/log.csv", f"{tmp_path}/table")
+    expected = [(n, n, None) if n % 7 else (n, None, line) for n, line in enumerate(lines, 2)]
+    assert rows_of(ledger, "line_no", "user_id", "raw_line") == expected
+    assert len(PurchaseStore(spark, f"{tmp_path}/table").lines().inputFiles()) >= 6
 
 
 def test_long_files_parse_the_same_in_pieces(spark, odd_dir, monkeypatch):

@@ -1,4 +1,4 @@
-"""The command line: import CSV exports, list the jobs, run one, or keep a table current from a stream of purchases."""
+"""The command line: import or load CSV files, list the jobs, run one, or keep a table current from a stream."""
 
 import argparse
 import importlib
@@ -11,7 +11,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from tillwise import plans
-from tillwise.plans.loading import import_exports
+from tillwise.plans.loading import import_exports, load_purchase_log
 from tillwise.session import build_session
 from tillwise.sources.commits import superseded
 from tillwise.sources.tables import Tables
@@ -51,6 +51,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         _stream(options, parser)
     elif options.command == "import":
         import_exports(build_session(), options.purchases, options.products, options.households, options.data)
+    elif options.command == "load":
+        load_purchase_log(build_session(), options.purchases, options.output).groupBy("reason").count().show()
     elif options.command == "superseded":
         for folder in superseded(build_session(), options.output):
             print(folder)
@@ -69,6 +71,10 @@ def _parser() -> argparse.ArgumentParser:
         importing.add_argument(f"--{table}", required=True, help=f"headered CSV file or folder of the {table}")
     importing.add_argument("--data", required=True, help="folder for the new tables")
 
+    loading = commands.add_parser("load", help="validate CSV files of till lines of any size, and set bad lines aside")
+    loading.add_argument("--purchases", required=True, help="unquoted, headered CSV file, or a folder of them")
+    loading.add_argument("--output", required=True, help="folder of the typed table and its quarantine")
+
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=jobs(), metavar="job")
     start = run.add_mutually_exclusive_group(required=True)

@@ -5,10 +5,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.runtime.joins import lookup
+from tillwise.runtime.scratch import Workspace, materialize
 from tillwise.sources.commits import CommitFolder
+from tillwise.sources.numbered_lines import numbered_lines
 from tillwise.sources.tables import KEY_ALIASES, LINE_COLUMNS, LINE_TYPES, LINES
 
-# Long files are parsed in pieces of this many lines, each wherever the shuffle puts it.
+# Long files that come as rows of a table are parsed in pieces of this many lines, each wherever the shuffle puts it.
 PIECE_LINES = 5_000
 
 _INTEGER = r"\A-?[0-9]+\z"
@@ -16,25 +19,13 @@ _MONEY = r"\A-?[0-9]+(\.[0-9]{1,2})?\z"
 _STORED = f"file_name string, {LINES}, line_no bigint, line string, reason string"
 
 
-def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a landing folder as `(file_name, csv_text)`."""
-    return spark.read.text(folder, wholetext=True).selectExpr("_metadata.file_name", "value as csv_text")
-
-
 def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     """Turn `(file_name, csv_text)` into one row per non-empty data line; a file sent twice counts once.
 
     A valid line has its six typed values and a null `reason`. Any other keeps its text in `line`, and
     `reason` is `bad_header`, `field_count` or `bad_<column>`.
     """
-    lines = _data_lines(deliveries).withColumn("fields", F.split("line", ","))
-    typed = lines.withColumns({name: _typed_field(name) for name in LINE_COLUMNS})
-    reason = F.when(~F.col("header_ok"), "bad_header").when(F.expr("size(fields) != width"), "field_count")
-    for name in LINE_COLUMNS:
-        reason = reason.when(F.isnull(name), f"bad_{name}")
-    return typed.withColumn("reason", reason).selectExpr(
-        "file_name", *LINE_COLUMNS, "line_no", "if(reason is null, null, line) as line", "reason"
-    )
+    return _judged(_data_lines(deliveries))
 
 
 class PurchaseStore:
@@ -44,16 +35,23 @@ class PurchaseStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
         self._loads = CommitFolder(spark, folder, _STORED)
 
     def load(self, deliveries: DataFrame) -> None:
         """Load those files of `deliveries` that no earlier load took."""
         fresh = deliveries.join(self.files(), "file_name", "left_anti")
-        if fresh.isEmpty():
-            return
-        names = fresh.selectExpr("file_name", "'files' as part").distinct()
-        lines = parse_deliveries(fresh).selectExpr("*", "if(reason is null, 'lines', 'quarantine') as part")
-        self._loads.append(lines.unionByName(names, allowMissingColumns=True), partition_by=["part"])
+        if not fresh.isEmpty():
+            self._commit(fresh, parse_deliveries(fresh))
+
+    def load_files(self, path: str) -> None:
+        """`load` for a file or a landing folder. A file may have any size: it is split over tasks like any table."""
+        with Workspace(self._spark, "deliveries") as work:
+            lines = numbered_lines(self._spark, path, work, skip=self.files())
+            headers = materialize(_with_layout(lines.where("line_no = 1").selectExpr("file_name", "line as header")))
+            if not headers.isEmpty():
+                data = lines.where("line_no > 1 and line != ''")
+                self._commit(headers, _judged(lookup(data, headers, "file_name", "inner", rereadable=True)))
 
     def files(self) -> DataFrame:
         """The name of every file taken so far, empty and rejected ones included."""
@@ -71,6 +69,17 @@ class PurchaseStore:
         """The rejected lines: where each stood, its text and why it was refused."""
         return self._loads.read(partition="part=quarantine").select("file_name", "line_no", "line", "reason")
 
+    def ledger(self) -> DataFrame:
+        """Every line under its `line_no`: a valid one with its values, a rejected one with `reason` and `raw_line`."""
+        valid = self._loads.read(partition="part=lines").select("file_name", "line_no", *LINE_COLUMNS)
+        rejected = self.quarantine().selectExpr("file_name", "line_no", "reason", "line as raw_line")
+        return valid.unionByName(rejected, allowMissingColumns=True)
+
+    def _commit(self, files: DataFrame, judged: DataFrame) -> None:
+        names = files.selectExpr("file_name", "'files' as part").distinct()
+        lines = judged.selectExpr("*", "if(reason is null, 'lines', 'quarantine') as part")
+        self._loads.append(lines.unionByName(names, allowMissingColumns=True), partition_by=["part"])
+
 
 def _data_lines(deliveries: DataFrame) -> DataFrame:
     """Each non-empty line after the first, with what its file's header says about the fields."""
@@ -86,23 +95,39 @@ def _data_lines(deliveries: DataFrame) -> DataFrame:
         )
         .dropDuplicates(["file_name", "piece"])
     )
-    aliases = " ".join(f"when '{source}' then '{name}'" for source, name in KEY_ALIASES.items())
-    names = f"transform(split(lower(header), ','), name -> case name {aliases} else name end)"
-    named_once = " and ".join(f"size(filter(names, name -> name = '{name}')) = 1" for name in LINE_COLUMNS)
     return (
-        pieces.withColumn("names", F.expr(names))
-        .selectExpr(
-            "*",
-            f"{named_once} as header_ok",
-            "size(names) as width",
-            *(f"int(array_position(names, '{name}')) - 1 as {name}_at" for name in LINE_COLUMNS),
-        )
+        _with_layout(pieces)
         .selectExpr("*", "posexplode(piece_lines) as (position, line)")
         .where("line != ''")
         .withColumn("line_no", F.expr(f"2 + piece * {PIECE_LINES}L + position"))
     )
 
 
+def _with_layout(rows: DataFrame) -> DataFrame:
+    """Replace `header` by what it says: whether it is valid, the number of fields, and where each column stands."""
+    aliases = " ".join(f"when '{source}' then '{name}'" for source, name in KEY_ALIASES.items())
+    names = f"transform(split(lower(header), ','), name -> case name {aliases} else name end)"
+    named_once = " and ".join(f"size(filter(names, name -> name = '{name}')) = 1" for name in LINE_COLUMNS)
+    return rows.withColumn("names", F.expr(names)).selectExpr(
+        *rows.drop("header").columns,
+        f"{named_once} as header_ok",
+        "size(names) as width",
+        *(f"int(array_position(names, '{name}')) - 1 as {name}_at" for name in LINE_COLUMNS),
+    )
+
+
+def _judged(lines: DataFrame) -> DataFrame:
+    """The typed values and the verdict of each numbered `line` that has its file's layout beside it."""
+    fields = lines.withColumn("fields", F.split("line", ","))
+    typed = fields.withColumns({name: _typed_field(name) for name in LINE_COLUMNS})
+    reason = F.when(~F.col("header_ok"), "bad_header").when(F.expr("size(fields) != width"), "field_count")
+    for name in LINE_COLUMNS:
+        reason = reason.when(F.isnull(name), f"bad_{name}")
+    return typed.withColumn("reason", reason).selectExpr(
+        "file_name", *LINE_COLUMNS, "line_no", "if(reason is null, null, line) as line", "reason"
+    )
+
+
 def _typed_field(name: str) -> Column:
     """The field as its column's type; null if it is not a plain number or does not fit."""
     text = F.expr(f"get(fields, {name}_at)")
