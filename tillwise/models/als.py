@@ -21,6 +21,7 @@ from tillwise.models import als_blocks, least_squares
 from tillwise.models.als_blocks import GRAM, VECTORS, FactorSpec, Side
 from tillwise.models.factor_model import FactorModel
 from tillwise.runtime.arrays import list_column, matrix
+from tillwise.runtime.frames import stack_tables
 from tillwise.runtime.joins import fits_broadcast, lookup
 from tillwise.runtime.scratch import materialize, materialize_iterations
 from tillwise.runtime.tasks import by_task, for_each, task_count
@@ -185,14 +186,22 @@ def fit_together(
 
 
 def fit_in_stages(
-    interactions: DataFrame, specs: Sequence[FactorSpec], stops: Sequence[int], seed: int = draws.DEFAULT_SEED
+    interactions: DataFrame,
+    specs: Sequence[FactorSpec],
+    stops: Sequence[int],
+    seed: int = draws.DEFAULT_SEED,
+    resumed: tuple[int, Sequence[DataFrame]] | None = None,
 ) -> Iterator[list[FactorModel]]:
     """The models of one training run after each of the rising iteration counts `stops`.
 
-    Users are solved once more against the final items, so their vectors are exact for the items served.
+    Users are solved once more against the final items, so their vectors are exact for the items served. A run can be
+    `resumed` from an iteration count and each model's item vectors at that count, and then ends as if never stopped.
     """
     problem = AlsProblem(interactions, specs)
     items, done = problem.random_items(seed), 0
+    if resumed:
+        done, vectors = resumed
+        items = stack_tables(dict(enumerate(vectors)), "model").selectExpr("model", "item_id as id", "factors")
     for stop in stops:
         items, done = problem.iterate(items, stop - done), stop
         yield problem.models(materialize_iterations(problem.solve_users(items)), items)
