@@ -90,5 +90,6 @@ def test_odd_rows_and_an_empty_table(spark):
 
 
 def test_the_job_matches_all_pairs(spark, small_dir):
-    counts = Counter(word for (text,) in rows_of(read_documents(spark, small_dir), "text") for word in plain_words(text))
+    texts = rows_of(read_documents(spark, small_dir), "text")
+    counts = Counter(word for (text,) in texts for word in plain_words(text))
     assert_same_rows(rows_of(queries.spelling_variants(spark, small_dir)), plain_variants(counts))

@@ -28,7 +28,7 @@ def plain_ids(text: str | None, end_id: int = 2) -> list[int]:
 
 
 def parquet_files(files) -> list[Path]:
-    return sorted(Path(files.folder).glob("*.parquet"))
+    return sorted(Path(files.folder).glob("tokens/*"))
 
 
 def rows_scanned(frame) -> int:
@@ -38,7 +38,7 @@ def rows_scanned(frame) -> int:
 
 @pytest.fixture(scope="module", params=["dictionary", "delta"])
 def layout(request):
-    return Layout(request.param, file_tokens=40_000, row_group_bytes=12_000, page_rows=16, compression="none")
+    return Layout(request.param, file_tokens=40_000, row_group_tokens=8_000, page_rows=16, compression="none")
 
 
 @pytest.fixture(scope="module")
@@ -60,13 +60,22 @@ def test_another_reader_finds_all_ids_in_order(files):
     assert stored["start"].to_pylist() == [0, *stored["end"].to_pylist()[:-1]]
 
 
+def test_the_manifest_and_the_bulk_read_agree_with_the_rows_and_nothing_is_overwritten(spark, files):
+    raw = [(*row[:-1], np.frombuffer(row[-1], "<u4").tolist()) for row in rows_of(files.raw_rows())]
+    assert raw == rows_of(files.rows())
+    for _, n_documents, first_id, last_id, start, end in rows_of(files.manifest()):
+        assert (n_documents, start, end) == (last_id - first_id + 1, raw[first_id][1], raw[last_id][2])
+    with pytest.raises(FileExistsError):
+        write_token_files(corpus(spark, []), files.folder, PATH, 2)
+
+
 def test_files_row_groups_encodings_and_page_indexes_are_as_asked(files, layout):
     for path in parquet_files(files):
         footer = pq.read_metadata(path)
         groups = [footer.row_group(number) for number in range(footer.num_row_groups)]
         assert len(groups) > 1 and sum(group.column(4).num_values for group in groups) < layout.file_tokens + 500
         for group in groups:
-            assert group.total_byte_size < 1.5 * layout.row_group_bytes
+            assert group.column(4).num_values < layout.row_group_tokens + 500
             assert all(group.column(at).has_column_index and group.column(at).has_offset_index for at in range(5))
             assert "DELTA_BINARY_PACKED" in group.column(0).encodings
         wanted = {"dictionary": "RLE_DICTIONARY", "delta": "DELTA_BINARY_PACKED"}[layout.encoding]
@@ -76,7 +85,8 @@ def test_files_row_groups_encodings_and_page_indexes_are_as_asked(files, layout)
 def test_selective_reads_decode_only_a_few_pages(files, layout, capsys):
     stream = [token for text in TEXTS for token in plain_ids(text)]
     for start, end in [(0, 1), (50_000, 50_400), (77, 77), (len(stream) - 3, len(stream) + 9)]:
-        assert [token for _, ids in rows_of(files.span(start, end), "start", "ids") for token in ids] == stream[start:end]
+        parts = rows_of(files.span(start, end), "start", "ids")
+        assert [token for _, ids in parts for token in ids] == stream[start:end]
     assert rows_of(files.documents(700, 702), "doc_id", "ids") == [(n, plain_ids(TEXTS[n])) for n in (700, 701, 702)]
     assert 0 < rows_scanned(files.span(50_000, 50_400)) <= 2 * layout.page_rows
     assert 0 < rows_scanned(files.documents(700, 702)) <= 2 * layout.page_rows

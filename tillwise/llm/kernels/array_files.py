@@ -11,7 +11,7 @@ from pyarrow import fs
 
 def write_arrays(uri: str, arrays: Mapping[str, np.ndarray]) -> None:
     """Write under a name of its own and rename, so that a lost or repeated task leaves no half-written file there."""
-    files, path = _locate(uri)
+    files, path = locate(uri)
     row = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(data)], data) for name, data in arrays.items()})
     files.create_dir(path.rpartition("/")[0])
     attempt = f"{path}.{uuid.uuid4().hex}"
@@ -22,13 +22,13 @@ def write_arrays(uri: str, arrays: Mapping[str, np.ndarray]) -> None:
 
 def map_arrays(uri: str) -> dict[str, np.ndarray]:
     """Read-only views of a file's arrays. A store that is not mounted cannot be mapped; its file is fetched whole."""
-    files, path = _locate(uri)
+    files, path = locate(uri)
     with pa.memory_map(path) if isinstance(files, fs.LocalFileSystem) else files.open_input_file(path) as source:
         row = pa.ipc.open_file(source).get_batch(0)
     return {name: row[name].values.to_numpy() for name in row.schema.names}
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
     if re.match("file:|/", uri):
         return fs.LocalFileSystem(), re.sub("^file:/*", "/", uri)
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))

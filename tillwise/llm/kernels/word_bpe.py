@@ -1,7 +1,10 @@
 """The encoder's word cache, for tokenizers that fold case, drop white space and mark the ends of words."""
 
 import json
+import re
 import string
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -20,14 +23,16 @@ _WORD_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
+# Each of these letters is normalised on its own, so a word of them can go straight to the tokenizer's model.
+_PLAIN_WORD = re.compile(r"[ \t\n\r]?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 class WordEncoder(Encoder):
-    """An `Encoder` that also knows where such a tokenizer's texts may be cut. Its ids are the library's for any file."""
+    """An `Encoder` that also knows where such a tokenizer's texts may be cut. It is exact for any file."""
 
     def __init__(self, tokenizer_file: bytes):
         super().__init__(tokenizer_file)
-        config = json.loads(tokenizer_file)
+        config, self._spelling = json.loads(tokenizer_file), None
         if _splits_into_words(config):
             pairs = np.zeros((256, 256), np.uint8)
             pairs[:, list(b" \t\n\r")] = BETWEEN
@@ -36,15 +41,33 @@ class WordEncoder(Encoder):
                 content = list(token["content"].encode())
                 pairs[content[:-1], content[1:]] = 0
             self._separable = pairs.ravel()
+            self._spelling = [self._as_the_model_sees(chr(code)) for code in range(256)]
+
+    def _as_the_model_sees(self, character: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        parts = splitter.pre_tokenize_str(normalizer.normalize_str(character) if normalizer else character)
+        return "".join(part for part, _ in parts)
+
+    def _encode_each(self, segments: list[str]) -> Iterator[bytes]:
+        plain = [self._spelling and _PLAIN_WORD.fullmatch(segment) for segment in segments]
+        others = super()._encode_each([segment for segment, is_plain in zip(segments, plain) if not is_plain])
+        tokenize = self._tokenizer.model.tokenize
+        for segment, is_plain in zip(segments, plain):
+            if is_plain:
+                yield array("I", [token.id for token in tokenize(segment.translate(self._spelling))]).tobytes()
+            else:
+                yield next(others)
 
 
 def _splits_into_words(config: dict) -> bool:
     normalizer, splitter = config["normalizer"] or {"normalizers": []}, config["pre_tokenizer"] or {}
+    steps, added = splitter.get("pretokenizers", [splitter]), config["added_tokens"]
     reaching = ("lstrip", "rstrip", "single_word", "normalized")
     return (
         all(step in _LOCAL_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
-        and splitter.get("pretokenizers", [splitter])[:1] == [_WORD_SPLIT]
-        and all(step["type"] == "ByteLevel" for step in splitter.get("pretokenizers", [])[1:])
-        and not any(token[flag] for token in config["added_tokens"] for flag in reaching)
+        and steps[:1] == [_WORD_SPLIT]
+        and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in steps[1:])
+        and not any(token[flag] for token in added for flag in reaching)
+        and all(set(token["content"]) & set(string.punctuation) for token in added)
         and not config["model"].get("dropout")
     )

@@ -12,7 +12,7 @@ from tillwise.llm.kernels.secret_rules import SHAPES
 from tillwise.llm.near_duplicates import Similarity, near_duplicate_groups
 from tillwise.llm.pseudonyms import pseudonymize
 from tillwise.llm.secret_scan import scan_secrets
-from tillwise.llm.token_files import id_bytes, write_token_files
+from tillwise.llm.token_files import write_token_files
 from tillwise.runtime.scratch import Workspace, new_folder
 
 COUNTING_TOKENIZER, TOKEN_LIMIT = "piece_bpe_32k.model", 4096
@@ -128,7 +128,7 @@ def exported_tokens(
     """Write all documents' token ids as Parquet lists, and read back each one's place, length and checksum."""
     folder, tokenizer = output_dir or new_folder(spark, "tokens"), tokenizer_file(EXPORT_TOKENIZER, tokenizer_dir)
     files = write_token_files(read_documents(spark, data_dir), folder, tokenizer, EXPORT_END_ID)
-    return files.rows().select("doc_id", "start", "n_tokens", F.crc32(id_bytes()).alias("ids_crc32"))
+    return files.raw_rows().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:

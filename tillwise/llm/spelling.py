@@ -57,7 +57,7 @@ def spelling_variants(occurrences: DataFrame, min_length: int = 5, min_count: in
         best = words.selectExpr("rank as best", "word as form", "n as form_n").hint("merge")
         forms = salted_join(near.where("best is not null"), best, "best").where(F.col("form_n") >= ratio * F.col("n"))
         forms = work.store(forms.select("word", "form", "form_n"))
-        described = near.join(forms.hint("merge"), "word", "left").join(_roots(forms, work).hint("merge"), "word", "left")
+        described = near.join(forms.join(_roots(forms, work).hint("merge"), "word").hint("merge"), "word", "left")
         columns = ["word", "form", "coalesce(root, word) as root", "n", "zeroifnull(n_near) as n_near", "form_n"]
         return store(described.selectExpr(*columns), "spelling-variants")
 

@@ -3,30 +3,40 @@
 A row is a document: its `ids`, and `start` and `end`, its place in the stream of all tokens. Rows rise by `doc_id`
 within a file and from file to file, so the statistics of row groups and the page indexes narrow a search by id or by
 token position to a few pages. Lengths and places are columns of their own, and reading them touches no token.
+
+A folder holds the files in `tokens` and, once all are written, a `manifest` of them. Spark's writer and reader handle
+a list one element at a time, so the tasks write the files, and read them in bulk, with PyArrow. They must be able to
+reach the folder through it.
 """
 
 import math
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillwise.llm.corpus import ids_and_texts
-from tillwise.llm.kernels.segments import SEGMENT_PORTION_BYTES, once_per_worker
-from tillwise.llm.kernels.text import binary_column, bytes_of, offsets_of, small_batches, text_portions
+from tillwise.llm.corpus import arrow_type, ids_and_texts
+from tillwise.llm.kernels.array_files import locate
+from tillwise.llm.kernels.segments import once_per_worker
+from tillwise.llm.kernels.text import binary_column, bytes_of, offsets_of, small_batches
 from tillwise.llm.kernels.word_bpe import WordEncoder
 from tillwise.llm.ranges import range_of
-from tillwise.runtime.arrays import list_column, ragged
-from tillwise.runtime.joins import lookup
+from tillwise.runtime.arrays import list_column, portions, ragged
 from tillwise.runtime.ordering import total_before
 from tillwise.runtime.scratch import Workspace, materialize
-from tillwise.runtime.tasks import task_count
+from tillwise.runtime.tasks import by_task, task_count
 
 ROWS = "doc_id bigint, start bigint, end bigint, n_tokens bigint, ids array<int>"
+MANIFEST = "file int, n_documents bigint, first_id bigint, last_id bigint, start bigint, end bigint"
+_RAW_ROWS = ROWS.replace("array<int>", "binary")
+_PORTION_BYTES = 4 << 20
 SMALLEST_FILE_TOKENS = 1 << 19
 # The files' first rows become a constant of the plan. A corpus that would need more files gets larger ones.
 MAX_FILES = 1 << 18
@@ -41,9 +51,9 @@ class Layout:
     """
 
     encoding: str = "dictionary"
-    file_tokens: int = 1 << 25
-    row_group_bytes: int = 8 << 20
-    page_bytes: int = 256 << 10
+    file_tokens: int = 1 << 24
+    row_group_tokens: int = 1 << 20
+    page_bytes: int = 64 << 10
     page_rows: int = 64
     compression: str = "zstd"
 
@@ -53,19 +63,16 @@ class Layout:
 
     @property
     def writer_options(self) -> dict:
+        in_dictionary = ["ids.list.element"] if self.encoding == "dictionary" else []
+        as_deltas = {"doc_id", "start", "end", "n_tokens", "ids.list.element"}.difference(in_dictionary)
         return {
             "compression": self.compression,
-            # From this version on, integers without a dictionary are stored as bit-packed deltas.
-            "parquet.writer.version": "PARQUET_2_0",
-            "parquet.enable.dictionary": False,
-            "parquet.enable.dictionary#ids.list.element": self.encoding == "dictionary",
-            "parquet.block.size": self.row_group_bytes,
-            "parquet.page.size": self.page_bytes,
-            "parquet.page.row.count.limit": self.page_rows,
-            # Rows differ widely in size, so the limits are checked after each instead of at estimated intervals.
-            "parquet.page.size.check.estimate": False,
-            "parquet.page.size.row.check.min": 1,
-            "parquet.page.size.row.check.max": 1,
+            "use_dictionary": in_dictionary,
+            "column_encoding": dict.fromkeys(as_deltas, "DELTA_BINARY_PACKED"),
+            "data_page_size": self.page_bytes,
+            "max_rows_per_page": self.page_rows,
+            "write_page_index": True,
+            "sorting_columns": [pq.SortingColumn(0, nulls_first=True), pq.SortingColumn(1)],
         }
 
 
@@ -78,7 +85,27 @@ class TokenFiles:
 
     def rows(self) -> DataFrame:
         """All documents, with the columns `ROWS`."""
-        return self.spark.read.schema(ROWS).parquet(self.folder)
+        return self.spark.read.schema(ROWS).parquet(f"{self.folder}/tokens")
+
+    def manifest(self) -> DataFrame:
+        """What each file holds, with the columns `MANIFEST`."""
+        return self.spark.read.schema(MANIFEST).parquet(f"{self.folder}/manifest")
+
+    def raw_rows(self) -> DataFrame:
+        """`rows` with `ids` as little-endian unsigned 32-bit numbers, as loaders take them. The fastest full read."""
+        folder, listed = self.folder, self.manifest().select("file")
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number in (number for batch in batches for number in batch["file"].to_pylist()):
+                store, path = locate(_path_of(folder, number))
+                with pq.ParquetFile(path, filesystem=store) as file:
+                    for group in range(file.num_row_groups):
+                        rows = file.read_row_group(group, use_threads=False)
+                        ids, lengths = ragged(rows["ids"])
+                        raw = binary_column(ids.view("<u4"), offsets_of(lengths))
+                        yield from rows.drop_columns("ids").append_column("ids", raw).to_batches()
+
+        return listed.repartitionById(max(listed.count(), 1), "file").mapInArrow(read, _RAW_ROWS)
 
     def metadata(self) -> DataFrame:
         """Each document's place and length. No token is read."""
@@ -107,11 +134,14 @@ def write_token_files(
     A null or empty text is `end_id` alone. Null ids come first. Rows with equal ids all stay, ordered by a hash of
     their tokens, and may fill several files. Other columns are dropped, and an empty table gives a folder without rows.
     """
-    spark = docs.sparkSession
+    spark, (store, path) = docs.sparkSession, locate(folder)
+    if store.get_file_info(path).type != fs.FileType.NotFound:
+        raise FileExistsError(folder)
     largest_id = max(end_id, *Tokenizer.from_file(tokenizer_path).get_vocab().values())
     if end_id < 0 or largest_id >= 1 << 31:
         raise ValueError("Token ids must lie between 0 and 2^31 - 1.")
     in_transit = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
+    store.create_dir(f"{path}/tokens")
 
     with Workspace(spark, "token-ids") as work:
         encoded = _encoded(docs, tokenizer_path, end_id, in_transit)
@@ -119,33 +149,18 @@ def write_token_files(
         encoded = work.store(encoded.select(place.alias("place"), "n_tokens", "ids"))
         openings = _file_openings(encoded.drop("ids"), layout)
         file = range_of(F.col("place"), openings.select("place")) - 1
-        bases = openings.select(file.alias("file"), "base")
-        filed = lookup(encoded.withColumn("file", file), bases, "file", "inner", rereadable=True)
-
-        so_far = Window.partitionBy("file").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-        ordered = filed.repartitionById(max(openings.count(), 1), "file")
-        ordered = ordered.withColumn("end", F.col("base") + F.sum("n_tokens").over(so_far))
-        rows = ordered.selectExpr("place.doc_id", "end - n_tokens as start", "end", "n_tokens", "ids")
-        _with_id_lists(rows, in_transit).write.options(**layout.writer_options).parquet(folder)
+        bases, rows = (side.withColumn("file", file) for side in (openings, encoded))
+        n_files = max(openings.count(), 2)
+        by_file = by_task(bases, "file", n_files).cogroup(by_task(rows, "file", n_files))
+        by_file.applyInArrow(_file_writer(folder, layout, in_transit), MANIFEST).write.parquet(f"{folder}/manifest")
     return TokenFiles(spark, folder)
 
 
-def id_bytes(ids: Column | str = "ids") -> Column:
-    """A list of ids as little-endian unsigned 32-bit numbers, the form that training loaders map into memory."""
-
-    @F.arrow_udf("binary")
-    def as_bytes(lists: pa.Array) -> pa.Array:
-        values, lengths = ragged(lists)
-        return binary_column(values.view("<u4"), offsets_of(lengths))
-
-    return as_bytes(ids)
-
-
 def _encoded(docs: DataFrame, tokenizer_path: str, end_id: int, dtype: np.dtype) -> DataFrame:
     encoder = once_per_worker(docs.sparkSession, tokenizer_path, WordEncoder)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, SEGMENT_PORTION_BYTES):
+        for batch in small_batches(batches, _PORTION_BYTES):
             ids, offsets = encoder().encode(batch["text"])
             ended, lengths = np.insert(ids, offsets[1:], end_id).astype(dtype), np.diff(offsets) + 1
             columns = {"doc_id": batch["doc_id"], "n_tokens": lengths, "ids": binary_column(ended, offsets_of(lengths))}
@@ -163,10 +178,29 @@ def _file_openings(lengths: DataFrame, layout: Layout) -> DataFrame:
     return materialize(by_file.agg(F.min("place").alias("place"), F.min("start").alias("base")).select("place", "base"))
 
 
-def _with_id_lists(rows: DataFrame, dtype: np.dtype) -> DataFrame:
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (batch[part] for batch in batches for part in text_portions(batch["ids"])):
-            ids = bytes_of(batch["ids"])[0].view(dtype).astype(np.int32)
-            yield batch.drop_columns("ids").append_column("ids", list_column(ids, batch["n_tokens"].to_numpy()))
+def _path_of(folder: str, file: int) -> str:
+    return f"{folder}/tokens/part-{file:06d}.parquet"
+
+
+def _file_writer(folder: str, layout: Layout, dtype: np.dtype) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Writes under a hidden name and renames, so that a lost or repeated task leaves nothing half-written in sight."""
+    schema, entry_type = pa.schema(arrow_type(ROWS)), arrow_type(MANIFEST)
+
+    def write(opening: pa.Table, rows: pa.Table) -> pa.Table:
+        number, base = opening["file"][0].as_py(), opening["base"][0].as_py()
+        order = [(f"place.{name}", "ascending") for name in ("doc_id", "hash", "serial")]
+        rows = rows.flatten().sort_by(order, null_placement="at_start")
+        doc_ids, lengths = rows["place.doc_id"], rows["n_tokens"].to_numpy()
+        places, (store, path) = base + offsets_of(lengths), locate(_path_of(folder, number))
+
+        attempt = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+        with pq.ParquetWriter(attempt, schema, filesystem=store, **layout.writer_options) as writer:
+            for part in portions(lengths, layout.row_group_tokens):
+                ids = list_column(bytes_of(rows["ids"][part])[0].view(dtype).astype(np.int32), lengths[part])
+                columns = [doc_ids[part], places[:-1][part], places[1:][part], lengths[part], ids]
+                writer.write_table(pa.table(columns, schema=schema), row_group_size=len(ids))
+        store.move(attempt, path)
+        entry = (number, len(rows), doc_ids[0].as_py(), doc_ids[-1].as_py(), base, int(places[-1]))
+        return pa.Table.from_struct_array(pa.array([entry], entry_type))
 
-    return rows.mapInArrow(unpack, ROWS)
+    return write
