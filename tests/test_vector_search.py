@@ -1,11 +1,10 @@
 import numpy as np
 import pytest
 
-from tests.helpers import assert_same_rows, lists_of, rows_of, top_columns
-from tillwise.operators import neighbours, vector_search
-from tillwise.plans import stored_model
+from tests.helpers import assert_matches_sql, assert_same_rows, lists_of, rows_of, top_columns
+from tillwise.operators import neighbours, vector_blocks, vector_search
+from tillwise.plans import stored_model, stored_model_sql
 from tillwise.runtime.frames import local_table
-from tillwise.runtime.scratch import materialize
 
 
 def table(spark, vectors: np.ndarray):
@@ -43,13 +42,38 @@ def test_extreme_magnitudes_lose_nothing(spark, scale):
     assert_same_rows(rows_of(found), top_columns(queries @ candidates.T, 3))
 
 
-@pytest.mark.parametrize(("cell_vectors", "spread"), [(4096, 0.2), (20, 0.2), (3, 5.0)])
-def test_exact_neighbours_do_not_depend_on_cells(spark, monkeypatch, cell_vectors, spread):
-    monkeypatch.setattr(neighbours, "CELL_VECTORS", cell_vectors)
-    vectors, kept = awkward_vectors(900, spread), []
-    monkeypatch.setattr(neighbours, "materialize", lambda rows: kept.append(materialize(rows)) or kept[-1])
+@pytest.fixture
+def small_blocks(monkeypatch):
+    monkeypatch.setattr(neighbours, "UNPACKED_VECTORS", 0)
+    monkeypatch.setattr(vector_blocks, "BLOCK_VECTORS", 25)
+    monkeypatch.setattr(vector_search, "STRIPE_VECTORS", 250)
+
+
+def test_few_vectors_are_searched_without_blocks(spark):
+    vectors = awkward_vectors(900, 0.2)
     assert_same_rows(rows_of(neighbours.nearest(table(spark, vectors), "id", 5)), top_columns(cosines(vectors), 5))
-    assert all(rows.count() <= len(vectors) for rows in kept)
+
+
+@pytest.mark.parametrize(("spread", "k", "step"), [(0.2, 5, 1), (5.0, 40, 7)], ids=["clusters", "few_queries"])
+def test_packed_blocks_give_the_neighbours_of_brute_force(spark, small_blocks, spread, k, step):
+    vectors, only = awkward_vectors(900, spread), spark.range(0, 2000, step) if step > 1 else None
+    expected = [row for row in top_columns(cosines(vectors), k) if row[0] % step == 0]
+    assert_same_rows(rows_of(neighbours.nearest(table(spark, vectors), "id", k, only)), expected)
+
+
+def test_the_job_gives_the_same_rows_from_blocks(spark, small_blocks, medium_dir):
+    assert_matches_sql(stored_model.similar_users(spark, medium_dir), stored_model_sql.SIMILAR_USERS, medium_dir)
+
+
+def test_clusters_let_the_search_skip_most_pairs_of_blocks_and_of_vectors(spark):
+    effort = neighbours.search_effort(table(spark, awkward_vectors(6000, 0.2)), "id", 5)
+    shares = dict(rows_of(effort, "level", "share"))
+    assert 0 < shares["blocks"] < 0.2 and 0 < shares["vectors"] < 0.1
+
+
+def test_no_vectors_take_no_effort(spark, empty_dir):
+    effort = stored_model.user_search_effort(spark, empty_dir)
+    assert rows_of(effort) == [("blocks", 0, 0, None), ("vectors", 0, 0, None)]
 
 
 @pytest.mark.parametrize("spread", [0.2, 50.0])

@@ -1,49 +1,53 @@
 """Nearest neighbours by cosine among vectors `(key, factors)`. All-zero vectors take no part.
 
-Both searches divide the vectors into cells around pivots. The exact one visits every cell that could hold a
-nearer neighbour; the approximate one visits a measured number of the closest cells.
+Both searches divide the vectors into cells around pivots. The exact one packs the cells into blocks and compares
+those that could hold nearer neighbours; the approximate one visits a measured number of the closest cells.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.vector_blocks import BlockSearch
 from tillwise.operators.vector_search import BATCH_SCORES, best_matches, unit_rows
 from tillwise.runtime.arrays import list_column, matrix
 from tillwise.runtime.ordering import top_k
-from tillwise.runtime.scratch import materialize
+from tillwise.runtime.scratch import Workspace, materialize
 
-# The exact search aims at cells of this size, and uses cells only once it would have this many. A query
-# is sent to every cell within its reach, so smaller cells would cost more in shuffling than they save in arithmetic.
-CELL_VECTORS = 32_768
-MIN_CELLS = 16
+# So few vectors are compared in the time that it takes to pack them.
+UNPACKED_VECTORS = 32_768
+# How often the exact search moves its pivots. Better pivots give tighter bounds, never other results.
+PIVOT_MOVES = 3
 # Pivots travel with the tasks, so their number is bounded.
 MAX_CELLS = 16_384
 # Vectors whose exact neighbours tell the approximate search how many cells to visit.
 CALIBRATION_VECTORS = 1_000
 
-# Widens every bound beyond what rounding of the cosines can move.
-_ANGLE_MARGIN = 1e-3
-
 
 def nearest(vectors: DataFrame, key: str, k: int, only: DataFrame | None = None) -> DataFrame:
     """`(key, rank, neighbor_id, cosine)`: the exact `k` nearest others of every id, or of those in `only`."""
     points = _points(vectors, key)
     wanted = None if only is None else only.selectExpr(f"{key} as id")
-    n_cells = min(points.count() // CELL_VECTORS, MAX_CELLS)
-    if n_cells < MIN_CELLS:
-        return _search(_among(points, wanted), points, k, key)
+    n_points = points.count()
+    if n_points <= UNPACKED_VECTORS:
+        return _search(points if wanted is None else points.join(wanted, "id", "left_semi"), points, k, key)
+    with Workspace(vectors.sparkSession, "vector-blocks") as work:
+        found = _block_search(points, n_points, wanted, k, work).neighbours()
+        return materialize(found.toDF(key, "rank", "neighbor_id", "cosine"))
 
-    pivots = _pivots(points, n_cells)
-    homed = _in_closest_cells(points, pivots, 1)
-    queries, candidates = _among(homed, wanted), _without_surplus_copies(homed, k)
-    at_home = _search(queries, candidates, k, "id").where(f"rank = {k}").select("id", "cosine")
-    bounded = queries.join(at_home, "id", "left").selectExpr("id", "factors", "coalesce(cosine, -1) as cosine")
-    return _search(_in_reachable_cells(bounded, pivots), candidates, k, key)
+
+def search_effort(vectors: DataFrame, key: str, k: int) -> DataFrame:
+    """`(level, n_pairs, n_visited, share)`: the pairs of blocks and of vectors that the exact search cannot skip.
+
+    Shares near 1 mean that the vectors form no clusters, and that only `approx_nearest` will scale.
+    """
+    points = _points(vectors, key)
+    with Workspace(vectors.sparkSession, "vector-blocks") as work:
+        return _block_search(points, points.count(), None, k, work).effort()
 
 
 def approx_nearest(vectors: DataFrame, key: str, k: int, recall: float = 0.96) -> DataFrame:
@@ -70,8 +74,13 @@ def _points(vectors: DataFrame, key: str) -> DataFrame:
     return has_direction(vectors).selectExpr(f"{key} as id", "factors")
 
 
-def _among(points: DataFrame, wanted: DataFrame | None) -> DataFrame:
-    return points if wanted is None else points.join(wanted, "id", "left_semi")
+def _block_search(points: DataFrame, n_points: int, wanted: DataFrame | None, k: int, work: Workspace) -> BlockSearch:
+    pivots = _pivots(points, min(math.isqrt(n_points), MAX_CELLS), PIVOT_MOVES) if n_points else np.ones((1, 1))
+    homed = _in_closest_cells(points, pivots, 1).drop("visit")
+    if wanted is None:
+        return BlockSearch.prepare(homed.withColumn("asks", F.lit(True)), pivots, k, work)
+    marked = homed.join(wanted.distinct().withColumn("asks", F.lit(True)), "id", "left").fillna({"asks": False})
+    return BlockSearch.prepare(work.store(marked), pivots, k, work)
 
 
 def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
@@ -88,9 +97,16 @@ def _some(points: DataFrame, n: int, purpose: str) -> DataFrame:
     return points.orderBy(F.xxhash64(F.lit(purpose), "id")).limit(n)
 
 
-def _pivots(points: DataFrame, n_cells: int) -> np.ndarray:
-    """Unit vectors spread like the data: hash-chosen points, each moved to the mean of its cell."""
-    seeds = unit_rows(matrix(_some(points, n_cells, "pivot").toArrow()["factors"]))
+def _pivots(points: DataFrame, n_cells: int, n_moves: int = 1) -> np.ndarray:
+    """Unit vectors spread like the data: hash-chosen points, each moved to the mean of its cell `n_moves` times."""
+    pivots = unit_rows(matrix(_some(points, n_cells, "pivot").toArrow()["factors"]))
+    for _ in range(n_moves):
+        pivots = _cell_means(points, pivots)
+    return pivots
+
+
+def _cell_means(points: DataFrame, seeds: np.ndarray) -> np.ndarray:
+    n_cells = len(seeds)
 
     def cell_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros_like(seeds)
@@ -113,15 +129,14 @@ def _unit_batches(batches: Iterator[pa.RecordBatch], n_cells: int) -> Iterator[t
             yield part, unit_rows(matrix(part["factors"]))
 
 
-def _in_cells(points: DataFrame, pivots: np.ndarray, choose: Callable[..., pa.Array]) -> DataFrame:
-    """`(id, factors, visit, cell)` for each cell that `choose` lists, given a batch and its pivot cosines.
-
-    What is kept is one row per point, with the numbers of its cells.
-    """
+def _in_closest_cells(points: DataFrame, pivots: np.ndarray, n: int) -> DataFrame:
+    """`(id, factors, visit, cell)` for each point's `n` closest cells. What is kept is one row per point."""
 
     def with_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, units in _unit_batches(batches, len(pivots)):
-            yield batch.select(["id", "factors"]).append_column("cells", choose(batch, units @ pivots.T))
+            cosines = units @ pivots.T
+            order = cosines.argmax(axis=1)[:, None] if n == 1 else np.argsort(-cosines, axis=1, kind="stable")
+            yield batch.select(["id", "factors"]).append_column("cells", list_column(order[:, :n]))
 
     factors = points.schema["factors"].dataType.simpleString()
     listed = points.mapInArrow(with_cells, f"id bigint, factors {factors}, cells array<bigint>")
@@ -129,31 +144,6 @@ def _in_cells(points: DataFrame, pivots: np.ndarray, choose: Callable[..., pa.Ar
     return listed.selectExpr("id", "factors", "posexplode(cells) as (visit, cell)")
 
 
-def _in_closest_cells(points: DataFrame, pivots: np.ndarray, n: int) -> DataFrame:
-    def closest(_: pa.RecordBatch, cosines: np.ndarray) -> pa.Array:
-        order = cosines.argmax(axis=1)[:, None] if n == 1 else np.argsort(-cosines, axis=1, kind="stable")
-        return list_column(order[:, :n])
-
-    return _in_cells(points, pivots, closest)
-
-
-def _in_reachable_cells(points: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Each point in every cell that could hold a vector as near as its `cosine`.
-
-    Another cell lies wholly beyond the plane halfway between its pivot and the point's own pivot, so it is out
-    of reach if that plane is.
-    """
-
-    def reachable(batch: pa.RecordBatch, cosines: np.ndarray) -> pa.Array:
-        pivot_gap = np.sqrt(np.maximum(2 - 2 * pivots[cosines.argmax(axis=1)] @ pivots.T, 1e-12))
-        to_plane = np.arcsin(np.minimum((cosines.max(axis=1, keepdims=True) - cosines) / pivot_gap, 1))
-        reach = np.arccos(np.clip(batch["cosine"].to_numpy(), -1, 1)) + _ANGLE_MARGIN
-        within = to_plane <= reach[:, None]
-        return list_column(np.nonzero(within)[1], within.sum(axis=1))
-
-    return _in_cells(points, pivots, reachable)
-
-
 def _cells_needed(points: DataFrame, pivots: np.ndarray, k: int, recall: float) -> int:
     """How many of a vector's closest cells hold the share `recall` of its exact neighbours."""
     probes = materialize(_some(points, CALIBRATION_VECTORS, "calibration"))

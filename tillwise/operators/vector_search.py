@@ -130,7 +130,7 @@ def _search_tile(band: pa.Table, stripe: pa.Table, k: int, neighbours: bool) ->
     for start in range(0, len(vectors), step):
         batch, skipped = vectors[start : start + step], slice(*np.searchsorted(skip_row, [start, start + step]))
         row, column = screen.contenders(batch, (skip_row[skipped] - start, skip_column[skipped]))
-        score = _exact_scores(batch, targets, row, column)
+        score = exact_scores(batch, targets, row, column)
         order, rank = np.lexsort((column, -np.round(score, TIE_DECIMALS), row)), run_positions(row) + 1
         best, rank = order[rank <= k], rank[rank <= k].astype(np.int32)
         results.append(pa.table([query_ids[start + row[best]], rank, candidate_ids[column[best]], score[best]], names))
@@ -154,7 +154,7 @@ def _first_copies(candidates: pa.Table, n: int) -> pa.Table:
     return candidates.take(np.sort(order[run_positions(as_bytes[order]) < n]))
 
 
-def _exact_scores(vectors: np.ndarray, targets: np.ndarray, row: np.ndarray, column: np.ndarray) -> np.ndarray:
+def exact_scores(vectors: np.ndarray, targets: np.ndarray, row: np.ndarray, column: np.ndarray) -> np.ndarray:
     """The double-precision scores of the given pairs; for many pairs, one matrix product is cheaper."""
     if len(row) * targets.shape[1] < len(vectors) * len(targets):
         return np.einsum("ij,ij->i", vectors[row], targets[column])

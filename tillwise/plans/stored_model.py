@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.models.factor_model import FactorModel
-from tillwise.operators import baselines, ranked_lists
+from tillwise.operators import baselines, neighbours, ranked_lists
 from tillwise.operators.interactions import count_weights
 from tillwise.operators.item_stats import best_sellers
 from tillwise.operators.masking import without_placeholder
@@ -36,6 +36,11 @@ def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return _model(Tables(spark, data_dir)).similar_users(LIST_LENGTH)
 
 
+def user_search_effort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell what share of all pairs of users the exact search must compare, to choose it or the approximate one."""
+    return neighbours.search_effort(Tables(spark, data_dir).user_vectors, "user_id", LIST_LENGTH)
+
+
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like `similar_users`, but compares each user only with those nearby; over nine in ten rows are right."""
     return _model(Tables(spark, data_dir)).approx_similar_users(LIST_LENGTH)
