@@ -1,3 +1,4 @@
+from contextlib import ExitStack
 from itertools import accumulate
 from pathlib import Path
 from types import SimpleNamespace
@@ -99,3 +100,13 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
 def test_task_count_fills_idle_cores_and_bounds_each_task(work, expected):
     session = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=8))
     assert tasks.task_count(session, work, least=10, most=100) == expected
+
+
+def test_overlapping_writes_leave_the_sessions_setting_as_it_was(spark):
+    before, first, second = spark.conf.get(scratch._FREE_SHUFFLES), ExitStack(), ExitStack()
+    for write in (first, second):
+        write.enter_context(scratch._freeing_shuffles(spark))
+    first.close()
+    assert spark.conf.get(scratch._FREE_SHUFFLES) == "true"
+    second.close()
+    assert spark.conf.get(scratch._FREE_SHUFFLES) == before == "false"

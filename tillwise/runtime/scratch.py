@@ -4,8 +4,11 @@ import atexit
 import re
 import shutil
 import tempfile
+import threading
 import uuid
 import weakref
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+# Per session, the tables being written and what `_FREE_SHUFFLES` was before the first of them.
+_writes: dict[SparkSession, tuple[int, str]] = {}
+_writes_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -96,15 +102,28 @@ class Workspace:
 
 
 def _write_table(rows: DataFrame, path: str) -> DataFrame:
-    spark = rows.sparkSession
-    # Nothing reads the shuffle files of a finished write, but by default they wait for a garbage collection.
-    was_off = spark.conf.get(_FREE_SHUFFLES) == "false"
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         rows.write.parquet(path, compression="zstd")
-    finally:
-        if was_off:
-            spark.conf.set(_FREE_SHUFFLES, "false")
-    table = spark.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _materialized.add(table)
     return table
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of a finished write, which by default wait for a garbage collection.
+
+    Spark offers this for whole sessions only. Of overlapping writes, the last to end restores the session's own value.
+    """
+    with _writes_lock:
+        n_running, own_value = _writes.get(spark) or (0, spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, "true")
+        _writes[spark] = n_running + 1, own_value
+    try:
+        yield
+    finally:
+        with _writes_lock:
+            if n_running := _writes.pop(spark)[0] - 1:
+                _writes[spark] = n_running, own_value
+            else:
+                spark.conf.set(_FREE_SHUFFLES, own_value)
