@@ -1,6 +1,9 @@
 import random
+import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,11 +11,17 @@ from tests.helpers import rows_of
 from tests.llm.texts import ODD_ROWS, assert_keeps_clashing_columns, corpus, numbered, odd_corpus
 from tillwise.llm import language_id, queries
 from tillwise.llm.kernels import subwords
-from tillwise.llm.language_id import Training, train
+from tillwise.llm.language_id import LanguageModel, Training, train
 from tillwise.runtime.frames import local_table
 
 # Three invented languages.
 SYLLABLES = {"aa": "ka lo mi nu pe", "bb": "str sch ung eit ka", "cc": "да но ви ру ше"}
+# Made-up sentences in Swahili, Indonesian and Finnish, which no training text is in.
+UNKNOWN = [
+    "Habari ya asubuhi rafiki yangu, leo tunakwenda sokoni kununua matunda na mboga kwa chakula cha jioni.",
+    "Selamat pagi teman-teman, hari ini kita akan pergi ke pasar untuk membeli buah dan sayuran.",
+    "Hyvää huomenta ystäväni, tänään menemme torille ostamaan hedelmiä ja vihanneksia illallista varten.",
+]
 
 
 def speak(lang, seed, n_words=40):
@@ -37,7 +46,7 @@ def test_the_job_is_accurate_on_held_out_documents_and_rejects_few(spark, medium
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
     rows = queries.predicted_languages(spark, medium_dir).join(docs, "doc_id").where("held_out").collect()
     accuracy = np.mean([row.lang == row.lang_pred for row in rows])
-    assert accuracy > 0.97 and np.mean([row.rejected for row in rows]) < 0.01
+    assert accuracy > 0.99 and np.mean([row.rejected for row in rows]) < 0.01
     assert np.mean([row.score for row in rows]) == pytest.approx(accuracy, abs=0.03)
 
 
@@ -49,7 +58,7 @@ def test_a_rare_language_is_learned_an_unknown_script_rejected_and_the_whole_tex
 
 
 def test_the_sample_is_bounded_and_the_model_independent_of_partitioning(labelled, model):
-    assert language_id._sample(labelled, Training(max_examples=400)).count() <= 400
+    assert language_id._sample(labelled, Training(max_examples=400))[0].count() <= 400
     again = train(labelled.repartition(7), Training(max_examples=400))
     assert np.array_equal(again.embeddings, model.embeddings) and again.temperature == model.temperature
 
@@ -57,10 +66,68 @@ def test_the_sample_is_bounded_and_the_model_independent_of_partitioning(labelle
 @pytest.mark.parametrize("filler", [speak("bb", 0), "404", None], ids=["copies", "no_letters", "null"])
 def test_a_flood_of_useless_rows_does_not_crowd_a_language_out_of_the_sample(spark, filler):
     rows = [(lang, speak(lang, seed)) for lang in ("aa", "bb") for seed in range(60)] + [("bb", filler)] * 20_000
-    sample = language_id._sample(local_table(spark, rows, "lang string, text string"), Training(max_examples=100))
+    sample, _ = language_id._sample(local_table(spark, rows, "lang string, text string"), Training(max_examples=100))
     assert rows_of(sample.groupBy("lang").count()) == [("aa", 50), ("bb", 50)]
 
 
+def plain_shares(text: str, bits: int) -> dict[int, float]:
+    words = [f" {word} ".encode() for word in re.findall(r"[^\W\d_]+", text.lower())]
+    pieces = [word[at : at + n] for word in words for n in subwords.SUBWORD_BYTES for at in range(len(word) - n + 1)]
+    hashes = (int.from_bytes(piece, "little") * 0x9E3779B97F4A7C15 % 2**64 >> 64 - bits for piece in pieces)
+    return {bucket: count / len(pieces) for bucket, count in Counter(hashes).items()}
+
+
+def test_shares_means_and_familiarity_cover_every_subword_of_every_text():
+    texts, draw = [speak("bb", 1, 3000), "", "Ab, c4 ÉTÉ!", "12", speak("cc", 2)], np.random.default_rng(0)
+    table, marks, chosen = draw.normal(size=(1024, 3)), draw.random((3, 1024)) < 0.5, np.array([2, 0, 0, 2, 2])
+    found = subwords.Subwords(pa.array(texts), 10)
+    (buckets, shares, offsets), means = found.shares(), found.mean_rows(table)
+    familiarity = found.marked_shares(np.packbits(marks, axis=1), chosen)
+    for at, plain in enumerate(plain_shares(text, 10) for text in texts):
+        own = slice(offsets[at], offsets[at + 1])
+        assert dict(zip(buckets[own].tolist(), shares[own].tolist())) == pytest.approx(plain)
+        assert means[at] == pytest.approx(sum(share * table[bucket] for bucket, share in plain.items()))
+        assert familiarity[at] == pytest.approx(sum(share * marks[chosen[at], key] for key, share in plain.items()))
+
+
+def test_a_step_follows_the_numerical_gradient_of_the_whole_text():
+    draw, plain = np.random.default_rng(1), plain_shares(speak("aa", 3, 2000), 5)
+    example = subwords.Example(np.array(list(plain)), np.array(list(plain.values())), 1)
+    layers = [draw.normal(size=(32, 4)), draw.normal(size=(4, 3))]
+
+    def loss() -> float:
+        logits = example.shares @ layers[0][example.buckets] @ layers[1]
+        return np.log(np.exp(logits).sum()) - logits[1]
+
+    gradients, start = [np.zeros_like(layer) for layer in layers], loss()
+    for layer, gradient in zip(layers, gradients):
+        for cell in np.ndindex(layer.shape):
+            layer[cell] += 1e-7
+            gradient[cell] = (loss() - start) / 1e-7
+            layer[cell] -= 1e-7
+    hidden, moved = example.shares @ layers[0][example.buckets], [layer.copy() for layer in layers]
+    subwords.descend(*moved, example, 0.5)
+    rates = 0.5 / (example.shares @ example.shares), 0.5 * subwords.WEIGHT_RATE / (1 + hidden @ hidden)
+    for before, after, rate, gradient in zip(layers, moved, rates, gradients):
+        assert (before - after) / rate == pytest.approx(gradient, abs=1e-5)
+
+
+@pytest.mark.parametrize("n_held_out", [5, 60, 2000])
+def test_the_threshold_rejects_the_chosen_share_at_every_sample_size(n_held_out):
+    samples = np.random.default_rng(2).uniform(0.25, 1, (3000, n_held_out))
+    thresholds = [subwords.least_confidence(sample, 0.25, 0.01) for sample in samples]
+    assert (np.mean(thresholds) - 0.25) / 0.75 == pytest.approx(0.01, rel=0.1)
+
+
+def test_a_stored_model_rejects_unknown_languages_in_a_known_script(spark, medium_dir, tmp_path):
+    docs, path = spark.read.parquet(f"{medium_dir}/documents.parquet"), f"{tmp_path}/languages.arrow"
+    trained = train(docs)
+    trained.save(path)
+    texts = numbered(spark, [*UNKNOWN, docs.where("n_chars > 500").first().text])
+    verdicts = rows_of(LanguageModel.load(path).identify(texts))
+    assert [row[-1] for row in verdicts] == [True, True, True, False] and verdicts == rows_of(trained.identify(texts))
+
+
 def test_the_temperature_undoes_overconfidence():
     draw = np.random.default_rng(0)
     logits = 2 * draw.normal(size=(5000, 4))

@@ -1,6 +1,7 @@
 """A text classifier over averaged embeddings of hashed subwords (Joulin et al., 2017), and its calibration."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,8 @@ from tillwise.llm.kernels.text import LETTERS, SPACE, bytes_of, without_case_and
 
 # The lengths of subwords in UTF-8 bytes. The spaces around a word count, so beginnings and endings stand out.
 SUBWORD_BYTES = (2, 3, 4, 6)
+# Every step moves all weights but few embeddings, so the weights learn at this share of the rate.
+WEIGHT_RATE = 0.02
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -29,25 +32,49 @@ def subwords(texts: pa.Array, bucket_bits: int) -> Iterator[tuple[np.ndarray, np
         yield (hashes >> (64 - bucket_bits)).view(np.int64), np.searchsorted(starts, offsets)
 
 
-def draw_subwords(texts: pa.Array, seeds: np.ndarray, bucket_bits: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which texts have subwords, and for each of those `size` of them, drawn evenly from the whole text."""
-    by_length = list(subwords(texts, bucket_bits))
-    filled = np.flatnonzero(sum(np.diff(offsets) for _, offsets in by_length))
-    drawn = np.empty((len(filled), size), np.int32)
-    for row, at in zip(drawn, filled):
-        own = np.concatenate([buckets[offsets[at] : offsets[at + 1]] for buckets, offsets in by_length])
-        row[:] = np.random.default_rng(int(seeds[at]) % (1 << 64)).choice(own, size)
-    return filled, drawn
+class Example(NamedTuple):
+    """A whole text: its distinct `buckets`, the `shares` of its subwords that fall into each, and its class."""
 
+    buckets: np.ndarray
+    shares: np.ndarray
+    label: int
 
-def mean_vectors(texts: pa.Array, table: np.ndarray) -> np.ndarray:
-    """For each text, the mean of the table's rows over all its subwords; zero if it has none."""
-    sums, counts = np.zeros((len(texts), table.shape[1])), np.zeros(len(texts))
-    for buckets, offsets in subwords(texts, len(table).bit_length() - 1):
-        filled = np.flatnonzero(np.diff(offsets))
-        sums[filled] += np.add.reduceat(table.take(buckets, axis=0), offsets[filled])
-        counts += np.diff(offsets)
-    return sums / np.maximum(counts, 1)[:, None]
+
+class Subwords:
+    """All subwords of some texts."""
+
+    def __init__(self, texts: pa.Array, bucket_bits: int):
+        self._by_length, self._bits = list(subwords(texts, bucket_bits)), bucket_bits
+        self.counts = sum(np.diff(offsets) for _, offsets in self._by_length)
+
+    def shares(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct buckets of each text in turn, their shares of its subwords, and the offsets of the texts."""
+        cells = np.concatenate(list(self._cells(np.arange(len(self.counts)))))
+        cells, occurrences = np.unique(cells, return_counts=True)
+        owners, buckets = np.divmod(cells, 1 << self._bits)
+        shares = (occurrences / self.counts[owners]).astype(np.float32)
+        return buckets.astype(np.int32), shares, np.searchsorted(owners, np.arange(len(self.counts) + 1))
+
+    def mean_rows(self, table: np.ndarray) -> np.ndarray:
+        """For each text, the mean of the table's rows over all its subwords; zero if it has none."""
+        return self._means(table.take(buckets, axis=0) for buckets, _ in self._by_length)
+
+    def marked_shares(self, bitsets: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """For each text, the share of its subwords whose bucket is marked in its `chosen` row of packed `bitsets`."""
+        present, own = np.unique(chosen, return_inverse=True)
+        marks = np.unpackbits(bitsets[present])
+        return self._means(marks.take(cells).astype(np.int32)[:, None] for cells in self._cells(own))[:, 0]
+
+    def _cells(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        return (np.repeat(rows << self._bits, np.diff(offsets)) + buckets for buckets, offsets in self._by_length)
+
+    def _means(self, by_length: Iterable[np.ndarray]) -> np.ndarray:
+        total = 0
+        for values, (_, offsets) in zip(by_length, self._by_length):
+            sums, filled = np.zeros((len(self.counts), values.shape[1])), np.flatnonzero(np.diff(offsets))
+            sums[filled] = np.add.reduceat(values, offsets[filled], dtype=values.dtype)
+            total = total + sums
+        return total / np.maximum(self.counts, 1)[:, None]
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -55,28 +82,20 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def fit(
-    examples: np.ndarray, labels: np.ndarray, shape: tuple[int, int], steps: int, rate: float, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Embeddings of the given shape and output weights, by minibatch SGD on the cross-entropy at a falling rate.
+def descend(embeddings: np.ndarray, weights: np.ndarray, example: Example, rate: float) -> None:
+    """One step of gradient descent on the cross-entropy of a whole text, in place.
 
-    Each step averages a random number of an example's subwords, which teaches short texts as well as long ones.
-    Embeddings start at zero and there is no bias, so subwords that training never saw speak for no class.
+    Each layer's rate is divided by the squared length of its input. A step thus moves the mean embedding of a long
+    text as far as that of a short one, and the weights stay stable as the embeddings grow.
     """
-    random, batch = np.random.default_rng(seed), 32
-    embeddings = np.zeros(shape, np.float32)
-    weights = random.normal(size=(shape[1], labels.max() + 1)).astype(np.float32) / np.float32(shape[1] ** 0.5)
-    for step in range(steps):
-        rows = random.integers(len(examples), size=batch)
-        buckets = examples[rows[:, None], random.integers(examples.shape[1], size=(batch, 8 << random.integers(5)))]
-        hidden = embeddings[buckets].mean(axis=1)
-        error = softmax(hidden @ weights)
-        error[np.arange(batch), labels[rows]] -= 1
-        error *= rate * (1 - step / steps)
-        push = np.repeat(error @ weights.T / -buckets.shape[1], buckets.shape[1], axis=0)
-        np.add.at(embeddings.ravel(), (buckets.reshape(-1, 1) * shape[1] + np.arange(shape[1])).ravel(), push.ravel())
-        weights -= hidden.T @ error / batch
-    return embeddings, weights
+    buckets, shares, label = example
+    rows = embeddings.take(buckets, axis=0)
+    hidden = shares @ rows
+    error = softmax((hidden @ weights)[None])[0]
+    error[label] -= 1
+    rows -= np.outer(shares, weights @ error * np.float32(rate / (shares @ shares)))
+    embeddings[buckets] = rows
+    weights -= np.outer(hidden, error * np.float32(WEIGHT_RATE * rate / (1 + hidden @ hidden)))
 
 
 def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
@@ -91,3 +110,26 @@ def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
         return (1 - doubt) * surprise[np.arange(len(labels)), labels].mean() + doubt * surprise.mean()
 
     return float(min(np.geomspace(1 / 16, 16, 81), key=loss))
+
+
+def least_confidence(confidences: np.ndarray, chance: float, false_rejections: float) -> float:
+    """The confidence that the share `false_rejections` of new correct guesses will miss, given held-out ones.
+
+    A new guess falls below the i-th smallest of n with probability i / (n + 1), and never below `chance`. Between
+    these points the threshold is interpolated, so it follows the sample at every size.
+    """
+    steps = np.append(chance, np.sort(confidences))
+    return float(np.interp(false_rejections * len(steps), np.arange(len(steps)), steps))
+
+
+def least_familiarities(familiarity: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """For each class, the familiarity halfway between that of its own held-out texts and that of strangers.
+
+    `familiarity` has a row per text and a column per class. The other classes are left out of a class's typical
+    subwords, so their texts show what an unknown one would look like. A class without texts gets 0.
+    """
+    thresholds = np.zeros(familiarity.shape[1])
+    for label in np.unique(labels):
+        own, strangers = familiarity[labels == label, label], familiarity[labels != label, label]
+        thresholds[label] = (np.median(own) + (np.median(strangers) if len(strangers) else 0)) / 2
+    return thresholds

@@ -1,7 +1,15 @@
-"""Language identification by averaged hashed subword embeddings and a linear softmax, with calibrated rejection."""
+"""Language identification by averaged hashed subword embeddings and a linear softmax, with calibrated rejection.
 
+A softmax only weighs the known languages against each other, so it can be sure of a text that is in none of them. A
+guess is therefore rejected on either of two counts: too low a probability, or too few subwords that are typical of the
+guessed language. Both thresholds come from texts that training has not seen.
+"""
+
+import json
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -11,70 +19,107 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.corpus import text_or_empty, unused_name
 from tillwise.llm.kernels import subwords
+from tillwise.llm.kernels.array_files import map_arrays, write_arrays
+from tillwise.llm.kernels.subwords import Example, Subwords
 from tillwise.llm.kernels.text import small_batches, text_portions
-from tillwise.runtime.arrays import list_column, matrix
+from tillwise.runtime.arrays import matrix
 from tillwise.runtime.frames import local_table
 from tillwise.runtime.ordering import top_k
 from tillwise.runtime.scratch import materialize
+from tillwise.runtime.tasks import together
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
 # One sampled text in this many is kept from training to calibrate the model.
 CALIBRATION_FOLDS = 5
-# Whatever the calibration says, a guess below the first probability is rejected and one from the second on accepted.
-CONFIDENCE_RANGE = (0.5, 0.9)
+# The sample is hashed into shards of at least this many texts, and at most this many shards, whatever the cluster.
+SHARD_TEXTS, MAX_SHARDS = 1_000, 8
 _PORTION_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)
 class Training:
-    """`max_examples` bounds the labelled sample, shared evenly by the languages. Fitting sees `subwords_per_example`
-    subwords drawn from the whole of each text, which bounds what is collected. The model has 2 ** `bucket_bits`
-    embeddings. Calibration aims to reject the share `false_rejections` of the texts that the model gets right.
+    """`max_examples` bounds the labelled sample, shared evenly by the languages. Each of its texts is read whole.
+
+    The model has 2 ** `bucket_bits` embeddings. The `rate` falls from epoch to epoch. Calibration aims to reject for
+    their probability the share `false_rejections` of the texts that the model gets right.
     """
 
     max_examples: int = 20_000
-    subwords_per_example: int = 512
     bucket_bits: int = 17
     dimensions: int = 16
-    steps: int = 2_000
-    rate: float = 2.0
+    epochs: int = 2
+    rate: float = 1.0
     false_rejections: float = 0.001
     seed: int = 7
 
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """A fitted model. Its size is fixed by `Training`, so it is broadcast."""
+    """A fitted model. Its size is fixed by `Training` and `MAX_LANGUAGES`, so it is broadcast.
+
+    `typical` has a row of packed bits per language: the buckets that are more frequent in it than the average bucket.
+    A text's familiarity is the share of its subwords in those, and `min_familiarity` has a threshold per language.
+    """
 
     languages: tuple[str, ...]
     embeddings: np.ndarray
     weights: np.ndarray
+    typical: np.ndarray
+    min_familiarity: tuple[float, ...]
     temperature: float = 1.0
-    min_confidence: float = CONFIDENCE_RANGE[0]
+    min_confidence: float = 0.0
+
+    @classmethod
+    def load(cls, path: str) -> "LanguageModel":
+        """The model that `save` wrote."""
+        arrays = map_arrays(path)
+        languages, min_familiarity, shapes, figures = json.loads(arrays.pop("header").tobytes())
+        layers = {name: np.array(values).reshape(shapes[name]) for name, values in arrays.items()}
+        return cls(tuple(languages), min_familiarity=tuple(min_familiarity), **layers, **figures)
+
+    def save(self, path: str) -> None:
+        """Write the model as one file, so that it can be applied to corpora without labels."""
+        layers = {"embeddings": self.embeddings, "weights": self.weights, "typical": self.typical}
+        shapes = {name: layer.shape for name, layer in layers.items()}
+        figures = {"temperature": self.temperature, "min_confidence": self.min_confidence}
+        header = np.frombuffer(json.dumps([self.languages, self.min_familiarity, shapes, figures]).encode(), np.uint8)
+        write_arrays(path, {name: layer.ravel() for name, layer in layers.items()} | {"header": header})
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add `lang_pred`, its calibrated probability `lang_score`, and `lang_rejected`, from all of `text` alone.
 
         A text that is null or has no letter is "und" with score 0, and so is every text if the model has learned no
-        language. Those are rejected, as are guesses not above `min_confidence`. Ties go to the language that sorts
-        first. Every row stays, with its other columns. Nothing is shuffled.
+        language. Those are rejected, as are guesses below `min_confidence` and texts that miss `min_familiarity` by
+        more than their length explains. Ties go to the language that sorts first. Every row stays, with its other
+        columns, but columns of these three names are replaced. An empty table stays empty. Nothing is shuffled.
         """
-        logits_of, names = self._logits_function(docs), pa.array([*self.languages, UNDETERMINED])
-        temperature = self.temperature
+        # The model is linear, so with few languages it is cheaper to apply the weights before averaging.
+        layers = self.embeddings, self.weights
+        if len(self.languages) < len(self.weights):
+            layers = self.embeddings @ self.weights, np.eye(len(self.languages))
+        shipped = docs.sparkSession.sparkContext.broadcast((*layers, self.typical))
+        names, bits = pa.array([*self.languages, UNDETERMINED]), self._bucket_bits
+        temperature, min_confidence, bars = self.temperature, self.min_confidence, np.array(self.min_familiarity)
 
-        @F.arrow_udf("lang string, score double")
+        @F.arrow_udf("lang_pred string, lang_score double, lang_rejected boolean")
         def guess(texts: pa.Array) -> pa.Array:
-            best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
-            readable = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-            if len(names) > 1 and readable.any():
-                probabilities = subwords.softmax(logits_of(texts)[readable] / temperature)
-                best[readable], score[readable] = probabilities.argmax(axis=1), probabilities.max(axis=1)
-            return pa.StructArray.from_arrays([names.take(best), pa.array(score)], ["lang", "score"])
+            best, score, accepted = np.zeros(len(texts), np.int64), np.zeros(len(texts)), np.zeros(len(texts), bool)
+            table, weights, typical = shipped.value
+            for part in text_portions(texts, _PORTION_BYTES) if len(typical) else []:
+                found = Subwords(texts[part], bits)
+                probabilities = subwords.softmax(found.mean_rows(table) @ weights / temperature)
+                best[part], score[part] = probabilities.argmax(axis=1), probabilities.max(axis=1)
+                # Two standard errors of a share of so many subwords, at most.
+                doubt = np.maximum(found.counts, 1) ** -0.5
+                accepted[part] = found.marked_shares(typical, best[part]) + doubt >= bars[best[part]]
+            unreadable = ~pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+            best[unreadable], score[unreadable] = len(names) - 1, 0
+            verdicts = [names.take(best), pa.array(score), pa.array(unreadable | ~accepted | (score < min_confidence))]
+            return pa.StructArray.from_arrays(verdicts, ["lang_pred", "lang_score", "lang_rejected"])
 
         name = unused_name(docs, "guess")
-        lang, score = F.col(name)["lang"], F.col(name)["score"]
-        added = {"lang_pred": lang, "lang_score": score, "lang_rejected": score <= self.min_confidence}
+        added = {column: F.col(name)[column] for column in ("lang_pred", "lang_score", "lang_rejected")}
         return docs.withColumn(name, guess(text_or_empty())).withColumns(added).drop(name)
 
     def keep_identified(self, docs: DataFrame) -> DataFrame:
@@ -83,63 +128,70 @@ class LanguageModel:
         return judged.where("not lang_rejected").select("row.*")
 
     def calibrated(self, labelled: DataFrame, false_rejections: float) -> "LanguageModel":
-        """The model with temperature and rejection threshold set from a bounded table `(lang, text)` of new texts."""
-        logits_of = self._logits_function(labelled)
-        logits_column = F.arrow_udf(lambda texts: list_column(logits_of(texts)), "array<double>")
-        known = labelled.where(F.col("lang").isin(*self.languages))
-        scored = known.select("lang", logits_column("text").alias("logits")).toArrow()
+        """The model with its temperature and thresholds set from a bounded table `(lang, text)` of new texts."""
+        shipped = labelled.sparkSession.sparkContext.broadcast((self.embeddings, self.weights, self.typical))
+        languages, bits = self.languages, self._bucket_bits
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            (embeddings, weights, typical), rows = shipped.value, []
+            for buckets, shares, label in _examples(batches, languages, bits):
+                logits, marks = shares @ embeddings[buckets] @ weights, typical[:, buckets >> 3] >> (~buckets & 7) & 1
+                rows.append({"label": label, "logits": logits.tolist(), "familiarity": (marks @ shares).tolist()})
+            yield from [pa.RecordBatch.from_pylist(rows)] if rows else []
+
+        known = labelled.where(F.col("lang").isin(*languages)).select("lang", text_or_empty().alias("text"))
+        scored = known.mapInArrow(measure, "label bigint, logits array<double>, familiarity array<double>").toArrow()
+        shipped.destroy()
         if not len(scored):
             return self
-        logits, labels = matrix(scored["logits"]), _codes(scored["lang"], self.languages)
+        logits, labels = matrix(scored["logits"]), scored["label"].to_numpy()
         temperature = subwords.best_temperature(logits, labels)
-        confidence = np.sort(subwords.softmax(logits / temperature).max(axis=1)[logits.argmax(axis=1) == labels])
-        # The conformal quantile: a new correct guess falls below this rank with at most the given probability.
-        rank = int(false_rejections * (len(confidence) + 1))
-        threshold = np.clip(confidence[rank - 1] if rank else 0.0, *CONFIDENCE_RANGE)
-        return replace(self, temperature=temperature, min_confidence=float(threshold))
-
-    def _logits_function(self, docs: DataFrame):
-        # The model is linear, so with few languages it is cheaper to apply the weights before averaging.
-        narrow = len(self.languages) < len(self.weights)
-        layers = (self.embeddings @ self.weights, np.eye(len(self.languages)))
-        shipped = docs.sparkSession.sparkContext.broadcast(layers if narrow else (self.embeddings, self.weights))
+        confidences = subwords.softmax(logits / temperature).max(axis=1)[logits.argmax(axis=1) == labels]
+        return replace(
+            self,
+            temperature=temperature,
+            min_confidence=subwords.least_confidence(confidences, 1 / len(languages), false_rejections),
+            min_familiarity=tuple(subwords.least_familiarities(matrix(scored["familiarity"]), labels).tolist()),
+        )
 
-        def logits_of(texts: pa.Array) -> np.ndarray:
-            table, weights = shipped.value
-            means = [subwords.mean_vectors(texts[part], table) for part in text_portions(texts, _PORTION_BYTES)]
-            return np.concatenate(means) @ weights
-
-        return logits_of
+    @property
+    def _bucket_bits(self) -> int:
+        return len(self.embeddings).bit_length() - 1
 
 
 def train(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from `text` and `lang` of a sample that is chosen by a hash of the text, so under any partitioning.
 
-    Rows with a null `lang` or without letters teach nothing, and copies of a text count once.
+    In each epoch every shard of the sample takes one step per text, and the shards' moves are averaged. Only those
+    moves are collected, never a text. Rows with a null `lang` or without letters teach nothing, and copies of a text
+    count once. Without any other row, the model has no languages.
+    """
+    sample, languages = _sample(docs, training)
+    held_out, width = F.col("rank") % CALIBRATION_FOLDS == 0, training.dimensions
+    # Embeddings start at zero and there is no bias, so subwords that training never saw speak for no language.
+    embeddings = np.zeros((1 << training.bucket_bits, width), np.float32)
+    weights = np.random.default_rng(training.seed).normal(0, width**-0.5, (width, len(languages))).astype(np.float32)
+    if not languages:
+        return LanguageModel((), embeddings, weights, np.zeros((0, len(embeddings) // 8), np.uint8), ())
+
+    def fit() -> tuple[np.ndarray, np.ndarray]:
+        layers = embeddings, weights
+        for epoch in range(training.epochs):
+            layers = _epoch(sample.where(~held_out), languages, *layers, training.rate * (1 - epoch / training.epochs))
+        return layers
+
+    layers, typical = together(
+        docs.sparkSession, fit, lambda: _typical_buckets(sample.where(~held_out), languages, training.bucket_bits)
+    )
+    model = LanguageModel(languages, *layers, typical, (0.0,) * len(languages))
+    return model.calibrated(sample.where(held_out), training.false_rejections)
+
+
+def _sample(docs: DataFrame, training: Training) -> tuple[DataFrame, tuple[str, ...]]:
+    """`(lang, text, rank, shard, turn)` for each language's distinct texts with the smallest hashes, and the languages.
+
+    A shard is one partition, in the order of `turn`.
     """
-    sample = _sample(docs, training)
-    held_out = F.col("rank") % CALIBRATION_FOLDS == 0
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, _PORTION_BYTES):
-            sizes = training.bucket_bits, training.subwords_per_example
-            filled, drawn = subwords.draw_subwords(batch["text"], batch["hash"].to_numpy(), *sizes)
-            yield batch.select(["lang", "hash"]).take(filled).append_column("subwords", list_column(drawn))
-
-    drawn = sample.where(~held_out).mapInArrow(draw, "lang string, hash bigint, subwords array<int>")
-    examples = drawn.toArrow().sort_by([("lang", "ascending"), ("hash", "ascending")])
-    shape = (1 << training.bucket_bits, training.dimensions)
-    if not len(examples):
-        return LanguageModel((), np.zeros(shape, np.float32), np.zeros((training.dimensions, 0), np.float32))
-    languages = tuple(examples["lang"].unique().to_pylist())
-    features, labels = matrix(examples["subwords"], np.int32), _codes(examples["lang"], languages)
-    layers = subwords.fit(features, labels, shape, training.steps, training.rate, training.seed)
-    return LanguageModel(languages, *layers).calibrated(sample.where(held_out), training.false_rejections)
-
-
-def _sample(docs: DataFrame, training: Training) -> DataFrame:
-    """`(lang, text, hash, rank)` for each language's distinct texts with the smallest hashes."""
-    spark = docs.sparkSession
     labelled = docs.where("lang is not null").select("lang", text_or_empty().alias("text"))
     lettered = labelled.where(F.col("text").rlike(r"\p{L}"))
     hashed = lettered.withColumn("hash", F.shiftrightunsigned(F.xxhash64("text", F.lit(training.seed)), 1))
@@ -148,12 +200,68 @@ def _sample(docs: DataFrame, training: Training) -> DataFrame:
         raise ValueError("`lang` has too many values to be a language label.")
     quota = training.max_examples // max(len(sizes), 1)
     # Thinning by hash first keeps the shuffle as small as the sample. The margin covers the error of the sizes.
-    rates = local_table(spark, [(lang, 1.5 * quota / size) for lang, size in sizes], "lang string, rate double")
-    thinned = hashed.join(F.broadcast(rates), "lang").where(F.col("hash") / float(1 << 63) <= F.col("rate"))
-    distinct = thinned.drop("rate").dropDuplicates(["lang", "hash"])
-    cores = spark.sparkContext.defaultParallelism
-    return materialize(top_k(distinct, ["lang"], ["hash"], quota).repartition(cores, "hash"))
+    rates = [(lang, 1.5 * quota / size) for lang, size in sizes]
+    rated = hashed.join(F.broadcast(local_table(docs.sparkSession, rates, "lang string, rate double")), "lang")
+    distinct = rated.where(F.col("hash") / float(1 << 63) <= F.col("rate")).dropDuplicates(["lang", "hash"])
+
+    n_shards = min(math.ceil(sum(min(size, quota) for _, size in sizes) / SHARD_TEXTS), MAX_SHARDS) or 1
+    dealt = top_k(distinct, ["lang"], ["hash"], quota).selectExpr(
+        "lang", "text", "rank", f"int(hash % {n_shards}) as shard", "xxhash64(hash, lang) as turn"
+    )
+    sample = materialize(dealt.repartitionById(n_shards, "shard").sortWithinPartitions("turn"))
+    return sample, tuple(sorted(lang for lang, _ in sizes))
+
+
+def _examples(batches: Iterator[pa.RecordBatch], languages: tuple[str, ...], bucket_bits: int) -> Iterator[Example]:
+    """The rows `(lang, text)` that have subwords, one at a time."""
+    for batch in small_batches(batches, _PORTION_BYTES):
+        buckets, shares, offsets = Subwords(batch["text"], bucket_bits).shares()
+        for lang, start, end in zip(batch["lang"].to_pylist(), offsets, offsets[1:]):
+            if end > start:
+                yield Example(buckets[start:end], shares[start:end], languages.index(lang))
+
+
+def _epoch(
+    sample: DataFrame, languages: tuple[str, ...], embeddings: np.ndarray, weights: np.ndarray, rate: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The two layers after one pass of every shard."""
+    shipped, bits = sample.sparkSession.sparkContext.broadcast((embeddings, weights)), len(embeddings).bit_length() - 1
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        layers = [layer.copy() for layer in shipped.value]
+        for example in _examples(batches, languages, bits):
+            subwords.descend(*layers, example, rate)
+        moves, turn = (after - before for after, before in zip(layers, shipped.value))
+        moved = np.flatnonzero(moves.any(axis=1))
+        arrays = {"moved": moved, "moves": moves[moved], "turn": turn}
+        yield pa.record_batch({name: [values.tobytes()] for name, values in arrays.items()})
+
+    shards = sample.select("lang", "text").mapInArrow(descend, "moved binary, moves binary, turn binary").toArrow()
+    shipped.destroy()
+    embeddings, weights = embeddings.copy(), weights.copy()
+    for moved, moves, turn in zip(*(column.to_pylist() for column in shards.columns)):
+        moves = np.frombuffer(moves, np.float32).reshape(-1, len(weights))
+        embeddings[np.frombuffer(moved, np.int64)] += moves / len(shards)
+        weights += np.frombuffer(turn, np.float32).reshape(weights.shape) / len(shards)
+    return embeddings, weights
+
+
+def _typical_buckets(sample: DataFrame, languages: tuple[str, ...], bucket_bits: int) -> np.ndarray:
+    """The bits of `LanguageModel.typical`. Every text weighs the same in its language, however long it is."""
+
+    def add_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for label, examples in groupby(_examples(batches, languages, bucket_bits), lambda example: example.label):
+            total = np.zeros(1 << bucket_bits, np.float32)
+            for buckets, shares, _ in examples:
+                total[buckets] += shares
+            yield pa.record_batch({"label": [label], "total": [total.tobytes()]})
 
+    def mark(totals: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(part, np.float32).astype(np.float64) for part in totals["total"].to_pylist())
+        return pa.table({"label": totals["label"][:1], "bits": [np.packbits(total > total.mean()).tobytes()]})
 
-def _codes(labels: pa.ChunkedArray, languages: tuple[str, ...]) -> np.ndarray:
-    return pc.index_in(labels, pa.array(languages, labels.type)).to_numpy()
+    totals = sample.sortWithinPartitions("lang", "turn").mapInArrow(add_shares, "label bigint, total binary")
+    typical = np.zeros((len(languages), (1 << bucket_bits) // 8), np.uint8)
+    for label, bits in totals.groupBy("label").applyInArrow(mark, "label bigint, bits binary").collect():
+        typical[label] = np.frombuffer(bits, np.uint8)
+    return typical
