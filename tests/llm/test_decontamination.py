@@ -58,14 +58,24 @@ def test_leaks_are_found_anywhere_in_any_dress_and_lookalikes_are_not(spark, mon
     cases = {f"{prose(n + 100, n)} {QUESTION} {ANSWER} {filler[:500]}": [(0, 1.0, 1.0)] for n in range(30, 110)}
     cases |= {
         f"{filler} {'!!  '.join(QUESTION.upper().split())} “{ANSWER}”": [(0, 1.0, 1.0)],
-        f"{QUESTION} I have no idea.": [(0, 1.0, 0.0)],
-        f"{rows[1][2]} and {edited}": [(1, 0.9, 0.9), (2, 0.0, 1.0)],
+        f"{QUESTION} I have no idea.": [],
+        f"{rows[1][2]} and {edited}": [(1, 0.9, 0.9)],
         " ".join(sorted(words)): [],
         f"{ANSWER} is a small river that flows past the mill.": [],
         filler: [],
     }
     found = find_leaks(numbered(spark, cases), local_table(spark, rows, ITEMS)).orderBy("doc_id").collect()
     assert [[(leak.item_id, *leak[2:]) for leak in row.leaks] for row in found] == list(cases.values())
+    assert [(it.item_id, *it[2:]) for row in found for it in row.partial_matches] == [(0, 1.0, 0.0), (2, 0.0, 1.0)]
+
+
+def test_short_items_must_occur_whole_and_a_shared_question_stem_is_no_leak(spark):
+    stem = "Which of the following statements best describes the main function of the"
+    items = [(1, "Capital of Australia?", "Canberra"), (2, f"{stem} mitochondria?", "They supply the cell's energy")]
+    leaking = ["Quiz: capital of Australia? Canberra.", "CAPITAL OF AUSTRALIA - the answer is Canberra"]
+    clean = ["Canberra is no state capital of Australia.", "The capital of Australia is inland.", f"{stem} bank?"]
+    kept = drop_contaminated(numbered(spark, leaking + clean), local_table(spark, items, ITEMS))
+    assert rows_of(kept, "doc_id") == [(2,), (3,), (4,)]
 
 
 def test_items_are_split_at_a_marker_a_question_mark_or_the_middle(spark):
@@ -82,11 +92,12 @@ def test_odd_rows_odd_items_and_empty_tables(spark):
     rows = [(None, None, "twice the same row with"), (1, None, None), (2, "One", "")]
     rows += [(3, "a row that has no", "")] * 2
     items = local_table(spark, rows, ITEMS)
-    leaks = {5: [None], None: [3]}
+    leaks = {4: [2], 5: [None], None: [3]}
     expected = [(doc_id, leaks.get(doc_id, []) if text else []) for doc_id, text in ODD_ROWS]
+    expected[expected.index((6, []))] = (6, [2])
     assert_same_rows(rows_of(find_leaks(odd_corpus(spark), items), "doc_id", "leaks.item_id"), expected)
     clean = drop_contaminated(odd_corpus(spark), items)
-    assert clean.count() == len(ODD_ROWS) - 3
+    assert clean.count() == len(ODD_ROWS) - 5
     assert_keeps_clashing_columns(clean)
     assert drop_contaminated(odd_corpus(spark), items.limit(0)).count() == len(ODD_ROWS)
     assert find_leaks(corpus(spark, []), items).isEmpty()

@@ -12,6 +12,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +33,8 @@ from tillwise.runtime.scratch import materialize
 INDEX_WORDS = 1_000_000
 BM25_K1, BM25_B = 1.2, 0.75
 
-_LEAKS = "array<struct<item_id: bigint, score: double, question_overlap: double, answer_overlap: double>>"
+_MATCHES = """array<struct<
+    item_id: bigint, score: double, question_overlap: double, answer_overlap: double, leaked: boolean>>"""
 
 
 @dataclass(frozen=True)
@@ -41,8 +43,10 @@ class Matching:
 
     An entry of up to `entry_words` words is retrieved if a passage reaches `min_score` of the BM25 score that the
     entry's own text would get. An item's word is matched if it lies in a run of `run_words` that also occurs around
-    that passage. The item has leaked if `min_overlap` of its question or of its answer is matched, and at least
-    `min_matched_words` in all, or the whole of a shorter item. Items under `min_item_words` prove nothing.
+    that passage. The item has leaked if `min_overlap` of its question and of its answer are matched, and at least
+    `min_matched_words` in all. If only one of the two parts is, that is a partial match, as with a stock phrase.
+
+    An item of fewer words has leaked only where its whole answer follows its whole question within `run_words`.
     """
 
     passage_words: int = 64
@@ -51,11 +55,10 @@ class Matching:
     run_words: int = 3
     min_overlap: float = 0.5
     min_matched_words: int = 10
-    min_item_words: int = 5
 
     def __post_init__(self) -> None:
-        if not 0 < self.entry_words < self.passage_words or self.min_score <= 0 or self.min_item_words < 1:
-            raise ValueError("Entries must be shorter than passages, and the least score and length positive.")
+        if not 0 < self.entry_words < self.passage_words or self.min_score <= 0 or self.run_words < 1:
+            raise ValueError("Entries must be shorter than passages, and the least score and a run positive.")
 
 
 def split_items(items: DataFrame) -> DataFrame:
@@ -73,43 +76,52 @@ def split_items(items: DataFrame) -> DataFrame:
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Add `leaks`: each of the `items` `(item_id, question, answer)` that `text` holds, by rising id.
+    """Add `leaks` and `partial_matches`: the `items` `(item_id, question, answer)` that `text` holds, by rising id.
 
-    A leak has the item's id, its retrieval score and the matched shares of its question and its answer, null for a
-    part without words. Of several places in a text, the one that matches most counts. Null texts, questions and answers
-    are empty. Repeated items count once; without items nothing leaks. Every row stays, with its other columns.
+    Each has the item's id, its retrieval score and the matched shares of its question and its answer, null for a part
+    without words. Of several places in a text, the one that matches most counts, a leak before any partial match. Null
+    texts, questions and answers are empty. Repeated items count once, and one without words is never found. Every row
+    stays, with its other columns, but columns of these two names are replaced. Either table may be empty.
     """
     name = unused_name(docs, "found")
-    return _with_leaks(docs, name, items, matching).withColumn("leaks", F.col(name)).drop(name)
+
+    def listed(leaked: bool) -> Column:
+        return F.transform(F.filter(name, lambda found: found["leaked"] == leaked), lambda it: it.dropFields("leaked"))
+
+    matched = _with_matches(docs, name, items, matching)
+    return matched.withColumns({"leaks": listed(True), "partial_matches": listed(False)}).drop(name)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows in which `find_leaks` finds nothing, with just their own columns."""
+    """The rows in which `find_leaks` finds no leak, with just their own columns. Partial matches stay."""
     name = unused_name(docs, "found")
-    return _with_leaks(docs, name, items, matching).where(F.size(name) == 0).drop(name)
+    return _with_matches(docs, name, items, matching).where(~F.array_contains(F.col(name)["leaked"], True)).drop(name)
 
 
-def _with_leaks(docs: DataFrame, name: str, items: DataFrame, matching: Matching) -> DataFrame:
+def _with_matches(docs: DataFrame, name: str, items: DataFrame, matching: Matching) -> DataFrame:
     words_of = F.arrow_udf(lambda texts: list_column(*_words(texts)), "array<bigint>")
     parts = [words_of(text_or_empty(part)).alias(part) for part in ("question", "answer")]
     split = items.select(F.col("item_id").cast("bigint"), *parts).distinct()
     joined = split.selectExpr("item_id", "concat(question, answer) as words", "size(question) as n_asking")
     # An item is known by its content, since ids may be null or repeated.
     keyed = joined.withColumn("item", F.xxhash64("words", "n_asking", "item_id"))
-    indexed = materialize(keyed).where(F.size("words") >= matching.min_item_words)
+    indexed = materialize(keyed).where(F.size("words") > 0)
 
-    n_words, nothing = indexed.agg(F.sum(F.size("words"))).first()[0], F.array().cast(_LEAKS)
+    n_words, nothing = indexed.agg(F.sum(F.size("words"))).first()[0], F.array().cast(_MATCHES)
     if not n_words:
         return docs.withColumn(name, nothing)
     postings, n_indexes = _postings(indexed, matching), -(-n_words // INDEX_WORDS)
     shares = (F.pmod("item", F.lit(n_indexes)) == number for number in range(n_indexes))
     searches = (_search(indexed.where(share), postings.where(share), matching) for share in shares)
     if n_indexes == 1:
-        return docs.withColumn(name, F.sort_array(next(searches)))
+        return docs.withColumn(name, F.sort_array(next(searches)[0]))
 
     # Only one index is in memory at a time. Each pass over the documents keeps just its hits.
     key, digest = unused_name(docs, "digest"), F.sha2(text_or_empty(), 256)
-    passes = [materialize(docs.select(digest.alias(key), F.explode(search).alias("leak"))) for search in searches]
+    passes = []
+    for search, shipped in searches:
+        passes.append(materialize(docs.select(digest.alias(key), F.explode(search).alias("leak"))))
+        shipped.destroy()
     hits = reduce(DataFrame.union, passes).groupBy(key).agg(F.sort_array(F.collect_set("leak")).alias(name))
     found = lookup(docs.withColumn(key, digest), hits, key, rereadable=True)
     return found.withColumn(name, F.coalesce(name, nothing)).drop(key)
@@ -133,8 +145,8 @@ def _postings(items: DataFrame, matching: Matching) -> DataFrame:
     return materialize(weighted.select("item", "entry", "term", "weight", common.alias("common")))
 
 
-def _search(items: DataFrame, postings: DataFrame, matching: Matching) -> Column:
-    """The leaks in `text` of the items of one bounded index."""
+def _search(items: DataFrame, postings: DataFrame, matching: Matching) -> tuple[Column, Broadcast]:
+    """The matches in `text` of the items of one bounded index, and the broadcast that holds it."""
     listed = items.select("item", "item_id", "n_asking", "words").toArrow().sort_by("item")
     found = postings.toArrow()
     words, lengths = ragged(listed["words"])
@@ -151,19 +163,19 @@ def _search(items: DataFrame, postings: DataFrame, matching: Matching) -> Column
             "offsets": offsets_of(lengths),
         }
     )
-    leaks_type = arrow_type(_LEAKS)
+    matches_type = arrow_type(_MATCHES)
 
-    @F.arrow_udf(_LEAKS)
+    @F.arrow_udf(_MATCHES)
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         index = BlockMaxIndex(shipped.value["index"])
         for texts in batches:
-            by_part = [_leaks_in(texts[part], index, shipped.value, matching) for part in text_portions(texts)]
-            yield pa.array([leaks for part in by_part for leaks in part], leaks_type)
+            by_part = [_matches_in(texts[part], index, shipped.value, matching) for part in text_portions(texts)]
+            yield pa.array([matches for part in by_part for matches in part], matches_type)
 
-    return search(text_or_empty())
+    return search(text_or_empty()), shipped
 
 
-def _leaks_in(texts: pa.Array, index: BlockMaxIndex, items: dict, matching: Matching) -> list[list[tuple]]:
+def _matches_in(texts: pa.Array, index: BlockMaxIndex, items: dict, matching: Matching) -> list[list[tuple]]:
     words, lengths = _words(texts)
     bounds, stride = offsets_of(lengths), matching.passage_words - matching.entry_words
     n_passages = np.maximum(-(-(lengths - matching.entry_words) // stride), 1)
@@ -175,16 +187,26 @@ def _leaks_in(texts: pa.Array, index: BlockMaxIndex, items: dict, matching: Matc
     for passage, entry, score in index.search(words, starts, ends, matching.min_score):
         text, item = owners[passage], items["entry_items"][entry]
         wording = items["words"][items["offsets"][item] : items["offsets"][item + 1]].tolist()
-        begin, end = starts[passage] - len(wording), ends[passage] + len(wording)
-        around = words[max(begin, bounds[text]) : min(end, bounds[text + 1])].tolist()
+        margin = len(wording) + matching.run_words
+        around = words[max(starts[passage] - margin, bounds[text]) : min(ends[passage] + margin, bounds[text + 1])]
         parts = wording[: items["n_asking"][item]], wording[items["n_asking"][item] :]
-        matched = [_matched_words(part, around, matching.run_words) for part in parts]
+        matched = _overlaps(*parts, around.tolist(), matching)
         shares = [count / len(part) if part else None for count, part in zip(matched, parts)]
-        enough = sum(matched) >= min(matching.min_matched_words, len(wording))
-        if enough and any(share is not None and share >= matching.min_overlap for share in shares):
-            leak = (sum(matched), (items["item_ids"][item], round(score, 9), *shares))
-            best[text][item] = max(best[text].get(item, leak), leak)
-    return [[leak for _, leak in found.values()] for found in best]
+        enough = [share >= matching.min_overlap for share in shares if share is not None]
+        if any(enough) and sum(matched) >= min(matching.min_matched_words, len(wording)):
+            match = (all(enough), sum(matched), (items["item_ids"][item], round(score, 9), *shares, all(enough)))
+            best[text][item] = max(best[text].get(item, match), match)
+    return [[match for *_, match in found.values()] for found in best]
+
+
+def _overlaps(question: list[int], answer: list[int], around: list[int], matching: Matching) -> list[int]:
+    """How many words of the question and of the answer are matched in `around`. Of a short item, all are or none."""
+    if len(question) + len(answer) >= matching.min_matched_words:
+        return [_matched_words(part, around, matching.run_words) for part in (question, answer)]
+    ends = (at + len(question) for at in range(len(around)) if around[at : at + len(question)] == question)
+    places = (end + gap for end in ends for gap in range(matching.run_words + 1))
+    is_whole = any(around[at : at + len(answer)] == answer for at in places)
+    return [is_whole * len(question), is_whole * len(answer)]
 
 
 def _matched_words(part: list[int], around: list[int], run_words: int) -> int:
