@@ -1,7 +1,9 @@
 """Every number, date and address here is made up for the tests."""
 
 import re
+import unicodedata
 from datetime import date, datetime, timedelta
+from hashlib import blake2b, shake_256
 from ipaddress import IPv6Address
 
 import pytest
@@ -14,7 +16,7 @@ from tillwise.llm import queries
 from tillwise.llm.corpus import read_documents
 from tillwise.llm.kernels.feistel import Permutation
 from tillwise.llm.kernels.identifiers import replace_identifiers
-from tillwise.llm.pseudonyms import pseudonymize, restore
+from tillwise.llm.pseudonyms import key_from_texts, pseudonymize, restore
 
 FORTH, BACK = Permutation(b"test key"), Permutation(b"test key", backwards=True)
 VALID = {
@@ -25,6 +27,9 @@ VALID = {
     "GB82WEST12345698765432": "iban",
     "MT84 MALT 0110 0001 2345 MTLC AST0 01S": "iban",
     "123-45-6789": "ssn",
+    "123 45 6789": "ssn",
+    "020 7946 0958": "phone",
+    "03/04/85": "date",
     "415 555 0132": "phone",
     "(415) 555 0132": "phone",
     "+33.1.99.00.12.34": "phone",
@@ -87,12 +92,53 @@ def test_invalid_values_and_other_numbers_stay(text):
     assert replace_identifiers(text, FORTH) == (text, [])
 
 
+def test_the_permutation_equals_a_table_of_the_whole_network():
+    size, side, secret = 90, 10, blake2b(b"test key").digest() + b"x:90:"
+    pairs = [divmod(value, side) for value in range(side * side)]
+    for step in range(10):
+        digests = [shake_256(secret + f"{step}:{half}".encode()).digest(16) for half in range(side)]
+        masks = [int.from_bytes(digest, "big") for digest in digests]
+        pairs = [(right, (left + masks[right]) % side) for left, right in pairs]
+    network = [left * side + right for left, right in pairs]
+    places = network[:size]
+    while max(places) >= size:
+        places = [place if place < size else network[place] for place in places]
+    successors = [places.index((place + 1) % size) for place in places]
+    assert [FORTH.number(value, size, "x") for value in range(size)] == successors
+
+
+@pytest.mark.parametrize(
+    ("name", "host"),
+    [pair.split("@") for pair in "张伟@例子 محمد@example Łukasz.żółć@poczta अनिल@डाकघर 김민준@Straße สมชาย@mail".split()],
+)
+def test_names_in_any_script_change_within_their_script(name, host):
+    address = f"{name}@{host}.com"
+    changed, spans = replace_identifiers(address, FORTH)
+    assert name not in changed and host not in changed and spans == [("email", 0, len(address))]
+    for old, new in zip(address.lower(), changed.lower(), strict=True):
+        assert ord(old) // 128 == ord(new) // 128 and unicodedata.category(old)[0] == unicodedata.category(new)[0]
+    images = [replace_identifiers(address, Permutation(bytes([key])))[0] for key in range(20)]
+    assert all(len({image[at] for image in images}) > 1 for at, sign in enumerate(name) if sign != ".")
+    assert replace_identifiers(changed, BACK)[0] == address
+
+
+def test_prose_without_spaces_stays_beside_an_address():
+    assert hidden("请联系ann@example.org获取") == f"请联系{hidden('ann@example.org')}获取"
+
+
+def test_a_derived_key_follows_the_texts_and_not_their_order(spark):
+    keys = [key_from_texts(numbered(spark, texts)) for texts in (["a", None, "b"], ["b", "a"], ["a", "c"], [])]
+    assert keys[0] == keys[1] != keys[2] and all(keys)
+
+
 def test_a_value_stays_linked_across_notations():
     days = {"2021-03-04": "%Y-%m-%d", "4.3.2021": "%d.%m.%Y", "03/04/2021": "%m/%d/%Y"}
     days |= {"March 4, 2021": "%B %d, %Y", "4 Mar 2021": "%d %b %Y", "2021-03-04T00": "%Y-%m-%dT%H"}
     assert len({datetime.strptime(hidden(written), notation) for written, notation in days.items()}) == 1
     assert hidden("4111 1111 1111 1111").replace(" ", "") == hidden("4111111111111111")
     assert re.sub(r"\D", "", hidden("+1 (415) 555-0132")) == "1" + hidden("415-555-0132").replace("-", "")
+    assert hidden("020 7946 0958") == hidden("+44 20 7946 0958").replace("+44 ", "0")
+    assert hidden("03/04/85") == date.fromisoformat(hidden("1985-03-04")).strftime("%m/%d/%y")
     assert hidden("ANN@EXAMPLE.ORG").lower() == hidden("ann@example.org")
 
 
@@ -158,4 +204,4 @@ def test_the_job_leaves_no_address_and_can_be_undone(spark, medium_dir):
     before, after = (" ".join(text for (text,) in rows_of(table, "text")) for table in (docs, result))
     personal = re.findall(r"\S+@\S+\.com|\+1 \(\d+\) \d+-\d+", before)
     assert personal and not any(value in after for value in personal)
-    assert rows_of(restore(result, queries.pseudonym_key(spark)), "doc_id", "text") == rows_of(docs, "doc_id", "text")
+    assert rows_of(restore(result, queries.pseudonym_key(docs)), "doc_id", "text") == rows_of(docs, "doc_id", "text")

@@ -1,6 +1,7 @@
 """The command line of the corpus jobs."""
 
 import argparse
+import inspect
 from collections.abc import Sequence
 
 from tillwise.cli import jobs_in
@@ -14,8 +15,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("job", choices=jobs)
     parser.add_argument("--data", required=True, help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("--result", required=True, help="new Parquet folder for the job's result")
+    parser.add_argument("--output", help="new folder for what the job stores itself, such as token files")
     options = parser.parse_args(arguments)
-    jobs[options.job](build_session(), options.data).write.parquet(options.result)
+    spark, job = build_session(), jobs[options.job]
+    if job is queries.pseudonymized_texts:
+        queries.require_pseudonym_key(spark)
+    if options.output and "output_dir" not in inspect.signature(job).parameters:
+        parser.error(f"{options.job} stores nothing but its result")
+    job(spark, options.data, **({"output_dir": options.output} if options.output else {})).write.parquet(options.result)
 
 
 if __name__ == "__main__":

@@ -7,6 +7,7 @@ value is not valid.
 import ipaddress
 import re
 import string
+import unicodedata
 from collections.abc import Iterable, Sequence
 from datetime import date
 
@@ -16,14 +17,13 @@ from tillwise.llm.kernels.feistel import Permutation
 HINT = "[0-9@]"
 
 _DIGITS = string.digits
-# The characters of an address that are exchanged, each within its own set: digits, Latin, accented, Greek, Cyrillic.
-_SCRIPTS = (
-    _DIGITS,
-    string.ascii_lowercase,
-    "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ",
-    "αβγδεζηθικλμνξοπρστυφχψω",
-    "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
-)
+# A character of an address is exchanged among those of its kind in the same stretch of so many code points.
+_PAGE = 128
+_alphabets: dict[str, str] = {}
+# The scripts written without spaces: Thai and Lao, kana, and the Chinese characters.
+_UNSPACED = "\u0e00-\u0eff\u3000-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+# Accents and vowel signs, which a pattern does not count as word characters.
+_MARKS = "".join(sign for sign in map(chr, range(0xFE00)) if unicodedata.category(sign)[0] == "M")
 # The international dialling codes of one and two digits; all others have three.
 _COUNTRY_CODE = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|...")
 # The countries by the length of their IBANs, which tells where one that is written in groups ends.
@@ -52,6 +52,8 @@ _OCTETS_BY_LENGTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _IMPERSONAL_OCTETS = (0, 127, 255)
 _SSN_FIELDS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+# What a year of two digits stands for.
+_SHORT_YEARS = range(1950, 2050)
 _MONTHS = "January February March April May June July August September October November December".split()
 _MONTH = "|".join(f"{name[:3]}(?:{name[3:]})?" for name in [*_MONTHS, *map(str.upper, _MONTHS)])
 _DAY = r"\d\d?(?:st|nd|rd|th)?"
@@ -59,16 +61,35 @@ _ORDINAL_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31:
 
 
 def _email(address: str, permute: Permutation) -> str | None:
-    """All but the top-level domain changes. Case does not count for the value, and is kept by position."""
-    characters = list(address)
-    private = address[: address.rindex(".")]
-    scripts = {at: script for at, sign in enumerate(private) for script in _SCRIPTS if sign in script + script.upper()}
-    if not scripts:
+    """The letters, marks and digits before the top-level domain change, in any script.
+
+    Case does not count for the value, and is kept by position.
+    """
+    characters, private = list(address), address[: address.rindex(".")]
+    signs = {at: _folded(sign) for at, sign in enumerate(private) if unicodedata.category(sign)[0] in "LMN"}
+    if not signs:
         return None
-    image = permute.symbols([address[at].lower() for at in scripts], list(scripts.values()), "email")
-    for at, sign in zip(scripts, image):
-        characters[at] = sign.upper() if address[at].isupper() else sign
-    return "".join(characters)
+    for at, sign in zip(signs, permute.symbols([*signs.values()], [*map(_alphabet, signs.values())], "email")):
+        characters[at] = sign if signs[at] == address[at] else sign.upper()
+    return None if characters == list(address) else "".join(characters)
+
+
+def _folded(sign: str) -> str:
+    """The small letter of a capital, if that turns back into it."""
+    return sign.lower() if len(sign.lower()) == 1 and sign.lower().upper() == sign else sign
+
+
+def _alphabet(sign: str) -> str:
+    """What a folded character may become: a letter, mark or digit like it, with a capital exactly if it has one."""
+
+    def kind(other: str) -> tuple:
+        has_capital = other.upper() != other and _folded(other.upper()) == other
+        return unicodedata.category(other)[0], _folded(other) == other, has_capital
+
+    if sign not in _alphabets:
+        page = (chr(ord(sign) // _PAGE * _PAGE + at) for at in range(_PAGE))
+        _alphabets[sign] = "".join(other for other in page if kind(other) == kind(sign))
+    return _alphabets[sign]
 
 
 def _iban(account: str, permute: Permutation) -> str | None:
@@ -100,21 +121,25 @@ def _card(number: str, permute: Permutation) -> str | None:
 
 
 def _ssn(number: str, permute: Permutation) -> str | None:
-    fields = [int(field) for field in number.split("-")]
+    fields = [int(field) for field in re.split("[ -]", number)]
     if not all(field in issued for field, issued in zip(fields, _SSN_FIELDS)):
         return None
-    return "{:03d}-{:02d}-{:04d}".format(*permute.symbols(fields, _SSN_FIELDS, "ssn"))
+    return _refill(number, "{:03d}{:02d}{:04d}".format(*permute.symbols(fields, _SSN_FIELDS, "ssn")))
 
 
 def _phone(number: str, permute: Permutation) -> str | None:
-    """The country code stays. Without a plus sign, a number must follow the North American plan."""
+    """The country code stays. Without a plus sign, a number follows the British plan after a 0, or the American."""
     digits = _digits_of(number)
+    if len(digits) == 11 and number.startswith("0"):
+        return _refill(number, "0" + _phone(f"+44{digits[1:]}", permute)[3:])
     country = _COUNTRY_CODE.match(digits)[0] if number.startswith("+") else digits[:-10]
     national = digits[len(country) :]
     alphabets = [_DIGITS] * len(national)
     if country in ("", "1") and len(national) == 10:
         for at in (0, 3):
             alphabets[at] = _DIGITS[2:] if national[at] >= "2" else _DIGITS[:2]
+    elif country == "44":
+        alphabets[0] = "0" if national[0] == "0" else _DIGITS[1:]
     off_plan = not number.startswith("+") and _DIGITS[:2] in alphabets
     if off_plan or country.startswith("0") or not 8 <= len(digits) <= 15:
         return None
@@ -153,7 +178,8 @@ def _date(written: str, permute: Permutation) -> str | None:
     """A day from 1900 to 2099 maps to another, the same in every notation.
 
     With slashes or dashes the month comes first unless it cannot. A day over 12 therefore always maps to a day over 12,
-    and no other does, so that the pseudonym is read in the same order.
+    and no other does, so that the pseudonym is read in the same order. The same holds for the years that can be
+    written in two digits.
     """
     parts = re.split(r"(\W+)", written)
     fields = parts[::2]
@@ -165,6 +191,9 @@ def _date(written: str, permute: Permutation) -> str | None:
         order = ("month", "day", "year")
     else:
         order = ("day", "month", "year")
+    is_short = max(map(len, fields)) == 2
+    if is_short:
+        values[2] = _SHORT_YEARS[(values[2] - _SHORT_YEARS[0]) % 100]
     try:
         original = date(**dict(zip(order, values)))
         place = _DAYS.index(original.toordinal())
@@ -173,7 +202,7 @@ def _date(written: str, permute: Permutation) -> str | None:
     while True:
         place = permute.number(place, len(_DAYS), "date")
         image = date.fromordinal(_DAYS[place])
-        if (image.day > 12) == (original.day > 12):
+        if len({(day.day > 12, day.year in _SHORT_YEARS) for day in (original, image)}) == 1:
             break
 
     padded = any(field.startswith("0") for field in fields) or (" " not in written and min(map(len, fields)) > 1)
@@ -186,6 +215,8 @@ def _date(written: str, permute: Permutation) -> str | None:
         return (f"{value:02d}" if padded else str(value)) + ending
 
     parts[::2] = [spell(field, getattr(image, unit)) for field, unit in zip(fields, order)]
+    if is_short:
+        parts[-1] = parts[-1][2:]
     return "".join(parts)
 
 
@@ -197,20 +228,25 @@ def _number(*shapes: str) -> str:
 _KNOWN_IBAN = "|".join(
     rf"(?:{'|'.join(countries.split())})\d\d(?: ?[A-Z\d]){{{size - 4}}}" for size, countries in _IBAN_COUNTRIES.items()
 )
+# Where prose without spaces runs into a name in another script, the address begins with that name.
+_SPACED_SIGN = rf"(?![{_UNSPACED}])[\w.+%{_MARKS}-]"
+_UNSPACED_SIGN = rf"(?=[{_UNSPACED}0-9_.+%-])[\w.+%{_MARKS}-]"
+_MAILBOX = "|".join(f"(?<!{sign})(?:{sign}){{1,128}}" for sign in (_SPACED_SIGN, _UNSPACED_SIGN))
 FORMATS = {
-    "email": (r"(?<![\w.+%-])[\w.+%-]{1,128}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24}", _email),
+    "email": (rf"(?:{_MAILBOX})@(?:[\w{_MARKS}-]{{1,63}}\.){{1,8}}(?:[^\W\d_]|[{_MARKS}]){{2,24}}", _email),
     "iban": (
         _number(_KNOWN_IBAN, r"[A-Z]{2}\d\d[A-Z\d]{11,30}", r"[A-Z]{2}\d\d(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?"),
         _iban,
     ),
     "card": (_number(r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}"), _card),
-    "ssn": (_number(r"\d{3}-\d\d-\d{4}"), _ssn),
+    "ssn": (_number(r"\d{3}-\d\d-\d{4}", r"(?<!\d )\d{3} \d\d \d{4}(?! \d)"), _ssn),
     "ipv4": (_number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
     "ipv6": (_number(r"[23][\da-fA-F]{3}(?:::?[\da-fA-F]{1,4}){2,7}"), _ipv6),
     "phone": (
         _number(
             r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}",
             r"(?<!\d )\d{3} \d{3} \d{4}(?! \d)",
+            r"(?<!\d )0[1-9]\d(?: \d{4} \d{4}|\d \d{3} \d{4}|\d\d \d{6})(?! \d)",
             r"\+\d(?:[ -]?\(?\d\)?){6,13}\d",
             r"\+\d{1,3}(?:\.\d{1,4}){3,6}",
         ),
@@ -221,6 +257,7 @@ FORMATS = {
             r"\d{4}-\d\d-\d\d",
             r"\d{4}/\d\d/\d\d",
             r"\d\d?/\d\d?/\d{4}",
+            r"(?<!/)\d\d/\d\d/\d\d(?!/)",
             r"\d\d?\.\d\d?\.\d{4}",
             r"\d\d?-\d\d?-\d{4}",
             rf"\d\d?-(?:{_MONTH})-\d{{4}}",
@@ -231,7 +268,7 @@ FORMATS = {
     ),
 }
 # How every format begins. Testing that first spares most places of a text all the patterns.
-_BEGINNING = r"(?a:(?<!\w))(?=[A-Z\d+(]|[\w.+%-]{1,128}@)"
+_BEGINNING = rf"(?a:(?<!\w))(?=[A-Z\d+(]|[\w.+%{_MARKS}-]{{1,128}}@)"
 _NAMED_FORMATS = "|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in FORMATS.items())
 _ANY_FORMAT = re.compile(f"{_BEGINNING}(?:{_NAMED_FORMATS})")
 

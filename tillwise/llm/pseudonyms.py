@@ -23,7 +23,8 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
     Positions count code points, and ends are exclusive. A value that fails its check, such as a card number with a
     wrong check digit, stays. A text without identifiers is returned as it is, a null one as null, with no spans.
-    Every row stays, with its other columns. Whoever knows `key` can `restore` the values.
+    Every row stays, with its other columns, but a column `pii_spans` is replaced. An empty table stays empty. Whoever
+    knows `key` can `restore` the values.
     """
     return _permuted(docs, key, backwards=False)
 
@@ -33,6 +34,16 @@ def restore(docs: DataFrame, key: str) -> DataFrame:
     return _permuted(docs, key, backwards=True)
 
 
+def key_from_texts(docs: DataFrame) -> str:
+    """A key for a run that has none: a digest of all original texts, in any order.
+
+    Working it out takes every identifier of the corpus, so it is as hard to guess as all of them together. Any change
+    to the corpus gives another key, so values are not linked across corpora.
+    """
+    quarters = (f"sum(cast(conv(substr(digest, {at}, 16), 16, 10) as decimal(28)))" for at in (1, 17, 33, 49))
+    return ":".join(map(str, docs.select(F.sha2("text", 256).alias("digest")).selectExpr(*quarters).first()))
+
+
 def _permuted(docs: DataFrame, key: str, backwards: bool) -> DataFrame:
     if not key:
         raise ValueError("The key must not be empty.")

@@ -10,11 +10,13 @@ from tillwise.llm.collocations import mine_phrases, strongest_phrases
 from tillwise.llm.corpus import read_benchmark, read_documents, tokenizer_file
 from tillwise.llm.kernels.secret_rules import SHAPES
 from tillwise.llm.near_duplicates import Similarity, near_duplicate_groups
-from tillwise.llm.pseudonyms import pseudonymize
+from tillwise.llm.pseudonyms import key_from_texts, pseudonymize
 from tillwise.llm.secret_scan import scan_secrets
 from tillwise.llm.token_files import write_token_files
 from tillwise.runtime.scratch import Workspace, new_folder
 
+logger = logging.getLogger(__name__)
+
 COUNTING_TOKENIZER, TOKEN_LIMIT = "piece_bpe_32k.model", 4096
 PACKING_TOKENIZER, SEQUENCE_TOKENS, END_ID = "byte_bpe_50k.json", 2048, 0
 EXPORT_TOKENIZER, EXPORT_END_ID = "word_bpe_49k.json", 2
@@ -22,7 +24,6 @@ N_SHARDS = 8
 PHRASES_PER_LANGUAGE = 2000
 # Spark hides the values of settings with "secret" in their name from its logs.
 PSEUDONYM_KEY_SETTING = "spark.tillwise.pseudonyms.secret"
-_TRIAL_KEY = "a public key for trial runs"
 
 
 def perplexity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text with its personal identifiers replaced, and where they stand."""
-    changed = pseudonymize(read_documents(spark, data_dir), pseudonym_key(spark))
+    docs = read_documents(spark, data_dir)
+    changed = pseudonymize(docs, pseudonym_key(docs))
     return changed.select("doc_id", "text", F.size("pii_spans").cast("bigint").alias("n_replaced"), "pii_spans")
 
 
@@ -88,10 +90,11 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds items of the benchmark, and which."""
+    """The benchmark items whose question and answer each document holds, and those of which it holds one part."""
     items = decontamination.split_items(read_benchmark(spark, data_dir))
     found = decontamination.find_leaks(read_documents(spark, data_dir), items)
-    return found.selectExpr("doc_id", "size(leaks) > 0 as contaminated", "bigint(size(leaks)) as n_items", "leaks")
+    verdict = ["size(leaks) > 0 as contaminated", "bigint(size(leaks)) as n_items"]
+    return found.selectExpr("doc_id", *verdict, "leaks", "partial_matches")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -142,12 +145,18 @@ def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> Dat
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
-def pseudonym_key(spark: SparkSession) -> str:
-    """The key that the session names. Without one, a public key is used and a warning logged."""
-    key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
+def pseudonym_key(docs: DataFrame) -> str:
+    """The key that the session names. Without one, it is derived from the original texts and a warning logged."""
+    key = docs.sparkSession.conf.get(PSEUDONYM_KEY_SETTING, None)
     if not key:
-        logging.getLogger(__name__).warning("%s is not set, so anyone can undo the pseudonyms.", PSEUDONYM_KEY_SETTING)
-    return key or _TRIAL_KEY
+        logger.warning("%s is not set, so these pseudonyms match those of no other corpus.", PSEUDONYM_KEY_SETTING)
+    return key or key_from_texts(docs)
+
+
+def require_pseudonym_key(spark: SparkSession) -> None:
+    """End a command whose stored pseudonyms nobody could match or restore later."""
+    if not spark.conf.get(PSEUDONYM_KEY_SETTING, None):
+        raise SystemExit(f"Set {PSEUDONYM_KEY_SETTING} to the key of the pseudonyms.")
 
 
 def _in_fold(fold: int, of: int) -> Column:
