@@ -1,11 +1,15 @@
 """From raw documents to packed training sequences.
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <data folder> <new result folder>
+    spark-submit --conf spark.checkpoint.dir=<shared folder> --conf spark.tillwise.pseudonyms.secret=<key>
+        corpus_pipeline.py <data folder> <new result folder>
 
-Every stage takes the documents that the one before it kept. All but the last return them with their own columns.
+Every stage takes the documents that the one before it kept. All but the last return them with their own columns,
+whatever those are named, and every stage turns an empty table into an empty one.
 """
 
 import argparse
+import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,33 +19,62 @@ from tillwise.llm.corpus import over_all_cores, read_benchmark, read_documents
 from tillwise.runtime.scratch import Workspace, store
 from tillwise.session import build_session
 
+logger = logging.getLogger(__name__)
+
+# Names a file that `LanguageModel.save` wrote, for corpora without language labels.
+LANGUAGE_MODEL_SETTING = "spark.tillwise.languages.model"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' labels, and drop the documents that the model rejects."""
-    return language_id.train(docs).keep_identified(docs)
+    """Drop the documents that a language model rejects: the stored one, or else one learned from their labels.
+
+    Null texts and texts without letters go. A null label only teaches nothing, and repeated rows share their fate.
+    With neither a stored model nor any label, nothing can be judged: a warning is logged and all other texts stay.
+    """
+    stored = spark.conf.get(LANGUAGE_MODEL_SETTING, None)
+    model = language_id.LanguageModel.load(stored) if stored else language_id.train(docs)
+    if model.languages:
+        return model.keep_identified(docs)
+    logger.warning("No text has a language label and %s is not set, so all languages stay.", LANGUAGE_MODEL_SETTING)
+    return docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents linked by a similarity of 0.8 in five-word shingles."""
+    """Keep the smallest id of each group of documents linked by a similarity of 0.8 in five-word shingles.
+
+    Null and blank texts and rows without an id are linked with nothing. Of rows equal in id and text, one stays.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the data folder's benchmark."""
+    """Drop the documents that hold the question and the answer of an item of the data folder's benchmark.
+
+    Null and empty texts stay, ids play no part, and repeated rows share their fate. Without items, all stay.
+    """
     return decontamination.drop_contaminated(docs, decontamination.split_items(read_benchmark(spark, sf_dir)))
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal identifiers, and keep `n_chars` true where that changes a text."""
+    """Replace personal identifiers, and keep `n_chars`, if there is such a column, true where that changes a text.
+
+    Every row stays, also a repeated one. A null text stays null, and one without identifiers as it is.
+    """
     rows = docs.select("text", F.struct("*").alias("row"))
-    changed = pseudonyms.pseudonymize(rows, queries.pseudonym_key(spark))
-    n_chars = F.when(F.size("pii_spans") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
+    changed = pseudonyms.pseudonymize(rows, queries.pseudonym_key(docs))
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        n_chars = F.when(F.size("pii_spans") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
+        row = row.withField("n_chars", n_chars)
     return changed.select(row.alias("row")).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document, with its token ids, its place in a training sequence."""
+    """Give every piece of every document, with its token ids, its place in a training sequence.
+
+    A null or empty text is the end token alone, and a long one is cut. Repeated rows and null ids are packed like any
+    other, pieces of equal length by a hash of their ids. Other columns are dropped.
+    """
     return packing.pack(queries.checksummed_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
@@ -57,8 +90,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, each result written as Parquet and read again by the next.
 
-    Documents without letters, null texts among them, go in the first stage, and so do all if none has a language
-    label. Of repeated rows one stays in the second. No documents give no pieces.
+    Documents without letters, null texts among them, go in the first stage. Of repeated rows one stays in the
+    second. No documents give no pieces.
     """
     docs = read_documents(spark, sf_dir)
     *cleaning, (_, last) = STAGES
@@ -68,9 +101,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return store(last(spark, docs, sf_dir), "packed-corpus")
 
 
-if __name__ == "__main__":
+def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
     parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("result", help="new Parquet folder for the packed pieces")
-    options = parser.parse_args()
-    run(build_session(), options.data).write.parquet(options.result)
+    options, spark = parser.parse_args(arguments), build_session()
+    queries.require_pseudonym_key(spark)
+    run(spark, options.data).write.parquet(options.result)
+
+
+if __name__ == "__main__":
+    main()
