@@ -1,3 +1,5 @@
+import re
+from collections import Counter
 from hashlib import sha256
 
 import pytest
@@ -5,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.texts import ODD_ROWS, assert_native, corpus, odd_corpus, prose
-from tillwise.llm.fingerprints import fingerprint_documents, likeness, locate_edits, merkle_tree
+from tillwise.llm.fingerprints import differing_branches, fingerprint_documents, likeness, locate_edits, merkle_tree
+from tillwise.runtime.frames import local_table
 
 LINES = [prose(seed, 8) if seed % 25 else "" for seed in range(1, 200)]
 
@@ -22,6 +25,31 @@ def plain_root(text):
     return digest("document", [digest("section", leaves) for leaves in sections if leaves])
 
 
+def plain_likeness(text, other):
+    """Compares all pieces, without a tree."""
+
+    def pieces(version):
+        pattern = r"(?as).{16,48}?[!-/:-@\[-`{-~a-e]\s|.{24,64}?\s|.{1,64}"
+        return Counter(piece for line in (version or "").split("\n") for piece in re.findall(pattern, f"{line}\n"))
+
+    shared, either = pieces(text) & pieces(other), pieces(text) | pieces(other)
+    return sum(map(len, shared.elements())) / sum(map(len, either.elements()))
+
+
+def test_the_walk_finds_what_comparing_all_pieces_does_and_sees_into_long_paragraphs(spark):
+    long, text = prose(1, 3000), "\n".join(LINES)
+    pairs = [(long, f"{long[:9000]} inserted {long[9000:]}"), (text, text.replace(LINES[60], "changed")), (text, long)]
+    pairs += [(text, "\n".join(LINES[::-1])), ("line\n" * 20_000, "line\n" * 5), ("x\ny", "y\nx\nx\nx"), (None, text)]
+    texts = local_table(spark, [(at, *pair) for at, pair in enumerate(pairs)], "id int, old string, new string")
+    trees, sides = texts.withColumns({side: merkle_tree(side) for side in ("old", "new")}), (F.col("old"), F.col("new"))
+    found = trees.orderBy("id").select(likeness(*sides), differing_branches(*sides)).collect()
+    assert [row[0] for row in found] == pytest.approx([plain_likeness(*pair) for pair in pairs])
+    assert found[0][0] > 0.95
+    assert {(piece.change, piece.line) for piece in found[1][1]} == {("removed", 61), ("added", 61)}
+    # The paragraph "x" ends its section, so the new third line pairs off with the old first as a whole section.
+    assert found[5][1] == [("added", 2, 1, 2), ("added", 4, 1, 2)]
+
+
 def test_roots_match_a_plain_tree_and_differ_with_the_text(spark):
     texts = ["a\nb", "b\na", "a\nb\n", "a\n\nb", "ab", "\n", "\n".join(LINES), "line\n" * 50_000]
     rows = [*ODD_ROWS, *enumerate(texts, 100)]

@@ -3,6 +3,9 @@
 The leaves are the paragraphs, that is, the lines. A section ends after a blank line, and after one paragraph in
 eight as chosen by its hash. Boundaries thus follow the content, and an insertion leaves the other sections as they
 were. Each level is hashed with SHA-256 under its own tag, so no text can pose as an inner node.
+
+Below a paragraph hang the short hashes of its pieces of a few words, so that an edit inside a long paragraph leaves
+most of it recognisable. They only locate edits; equality rests on the levels above.
 """
 
 from collections.abc import Callable
@@ -16,34 +19,34 @@ from tillwise.runtime.scratch import materialize
 _HASH_DIGITS = 64
 # A paragraph whose hash sorts before this ends its section.
 _SECTION_END = "2"
+# If it can, a piece ends with a word that ends in punctuation or in one of five letters, or else with any word. The
+# cuts thus follow the content, and soon fall into step again after an edit.
+_PIECE = r"(?s).{16,48}?[\p{Punct}a-e]\s|.{24,64}?\s|.{1,64}"
 
 
 def merkle_tree(text: Column | str = "text") -> Column:
-    """A text's tree: `root`, and `sections` with their `hash`, `first_line` from 1 and `paragraphs`.
+    """A text's tree: `root`, and `sections` with their `hash`, `first_line` from 1, `paragraphs` and `pieces`.
 
-    A paragraph is held as its hash followed by its length in code points. Roots are equal exactly if the texts are.
+    A paragraph is held as its hash followed by its length in code points, and its pieces, which include its line end,
+    as `(hash, n_chars)`. Roots are equal exactly if the texts are.
     A null text has the tree of the empty one, which holds a single empty paragraph.
     """
 
+    def piece(part: Column) -> Column:
+        return F.struct(F.xxhash64(part).alias("hash"), F.length(part).alias("n_chars"))
+
     def leaf(line: Column) -> Column:
-        return F.concat(_digest("paragraph", line), F.length(line).cast("string"))
+        pieces = F.transform(F.regexp_extract_all(F.concat(line, F.lit("\n")), F.lit(_PIECE), 0), piece)
+        digest = F.concat(_digest("paragraph", line), F.length(line).cast("string"))
+        return F.struct(digest.alias("hash"), pieces.alias("pieces"))
 
     def section(first_line: Column, leaves: Column) -> Column:
-        digest = _digest("section", F.array_join(leaves, " "))
-        return F.struct(digest.alias("hash"), first_line.alias("first_line"), leaves.alias("paragraphs"))
+        digest = _digest("section", F.array_join(leaves["hash"], " "))
+        children = leaves["hash"].alias("paragraphs"), leaves["pieces"].alias("pieces")
+        return F.struct(digest.alias("hash"), first_line.alias("first_line"), *children)
 
     def sections(leaves: Column) -> Column:
-        def end_if_any(paragraph: Column, at: Column) -> Column:
-            return F.when((paragraph < _SECTION_END) | (_length(paragraph) == 0) | (at + 1 == F.size(leaves)), at + 1)
-
-        def cut(ends: Column) -> Column:
-            def one(end: Column, at: Column) -> Column:
-                before = F.zeroifnull(F.get(ends, at - 1))
-                return section(before + 1, F.slice(leaves, before + 1, end - before))
-
-            return F.transform(ends, one)
-
-        return _let(F.filter(F.transform(leaves, end_if_any), lambda end: end.isNotNull()), cut)
+        return _runs(leaves, lambda leaf, _: (leaf["hash"] < _SECTION_END) | (_length(leaf["hash"]) == 0), section)
 
     def tree(parts: Column) -> Column:
         return F.struct(_digest("document", F.array_join(parts["hash"], " ")).alias("root"), parts.alias("sections"))
@@ -52,19 +55,60 @@ def merkle_tree(text: Column | str = "text") -> Column:
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """`(doc_id, tree)` for every row, also a repeated one; other columns are dropped. Nothing is shuffled."""
+    """`(doc_id, tree)` for every row, if any, also a repeated one; other columns are dropped. Nothing is shuffled."""
     return ids_and_texts(docs).select("doc_id", merkle_tree().alias("tree"))
 
 
+def differing_branches(tree: Column, other: Column) -> Column:
+    """The pieces `(change, line, piece, n_chars)` that only `tree` ("removed") or only `other` ("added") has.
+
+    The walk pairs off equal sections, then equal paragraphs of the sections that are left, then equal pieces of the
+    paragraphs that are left. What merely moved is no edit, and of equal nodes the later ones count as the surplus.
+    Lines and pieces are numbered from 1 in their own text.
+    """
+
+    def node(digest: Column, change: Column, line: Column, **more: Column) -> Column:
+        fields = {"hash": digest, "change": change, "line": line} | more
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def sections(own: Column, change: str) -> Column:
+        return F.transform(
+            own["sections"],
+            lambda it: node(it["hash"], F.lit(change), it["first_line"], hashes=it["paragraphs"], pieces=it["pieces"]),
+        )
+
+    def paragraphs(section: Column) -> Column:
+        change, line, below = section["change"], section["line"], section["pieces"]
+        return F.transform(section["hashes"], lambda digest, at: node(digest, change, line + at, pieces=below[at]))
+
+    def pieces(paragraph: Column) -> Column:
+        change, line, below = paragraph["change"], paragraph["line"], paragraph["pieces"]
+        return F.transform(below, lambda it, at: node(it["hash"], change, line, piece=at + 1, n_chars=it["n_chars"]))
+
+    nodes = _surplus(F.concat(sections(tree, "removed"), sections(other, "added")))
+    for children in (paragraphs, pieces):
+        nodes = _surplus(F.flatten(F.transform(nodes, children)))
+    return F.transform(nodes, lambda piece: piece.dropFields("hash"))
+
+
 def likeness(tree: Column, other: Column) -> Column:
-    """From 0 to 1: the Jaccard similarity of two trees' distinct paragraphs, each weighing its length plus one."""
+    """From 0 to 1: the characters in the branches that two trees share, over those in the branches of either."""
+    return F.when(tree["root"] == other["root"], 1.0).otherwise(unchanged_share(tree, differing_branches(tree, other)))
+
 
-    def weight(leaves: Column) -> Column:
-        return F.aggregate(leaves, F.lit(0).cast("bigint"), lambda total, leaf: total + _length(leaf) + 1)
+def unchanged_share(tree: Column, branches: Column) -> Column:
+    """`likeness`, from the `differing_branches` of `tree` and another."""
 
-    ours, theirs = F.flatten(tree["sections"]["paragraphs"]), F.flatten(other["sections"]["paragraphs"])
-    shared = weight(F.array_intersect(ours, theirs)) / weight(F.array_union(ours, theirs))
-    return F.when(tree["root"] == other["root"], 1.0).otherwise(shared)
+    def total(values: Column, n_chars: Callable[[Column], Column]) -> Column:
+        return F.aggregate(values, F.lit(0).cast("bigint"), lambda so_far, value: so_far + n_chars(value))
+
+    def share(found: Column) -> Column:
+        n_own = total(F.flatten(tree["sections"]["paragraphs"]), lambda leaf: _length(leaf) + 1)
+        n_removed = total(found, lambda piece: F.when(piece["change"] == "removed", piece["n_chars"]).otherwise(0))
+        n_added = total(found, lambda piece: F.when(piece["change"] == "added", piece["n_chars"]).otherwise(0))
+        return (n_own - n_removed) / (n_own + n_added)
+
+    return _let(branches, share)
 
 
 def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -96,6 +140,41 @@ def _unmatched(nodes: DataFrame) -> DataFrame:
     return nodes.withColumn("pairs", pairs).withColumn("surplus", occurrence > F.col("pairs")).where("surplus")
 
 
+def _surplus(nodes: Column) -> Column:
+    """`_unmatched` for the nodes of two trees in one array. Sorting puts each hash's added nodes before its removed."""
+
+    def unpaired(alike: Column) -> Column:
+        def rest(n_added: Column) -> Column:
+            n_removed = F.size(alike) - n_added
+            n_before = F.when(n_added > n_removed, n_removed).otherwise(2 * n_added)
+            return F.slice(alike, n_before + 1, F.abs(n_added - n_removed))
+
+        several = _let(F.size(F.filter(alike, lambda node: node["change"] == "added")), rest)
+        return F.when(F.size(alike) == 1, alike).otherwise(several)
+
+    def by_hash(ordered: Column) -> Column:
+        def is_last(node: Column, at: Column) -> Column:
+            return node["hash"] != F.get(ordered, at + 1)["hash"]
+
+        return _runs(ordered, is_last, lambda _, alike: alike)
+
+    return F.flatten(F.transform(_let(F.sort_array(nodes), by_hash), unpaired))
+
+
+def _runs(values: Column, is_last: Callable[..., Column], make: Callable[..., Column]) -> Column:
+    """`make(first place, run)` for the runs of an array that end at its end and where `is_last(value, index)` holds."""
+
+    def cut(ends: Column) -> Column:
+        def one(end: Column, at: Column) -> Column:
+            before = F.zeroifnull(F.get(ends, at - 1))
+            return make(before + 1, F.slice(values, before + 1, end - before))
+
+        return F.transform(ends, one)
+
+    ends = F.transform(values, lambda value, at: F.when((at + 1 == F.size(values)) | is_last(value, at), at + 1))
+    return _let(F.filter(ends, lambda end: end.isNotNull()), cut)
+
+
 def _digest(level: str, content: Column) -> Column:
     return F.sha2(F.concat(F.lit(f"{level}:"), content), 256)
 
