@@ -78,6 +78,7 @@ def test_a_dense_vocabulary_with_runs_ties_and_chains_matches_all_pairs(spark, m
 def test_very_long_words_find_their_variants(spark):
     word = "".join(random.Random(1).choices("abc", k=20_000))
     counts = {word: 12, word[1:]: 3, f"{word[:9000]}x{word[9001:]}": 6, f"{word[:9000]}xy{word[9001:]}": 3}
+    counts |= {word[: permuterm.BLOCK_CHARS + more]: 3 << more + 2 for more in range(-2, 2)}
     assert_same_rows(rows_of(spelling_variants(occurrences(spark, counts))), plain_variants(counts))
 
 

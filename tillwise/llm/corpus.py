@@ -45,8 +45,9 @@ def text_or_empty(text: Column | str = "text") -> Column:
 
 
 def lower_ascii(text: Column | str) -> Column:
-    """A text with A-Z in lower case, and all other letters as they are."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    """A text with A-Z in lower case, and all other letters as they are. Plain ASCII takes a much faster way."""
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:

@@ -19,10 +19,12 @@ from tillwise.llm.kernels import permuterm
 from tillwise.runtime.joins import salted_join
 from tillwise.runtime.ordering import total_before
 from tillwise.runtime.scratch import Workspace, store
+from tillwise.runtime.tasks import task_count
 
 LATIN_WORD = r"[A-Za-zÀ-ÿ]+"
 _ROTATIONS = "stem binary, skipped string, repeats boolean, rank bigint"
 _BATCH_ROTATIONS = 50_000
+_WORDS_PER_TASK = (10_000, 500_000)
 
 
 def word_occurrences(docs: DataFrame, pattern: str = LATIN_WORD) -> DataFrame:
@@ -30,9 +32,10 @@ def word_occurrences(docs: DataFrame, pattern: str = LATIN_WORD) -> DataFrame:
 
     A null or empty text has no words, a repeated row gives its words again, and other columns are dropped.
     """
-    words = F.regexp_extract_all(lower_ascii("text"), F.lit(pattern), 0)
+    words = F.regexp_extract_all("text", F.lit(pattern), 0)
     # For a plain explode Spark adds a not-empty filter, which would search every text twice.
-    return ids_and_texts(docs).select("doc_id", F.explode_outer(words).alias("word")).where("word is not null")
+    found = ids_and_texts(docs).select("doc_id", F.explode_outer(words).alias("word")).where("word is not null")
+    return found.withColumn("word", lower_ascii("word"))
 
 
 def spelling_variants(occurrences: DataFrame, min_length: int = 5, min_count: int = 3, ratio: float = 2) -> DataFrame:
@@ -52,7 +55,9 @@ def spelling_variants(occurrences: DataFrame, min_length: int = 5, min_count: in
         counts = work.store(counts.where((F.length("word") >= min_length) & (F.col("n") >= min_count)))
         # From here on a word is known by its rank, and of several neighbours the one of the lowest rank is the best.
         words = work.store(total_before(counts, [], [F.desc("n"), "word"], F.lit(1), "rank"))
-        near = work.store(words.join(_neighbours(sorted_rotations(words)).hint("merge"), "rank", "left"))
+        # A word turns into about twenty rotations, so the size of the stored words would give too few tasks.
+        spread = words.repartition(task_count(words.sparkSession, words.count(), *_WORDS_PER_TASK), "rank")
+        near = work.store(words.join(_neighbours(sorted_rotations(spread)).hint("merge"), "rank", "left"))
 
         best = words.selectExpr("rank as best", "word as form", "n as form_n").hint("merge")
         forms = salted_join(near.where("best is not null"), best, "best").where(F.col("form_n") >= ratio * F.col("n"))
@@ -63,7 +68,10 @@ def spelling_variants(occurrences: DataFrame, min_length: int = 5, min_count: in
 
 
 def sorted_rotations(words: DataFrame) -> DataFrame:
-    """The permuterm list `(stem, skipped, repeats, rank)` of distinct `(word, rank)`, in the order of the first two."""
+    """The permuterm list `(stem, skipped, repeats, rank)` of distinct `(word, rank)`, in the order of the first two.
+
+    Rotations are cut out by column expressions. Only words so long that their stems need digests go to Python.
+    """
     row_type = arrow_type(_ROTATIONS)
 
     def rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,7 +80,19 @@ def sorted_rotations(words: DataFrame) -> DataFrame:
         while some := list(islice(rows, _BATCH_ROTATIONS)):
             yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
-    rotated = words.select("word", "rank").mapInArrow(rotate, _ROTATIONS)
+    is_short = F.length("word") < permuterm.BLOCK_CHARS
+    turns = words.where(is_short).selectExpr("word", "rank", "explode(sequence(0, 2 * length(word))) as turn")
+    spelled = turns.selectExpr("*", "int(turn div 2) as place", "turn % 2 as n_skipped").select(
+        F.concat(
+            F.expr("binary(substr(word, place + n_skipped + 1))"),
+            F.lit(permuterm.TERMINATOR),
+            F.expr("binary(left(word, place))"),
+        ).alias("stem"),
+        F.expr("substr(word, place + 1, n_skipped) as skipped"),
+        F.expr("place > 0 and substr(word, place, 1) = substr(word, place + 1, n_skipped) as repeats"),
+        "rank",
+    )
+    rotated = spelled.union(words.where(~is_short).select("word", "rank").mapInArrow(rotate, _ROTATIONS))
     return rotated.repartitionByRange("stem").sortWithinPartitions("stem", "skipped")
 
 
