@@ -5,9 +5,9 @@ from itertools import groupby
 import pyarrow as pa
 import pytest
 
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, rows_of, sql_over
 from tests.llm.texts import ODD_ROWS, prose, with_clashing_columns
-from tillwise.llm import collocations, queries
+from tillwise.llm import collocations, queries, queries_sql
 from tillwise.llm.collocations import Mining, mine_phrases, strongest_phrases
 from tillwise.llm.corpus import read_documents
 from tillwise.llm.kernels.occurrences import Occurrences, group_counts, tallies
@@ -80,6 +80,8 @@ def test_only_occurrences_of_frequent_groups_are_extended():
     assert [group[3:] for group in longer.groups.take(longer.slots).to_pylist()] == [b" a b", b" a a"]
 
 
-def test_the_job_matches_plain_counting(spark, medium_dir):
+def test_the_job_matches_plain_counting_and_its_sql(spark, medium_dir):
     expected = plain_phrases(rows_of(read_documents(spark, medium_dir), "lang", "text"), Mining())
-    assert_same_rows(rows_of(queries.collocations(spark, medium_dir)), plain_strongest(expected, 2000))
+    found = rows_of(queries.collocations(spark, medium_dir))
+    assert_same_rows(found, plain_strongest(expected, 2000))
+    assert_same_rows(found, sql_over(medium_dir).sql(queries_sql.COLLOCATIONS).fetchall())

@@ -1,3 +1,6 @@
+import pytest
+
+import corpus_pipeline
 from tillwise.llm.__main__ import main
 from tillwise.llm.corpus import read_documents
 
@@ -5,3 +8,11 @@ from tillwise.llm.corpus import read_documents
 def test_a_job_stores_a_row_for_every_document(spark, small_dir, tmp_path):
     main(["found_secrets", "--data", small_dir, "--result", f"{tmp_path}/found"])
     assert spark.read.parquet(f"{tmp_path}/found").count() == read_documents(spark, small_dir).count()
+
+
+def test_pseudonyms_are_not_stored_without_a_key(spark, small_dir, tmp_path):
+    with pytest.raises(SystemExit, match="pseudonyms.secret"):
+        main(["pseudonymized_texts", "--data", small_dir, "--result", f"{tmp_path}/texts"])
+    with pytest.raises(SystemExit, match="pseudonyms.secret"):
+        corpus_pipeline.main([small_dir, f"{tmp_path}/packed"])
+    assert not any(tmp_path.iterdir())

@@ -1,8 +1,10 @@
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.helpers import rows_of
-from tests.llm.texts import ODD_ROWS, assert_keeps_clashing_columns, prose, with_clashing_columns
+from tests.helpers import assert_same_rows, rows_of
+from tests.llm.texts import ODD_ROWS, assert_keeps_clashing_columns, odd_corpus, prose, with_clashing_columns
+from tillwise.llm import language_id
 from tillwise.llm.corpus import BENCHMARK, DOCUMENTS, read_documents
 from tillwise.runtime.frames import local_table
 from tillwise.runtime.scratch import store
@@ -19,7 +21,8 @@ def write_tables(spark, folder, docs, items):
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
-    texts = [(number, prose(number, 300)) for number in range(100, 140)] + ODD_ROWS
+    texts = [(number, prose(number, 300)) for number in range(100, 140)] + [(5, prose(5, 50))] * 2
+    texts += [*ODD_ROWS[:3], *ODD_ROWS[-2:], (None, None), (0, "Words which no labelled text would ever contain. " * 9)]
     texts += [(200, prose(100, 295)), (201, f"{prose(1, 100)} {ITEM}"), (202, f"{prose(2, 100)} {CARD}")]
     docs = [(doc_id, text, "aa" if doc_id else None, None, len(text or "")) for doc_id, text in texts]
     return write_tables(spark, tmp_path_factory.mktemp("corpus"), docs, [(1, ITEM), (None, None)])
@@ -34,7 +37,7 @@ def test_each_stage_takes_effect_and_the_whole_run_agrees(spark, folder):
         seen[name] = {doc_id for doc_id, _ in set(before) - set(after)}, len(before) - len(after)
         docs = result
     assert seen == {
-        "language_id": ({1, 2, 3, 10, None}, 5),
+        "language_id": ({0, 1, 2, 3, 10, None}, 6),
         "near_dedup": ({200}, 2),
         "decontamination": ({201}, 1),
         "pii": ({202}, 0),
@@ -47,5 +50,29 @@ def test_each_stage_takes_effect_and_the_whole_run_agrees(spark, folder):
     assert rows_of(corpus_pipeline.run(spark, folder), *content) == rows_of(pieces, *content)
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_every_stage_takes_odd_rows_without_labels_or_lengths(spark, folder, name, stage):
+    docs = odd_corpus(spark).withColumn("lang", F.lit(None).cast("string"))
+    result = stage(spark, docs, folder)
+    if name == "packing":
+        assert_same_rows(rows_of(result.where("piece = 0"), "doc_id"), [row[:1] for row in ODD_ROWS])
+        return
+    lettered = [row for row in ODD_ROWS if any(map(str.isalpha, row[1] or ""))]
+    expected = {"language_id": lettered, "near_dedup": set(ODD_ROWS)}.get(name, ODD_ROWS)
+    assert_same_rows(rows_of(result, "doc_id", "text"), expected)
+    assert result.columns == docs.columns
+
+
+def test_a_stored_model_judges_documents_without_labels(spark, folder, tmp_path):
+    docs, path = read_documents(spark, folder), f"{tmp_path}/languages.arrow"
+    language_id.train(docs).save(path)
+    spark.conf.set(corpus_pipeline.LANGUAGE_MODEL_SETTING, path)
+    try:
+        kept = corpus_pipeline.keep_known_languages(spark, docs.drop("lang").where("doc_id in (0, 100)"), folder)
+    finally:
+        spark.conf.unset(corpus_pipeline.LANGUAGE_MODEL_SETTING)
+    assert rows_of(kept, "doc_id") == [(100,)]
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).isEmpty()

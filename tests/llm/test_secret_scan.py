@@ -136,3 +136,15 @@ def test_the_job_reports_the_findings_by_shape(spark, medium_dir):
         expected.append((doc_id, *map(spans.count, SHAPES), sha256(spans.encode()).hexdigest(), spans))
     assert any(row[-1] for row in expected)
     assert_same_rows(rows_of(queries.found_secrets(spark, medium_dir)), expected)
+
+
+def test_the_job_adds_what_only_the_lexer_finds_and_leaves_the_digest_to_the_shapes(spark, tmp_path):
+    text = f'seed = "{VALUE}"\ndb_pwd = seed\n'
+    corpus(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = (1, 0, 0, 0, sha256(b"").hexdigest(), f"constant:8:{8 + len(VALUE)}")
+    assert rows_of(queries.found_secrets(spark, str(tmp_path))) == [expected]
+
+
+def test_a_column_named_like_the_findings_is_replaced(spark):
+    docs = corpus(spark, [(1, "nothing here")]).selectExpr("*", "'mine' as secrets")
+    assert rows_of(scan_secrets(docs)) == [(1, "nothing here", [])]

@@ -48,6 +48,16 @@ def test_shards_and_slots_follow_any_key_and_survive_writing(spark, tmp_path):
     assert shard_sizes(stored, F.lit(1)) == pytest.approx([750] * 4, rel=0.01)
 
 
+def test_sampled_splitters_agree_with_exact_quantiles_but_within_the_tolerance_of_a_boundary(spark):
+    records = spark.range(5000).selectExpr("xxhash64(id) as key", "id", "1 + id * id % 97 as size")
+    placed = assign_shards(records, 6, F.col("key"), F.col("id"), F.col("size"), tolerance=0.02)
+    rows = rows_of(placed, "key", "size", "shard")
+    mean, before = sum(size for _, size, _ in rows) / 6, 0
+    for _, size, shard in rows:
+        assert int(max(before / mean - 0.01, 0)) <= shard <= int((before + size) / mean + 0.01)
+        before += size
+
+
 def test_odd_rows_and_an_empty_table(spark):
     placed = shard_documents(odd_corpus(spark), 3)
     assert_same_rows(rows_of(placed, "doc_id", "text"), ODD_ROWS)

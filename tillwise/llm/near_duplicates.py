@@ -36,7 +36,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     Words are what lies between ASCII white space, with A-Z in lower case. A null or blank text has no shingles and is
     linked with nothing. Rows that share an id are one document, linked through any of its texts. A row without an id
-    is linked with nothing, has a null `component_id` and is kept. Other columns are dropped. `docs` is read twice.
+    is linked with nothing, has a null `component_id` and is kept. Other columns are dropped, and an empty table gives
+    no rows. `docs` is read twice.
     """
     texts = ids_and_texts(docs)
     with Workspace(docs.sparkSession, "near-duplicates") as work:

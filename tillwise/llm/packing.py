@@ -62,6 +62,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Equal lengths are seated in the order of a hash of their ids, which keeps neighbouring documents apart. Repeated
     rows and null ids get seats like any other. A length that is null or outside 1 to `capacity` raises a ValueError.
+    Columns named `sequence_id` or `offset` are replaced, and an empty table stays empty.
     """
     # The serial number lets even a huge number of identical rows be ranked by several tasks.
     serial, pieces = unused_name(pieces, "serial"), pieces.drop("sequence_id", "offset")

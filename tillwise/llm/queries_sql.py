@@ -29,3 +29,34 @@ reached(doc_id, other) AS (
 SELECT doc_id, coalesce(any_value(n), 0) AS n_shingles, min(other) AS component_id, min(other) = doc_id AS kept
 FROM reached LEFT JOIN sizes USING (doc_id) GROUP BY doc_id
 """
+
+COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+    )), '[^\x20\x09]+') AS words
+    FROM documents
+),
+places AS (SELECT lang, words, unnest(range(1, len(words) + 1)) AS place FROM pieces),
+counts AS (
+    SELECT lang, words[place : place + size - 1] AS words, count(*) AS f
+    FROM places, range(1, 4) AS sizes(size) WHERE place + size - 1 <= len(places.words) GROUP BY ALL
+),
+totals AS (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang),
+candidates AS (SELECT lang, words, f AS a FROM counts WHERE len(words) > 1 AND f >= 10),
+cuts AS (
+    SELECT cut.*, front.f AS l, back.f AS r, (1000000::HUGEINT * a * a // (front.f::HUGEINT * back.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) AS cut
+    JOIN counts AS front ON front.lang = cut.lang AND front.words = cut.words[:k]
+    JOIN counts AS back ON back.lang = cut.lang AND back.words = cut.words[k + 1:]
+),
+weakest AS (SELECT * FROM cuts QUALIFY row_number() OVER (PARTITION BY lang, words ORDER BY score, k) = 1),
+held AS (SELECT lang, unnest([words[:2], words[2:]]) AS part, a FROM candidates WHERE len(words) = 3),
+kept AS (
+    SELECT *, array_to_string(words, ' ') AS phrase FROM weakest
+    WHERE NOT EXISTS (FROM held WHERE held.lang = weakest.lang AND part = words AND 100 * held.a >= 50 * weakest.a)
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, encode(phrase)) AS rank,
+    phrase, a, l, r, n, score
+FROM kept JOIN totals USING (lang) QUALIFY rank <= 2000
+"""

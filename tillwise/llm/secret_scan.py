@@ -20,7 +20,8 @@ def scan_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     alone, may overlap, and have a name and a score only where the lexer agrees.
 
     A span covers the secret value without its name or quotes, in code points with an exclusive end. A null or empty
-    text has no findings. Every row stays, with its other columns. Nothing is shuffled.
+    text has no findings. Every row stays, with its other columns, but a column `secrets` is replaced. An empty table
+    stays empty. Nothing is shuffled.
     """
     findings_type = arrow_type(_FINDINGS)
 

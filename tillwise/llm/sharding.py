@@ -47,7 +47,8 @@ def assign_shards(
     A shard's total `size` is off the mean by at most `tolerance` of it, or by the largest record if that is more.
     A key heavier than that is subdivided by `tiebreak`; records equal in both stay together and count as one. Nulls
     sort first, and a size that is null or below 1 counts as 1. With few records, some shards stay empty. `records`
-    is read twice and shuffled once, and the result does not depend on its partitioning.
+    is read twice and shuffled once, and the result does not depend on its partitioning. Columns named `shard` or
+    `slot` are replaced, and an empty table stays empty.
     """
     if n_shards < 1 or tolerance <= 0:
         raise ValueError("n_shards and tolerance must be positive.")

@@ -17,7 +17,8 @@ def prefix_token_counts(docs: DataFrame, model_path: str) -> DataFrame:
 
     `model_path` names a SentencePiece BPE model with byte fallback and no normalisation; any other raises a
     ValueError. No begin or end tokens are counted, and strings such as "<s>" are ordinary text. A null or empty text
-    has the table [0]. Each row is counted on its own, also if repeated; other columns are dropped. Nothing is shuffled.
+    has the table [0]. Each row is counted on its own, also if repeated; other columns are dropped. An empty table
+    gives no rows. Nothing is shuffled.
     """
     counter = once_per_worker(docs.sparkSession, model_path, PrefixCounter)
     # An unsuitable model should fail here and not in a task.
