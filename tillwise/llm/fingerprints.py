@@ -158,7 +158,11 @@ def _surplus(nodes: Column) -> Column:
 
         return _runs(ordered, is_last, lambda _, alike: alike)
 
-    return F.flatten(F.transform(_let(F.sort_array(nodes), by_hash), unpaired))
+    def left_over(both: Column) -> Column:
+        paired_off = F.flatten(F.transform(_let(F.sort_array(both), by_hash), unpaired))
+        return F.when(F.size(F.array_distinct(both["hash"])) == F.size(both), both).otherwise(paired_off)
+
+    return _let(nodes, left_over)
 
 
 def _runs(values: Column, is_last: Callable[..., Column], make: Callable[..., Column]) -> Column:
@@ -167,7 +171,8 @@ def _runs(values: Column, is_last: Callable[..., Column], make: Callable[..., Co
     def cut(ends: Column) -> Column:
         def one(end: Column, at: Column) -> Column:
             before = F.zeroifnull(F.get(ends, at - 1))
-            return make(before + 1, F.slice(values, before + 1, end - before))
+            # `slice` would copy the whole array for every run.
+            return make(before + 1, F.transform(F.sequence(before, end - 1), lambda place: values[place]))
 
         return F.transform(ends, one)
 
