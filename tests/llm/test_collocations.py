@@ -10,7 +10,7 @@ from tests.llm.texts import ODD_ROWS, prose, with_clashing_columns
 from tillwise.llm import collocations, queries, queries_sql
 from tillwise.llm.collocations import Mining, mine_phrases, strongest_phrases
 from tillwise.llm.corpus import read_documents
-from tillwise.llm.kernels.occurrences import Occurrences, group_counts, tallies
+from tillwise.llm.kernels.occurrences import Occurrences, group_counts
 from tillwise.runtime.frames import local_table
 
 
@@ -73,8 +73,8 @@ def test_scores_are_exact_beyond_64_bits_and_the_first_of_equal_cuts_counts(spar
 
 def test_only_occurrences_of_frequent_groups_are_extended():
     words = Occurrences.of_words(pa.array(["aa"] * 2), pa.array(["a b rare b. a a", "b"]), ".", " ")
-    block = words.packed().append_column("block", pa.array([0]))
-    verdicts = group_counts(pa.Table.from_batches(tallies(block, 3)), 2)
+    relation = words.packed(block=0, n_shards=3)
+    block, verdicts = relation[:1], group_counts(relation[1:], 2)
     longer = Occurrences.of_frequent(block, verdicts.filter(verdicts["block"].is_valid())).extended()
     assert words.places.tolist() == [0, 1, 2, 3, 5, 6, 8] and longer.places.tolist() == [0, 5]
     assert [group[3:] for group in longer.groups.take(longer.slots).to_pylist()] == [b" a b", b" a a"]

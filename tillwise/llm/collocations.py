@@ -14,11 +14,12 @@ from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.corpus import text_or_empty
-from tillwise.llm.kernels.occurrences import BLOCK, TALLY, VERDICT, Occurrences, group_counts, tallies
+from tillwise.llm.kernels.occurrences import RELATION, VERDICT, Occurrences, group_counts
 from tillwise.llm.kernels.text import small_batches
 from tillwise.runtime.joins import lookup, salted_join
 from tillwise.runtime.ordering import total_before
@@ -27,9 +28,11 @@ from tillwise.runtime.tasks import by_task, task_count
 
 NO_LANGUAGE = "und"
 BLOCK_TEXT_BYTES = 4 << 20
-# The most groups of blocks that a shard receives, and the fewest that are worth a shard.
-SHARD_GROUPS = 1_000_000
-SMALLEST_SHARD_GROUPS = 50_000
+# The most occurrences whose groups a shard receives, and the fewest that are worth a shard.
+SHARD_OCCURRENCES = 1_000_000
+SMALLEST_SHARD_OCCURRENCES = 50_000
+# Until the words are counted, their number is estimated from the size of the texts. Only the size of tasks rests on it.
+BYTES_PER_WORD = 8
 BLOCKS_PER_TASK = 8
 
 
@@ -61,16 +64,14 @@ def mine_phrases(docs: DataFrame, mining: Mining = Mining()) -> DataFrame:
     times, and `score` is floor(10^6 a^2 / (l r)), exactly. The cut of the lowest score counts, on a tie the first.
 
     A null `lang` is "und", and a null text is empty. Texts are read whole, repeated rows count again, ids and other
-    columns are ignored, and an empty table gives no rows.
+    columns are ignored, and an empty table gives no rows. `docs` is read twice.
     """
     with Workspace(docs.sparkSession, "occurrences") as work:
-        relation, levels = _words(docs, mining), []
-        for _ in range(mining.max_words):
-            stored = work.store(relation.withColumn("block", F.monotonically_increasing_id()))
-            if levels:
-                work.discard(levels[-1].relation)
-            levels.append(_Level.counted(stored, mining.min_count, work))
-            relation = levels[-1].extended()
+        levels = [_Level.counted(work.store(_words(docs, mining)), mining.min_count, work)]
+        while len(levels) < mining.max_words:
+            relation = work.store(levels[-1].extended())
+            work.discard(levels[-1].relation)
+            levels.append(_Level.counted(relation, mining.min_count, work))
 
         totals = levels[0].counts.where("phrase is null").groupBy("lang").agg(F.sum("a").alias("n"))
         frequent = reduce(DataFrame.union, [level.counts for level in levels]).where("phrase is not null")
@@ -99,14 +100,8 @@ class _Level:
 
     @classmethod
     def counted(cls, relation: DataFrame, min_count: int, work: Workspace) -> "_Level":
-        n_blocks, n_groups = relation.selectExpr("count(*)", "zeroifnull(sum(n_groups))").first()
-        n_shards = task_count(relation.sparkSession, n_groups, SMALLEST_SHARD_GROUPS, SHARD_GROUPS)
-
-        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from tallies(batch, n_shards)
-
-        shards = by_task(relation.select("block", "groups", "counts").mapInArrow(deal, TALLY), "shard", n_shards)
+        n_blocks, n_shards = relation.selectExpr("count_if(shard is null)", "zeroifnull(max(shard)) + 1").first()
+        shards = by_task(relation.where("shard is not null").drop("gaps", "slots"), "shard", n_shards)
         verdicts = shards.applyInArrow(lambda shard: group_counts(shard, min_count), VERDICT)
         return cls(relation, n_blocks, work.store(verdicts))
 
@@ -116,27 +111,36 @@ class _Level:
         return self.verdicts.where("a is not null").select("lang", "phrase", "a")
 
     def extended(self) -> DataFrame:
-        """The relation of the next length."""
+        """The relation of the next length. Each of its occurrences begins with a frequent one of this length."""
+        n_frequent = self.counts.where("phrase is not null").selectExpr("zeroifnull(sum(a))").first()[0]
+        n_shards = _shard_count(self.relation, n_frequent)
 
-        def extend(block: pa.Table, verdicts: pa.Table) -> pa.Table:
-            return pa.Table.from_batches([Occurrences.of_frequent(block, verdicts).extended().packed()])
+        def extend(key: tuple[pa.Scalar], block: pa.Table, verdicts: pa.Table) -> pa.Table:
+            return Occurrences.of_frequent(block, verdicts).extended().packed(key[0].as_py(), n_shards)
 
         n_tasks = task_count(self.relation.sparkSession, self.n_blocks, 1, BLOCKS_PER_TASK)
         replies = self.verdicts.where("block is not null").select("block", "slots", "groups")
-        sides = self.relation.select("block", "gaps", "slots"), replies
+        sides = self.relation.where("shard is null").select("block", "gaps", "slots"), replies
         blocks, replies = (side.repartition(n_tasks, "block").groupBy("block") for side in sides)
-        return blocks.cogroup(replies).applyInArrow(extend, BLOCK)
+        return blocks.cogroup(replies).applyInArrow(extend, RELATION)
 
 
 def _words(docs: DataFrame, mining: Mining) -> DataFrame:
     """The relation of all phrases of one word."""
+    n_bytes = docs.selectExpr("zeroifnull(sum(octet_length(text)))").first()[0]
+    n_shards = _shard_count(docs, n_bytes // BYTES_PER_WORD)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, BLOCK_TEXT_BYTES):
-            yield Occurrences.of_words(batch["lang"], batch["text"], mining.breaks, mining.blanks).packed()
+        for block, batch in enumerate(small_batches(batches, BLOCK_TEXT_BYTES), TaskContext.get().partitionId() << 32):
+            words = Occurrences.of_words(batch["lang"], batch["text"], mining.breaks, mining.blanks)
+            yield from words.packed(block, n_shards).to_batches()
 
     lang = F.coalesce(F.make_valid_utf8("lang"), F.lit(NO_LANGUAGE))
-    return docs.select(lang.alias("lang"), text_or_empty().alias("text")).mapInArrow(split, BLOCK)
+    return docs.select(lang.alias("lang"), text_or_empty().alias("text")).mapInArrow(split, RELATION)
+
+
+def _shard_count(source: DataFrame, n_occurrences: int) -> int:
+    return task_count(source.sparkSession, n_occurrences, SMALLEST_SHARD_OCCURRENCES, SHARD_OCCURRENCES)
 
 
 def _scored(frequent: DataFrame, mining: Mining) -> DataFrame:

@@ -1,6 +1,5 @@
 """One block of an occurrence relation: where phrases stand, sorted by piece and position, as parallel arrays."""
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -10,8 +9,7 @@ import pyarrow.compute as pc
 from tillwise.llm.kernels.text import SPACE, binary_column, bytes_of, offsets_of, word_hashes
 from tillwise.runtime.arrays import run_starts
 
-BLOCK = "n_groups bigint, gaps binary, slots binary, groups binary, counts binary"
-TALLY = "shard int, block bigint, slots binary, groups binary, counts binary"
+RELATION = "block bigint, gaps binary, slots binary, shard int, first_slot bigint, groups binary, counts binary"
 VERDICT = "block bigint, slots binary, groups binary, lang string, phrase string, a bigint"
 
 # A group is a language, `_LANGUAGE_END`, and a space before each word. No UTF-8 text holds these bytes.
@@ -68,30 +66,27 @@ class Occurrences(NamedTuple):
         pairs = _paired(self.groups, self.slots[front], last_words, self.slots[front + 1], b" ")
         return Occurrences(self.places[front], *pairs)
 
-    def packed(self) -> pa.RecordBatch:
-        """A row of `BLOCK`, or none without occurrences."""
-        numbers = {"gaps": np.diff(self.places, prepend=0), "slots": self.slots, "counts": np.bincount(self.slots)}
-        row = {name: [values.astype(np.int32).tobytes()] for name, values in numbers.items()}
-        row |= {"n_groups": [len(self.groups)], "groups": _group_runs(self.groups, np.array([0, len(self.groups)]))}
-        return pa.record_batch(row).select(["n_groups", "gaps", "slots", "groups", "counts"])[: len(self.places)]
-
-
-def tallies(blocks: pa.RecordBatch, n_shards: int) -> Iterator[pa.RecordBatch]:
-    """Rows of `TALLY`: each block's groups and their counts there, dealt to shards by a hash of the group."""
-    for row in (blocks.slice(at, 1) for at in range(len(blocks))):
-        groups = _groups(row["groups"])
-        shard = (word_hashes(groups, _AS_ONE_WORD)[0] % np.uint64(n_shards)).astype(np.int64)
-        shard, slots = np.divmod(np.sort(shard * len(groups) + np.arange(len(groups))), len(groups))
-        bounds = np.append(run_starts(shard), len(groups))
-        yield pa.record_batch(
-            {
-                "shard": shard[bounds[:-1]].astype(np.int32),
-                "block": pa.repeat(row["block"][0], len(bounds) - 1),
-                "slots": binary_column(slots.astype(np.int32), bounds),
-                "groups": _group_runs(groups.take(slots), bounds),
-                "counts": binary_column(_numbers(row["counts"])[slots], bounds),
-            }
-        )
+    def packed(self, block: int, n_shards: int) -> pa.Table:
+        """Rows of `RELATION`: the occurrences as `(gaps, slots)`, and a tally for each shard that gets any group.
+
+        Groups are dealt by their hash and numbered anew in the order of the shards, so the slots of a tally
+        `(shard, first_slot, groups, counts)` are consecutive. Without occurrences there are no rows.
+        """
+        n_groups = len(self.groups)
+        shard = (word_hashes(self.groups, _AS_ONE_WORD)[0] % np.uint64(n_shards)).astype(np.int64)
+        shard, order = np.divmod(np.sort(shard * n_groups + np.arange(n_groups)), n_groups)
+        renumbered = np.empty(n_groups, np.int32)
+        renumbered[order] = np.arange(n_groups)
+        slots, bounds = renumbered[self.slots], np.append(run_starts(shard), n_groups)
+        occurrences = {"gaps": [np.diff(self.places, prepend=0).astype(np.int32).tobytes()], "slots": [slots.tobytes()]}
+        tallies = {
+            "shard": shard[bounds[:-1]].astype(np.int32),
+            "first_slot": bounds[:-1],
+            "groups": _group_runs(self.groups.take(order), bounds),
+            "counts": binary_column(np.bincount(slots).astype(np.int32), bounds),
+        }
+        rows = pa.concat_tables([pa.table(occurrences)[:n_groups], pa.table(tallies)], promote_options="default")
+        return rows.add_column(0, "block", [np.full(len(rows), block)])
 
 
 def group_counts(shard: pa.Table, min_count: int) -> pa.Table:
@@ -100,13 +95,14 @@ def group_counts(shard: pa.Table, min_count: int) -> pa.Table:
     `(block, slots, groups)` tells a block which of its groups are frequent, `(lang, phrase, a)` is a frequent group
     with its count, and `(lang, a)` counts all of a language's occurrences in the shard, frequent or not.
     """
-    coded, (slots, offsets) = _groups(shard["groups"]).dictionary_encode(), bytes_of(shard["slots"])
+    coded, (counts, offsets) = _groups(shard["groups"]).dictionary_encode(), bytes_of(shard["counts"])
     group, totals = coded.indices.to_numpy(), np.zeros(len(coded.dictionary), np.int64)
-    np.add.at(totals, group, _numbers(shard["counts"]).astype(np.int64))
+    np.add.at(totals, group, counts.view(np.int32).astype(np.int64))
 
-    kept = np.flatnonzero(totals[group] >= min_count)
-    bounds = np.searchsorted(kept, offsets // 4)
-    replies = {"block": shard["block"], "slots": binary_column(slots.view(np.int32)[kept], bounds)}
+    kept, starts = np.flatnonzero(totals[group] >= min_count), offsets // 4
+    bounds = np.searchsorted(kept, starts)
+    slots = kept + np.repeat(shard["first_slot"].to_numpy() - starts[:-1], np.diff(bounds))
+    replies = {"block": shard["block"], "slots": binary_column(slots.astype(np.int32), bounds)}
     replies = pa.table(replies | {"groups": _group_runs(coded.dictionary.take(group[kept]), bounds)})
 
     parts = pc.split_pattern(coded.dictionary, _LANGUAGE_END)
