@@ -33,7 +33,8 @@ SHARD_OCCURRENCES = 1_000_000
 SMALLEST_SHARD_OCCURRENCES = 50_000
 # Until the words are counted, their number is estimated from the size of the texts. Only the size of tasks rests on it.
 BYTES_PER_WORD = 8
-BLOCKS_PER_TASK = 8
+# A block of words is named by the task that made it, in the upper half of its number, and by its turn there.
+_MAKER, _TURN = "(block >> 32)", "(block & 4294967295)"
 
 
 @dataclass(frozen=True)
@@ -95,15 +96,14 @@ class _Level:
     """The stored occurrence `relation` of the candidates of one length, and the shards' `verdicts` on its groups."""
 
     relation: DataFrame
-    n_blocks: int
     verdicts: DataFrame
 
     @classmethod
     def counted(cls, relation: DataFrame, min_count: int, work: Workspace) -> "_Level":
-        n_blocks, n_shards = relation.selectExpr("count_if(shard is null)", "zeroifnull(max(shard)) + 1").first()
+        n_shards = relation.selectExpr("zeroifnull(max(shard)) + 1").first()[0]
         shards = by_task(relation.where("shard is not null").drop("gaps", "slots"), "shard", n_shards)
         verdicts = shards.applyInArrow(lambda shard: group_counts(shard, min_count), VERDICT)
-        return cls(relation, n_blocks, work.store(verdicts))
+        return cls(relation, work.store(verdicts))
 
     @property
     def counts(self) -> DataFrame:
@@ -118,10 +118,13 @@ class _Level:
         def extend(key: tuple[pa.Scalar], block: pa.Table, verdicts: pa.Table) -> pa.Table:
             return Occurrences.of_frequent(block, verdicts).extended().packed(key[0].as_py(), n_shards)
 
-        n_tasks = task_count(self.relation.sparkSession, self.n_blocks, 1, BLOCKS_PER_TASK)
+        blocks = self.relation.where("shard is null").select("block", "gaps", "slots")
         replies = self.verdicts.where("block is not null").select("block", "slots", "groups")
-        sides = self.relation.where("shard is null").select("block", "gaps", "slots"), replies
-        blocks, replies = (side.repartition(n_tasks, "block").groupBy("block") for side in sides)
+        # Numbered turn by turn, the blocks get a task each, unless some makers had far more turns than the others.
+        extents = (f"zeroifnull(max({part})) + 1" for part in (_MAKER, _TURN))
+        n_blocks, n_makers, n_turns = blocks.selectExpr("count(*)", *extents).first()
+        number, n_tasks = F.expr(f"int({_TURN} * {n_makers} + {_MAKER})"), max(min(n_makers * n_turns, 2 * n_blocks), 2)
+        blocks, replies = (by_task(side.withColumn("block", number), "block", n_tasks) for side in (blocks, replies))
         return blocks.cogroup(replies).applyInArrow(extend, RELATION)
 
 
