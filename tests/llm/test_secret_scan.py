@@ -23,7 +23,7 @@ REPEATED += [" a: |\n", "a, ", "\na, b = b, a", "://a:b", "name: a\n", "str(", "
 
 def by_shape(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
+    found = [("assign", *m.span()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(found, key=lambda span: span[1])
@@ -148,3 +148,12 @@ def test_the_job_adds_what_only_the_lexer_finds_and_leaves_the_digest_to_the_sha
 def test_a_column_named_like_the_findings_is_replaced(spark):
     docs = corpus(spark, [(1, "nothing here")]).selectExpr("*", "'mine' as secrets")
     assert rows_of(scan_secrets(docs)) == [(1, "nothing here", [])]
+
+
+def test_an_assignment_is_reported_from_its_telling_word_to_the_end_of_its_value(spark, tmp_path):
+    text = f"🙂 my_Token = '{'a1' * 12}'; passwd=short; APIKEY:AKIA{'Z9' * 8}"
+    corpus(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "assign:5:38,hex:14:38,assign:55:82,access:62:82"
+    expected = (1, 2, 1, 1, sha256(spans.encode()).hexdigest(), spans)
+    assert rows_of(queries.found_secrets(spark, str(tmp_path))) == [expected]
+    assert find_secrets(text, 0.5)[0].name == "my_Token"
