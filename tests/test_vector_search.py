@@ -93,3 +93,19 @@ def test_the_approximate_job_finds_most_exact_rows(spark, request, tables):
     found = lists_of(stored_model.approx_similar_users(spark, folder), entry="neighbor_id")
     assert found.keys() == exact.keys()
     assert sum(len(set(found[user]) & set(exact[user])) for user in exact) >= 0.9 * 5 * len(exact)
+
+
+def test_skipped_pairs_count_towards_the_size_of_a_tile(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "TILE_SKIPS", 1000)
+    by_task, largest = vector_search.by_task, []
+
+    def measured(rows, column, n_tasks):
+        largest.append(rows.groupBy(column).count().selectExpr("max(count)").first()[0])
+        return by_task(rows, column, n_tasks)
+
+    monkeypatch.setattr(vector_search, "by_task", measured)
+    queries, candidates = awkward_vectors(300, 1, seed=6), awkward_vectors(60, 1)
+    skip = spark.range(300 * 40).selectExpr("id div 40 as id", "id % 30 as skipped_id")
+    found = vector_search.best_matches(table(spark, queries), table(spark, candidates), 5, skip=skip)
+    assert_same_rows(rows_of(found), top_columns(np.where(np.arange(60) < 30, np.nan, queries @ candidates.T), 5))
+    assert max(largest) < 1500
