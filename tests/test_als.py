@@ -125,3 +125,55 @@ def test_refit_from_a_saddle_point_reports_the_loss_of_the_stored_model(spark, o
     stored = FactorModel.load(spark, str(tmp_path))
     final = dense_loss(counts, as_matrix(stored.user_vectors), as_matrix(stored.item_vectors))
     assert losses == sorted(losses, reverse=True) and losses[-1] == pytest.approx(final, rel=1e-7)
+
+
+@pytest.fixture
+def pools(monkeypatch):
+    """Make pools pay at a small size: each has several parts, and blocks would be many."""
+    for name, size in {"POOLING_PAIRS": 1, "PART_PAIRS": 600, "BLOCK_NUMBERS": 3000}.items():
+        monkeypatch.setattr(als, name, size)
+
+
+@pytest.fixture(scope="module")
+def crowd(weights) -> np.ndarray:
+    """Many more users than items, with a few items that many of them buy often."""
+    random = np.random.default_rng(6)
+    dense = np.vstack([weights, *(random.permuted(weights[2:], axis=0) for _ in range(5))])
+    dense[50:, 20:] = np.where(np.isnan(dense[50:, 20:]), np.nan, 1)
+    return dense
+
+
+def as_pairs(spark, dense: np.ndarray):
+    user, item = np.where(~np.isnan(dense))
+    return spark.createDataFrame(pa.table({"user_id": user + 2**40, "item_id": item, "weight": dense[user, item]}))
+
+
+def test_training_in_pools_equals_the_dense_computation(spark, monkeypatch, pools, crowd):
+    monkeypatch.delattr(als.AlsProblem, "_pack")
+    start = np.random.default_rng(4).normal(size=(41, 6))
+    vectors = local_table(spark, enumerate(start.tolist()), "item_id bigint, factors array<double>")
+    model, losses = als.refit(as_pairs(spark, crowd), vectors, PENALTY, iterations=2)
+    users, items, expected = train_densely(np.column_stack([crowd, np.full(len(crowd), np.nan)]), start, 2)
+    np.testing.assert_allclose(losses, expected, rtol=1e-9)
+    np.testing.assert_allclose(as_matrix(model.user_vectors), users, atol=1e-8)
+    np.testing.assert_allclose(as_matrix(model.item_vectors), items, atol=1e-8)
+
+
+def test_models_that_share_pools_each_follow_their_own_weights(spark, monkeypatch, pools, crowd):
+    monkeypatch.delattr(als.AlsProblem, "_pack")
+    specs = [FactorSpec(3, PENALTY), FactorSpec(5, PENALTY, "halved")]
+    problem = als.AlsProblem(as_pairs(spark, crowd).selectExpr("*", "weight / 2 as halved"), specs)
+    start = problem.random_items()
+    trained = problem.iterate(start, 3)
+    for model, own_weights in enumerate([crowd, crowd / 2]):
+        before, after = (as_matrix(rows.where(f"model = {model}")) for rows in (start, trained))
+        np.testing.assert_allclose(after, train_densely(own_weights, before, 3)[1], atol=1e-5)
+
+
+def test_a_half_step_sends_hardly_more_for_four_times_the_users(spark, pools, crowd):
+    def bytes_sent(copies: int) -> int:
+        problem = als.AlsProblem(as_pairs(spark, np.tile(crowd, (copies, 1))), [FactorSpec(6)])
+        messages = problem._step("user_id", problem._announce(problem.random_items()))
+        return messages.selectExpr("sum(length(numbers))").first()[0]
+
+    assert bytes_sent(4) < 1.5 * bytes_sent(1)
