@@ -177,3 +177,15 @@ def test_a_half_step_sends_hardly_more_for_four_times_the_users(spark, pools, cr
         return messages.selectExpr("sum(length(numbers))").first()[0]
 
     assert bytes_sent(4) < 1.5 * bytes_sent(1)
+
+
+def test_trainings_side_by_side_copy_their_vectors_less_often_and_end_alike(monkeypatch, interactions):
+    monkeypatch.setattr(als, "task_count", lambda *_: 6)
+    sent, trained = [], []
+    for n_trainings in (1, 3):
+        problem = als.AlsProblem(interactions, [FactorSpec(4)], double_precision=True, n_trainings=n_trainings)
+        start = problem.random_items()
+        sent.append(problem._announce(start).selectExpr("sum(length(numbers))").first()[0])
+        trained.append(as_matrix(problem.iterate(start, 1)))
+    assert sent[1] < sent[0] / 2
+    np.testing.assert_allclose(*trained, atol=1e-10)
