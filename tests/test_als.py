@@ -189,3 +189,19 @@ def test_trainings_side_by_side_copy_their_vectors_less_often_and_end_alike(monk
         trained.append(as_matrix(problem.iterate(start, 1)))
     assert sent[1] < sent[0] / 2
     np.testing.assert_allclose(*trained, atol=1e-10)
+
+
+def test_a_task_of_the_fold_in_takes_its_users_in_parts(spark, monkeypatch, crowd):
+    monkeypatch.setattr(als, "FOLD_IN_PART_PAIRS", 200)
+    by_task, largest = als.by_task, []
+
+    def measured(rows, column, n_tasks):
+        largest.append(rows.groupBy(column).count().selectExpr("max(count)").first()[0])
+        return by_task(rows, column, n_tasks)
+
+    monkeypatch.setattr(als, "by_task", measured)
+    items = np.random.default_rng(4).normal(size=(40, 6))
+    vectors = local_table(spark, enumerate(items.tolist()), "item_id bigint, factors array<double>")
+    solved = as_matrix(als.fold_in(as_pairs(spark, crowd), vectors, PENALTY))
+    np.testing.assert_allclose(solved, solve_densely(crowd, items), atol=1e-10)
+    assert max(largest) < 400
