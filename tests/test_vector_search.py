@@ -109,3 +109,19 @@ def test_skipped_pairs_count_towards_the_size_of_a_tile(spark, monkeypatch):
     found = vector_search.best_matches(table(spark, queries), table(spark, candidates), 5, skip=skip)
     assert_same_rows(rows_of(found), top_columns(np.where(np.arange(60) < 30, np.nan, queries @ candidates.T), 5))
     assert max(largest) < 1500
+
+
+def test_queries_visit_no_more_stripes_in_a_table_of_four_times_the_size(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "UNPACKED_VECTORS", 0)
+    monkeypatch.setattr(vector_search, "STRIPE_VECTORS", 100)
+    monkeypatch.setattr(vector_blocks, "STRETCH_POINTS", 200)
+    search, n_stripes = vector_blocks.BlockSearch.neighbours, []
+
+    def counted(prepared):
+        n_stripes.append(prepared.pairs.select("stripe").distinct().count())
+        return search(prepared)
+
+    monkeypatch.setattr(vector_blocks.BlockSearch, "neighbours", counted)
+    vectors = np.random.default_rng(7).normal(size=(800, 16))
+    assert_same_rows(rows_of(neighbours.nearest(table(spark, vectors), "id", 5)), top_columns(cosines(vectors), 5))
+    assert n_stripes == [2]
