@@ -110,3 +110,15 @@ def test_overlapping_writes_leave_the_sessions_setting_as_it_was(spark):
     assert spark.conf.get(scratch._FREE_SHUFFLES) == "true"
     second.close()
     assert spark.conf.get(scratch._FREE_SHUFFLES) == before == "false"
+
+
+@pytest.mark.parametrize(("most_bytes", "most_passed"), [(joins.BROADCAST_BYTES, 2000), (0, 100_000)])
+def test_a_sieve_keeps_every_fact_that_has_a_match(spark, monkeypatch, most_bytes, most_passed):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", most_bytes)
+    facts = spark.range(100_000).selectExpr("id", "int(id % 500 - 250) as a", "nullif(id div 1000, 7) as b")
+    table = scratch.materialize(facts.where("id % 199 = 0").selectExpr("bigint(a) as a", "b"))
+    passed = scratch.materialize(joins.sifted(facts, table, ["a", "b"]))
+    assert passed.columns == facts.columns and passed.count() <= most_passed
+    assert rows_of(passed.join(table, ["a", "b"])) == rows_of(facts.join(table, ["a", "b"]))
+    assert joins.sifted(facts, table.limit(0), ["a", "b"]).isEmpty()
+    assert joins.sifted(facts, table.selectExpr("string(a) as a"), "a") is facts
